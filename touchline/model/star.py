@@ -51,7 +51,8 @@ class Model:
 
     def __getitem__(self, name: str) -> DataFrame:
         """A source table or model object by name."""
-        return self.tables[name] if name in self.tables else getattr(self, name)
+        is_model_object = isinstance(getattr(Model, name, None), property)
+        return getattr(self, name) if is_model_object else self.tables[name]
 
     def objects(self, *names: str) -> dict[str, DataFrame]:
         """Several source tables or model objects by name."""
@@ -101,9 +102,7 @@ class Model:
 
     @_stored_or_derived
     def fact_player_match(self) -> DataFrame:
-        return player_facts.fact_player_match(
-            self["attack_stats"], self["defence_stats"]
-        )
+        return player_facts.fact_player_match(self["attack_stats"], self["defence_stats"])
 
     @_stored_or_derived
     def appearances(self) -> DataFrame:
@@ -118,6 +117,10 @@ class Model:
 
     @_stored_or_derived
     def edition_benchmarks(self) -> DataFrame:
-        return benchmarks.edition_benchmarks(
+        """The editions on file, and those that only a ``benchmark_history`` table knows."""
+        on_file = benchmarks.edition_benchmarks(
             self.repaired_matches, self["teams"], self["venues"]
         )
+        if "benchmark_history" in self.tables:
+            return benchmarks.with_history(on_file, self["benchmark_history"])
+        return on_file

@@ -4,7 +4,6 @@ from collections import ChainMap
 
 from pyspark.sql import DataFrame
 
-from touchline.model.benchmarks import with_history
 from touchline.model.star import PUBLISHED_OBJECTS, Model
 from touchline.operators.integrity import key_uniqueness
 from touchline.quality import audits
@@ -54,14 +53,9 @@ def publish_star(model: Model, target: str, findings_target: str) -> TableStore:
     return star
 
 
-def publish_benchmarks(model: Model, target: str, history: DataFrame | None = None) -> DataFrame:
-    """Replace the stored ``edition_benchmarks``, unless an edition would have two rows.
-
-    ``history`` supplies the benchmarks of editions whose matches are not on file.
-    """
+def publish_benchmarks(model: Model, target: str) -> DataFrame:
+    """Replace the stored ``edition_benchmarks``, unless an edition would have two rows."""
     benchmarks = model.edition_benchmarks
-    if history is not None:
-        benchmarks = with_history(benchmarks, history)
     store = TableStore(benchmarks.sparkSession, target)
     store.replace("edition_benchmarks", benchmarks)
     repeated = key_uniqueness(store["edition_benchmarks"], EDITION).first().repeated_keys

@@ -32,7 +32,7 @@ def publish_star_schema(spark: SparkSession, data_dir: str, target: str = "") ->
 
     The findings on the published copy are stored beside it, in ``<target>-findings``.
     """
-    target = target.rstrip("/") or new_folder(spark, "star")
+    target = (target or new_folder(spark, "star")).rstrip("/")
     star = publish.publish_star(Model.open(spark, data_dir), target, f"{target}-findings")
     return row_counts(star)
 

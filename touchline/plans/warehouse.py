@@ -1,6 +1,7 @@
 """The two end-to-end jobs: building a warehouse from CSV files, and refreshing it."""
 
 import logging
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from touchline.model.dimensions import with_match
 from touchline.model.star import Model
 from touchline.operators.integrity import row_counts, row_counts_by
+from touchline.operators.reshape import union_all
 from touchline.plans.load import stage_sources
 from touchline.plans.publish import stage_star, star_findings
 from touchline.plans.repair import stage_repairs
@@ -23,14 +25,20 @@ BUILD_STAGES = ("load", "inspect", "repair", "publish", "audit")
 
 
 def build_warehouse(
-    csv: CsvFolder, fixes: DataFrame, target: str, stop_after: str = BUILD_STAGES[-1]
+    csv: CsvFolder,
+    fixes: DataFrame,
+    target: str,
+    history: DataFrame | None = None,
+    stop_after: str = BUILD_STAGES[-1],
 ) -> Warehouse:
     """Take the files through the ``BUILD_STAGES`` to a published and audited star schema.
 
     A stage commits its tables together with a fingerprint of the inputs. Started again with the
     same files and fixes, the build skips what is finished; with others, it starts over. Only the
     load can refuse the data, by raising ``LoadError``; later findings are stored as reports.
+    ``history`` supplies the benchmarks of editions whose matches are not in the files.
     """
+    by_hand = _kept_by_hand(fixes, history)
     warehouse = Warehouse(csv.spark, target)
     private, published = warehouse.private, warehouse.published
 
@@ -43,13 +51,13 @@ def build_warehouse(
         private.replace_all(star_findings(published, private["teams"]))
 
     stages = {
-        "load": (private, lambda: _stage_inputs(csv, fixes, warehouse)),
+        "load": (private, lambda: _stage_inputs(csv, by_hand, warehouse)),
         "inspect": (private, inspect),
         "repair": (private, lambda: stage_repairs(private, private)),
         "publish": (published, lambda: _stage_model(warehouse)),
         "audit": (private, audit),
     }
-    inputs = _fingerprint(csv, fixes)
+    inputs = _fingerprint([csv.listing(), *by_hand.values()]) + f" {csv.edition}"
     for name in BUILD_STAGES[: BUILD_STAGES.index(stop_after) + 1]:
         store, stage = stages[name]
         if store.notes.get(name) == inputs:
@@ -62,7 +70,9 @@ def build_warehouse(
     return warehouse
 
 
-def refresh_warehouse(csv: CsvFolder, fixes: DataFrame, target: str) -> Warehouse:
+def refresh_warehouse(
+    csv: CsvFolder, fixes: DataFrame, target: str, history: DataFrame | None = None
+) -> Warehouse:
     """Replace all that a warehouse holds with new files, and store its ``integrity_checks``.
 
     Nothing is committed until everything is written, so readers see the old rows or the new,
@@ -71,7 +81,7 @@ def refresh_warehouse(csv: CsvFolder, fixes: DataFrame, target: str) -> Warehous
     warehouse = Warehouse(csv.spark, target)
     if not warehouse.private:
         raise FileNotFoundError(f"{target} holds no warehouse to refresh; build one first")
-    _stage_inputs(csv, fixes, warehouse)
+    _stage_inputs(csv, _kept_by_hand(fixes, history), warehouse)
     stage_repairs(warehouse.private, warehouse.private)
     _stage_model(warehouse)
     warehouse.private.replace("integrity_checks", integrity_checks(Model(warehouse.tables)))
@@ -106,10 +116,14 @@ def edition_row_counts(published: Tables) -> DataFrame:
     )
 
 
-def _stage_inputs(csv: CsvFolder, fixes: DataFrame, warehouse: Warehouse) -> None:
+def _kept_by_hand(fixes: DataFrame, history: DataFrame | None) -> Tables:
+    return {"fixes": fixes} | ({} if history is None else {"benchmark_history": history})
+
+
+def _stage_inputs(csv: CsvFolder, by_hand: Tables, warehouse: Warehouse) -> None:
     warehouse.private.clear()
     stage_sources(csv, warehouse.private)
-    warehouse.private.replace("fixes", fixes)
+    warehouse.private.replace_all(by_hand)
 
 
 def _stage_model(warehouse: Warehouse) -> None:
@@ -117,8 +131,7 @@ def _stage_model(warehouse: Warehouse) -> None:
     stage_star(Model(warehouse.private), warehouse.published)
 
 
-def _fingerprint(csv: CsvFolder, fixes: DataFrame) -> str:
-    """A value that changes when a file is added, removed or rewritten, or a fix is filed."""
-    row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("hash")
-    hashes = csv.listing().select(row_hash).union(fixes.select(row_hash))
-    return str(hashes.agg(F.bit_xor("hash")).first()[0])
+def _fingerprint(inputs: Iterable[DataFrame]) -> str:
+    """A value that changes with any row of the inputs, but not with their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)").alias("hash")
+    return str(union_all(rows.select(row_hash) for rows in inputs).agg(F.sum("hash")).first()[0])

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.model.star import Model
-from touchline.quality import audits, profiling, reconciliation, referees, spellings, suggestions
+from touchline.quality import (
+    audits,
+    plausibility,
+    profiling,
+    reconciliation,
+    referees,
+    spellings,
+    suggestions,
+)
 from touchline.sources.tables import open_tables
 
 
@@ -100,6 +108,21 @@ def scorer_sheet_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.scorer_sheet_mismatches(model.fact_goals, model.appearances)
 
 
+def result_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches whose winner does not follow from the score and the way that they ended."""
+    return plausibility.result_contradictions(Model.open(spark, data_dir).repaired_matches)
+
+
+def repeated_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals that seem to be an earlier goal filed again under a new number."""
+    return plausibility.repeated_goals(Model.open(spark, data_dir).fact_goals)
+
+
+def repeated_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Teams and players with several statistics rows in a match, and whether the rows agree."""
+    return plausibility.repeated_statistics(open_tables(spark, data_dir))
+
+
 def category_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequency of every raw category value, nulls and blanks included."""
     return profiling.category_profile(open_tables(spark, data_dir))

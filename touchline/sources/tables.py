@@ -23,27 +23,28 @@ class ParquetFolder(Mapping[str, DataFrame]):
         self._folder = folder
 
     def __iter__(self) -> Iterator[str]:
-        return iter(SCHEMAS)
+        return (name for name in SCHEMAS if name in self)
 
     def __len__(self) -> int:
-        return len(SCHEMAS)
+        return sum(name in self for name in SCHEMAS)
 
     def __contains__(self, name: object) -> bool:
-        return name in SCHEMAS
+        return name in SCHEMAS and Location(self._spark, self._path(name)).exists()
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        return self._spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """Read a table as a stream of its files, including those that arrive later."""
         reader = self._spark.readStream.schema(SCHEMAS[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        path = f"{self._folder}/{name}.parquet"
-        if Location(self._spark, path).is_file():
-            # A file stream refuses the path of a single file, but takes a pattern that matches it.
-            path = f"{self._folder}/{{{name}.parquet}}"
-        return reader.parquet(path)
+        # A file stream refuses the path of a single file, but takes a pattern that matches it.
+        is_file = Location(self._spark, self._path(name)).is_file()
+        return reader.parquet(self._path(f"{{{name}}}" if is_file else name))
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
 
 
 class Warehouse:
