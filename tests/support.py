@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -10,7 +12,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from touchline import crosscheck
 from touchline.sources.schemas import SCHEMAS
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
@@ -31,6 +35,26 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict] = ()) -> DataFram
     return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
 
 
+def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
+    """Tuples as a DataFrame with columns such as 'name string, n int'."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run the query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    return physical_plan(rows).split("== Initial Plan ==")[0]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The text of the query's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -49,6 +73,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """The rows of a DuckDB query, which may read from the library's statements by name."""
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(crosscheck.self_contained(sql)).fetchall()
+
+
 def ordered(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """The rows as tuples in a fixed order that does not hinge on the last digits of a double."""
 
