@@ -102,6 +102,14 @@ def test_the_win_model_copes_with_hardly_any_evidence(spark, outcomes, lowest, h
     assert lowest <= dominant.select(win_probability.win_probability(weights)).first()[0] <= highest
 
 
+def test_one_absurd_figure_does_not_bend_the_win_model(spark):
+    sides = [(50, Decimal(1), shots, 2, shots > n) for shots in range(20) for n in range(20)] * 5
+    mistyped = (50, Decimal(1), 2**31 - 1, 2, False)
+    clean = win_probability.fit(frame(spark, EXAMPLES, sides))
+    spoilt = win_probability.fit(frame(spark, EXAMPLES, [*sides, mistyped]))
+    assert spoilt["shots"] == pytest.approx(clean["shots"], rel=0.1)
+
+
 def test_roles_are_recognised_from_match_output(spark, sample_dir, tmp_path):
     players = queries.playing_role_model(spark, sample_dir, str(tmp_path)).toPandas().dropna()
     right = (players.known_role == players.predicted_role).groupby(players.known_role)

@@ -9,7 +9,7 @@ from pyspark.sql.types import DataType, StringType
 from touchline.deliveries import lines
 from touchline.deliveries.lines import FILE_SCHEMAS, FILE_TABLES
 from touchline.functions.csv_fields import field_text, parse_field
-from touchline.operators.reshape import as_rows, record, union_all
+from touchline.operators.reshape import record, union_all
 from touchline.sources.schemas import SOURCE_TABLES
 
 
@@ -77,15 +77,24 @@ def type_conformance(
     """
 
     def misfits(file_name: str) -> DataFrame:
-        schema, cells = FILE_SCHEMAS[file_name], []
+        schema, fields, tests = FILE_SCHEMAS[file_name], F.col("fields"), []
         for position, field in enumerate(schema):
             data_type = (proposed or {}).get((file_name, field.name), field.dataType)
             if not isinstance(data_type, StringType):
-                text = field_text(F.col("fields"), position)
-                misfit = F.when(parse_field(text, data_type).isNull(), text)
-                cells.append(record(column_name=field.name, value=misfit))
-        split = lines.split_lines(feed_lines, file_name).where(F.size("fields") == len(schema))
-        return split.select("file_name", as_rows(cells)).where(F.col("value").isNotNull())
+                value = parse_field(F.get(fields, position), data_type)
+                tests.append(F.when(value.isNull(), position))
+        failed = F.col("position")
+        return (
+            lines.split_lines(feed_lines, file_name)
+            .where(F.size(fields) == len(schema))
+            .withColumn("position", F.explode(F.array(tests)))
+            .select(
+                "file_name",
+                F.get(F.lit(schema.names), failed).alias("column_name"),
+                field_text(fields, failed).alias("value"),
+            )
+            .where(F.col("value").isNotNull())
+        )
 
     return (
         union_all(map(misfits, FILE_SCHEMAS))

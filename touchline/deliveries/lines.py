@@ -39,24 +39,22 @@ def parse_lines(feed_lines: DataFrame, file_name: str) -> DataFrame:
     ``reason`` is null for a well-formed line, and otherwise names its first fault.
     """
     schema, fields = FILE_SCHEMAS[file_name], F.col("fields")
-    texts = {field.name: field_text(fields, position) for position, field in enumerate(schema)}
-    numbers = {
-        field.name: parse_field(texts[field.name], field.dataType)
-        for field in schema
-        if not isinstance(field.dataType, StringType)
-    }
     reason = F.when(fields.isNull(), "broken quoting").when(
         F.size(fields) != len(schema),
         F.format_string(f"field count is %d instead of {len(schema)}", F.size(fields)),
     )
-    for name in numbers:
-        misfit = F.col(name).isNull() & texts[name].isNotNull()
-        reason = reason.when(misfit, f"{name} is no {schema[name].dataType.simpleString()}")
-    return evaluate_once(split_lines(feed_lines, file_name), **numbers).select(
-        *feed_lines.columns,
-        *[F.col(name) if name in numbers else texts[name].alias(name) for name in schema.names],
-        reason.alias("reason"),
-    )
+    texts, numbers = {}, {}
+    for position, field in enumerate(schema):
+        if isinstance(field.dataType, StringType):
+            texts[field.name] = field_text(fields, position)
+        else:
+            digits = F.get(fields, position)
+            numbers[field.name] = parse_field(digits, field.dataType)
+            misfit = F.col(field.name).isNull() & (digits != "")
+            reason = reason.when(misfit, f"{field.name} is no {field.dataType.simpleString()}")
+    typed = evaluate_once(split_lines(feed_lines, file_name), **numbers)
+    judged = evaluate_once(typed, reason=reason).withColumns(texts)
+    return judged.select(*feed_lines.columns, *schema.names, "reason")
 
 
 def well_formed(feed_lines: DataFrame, file_name: str) -> DataFrame:

@@ -27,7 +27,7 @@ def split_line(line: Column) -> Column:
     )
 
 
-def field_text(fields: Column, position: int) -> Column:
+def field_text(fields: Column, position: Column | int) -> Column:
     """One field of ``split_line`` with doubled quotes undone; null if it is empty or absent."""
     text = F.get(fields, position)
     return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))

@@ -16,6 +16,7 @@ from touchline.functions.numbers import ratio
 from touchline.measures.players import RATE_COLUMNS
 from touchline.model.dimensions import key_holders
 from touchline.model.terms import ROLES
+from touchline.operators.reshape import record
 from touchline.sources.scratch import materialize
 from touchline.sources.store import TableStore
 
@@ -32,17 +33,26 @@ def predict_roles(rates: DataFrame, dim_players: DataFrame) -> DataFrame:
         rates.join(holders.where(F.col("holders") == 1), "player_key").select(
             "player_id",
             F.when(role.isin(*ROLES), role).alias("known_role"),
-            F.pmod(F.hash("player_id"), F.lit(_FOLDS)).alias("fold"),
-            # Counts vary more where they are higher; their roots vary alike in all roles.
-            *[(F.signum(name) * F.sqrt(F.abs(name))).alias(name) for name in RATE_COLUMNS],
+            F.pmod(F.hash("player_key"), F.lit(_FOLDS)).alias("fold"),
+            *[_evened_out(name).alias(name) for name in RATE_COLUMNS],
         )
     )
     moments = _moments(players)
-    predicted = F.lit(ROLES[0])
-    for fold in range(_FOLDS):
-        if others := [row for row in moments if row.fold != fold]:
-            predicted = F.when(F.col("fold") == fold, _likeliest_role(others)).otherwise(predicted)
-    return players.select("player_id", "known_role", predicted.alias("predicted_role"))
+    models = np.array(
+        [_discriminants([row for row in moments if row.fold != fold]) for fold in range(_FOLDS)]
+    )
+
+    def score(role_number: int) -> Column:
+        offset, *weights = (F.lit(w.tolist())[F.col("fold")] for w in models[:, role_number].T)
+        return sum((F.col(name) * weight for name, weight in zip(RATE_COLUMNS, weights)), offset)
+
+    best = F.greatest(*[record(score=score(n), role=name) for n, name in enumerate(ROLES)])
+    return players.select("player_id", "known_role", best["role"].alias("predicted_role"))
+
+
+def _evened_out(rate: str) -> Column:
+    """The root of a count varies alike in all roles; asinh then tames a mistyped, huge one."""
+    return F.asinh(F.sqrt(F.greatest(rate, F.lit(0))))
 
 
 def _moments(players: DataFrame) -> list[Row]:
@@ -60,29 +70,22 @@ def _moments(players: DataFrame) -> list[Row]:
     )
 
 
-def _likeliest_role(moments: Sequence[Row]) -> Column:
-    """The role with the highest discriminant score, given one covariance for all roles."""
-    roles = sorted({row.known_role for row in moments})
-    in_role = np.array([[row.known_role == role for row in moments] for role in roles], float)
-    sizes = in_role @ [row.players for row in moments]
-    means = in_role @ [row.sums for row in moments] / sizes[:, None]
-
+def _discriminants(moments: Sequence[Row]) -> np.ndarray:
+    """Per role, an offset and a weight for each rate. A role that was never seen cannot win."""
     width = len(RATE_COLUMNS)
+    sizes, sums = np.zeros(len(ROLES)), np.zeros((len(ROLES), width))
     products = np.zeros((width, width))
-    products[np.triu_indices(width)] = np.sum([row.products for row in moments], axis=0)
+    for row in moments:
+        sizes[ROLES.index(row.known_role)] += row.players
+        sums[ROLES.index(row.known_role)] += row.sums
+        products[np.triu_indices(width)] += row.products
     products += np.triu(products, 1).T
-    covariance = (products - (means.T * sizes) @ means) / sizes.sum() + _RIDGE * np.eye(width)
 
+    means = sums / np.maximum(sizes, 1)[:, None]
+    covariance = (products - sums.T @ means) / max(sizes.sum(), 1) + _RIDGE * np.eye(width)
     weights = np.linalg.solve(covariance, means.T).T
-    offsets = np.log(sizes) - (weights * means).sum(axis=1) / 2
-    scores = [
-        F.struct(
-            sum((F.col(name) * w for name, w in zip(RATE_COLUMNS, weight)), offset).alias("score"),
-            F.lit(role).alias("role"),
-        )
-        for role, weight, offset in zip(roles, weights.tolist(), offsets.tolist())
-    ]
-    return F.array_max(F.array(scores))["role"]
+    log_priors = np.log(sizes, out=np.full(len(ROLES), -np.inf), where=sizes > 0)
+    return np.column_stack([log_priors - (weights * means).sum(axis=1) / 2, weights])
 
 
 def accuracy_by_role(predictions: DataFrame) -> DataFrame:

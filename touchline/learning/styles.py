@@ -8,10 +8,6 @@ from pyspark.sql import functions as F
 from touchline.measures.players import RATE_COLUMNS
 from touchline.sources.scratch import materialize
 
-# The search ends when no centre moves further than this, in standard deviations.
-_TOLERANCE = 0.01
-_MAX_ITERATIONS = 50
-
 
 def style_clusters(rates: DataFrame, clusters: int = 6, seed: int = 0) -> DataFrame:
     """Each player's k-means ``cluster`` and ``distance`` from the mean of its members.
@@ -30,12 +26,13 @@ def style_clusters(rates: DataFrame, clusters: int = 6, seed: int = 0) -> DataFr
     points = rates.withColumns(scores).withColumn("features", array_to_vector(F.array(*scores)))
 
     if spread.players:
-        search = KMeans(k=clusters, seed=seed, tol=_TOLERANCE, maxIter=_MAX_ITERATIONS)
-        members = search.setPredictionCol("cluster").fit(points).transform(points)
+        search = KMeans(k=clusters, seed=seed, predictionCol="cluster")
+        members = search.fit(points).transform(points)
     else:
         members = points.withColumn("cluster", F.lit(0))
     centres = members.groupBy("cluster").agg(*[F.avg(n).alias(f"mean_{n}") for n in RATE_COLUMNS])
     distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in RATE_COLUMNS))
+    # One row per cluster, whatever the number of players.
     return members.join(F.broadcast(centres), "cluster").select(
         "player_key", "appearances", "cluster", distance.alias("distance")
     )

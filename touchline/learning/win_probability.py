@@ -11,7 +11,9 @@ from touchline.operators.joins import lookup
 from touchline.operators.reshape import as_rows, record
 from touchline.sources.store import TableStore
 
-INPUTS = ("possession", "xg", "shots", "on_target")
+# The inputs, each with its highest believable value. The model reads anything beyond as that
+# value, since one mistyped figure would otherwise outweigh thousands of matches.
+INPUTS = {"possession": 100, "xg": 15, "shots": 80, "on_target": 40}
 
 _INTERCEPT = "intercept"
 # Just enough of a penalty to keep the weights finite when an input separates wins from losses.
@@ -31,12 +33,18 @@ def examples(team_matches: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def _believable(name: str) -> Column:
+    value = F.col(name).cast("double")
+    return F.least(F.greatest(value, F.lit(0)), F.lit(INPUTS[name])).alias(name)
+
+
 def fit(training: DataFrame) -> dict[str, float]:
     """The weights of a logistic regression; all 0, an even chance, without wins or losses.
 
     Reweighted least squares gets there in a handful of passes over the rows.
     """
-    labelled = training.withColumn("label", F.col("won").cast("double"))
+    label = F.col("won").cast("double").alias("label")
+    labelled = training.select(*map(_believable, INPUTS), label)
     if labelled.agg(F.avg("label")).first()[0] in (None, 0, 1):
         return dict.fromkeys((_INTERCEPT, *INPUTS), 0.0)
     vectors = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(labelled)
@@ -46,7 +54,7 @@ def fit(training: DataFrame) -> dict[str, float]:
 
 def win_probability(weights: Mapping[str, float]) -> Column:
     """The model as an expression over the ``INPUTS``."""
-    log_odds = sum(F.col(name).cast("double") * weights[name] for name in INPUTS)
+    log_odds = sum(_believable(name) * weights[name] for name in INPUTS)
     return 1 / (1 + F.exp(-(log_odds + weights[_INTERCEPT])))
 
 

@@ -1,7 +1,7 @@
 """Measures of players.
 
-They take appearances: the player fact summed per key and match (``Model.appearances``, or
-``roll_up`` of a filtered fact). Totals are formed before names are looked up, so a frequent key
+``facts`` is the player fact or any roll-up of it. ``appearances`` must have one row per key and
+match, as ``roll_up`` gives. Totals are formed before names are looked up, so a frequent key
 reaches the join as a single row.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.numbers import AMOUNT, ratio, total
 from touchline.model.dimensions import key_holders, with_match
-from touchline.model.terms import GOALKEEPER, GROUP_STAGE, KNOCKOUTS, PLAYER_METRICS
+from touchline.model.terms import GOALKEEPER, GROUP_STAGE, KNOCKOUTS, PLAYER_METRICS, contributions
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import top_k
 from touchline.operators.reshape import as_rows, record
@@ -27,13 +27,13 @@ def _sums(*columns: str) -> list[Column]:
 
 
 def goal_contributions(
-    appearances: DataFrame, dim_players: DataFrame, k: int, by: Sequence[str] = ()
+    facts: DataFrame, dim_players: DataFrame, k: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``k`` registered players with the most goals plus assists; ties at the cut all stay."""
     totals = (
-        appearances.groupBy(*by, "player_key")
+        facts.groupBy(*by, "player_key")
         .agg(*_sums("goals", "assists"))
-        .withColumn("contributions", F.col("goals") + F.col("assists"))
+        .withColumn("contributions", contributions())
         .where(F.col("contributions") > 0)
     )
     named = lookup(totals, key_holders(dim_players, _NAME_AND_TEAM), ["player_key"], "inner")
@@ -48,11 +48,11 @@ def goal_contributions(
     )
 
 
-def goals_above_expected(appearances: DataFrame, dim_players: DataFrame, k: int) -> DataFrame:
+def goals_above_expected(facts: DataFrame, dim_players: DataFrame, k: int) -> DataFrame:
     """The ``k`` best and the ``k`` worst registered finishers, by goals minus expected goals."""
     both_lists = as_rows([record(direction="best", sign=-1), record(direction="worst", sign=1)])
     finishers = (
-        appearances.groupBy("player_key")
+        facts.groupBy("player_key")
         .agg(*_sums("goals", "assists"), F.sum("xg").cast(AMOUNT).alias("xg"))
         .withColumn("delta", (F.col("goals") - F.col("xg")).cast(AMOUNT))
         .join(key_holders(dim_players, ["player_name"]), "player_key")
@@ -83,9 +83,8 @@ def stage_split(appearances: DataFrame, matches: DataFrame) -> DataFrame:
     figures = []
     for label, stage in stages.items():
         in_stage = F.col("match_type") == stage
-        contributions = total(F.when(in_stage, F.col("goals") + F.col("assists")))
         figures.append(F.count_if(in_stage).alias(f"{label}_matches"))
-        figures.append(contributions.alias(f"{label}_contributions"))
+        figures.append(total(F.when(in_stage, contributions())).alias(f"{label}_contributions"))
     return (
         with_match(appearances, matches, ["match_type"])
         .where(F.col("player_key").isNotNull() & F.col("match_type").isin(*stages.values()))
@@ -107,15 +106,16 @@ def per_match_rates(appearances: DataFrame) -> DataFrame:
     )
 
 
-def filter_totals(appearances: DataFrame, dim_players: DataFrame, matches: DataFrame) -> DataFrame:
+def filter_totals(facts: DataFrame, dim_players: DataFrame, matches: DataFrame) -> DataFrame:
     """The totals of registered players under every combination of team, position and stage.
 
-    A key has one team and position but may play in several stages. Rolling up the stage first
-    leaves one row per key in every cell, so distinct players are a plain count.
+    Each row of ``facts`` says in ``fact_rows`` how many it stands for. A key has one team and
+    position but may play in several stages. Rolling up the stage first leaves one row per key in
+    every cell, so distinct players are a plain count.
     """
     sums = _sums("fact_rows", "goals", "assists", "xg", "gk_saves")
     per_player = (
-        with_match(appearances, matches, ["match_type"])
+        with_match(facts, matches, ["match_type"])
         .groupingSets([["player_key", "match_type"], ["player_key"]], "player_key", "match_type")
         .agg((F.grouping("match_type") == 0).alias("by_stage"), *sums)
     )

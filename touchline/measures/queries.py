@@ -98,14 +98,14 @@ def goal_contributions(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     """Each competition's all-time leaders in goals plus assists."""
     model = Model.open(spark, data_dir)
     by = ["competition_id"]
-    appearances = with_match(model.appearances, model["match_results"], by)
-    return players.goal_contributions(appearances, model.dim_players, k, by)
+    facts = with_match(model.player_tallies, model["match_results"], by)
+    return players.goal_contributions(facts, model.dim_players, k, by)
 
 
 def goals_above_expected(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
     """The best and the worst finishers, by goals minus expected goals."""
     model = Model.open(spark, data_dir)
-    return players.goals_above_expected(model.appearances, model.dim_players, k)
+    return players.goals_above_expected(model.player_tallies, model.dim_players, k)
 
 
 def goalkeeper_saves(spark: SparkSession, data_dir: str, k: int = 25) -> DataFrame:
@@ -128,9 +128,7 @@ def player_per_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player totals for every combination of the team, position and stage filters."""
     model = Model.open(spark, data_dir)
-    return players.filter_totals(
-        model.appearances, model.dim_players, model["match_results"]
-    )
+    return players.filter_totals(model.player_tallies, model.dim_players, model["match_results"])
 
 
 def assist_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:

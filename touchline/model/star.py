@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.model import benchmarks, dimensions, goal_facts, player_facts, repairs, team_facts
 from touchline.sources.schemas import EDITION
@@ -111,6 +112,13 @@ class Model:
             return player_facts.roll_up(self.fact_player_match)
         return player_facts.appearances(self.player_sheets)
 
+    @_stored_or_derived
+    def player_tallies(self) -> DataFrame:
+        """The cheapest rows that add up like ``fact_player_match``: itself, if it is stored."""
+        if "fact_player_match" in self.tables:
+            return self.fact_player_match.withColumn("fact_rows", F.lit(1))
+        return self.appearances
+
     @_stored_or_derived
     def fact_goals(self) -> DataFrame:
         return goal_facts.fact_goals(self.repaired_goals)

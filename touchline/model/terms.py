@@ -49,3 +49,8 @@ def side_is_scored() -> Column:
 def match_goals() -> Column:
     """The goals of both teams in a match; null unless it is scored."""
     return F.col("htg").cast("bigint") + F.col("atg")
+
+
+def contributions() -> Column:
+    """A player's goals plus assists."""
+    return F.col("goals").cast("bigint") + F.col("assists")

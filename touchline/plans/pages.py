@@ -9,7 +9,7 @@ from touchline.model.dimensions import key_holders, with_match
 from touchline.model.slicing import PlayerFilter
 from touchline.model.star import Model
 from touchline.model.team_facts import played_sides
-from touchline.model.terms import GOALKEEPER, GROUP_STAGE, KNOCKOUTS
+from touchline.model.terms import GOALKEEPER, GROUP_STAGE, KNOCKOUTS, contributions
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import top_k
 from touchline.operators.reshape import as_rows, record, union_all
@@ -88,17 +88,16 @@ def team_page(model: Model) -> DataFrame:
 
 def player_page(model: Model, wanted: PlayerFilter = PlayerFilter()) -> DataFrame:
     """The top ten registered players of five leaderboards, under the page's filters."""
-    contributions = F.col("goals") + F.col("assists")
     boards = {
-        "contributions": F.sum(contributions),
+        "contributions": F.sum(contributions()),
         "above_expected": F.sum("goals") - F.sum("xg"),
-        "group_stage": F.sum(F.when(F.col("match_type") == GROUP_STAGE, contributions)),
-        "knockouts": F.sum(F.when(F.col("match_type") == KNOCKOUTS, contributions)),
+        "group_stage": F.sum(F.when(F.col("match_type") == GROUP_STAGE, contributions())),
+        "knockouts": F.sum(F.when(F.col("match_type") == KNOCKOUTS, contributions())),
         "saves": F.sum("gk_saves"),
     }
-    appearances = wanted.apply(model.appearances, model.dim_players, model.dim_matches)
+    facts = wanted.apply(model.player_tallies, model.dim_players, model.dim_matches)
     totals = (
-        with_match(appearances, model.dim_matches, [*EDITION, "match_type"])
+        with_match(facts, model.dim_matches, [*EDITION, "match_type"])
         .groupBy(*EDITION, "player_key")
         .agg(*[value.cast(AMOUNT).alias(visual) for visual, value in boards.items()])
     )

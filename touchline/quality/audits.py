@@ -46,14 +46,13 @@ PLAYER_LINKS = {
 def audit_links(model: Model, links: Mapping[str, Link]) -> DataFrame:
     """``orphan_counts`` for links between objects of the model."""
     names = {table for link in links.values() for table in (link.child, link.parent)}
-    rolled_up = {}
-    if "fact_player_match" in names and "fact_player_match" not in model.tables:
-        rolled_up["fact_player_match"] = model.appearances
-    tables = model.objects(*(names - rolled_up.keys())) | rolled_up
-    if "dim_matches" in tables:
-        potm_key = {"potm_key": "player_of_the_match"}
-        tables["dim_matches"] = normalize_keys(tables["dim_matches"], potm_key, nullable=True)
-    return orphan_counts(tables, links, weights=dict.fromkeys(rolled_up, "fact_rows"))
+    potm_key = {"potm_key": "player_of_the_match"}
+    prepared = {
+        "fact_player_match": model.player_tallies,
+        "dim_matches": normalize_keys(model.dim_matches, potm_key, nullable=True),
+    }
+    tables = model.objects(*names.difference(prepared)) | prepared
+    return orphan_counts(tables, links, weights={"fact_player_match": "fact_rows"})
 
 
 def foreign_key_audit(model: Model) -> DataFrame:

@@ -82,7 +82,7 @@ def reconcile_player_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose goals do not add up to the provider's total for the edition."""
     model = Model.open(spark, data_dir)
     return reconciliation.player_goals(
-        model.appearances, model["match_results"], model["player_totals"]
+        model.player_tallies, model["match_results"], model["player_totals"]
     )
 
 
@@ -90,7 +90,7 @@ def reconcile_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wrong, absent or repeated player total."""
     model = Model.open(spark, data_dir)
     return reconciliation.all_player_totals(
-        model.appearances, model["match_results"], model["player_totals"]
+        model.player_tallies, model["match_results"], model["player_totals"]
     )
 
 
@@ -105,7 +105,7 @@ def goal_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def scorer_sheet_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players credited differently by the goal fact and the player fact."""
     model = Model.open(spark, data_dir)
-    return reconciliation.scorer_sheet_mismatches(model.fact_goals, model.appearances)
+    return reconciliation.scorer_sheet_mismatches(model.fact_goals, model.player_tallies)
 
 
 def result_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,9 +162,7 @@ def suggest_goal_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_name_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown team and stadium names, with the known name that they may stand for."""
     model = Model.open(spark, data_dir)
-    return suggestions.name_aliases(
-        model.repaired_matches, model["teams"], model["venues"]
-    )
+    return suggestions.name_aliases(model.repaired_matches, model["teams"], model["venues"])
 
 
 def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:

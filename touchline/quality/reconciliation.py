@@ -43,24 +43,22 @@ def all_team_totals(team_matches: DataFrame, team_totals: DataFrame) -> DataFram
     return discrepancies(computed, team_totals.where(named), _TEAM_KEY, list(measures))
 
 
-def player_goals(appearances: DataFrame, matches: DataFrame, player_totals: DataFrame) -> DataFrame:
+def player_goals(facts: DataFrame, matches: DataFrame, player_totals: DataFrame) -> DataFrame:
     """The players whose goals in an edition differ from the provider's total, in its spelling."""
-    computed, control = _per_edition(appearances, matches), _keyed(player_totals)
+    computed, control = _per_edition(facts, matches), _keyed(player_totals)
     return disagreements(computed, control, _PLAYER_KEY, "goals", ["player"]).drop("player_key")
 
 
-def all_player_totals(
-    appearances: DataFrame, matches: DataFrame, player_totals: DataFrame
-) -> DataFrame:
+def all_player_totals(facts: DataFrame, matches: DataFrame, player_totals: DataFrame) -> DataFrame:
     """Every discrepancy between the player fact and the provider's player totals."""
-    computed = _per_edition(appearances, matches).withColumnRenamed("gk_saves", "saves")
+    computed = _per_edition(facts, matches).withColumnRenamed("gk_saves", "saves")
     measures = [name for name in computed.columns if name not in _PLAYER_KEY]
     return discrepancies(computed, _keyed(player_totals), _PLAYER_KEY, measures)
 
 
-def _per_edition(appearances: DataFrame, matches: DataFrame) -> DataFrame:
+def _per_edition(facts: DataFrame, matches: DataFrame) -> DataFrame:
     return (
-        with_match(appearances.where(F.col("player_key").isNotNull()), matches)
+        with_match(facts.where(F.col("player_key").isNotNull()), matches)
         .groupBy(*_PLAYER_KEY)
         .agg(*[F.sum(name).alias(name) for name in PLAYER_METRICS])
     )
@@ -98,7 +96,7 @@ def goal_count_mismatches(
     )
 
 
-def scorer_sheet_mismatches(fact_goals: DataFrame, appearances: DataFrame) -> DataFrame:
+def scorer_sheet_mismatches(fact_goals: DataFrame, player_facts: DataFrame) -> DataFrame:
     """The players whom the goal list and the match sheet credit with different goals or assists."""
 
     def credit(key: str, goals: Column | int, assists: int) -> Column:
@@ -108,7 +106,7 @@ def scorer_sheet_mismatches(fact_goals: DataFrame, appearances: DataFrame) -> Da
     listed = fact_goals.select(
         "match_no", as_rows([credit("scorer_key", for_scorer, 0), credit("assist_key", 0, 1)])
     )
-    on_sheet = appearances.select(
+    on_sheet = player_facts.select(
         *APPEARANCE_KEY,
         F.col("goals").alias("sheet_goals"),
         F.col("assists").alias("sheet_assists"),

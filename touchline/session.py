@@ -12,8 +12,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Statistics compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
-    # The jobs share most of their stages, so keep the compiled code of all of them.
+    # The jobs share most of their stages, so keep all compiled code, under one class loader.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column expression dominates planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
