@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_same_rows, fetch
 from touchline import crosscheck
 from touchline.measures import estimates, queries
-from touchline.model.dimensions import ORDERED_KNOCKOUTS, dim_matches
+from touchline.model.dimensions import STAGE_ORDER, dim_matches
 from touchline.model.player_facts import roll_up
 from touchline.model.star import Model
 
@@ -89,6 +89,6 @@ def test_every_match_has_two_sides_whose_goal_differences_cancel(spark, data_dir
 
 def test_the_medal_matches_can_be_given_their_own_order(spark, cup_warehouse):
     matches = Model.open(spark, cup_warehouse).repaired_matches
-    ordered = dim_matches(matches, [*ORDERED_KNOCKOUTS, "3rd Place", "Final"])
+    ordered = dim_matches(matches, STAGE_ORDER | {"3rd Place": 6, "Final": 7})
     orders = dict(ordered.select("round_label", "round_order").collect())
     assert orders == {"Group A": 1, "3rd Place": 6, "Final": 7}

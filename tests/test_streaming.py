@@ -110,9 +110,7 @@ def test_a_stream_without_any_file_has_empty_tables(spark, tmp_path):
         assert QUERIES[name](spark, str(tmp_path), str(tmp_path / name)).collect() == []
 
 
-def test_a_checkpoint_behind_the_tables_is_refused(spark, tmp_path):
-    no_results = table(spark, "match_results")
-    job = jobs.team_records(no_results, table(spark, "fixes"), str(tmp_path))
-    job.apply(no_results, batch_id=4)
-    with pytest.raises(RuntimeError, match="ahead of its checkpoint"):
-        job.apply(no_results, batch_id=0)
+def test_a_checkpoint_behind_the_tables_is_refused(spark, odd_dir, tmp_path):
+    TableStore(spark, tmp_path).commit(batch_id=4)
+    with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
+        QUERIES["stream_team_records"](spark, odd_dir, str(tmp_path))

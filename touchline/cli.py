@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,8 @@ from touchline.sources.schemas import EDITION, SCHEMAS
 from touchline.sources.store import empty_table
 from touchline.sources.tables import Warehouse, open_tables
 
+_REFUSALS = (load.LoadError, FileNotFoundError, AnalysisException, argparse.ArgumentTypeError)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if its input was refused."""
@@ -31,13 +34,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         result = args.command(spark, args)
-    except (load.LoadError, FileNotFoundError, argparse.ArgumentTypeError) as refusal:
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.show, truncate=60)
+    except _REFUSALS as refusal:
         print(refusal, file=sys.stderr)
         return 1
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(args.show, truncate=60)
     return 0
 
 

@@ -1,6 +1,6 @@
 """The dimensions of the star schema, and lookups into them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,9 @@ from touchline.operators.cleaning import normalize_keys
 from touchline.operators.reshape import as_rows, record
 from touchline.sources.schemas import EDITION
 
-# The knockout stages that sort after the group stage. The two medal matches are not among them.
-ORDERED_KNOCKOUTS = ("RO32", "RO16", "QF", "SF")
+# The sort order of the knockout stages. Every other match has 1, the two medal matches included.
+STAGE_ORDER = {"RO32": 2, "RO16": 3, "QF": 4, "SF": 5}
+# The names of the first four places.
 PODIUM_POSITIONS = ("Champion", "Runner-up", "Third", "Fourth")
 
 
@@ -32,15 +33,11 @@ def key_holders(players: DataFrame, attributes: Sequence[str], **more: Column) -
     return players.groupBy("player_key").agg(first, *others).select("player_key", "_first.*", *more)
 
 
-def dim_matches(matches: DataFrame, knockouts: Sequence[str] = ORDERED_KNOCKOUTS) -> DataFrame:
-    """The hub that all three facts point to.
-
-    It names no team, so a team filter has only one path to a fact. ``round_order`` counts
-    ``knockouts`` from 2 and is 1 for every other match.
-    """
+def dim_matches(matches: DataFrame, stage_order: Mapping[str, int] = STAGE_ORDER) -> DataFrame:
+    """The hub of all three facts. It names no team, so a team filter has one path to a fact."""
     group = F.col("group_name")
     in_group_stage = F.col("match_type") == GROUP_STAGE
-    knockout_number = F.coalesce(F.array_position(F.lit(list(knockouts)), group), F.lit(0))
+    order = F.map_from_arrays(F.lit(list(stage_order)), F.lit(list(stage_order.values())))
     return matches.select(
         "match_no",
         "match_type",
@@ -48,7 +45,7 @@ def dim_matches(matches: DataFrame, knockouts: Sequence[str] = ORDERED_KNOCKOUTS
         F.when(in_group_stage, F.concat(F.lit("Group "), group))
         .otherwise(group)
         .alias("round_label"),
-        (knockout_number + 1).cast("int").alias("round_order"),
+        F.coalesce(order[group], F.lit(1)).alias("round_order"),
         "stadium",
         "referee",
         "result_in",

@@ -1,7 +1,6 @@
 SELECT match_no, match_type, group_name,
        if(match_type = 'Group Stage', 'Group ', '') || group_name AS round_label,
-       (1 + coalesce(list_position(['RO32', 'RO16', 'QF', 'SF'], group_name), 0))::INT
-           AS round_order,
+       coalesce(MAP {'RO32': 2, 'RO16': 3, 'QF': 4, 'SF': 5}[group_name], 1) AS round_order,
        stadium, referee, result_in,
        result_in != 'FT' AS went_to_extra_time,
        try_cast(htg::BIGINT + atg AS INT) AS total_goals,

@@ -22,10 +22,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     """Join many rows per key to a table that was aggregated to one row per key.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key and would get none, so it is rebalanced first.
-    That also lets Spark decide on a broadcast from its real size.
+    aggregate is already partitioned by its key and would get none, so it is first dealt out by
+    another hash of the key. That also lets Spark decide on a broadcast from its real size.
     """
-    return rows.join(table.hint("rebalance"), list(key), how)
+    return rows.join(table.repartition(F.xxhash64(*key)), list(key), how)
 
 
 def matching_rows(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

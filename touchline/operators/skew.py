@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.reshape import union_all
@@ -23,22 +23,24 @@ def crowded_keys(
     the same result. More than one slice does prove that the input has the key.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
+    # As a struct the key gets a shuffle of its own, so a join before it remains free to be split.
+    whole_key = F.struct(*key).alias("_key")
     sampled = union_all(
-        rows.select(*key, F.lit(name).alias("_input")).sample(fraction, seed=0)
+        rows.select(whole_key, F.lit(name).alias("_input")).sample(fraction, seed=0)
         for name, rows in inputs.items()
     )
 
-    def slices(name: str):
+    def slices(name: str) -> Column:
         needed = F.ceil(F.count_if(F.col("_input") == name) / (fraction * rows_per_slice))
         return F.least(F.greatest(needed, F.lit(1)), F.lit(_MAX_SLICES)).cast("int").alias(name)
 
     largest = (
-        sampled.groupBy(*key)
+        sampled.groupBy("_key")
         .agg(F.count("*").alias("_sampled"), *map(slices, inputs))
         .where(F.array_max(F.array(*inputs)) > 1)
         .orderBy(F.desc("_sampled"))
         .limit(_MAX_CROWDED_KEYS)
-        .drop("_sampled")
+        .select("_key.*", *inputs)
     )
     found = largest.collect()
     return largest.sparkSession.createDataFrame(found, largest.schema) if found else None

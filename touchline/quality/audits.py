@@ -1,8 +1,10 @@
 """Does every table have its grain, and does every name and number lead somewhere?"""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import or_zero, total
@@ -22,6 +24,7 @@ from touchline.operators.integrity import (
 from touchline.operators.joins import lookup, orphan_rows, orphan_rows_any
 from touchline.operators.reshape import union_all
 from touchline.sources.schemas import EDITION, SOURCE_TABLES
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import Tables
 
 FOREIGN_KEYS = {
@@ -90,7 +93,7 @@ def grain_uniqueness(tables: Tables) -> DataFrame:
     return grain_report(tables, grains)
 
 
-def grain_report(tables: Tables, grains: Mapping[str, list]) -> DataFrame:
+def grain_report(tables: Tables, grains: Mapping[str, Sequence[Column | str]]) -> DataFrame:
     """``key_uniqueness`` of several tables, one row each."""
     return union_all(
         key_uniqueness(tables[name], key).select(F.lit(name).alias("table_name"), "*")
@@ -136,18 +139,19 @@ def namesakes(dim_players: DataFrame) -> DataFrame:
 def one_sided_player_rows(sheets: DataFrame) -> DataFrame:
     """The keyed sheet rows without a partner on the other side, and whether they are all zero."""
     attacking = F.col("side") == ATTACK
-    unpaired = (
+    # Stored first, so that Spark sees how few they are before it shuffles the sheets again.
+    unpaired = materialize(
         sheets.groupBy(*APPEARANCE_KEY)
         .agg((F.bool_and(attacking) == F.bool_or(attacking)).alias("one_sided"))
         .where("one_sided")
     )
-    alone = lookup(sheets, unpaired, APPEARANCE_KEY, "left_semi")
+    marked = sheets.join(unpaired, list(APPEARANCE_KEY), "left")
     is_zero = [or_zero(name) == 0 for name in (*PLAYER_METRICS, "bcm")]
-    return alone.unionByName(sheets.where(F.col("match_no").isNull())).select(
+    return marked.where(F.col("one_sided") | F.col("match_no").isNull()).select(
         "side",
         blank_to_null(F.col("player_key")).alias("player_key"),
         "player_name",
         "team_name",
         "match_no",
-        F.least(*is_zero).alias("all_zero"),
+        reduce(and_, is_zero).alias("all_zero"),
     )

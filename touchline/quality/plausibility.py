@@ -1,5 +1,8 @@
 """Rows that pass every type and key check and still cannot all be true."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +55,14 @@ def repeated_goals(fact_goals: DataFrame) -> DataFrame:
 def repeated_statistics(tables: Tables) -> DataFrame:
     """The teams and player keys (``subject``) that have several rows for one match.
 
-    Repeats multiply in the facts. With one ``versions`` they are mere copies; with more, someone
+    Repeats multiply in the facts. Most are mere copies; where they are ``conflicting``, someone
     has to decide which figures are right.
     """
 
+    def varies(figure: str) -> Column:
+        partly_null = (F.count(figure) > 0) & (F.count(figure) < F.count("*"))
+        return partly_null | ~F.min(figure).eqNullSafe(F.max(figure))
+
     def repeats(table: str, subject: Column, figures: tuple[str, ...]) -> DataFrame:
         return (
             evaluate_once(tables[table], subject=subject)
@@ -63,7 +70,7 @@ def repeated_statistics(tables: Tables) -> DataFrame:
             .groupBy(F.lit(table).alias("table_name"), "match_no", "subject")
             .agg(
                 F.count("*").alias("row_count"),
-                F.count_distinct(F.struct(*figures)).alias("versions"),
+                reduce(or_, map(varies, figures)).alias("conflicting"),
             )
             .where(F.col("row_count") > 1)
         )

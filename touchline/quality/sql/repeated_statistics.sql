@@ -7,7 +7,8 @@ WITH entries(table_name, match_no, subject, figures) AS (
     UNION ALL
     SELECT 'defence_stats', match_no, name_key(player_name), [tackles, recoveries, gk_saves]
     FROM defence_stats)
-SELECT table_name, match_no, subject, count(*) AS row_count, count(DISTINCT figures) AS versions
+SELECT table_name, match_no, subject, count(*) AS row_count,
+       count(DISTINCT figures) > 1 AS conflicting
 FROM entries
 WHERE match_no IS NOT NULL AND subject != ''
 GROUP BY ALL

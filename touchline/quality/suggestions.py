@@ -33,19 +33,20 @@ def goal_moves(goals: DataFrame, matches: DataFrame) -> DataFrame:
     fixtures = evaluate_once(matches, pairing=_pairing("home_team", "away_team")).select(
         "match_no", *EDITION, "pairing", match_goals().alias("declared")
     )
-    filed = (
-        evaluate_once(goals, pairing=_pairing("scored_for", "scored_ag"))
-        .where(F.col("pairing")[0] != "")
+    paired = evaluate_once(goals, pairing=_pairing("scored_for", "scored_ag"))
+    misfiled = (
+        paired.where(~F.array_contains("pairing", ""))
         .join(fixtures.withColumnRenamed("pairing", "filed_pairing"), "match_no")
+        .where(F.col("pairing") != F.col("filed_pairing"))
     )
-    fits = F.col("pairing") == F.col("filed_pairing")
+    fixture = ["match_no", "pairing"]
     short_of_goals = (
-        fixtures.join(filed.where(fits).groupBy("match_no").count(), "match_no", "left")
+        fixtures.join(paired.groupBy(fixture).count(), fixture, "left")
         .where(F.col("declared") > or_zero("count"))
         .groupBy(*EDITION, "pairing")
         .agg(F.count("*").alias("candidates"), _sole("match_no").alias("suggested_match_no"))
     )
-    return lookup(filed.where(~fits), short_of_goals, [*EDITION, "pairing"]).select(
+    return lookup(misfiled, short_of_goals, [*EDITION, "pairing"]).select(
         "goal_no",
         F.col("match_no").alias("filed_match_no"),
         or_zero("candidates").alias("candidates"),

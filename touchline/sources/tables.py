@@ -65,7 +65,8 @@ class Warehouse:
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables in ``data_dir``, by name."""
-    if Location(spark, f"{data_dir}/{_PUBLISHED}").exists():
-        return Warehouse(spark, data_dir).tables
-    return ParquetFolder(spark, data_dir)
+    """The tables in ``data_dir`` by name. Those of a warehouse come before plain Parquet ones."""
+    plain = ParquetFolder(spark, data_dir)
+    if Location(spark, f"{data_dir}/{_PRIVATE}").exists():
+        return ChainMap(Warehouse(spark, data_dir).tables, plain)
+    return plain

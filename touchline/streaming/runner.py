@@ -7,6 +7,7 @@ that it touches.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,9 @@ class StreamJob:
     def start(self, every: str | None = None) -> StreamingQuery:
         """Resume and poll at an interval such as '1 minute'; without one, end when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        store = TableStore(self.stream.sparkSession, self.target)
         return (
-            self.stream.writeStream.foreachBatch(self.apply)
+            self.stream.writeStream.foreachBatch(partial(self._write_batch, store))
             .option("checkpointLocation", f"{self.target}/_progress")
             .trigger(**trigger)
             .start()
@@ -49,9 +51,7 @@ class StreamJob:
             store.commit()
         return store
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch, unless it is the one that was committed last."""
-        store = TableStore(batch.sparkSession, self.target)
+    def _write_batch(self, store: TableStore, batch: DataFrame, batch_id: int) -> None:
         committed = store.notes.get("batch_id", -1)
         if batch_id < committed:
             raise RuntimeError(f"{self.target} is at batch {committed}, ahead of its checkpoint")
@@ -73,7 +73,10 @@ def upsert(
     bucket: Column,
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> set[int]:
-    """Rewrite the buckets that rows arrived for as ``combine`` of old and new; return them."""
+    """Rewrite the buckets that rows arrived for as ``combine`` of old and new; return them.
+
+    Only bucket numbers leave the executors, and those come from a fixed range.
+    """
     if name in store:
         touched = {row[0] for row in arrived.select(bucket).distinct().collect()}
         arrived = arrived.unionByName(store.read_buckets(name, touched))
