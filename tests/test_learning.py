@@ -102,6 +102,16 @@ def test_the_win_model_copes_with_hardly_any_evidence(spark, outcomes, lowest, h
     assert lowest <= dominant.select(win_probability.win_probability(weights)).first()[0] <= highest
 
 
+def test_copies_of_one_match_do_not_bend_the_win_model(spark, sample_dir, tmp_path):
+    model = Model.open(spark, sample_dir)
+    facts, matches = model.team_matches, model["match_results"]
+    plain = win_probability.train(facts, matches, tmp_path / "plain")
+    one_match = facts.where(F.col("match_no") == plain.where("NOT held_out").first().match_no)
+    copies = one_match.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(500)))).drop("copy")
+    flooded = win_probability.train(facts.union(copies), matches, tmp_path / "flooded")
+    assert_same_rows(flooded.distinct(), plain.distinct())
+
+
 def test_one_absurd_figure_does_not_bend_the_win_model(spark):
     sides = [(50, Decimal(1), shots, 2, shots > n) for shots in range(20) for n in range(20)] * 5
     mistyped = (50, Decimal(1), 2**31 - 1, 2, False)

@@ -38,6 +38,12 @@ def _believable(name: str) -> Column:
     return F.least(F.greatest(value, F.lit(0)), F.lit(INPUTS[name])).alias(name)
 
 
+def _one_row_per_side(rows: DataFrame) -> DataFrame:
+    """Average repeated statistics: a match is one piece of evidence, however often it was filed."""
+    means = [F.avg(_believable(name)).alias(name) for name in INPUTS]
+    return rows.groupBy("match_no", "team", "won").agg(*means)
+
+
 def fit(training: DataFrame) -> dict[str, float]:
     """The weights of a logistic regression; all 0, an even chance, without wins or losses.
 
@@ -74,7 +80,7 @@ def train(team_matches: DataFrame, matches: DataFrame, target: str) -> DataFrame
     """Store the ``examples``, the fitted ``weights`` and the ``held_out_error``; score all rows."""
     store = TableStore(matches.sparkSession, target)
     store.replace("examples", examples(team_matches, matches))
-    weights = fit(store["examples"].where(~F.col("held_out")))
+    weights = fit(_one_row_per_side(store["examples"].where(~F.col("held_out"))))
     scored = store["examples"].withColumn("win_probability", win_probability(weights))
     terms = as_rows(record(term=term, weight=weight) for term, weight in weights.items())
     store.replace_all(
