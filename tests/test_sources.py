@@ -1,6 +1,7 @@
 """The table store, the shared scratch folder and the CSV hand-over."""
 
 from decimal import Decimal
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -95,35 +96,56 @@ def test_side_by_side_actions_all_finish_before_a_failure_is_raised(spark):
     assert finished == [1, 1]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 30])
-@pytest.mark.parametrize("breaks", [[], ["a\nb", "a\r\nb", "a\rb", "\n", "a\n\n1,b", "end\r"]])
-def test_any_text_survives_the_round_trip(spark, tmp_path, breaks, whole_file_bytes):
+@pytest.mark.parametrize("breaks", [[], ["a\rb"], ["a\nb", "a\r\nb", "\n", 'a"\n\n1,b', "end\r"]])
+def test_any_text_survives_the_round_trip(spark, tmp_path, breaks):
     texts = [" pad ", "\ttab\t", 'a "b"', '"', '""', "a,b", "\\", 'a\\"', "#1", "null", "Søren 😀"]
     rows = [(text, n, Decimal("-0.05"), text) for n, text in enumerate([*texts, *breaks, " "])]
     rows += [(None, None, None, None)] * 2 + [("x" * 100_000, 2**63 - 1, None, "a")]
     columns = "a string, n bigint, amount decimal(5,2), b string"
     written = frame(spark, columns, [*rows, ("", 0, None, "")])
     write_csv(written, str(tmp_path / "t.csv"))
-    read = read_csv(spark, str(tmp_path / "t.csv"), written.schema, whole_file_bytes)
+    read = read_csv(spark, str(tmp_path / "t.csv"), written.schema)
     assert_same_rows(read, [*rows, (None, 0, None, None)])
     for file in Path(tmp_path, "t.csv").glob("*.csv"):
         assert file.read_bytes().startswith(b"a,n,amount,b\r\n")
 
 
+@pytest.mark.parametrize("line_ends", ["", "\r\n"])
+def test_every_short_run_of_awkward_characters_survives(spark, tmp_path, line_ends):
+    awkward = 'a ,"\\#\t\0\x1a\x85\N{BYTE ORDER MARK}\N{LINE SEPARATOR}' + line_ends
+    texts = ["".join(text) for length in (1, 2, 3) for text in product(awkward, repeat=length)]
+    rows = [(text, text, text) for text in texts] + [(text, None, None) for text in texts]
+    written = frame(spark, "first string, middle string, last string", rows)
+    write_csv(written, str(tmp_path / "t.csv"))
+    assert_same_rows(read_csv(spark, str(tmp_path / "t.csv"), written.schema), rows)
+
+
 def test_a_large_file_without_quoted_line_breaks_is_split(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1k"})
     path = tmp_path / "t.csv"
     path.write_text("ID,Name\r\n" + "".join(f'{n},"a, ""{n}"""\r\n' for n in range(2000)))
-    rows = read_csv(spark, str(path), StructType.fromDDL("id int, label string"), 0)
+    rows = read_csv(spark, str(path), StructType.fromDDL("id int, label string"))
     assert rows.select(F.spark_partition_id()).distinct().count() > 10
     assert_same_rows(rows, [(n, f'a, "{n}"') for n in range(2000)])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, 1 << 30])
-@pytest.mark.parametrize("record", ["ET-1,1.0", '1,"1,16"', "1,1000", "1", "1,2,3"])
-def test_a_bad_record_fails_the_read(spark, tmp_path, record, whole_file_bytes):
+@pytest.mark.parametrize("note", ["one line", '"two\nlines"'])
+@pytest.mark.parametrize(
+    "record, complaint",
+    [
+        ("ET-1,1.0,", "'ET-1' is no int"),
+        ('1,"1,16",', "'1,16' is no decimal"),
+        ("1,1000,", "'1000' is no decimal"),
+        ("1,2", "MALFORMED_RECORD"),
+        ("1,2,3,4", "MALFORMED_RECORD"),
+        ('1,2,"stray"quote', "Unescaped quote"),
+        ('1,2,"unclosed', "never closed"),
+    ],
+)
+def test_a_bad_record_fails_the_read(spark, tmp_path, record, complaint, note):
+    # The broken records are made up for the test.
     path = tmp_path / "t.csv"
-    path.write_text(f"n,xg\n1,1.0\n{record}\n")
-    schema = StructType.fromDDL("n int, xg decimal(5,2)")
-    with pytest.raises(Exception, match="is no |MALFORMED_RECORD|FAILED_READ_FILE"):
-        read_csv(spark, str(path), schema, whole_file_bytes).collect()
+    path.write_text(f"n,xg,note\n1,1.0,{note}\n{record}\n3,3.0,last\n")
+    schema = StructType.fromDDL("n int, xg decimal(5,2), note string")
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(path), schema).collect()

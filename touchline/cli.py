@@ -20,8 +20,6 @@ from touchline.sources.schemas import EDITION, SCHEMAS
 from touchline.sources.store import empty_table
 from touchline.sources.tables import Warehouse, open_tables
 
-_REFUSALS = (load.LoadError, FileNotFoundError, AnalysisException, argparse.ArgumentTypeError)
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if its input was refused."""
@@ -38,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result.write.parquet(args.output)
         else:
             result.show(args.show, truncate=60)
-    except _REFUSALS as refusal:
+    except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         print(refusal, file=sys.stderr)
         return 1
     return 0
@@ -113,12 +111,12 @@ def _options(query: Callable, settings: Sequence[str]) -> dict[str, object]:
     for name, _, text in (setting.partition("=") for setting in settings):
         if name not in defaults:
             known = ", ".join(defaults) or "none"
-            raise argparse.ArgumentTypeError(f"unknown setting {name}; the query has: {known}")
+            raise ValueError(f"unknown setting {name}; the query has: {known}")
         read = str if defaults[name] is None else type(defaults[name])
         try:
             options[name] = (text or None) if read is str else read(text)
         except (ValueError, ArithmeticError) as error:
-            raise argparse.ArgumentTypeError(f"{name} must be a number, not {text!r}") from error
+            raise ValueError(f"{name} must be a number, not {text!r}") from error
     return options
 
 

@@ -1,7 +1,5 @@
 """Importing the ten source tables from CSV, all of them or none."""
 
-from collections.abc import Mapping
-
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
@@ -19,7 +17,7 @@ from touchline.sources.store import TableStore
 from touchline.sources.tables import Tables
 
 
-class LoadError(Exception):
+class LoadError(ValueError):
     """The files were refused. Whatever was loaded before is still in place."""
 
 
@@ -31,9 +29,7 @@ def load_sources(csv: CsvFolder, target: str) -> TableStore:
     return store
 
 
-def stage_sources(
-    csv: CsvFolder, store: TableStore, expected_rows: Mapping[str, int] | None = None
-) -> None:
+def stage_sources(csv: CsvFolder, store: TableStore) -> None:
     """Write the ten tables without committing them, and check the written copy.
 
     Raises ``LoadError`` on a malformed record, a value of the wrong type, a null or repeated
@@ -43,12 +39,12 @@ def stage_sources(
     def import_table(name: str) -> None:
         try:
             store.replace(name, csv.read(name))
-        except (FileNotFoundError, PySparkException, Py4JJavaError) as error:
+        except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
             raise LoadError(f"{name} could not be imported: {error}") from error
 
     for_each(csv.spark, SOURCE_TABLES, import_table)
 
-    counts = compare_row_counts(store, expected_rows or csv.expected_rows())
+    counts = compare_row_counts(store, csv.expected_rows())
     miscounted = counts.where("actual != expected").select(
         F.format_string("%s has %d rows instead of %d", *counts.columns).alias("fault")
     )

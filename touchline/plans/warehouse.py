@@ -76,7 +76,8 @@ def refresh_warehouse(
     """Replace all that a warehouse holds with new files, and store its ``integrity_checks``.
 
     Nothing is committed until everything is written, so readers see the old rows or the new,
-    repaired ones, and a ``LoadError`` or a crash leaves the old ones. Failed checks undo nothing.
+    repaired ones. The published store is the last to change: a ``LoadError`` or a crash leaves
+    it as it was, and the refresh can simply be run again. Failed checks undo nothing.
     """
     warehouse = Warehouse(csv.spark, target)
     if not warehouse.private:

@@ -1,7 +1,8 @@
 """The CSV hand-over of the ten source tables.
 
 A table is ``<folder>/<table>.csv``: one file, or a folder of files that each have a header.
-``row_counts.json`` beside them may declare how many rows the sender wrote.
+``row_counts.json`` beside them may declare how many rows the sender wrote. A line feed within a
+value is spelt like the file's own line ends, and read back as a line feed.
 """
 
 import json
@@ -19,7 +20,6 @@ from touchline.sources.tables import Tables
 
 _ROW_COUNTS = "row_counts.json"
 _ROWS_PER_FILE = 2_000_000
-_WHOLE_FILE_BYTES = 128 << 20
 
 # The provider's file names, where they differ from the table's.
 _PROVIDER_NAMES = {
@@ -44,32 +44,38 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, whole_file_bytes: int = _WHOLE_FILE_BYTES
-) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read UTF-8 files by position, whatever their headers say. An empty field is null.
 
-    Reading the rows fails on a wrong number of fields or on a value that does not fit its type.
-    A file with line breaks inside quotes can only be read from its start, so input larger than
-    ``whole_file_bytes`` is searched for them, and split across tasks if there are none.
+    Fails on broken quoting, a wrong number of fields or a value that does not fit its type. Files
+    are split across tasks unless a first scan finds line breaks inside quotes, as those can only
+    be told from line ends by reading a file from its start.
     """
-    whole_files = Location(spark, path).size() <= whole_file_bytes or _has_open_quote(spark, path)
     text = spark.read.csv(
         path,
         schema=StructType([StructField(name, StringType()) for name in schema.names]),
         header=True,
         encoding="UTF-8",
         escape='"',
-        multiLine=whole_files,
+        # Left unset, this is the NUL character, which would then vanish from quoted text.
+        charToEscapeQuoteEscaping='"',
+        multiLine=_has_quoted_line_breaks(spark, path),
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
     )
     return text.select([_parse_or_fail(field).alias(field.name) for field in schema])
 
 
-def _has_open_quote(spark: SparkSession, path: str) -> bool:
-    unpaired = F.regexp_replace("value", '"[^"]*+"', "").contains('"')
-    return not spark.read.text(path).where(F.col("value").contains('"') & unpaired).isEmpty()
+def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a field spans lines. Refuses one that never ends: it would swallow the rows below."""
+    line = F.col("value")
+    opens_or_closes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    per_file = spark.read.text(path).where(opens_or_closes).groupBy("_metadata.file_path").count()
+    unclosed = F.when(F.col("count") % 2 == 1, F.col("file_path"))
+    files, broken_file = per_file.agg(F.count("*"), F.min(unclosed)).first()
+    if broken_file:
+        raise ValueError(f"a quote in {broken_file} is never closed")
+    return files > 0
 
 
 def _parse_or_fail(field: StructField) -> Column:
@@ -123,11 +129,15 @@ class CsvFolder:
     def expected_rows(self) -> dict[str, int]:
         """Each table's declared row count or, where none is declared, its number of records."""
         manifest = Location(self.spark, f"{self.folder}/{_ROW_COUNTS}")
-        declared = json.loads(manifest.read_text()) if manifest.exists() else {}
-        return {
-            name: declared[name] if name in declared else self.read(name).count()
-            for name in SOURCE_TABLES
-        }
+        counts = json.loads(manifest.read_text()) if manifest.exists() else {}
+        if unknown := counts.keys() - SOURCE_TABLES.keys():
+            raise ValueError(f"{manifest.path} names unknown tables: {sorted(unknown)}")
+
+        def count_records(name: str) -> None:
+            counts[name] = self.read(name).count()
+
+        for_each(self.spark, SOURCE_TABLES.keys() - counts.keys(), count_records)
+        return counts
 
     def listing(self) -> DataFrame:
         """The path, size and modification time of every file; no content is read."""

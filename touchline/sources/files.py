@@ -26,10 +26,6 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files below this folder."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def names(self) -> list[str]:
         """The entries of this folder in sorted order; none if it does not exist."""
         if not self.exists():
