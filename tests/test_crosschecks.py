@@ -5,9 +5,46 @@ import pytest
 from tests.support import assert_matches_sql
 from touchline import crosscheck
 from touchline.catalog import QUERIES
+from touchline.model.star import Model
+from touchline.plans.publish import stage_star
+from touchline.plans.repair import stage_repairs
+from touchline.sources.tables import ParquetFolder, Warehouse
 
 STATED = [name for name in QUERIES if crosscheck.has_statement(name)]
 
+# Queries that take another way to their result where the facts or benchmarks are stored.
+STORAGE_AWARE = [
+    "foreign_key_audit",
+    "player_orphan_counts",
+    "reconcile_team_totals",
+    "reconcile_player_totals",
+    "scorer_sheet_mismatches",
+    "goal_contributions",
+    "goals_above_expected",
+    "player_per_match_rates",
+    "player_filter_totals",
+    "all_time_goal_rate",
+    "edition_trend",
+    "publish_player_page",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_warehouse(spark, odd_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd-warehouse"))
+    stores = Warehouse(spark, folder)
+    stores.private.replace_all(ParquetFolder(spark, odd_dir))
+    stage_repairs(stores.private, stores.private)
+    stage_star(Model(stores.private), stores.published)
+    stores.private.commit()
+    stores.published.commit()
+    return folder
+
+
+@pytest.mark.parametrize("name", STORAGE_AWARE)
+def test_a_warehouse_gives_the_same_result_as_its_sources(spark, odd_dir, odd_warehouse, name):
+    assert_matches_sql(QUERIES[name](spark, odd_warehouse), crosscheck.statement(name), odd_dir)
+
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATED)

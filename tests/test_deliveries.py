@@ -139,10 +139,31 @@ def test_an_edition_is_reloaded_whole_or_left_alone(spark, three_editions, tmp_p
     }
 
 
-def test_no_table_of_an_edition_changes_if_one_cannot(spark, three_editions, tmp_path):
+def test_no_table_of_an_edition_changes_if_one_cannot(spark, three_editions, tmp_path, monkeypatch):
     feed = three_editions["feed_lines"]
     editions.refresh_editions(three_editions, feed.limit(0), tmp_path)
-    unreadable = three_editions["goals"].withColumn("half", F.raise_error("lost").cast("string"))
-    with pytest.raises(Exception, match="lost"):
-        editions.refresh_editions(three_editions | {"goals": unreadable}, feed, tmp_path)
+
+    def crash(goals, fixes):
+        raise InterruptedError
+
+    monkeypatch.setattr(editions, "repair_goals", crash)
+    with pytest.raises(InterruptedError):
+        editions.refresh_editions(three_editions, feed, tmp_path)
     assert_same_rows(TableStore(spark, tmp_path)["match_results"].select("winner"), [("Old",)] * 3)
+
+
+def test_a_later_run_touches_only_editions_with_a_newer_delivery(spark, three_editions, tmp_path):
+    editions.refresh_editions(three_editions, three_editions["feed_lines"], tmp_path)
+    files_before = set(TableStore(spark, tmp_path)["match_results"].inputFiles())
+    later = delivery(7, 2000, 2, [match(13, "Stale")]) + delivery(8, 2008, 2, [match(30)], goals=[])
+    report = editions.refresh_editions(three_editions, table(spark, "feed_lines", later), tmp_path)
+    assert_same_rows(
+        report.drop("competition_id"),
+        [
+            (2000, 1, 0, 2, 1, 1, "Brook"),
+            (2004, None, 4, 1, 2, 0, "Old"),
+            (2008, 8, 0, 1, 1, 0, "Brook"),
+        ],
+    )
+    files_after = set(TableStore(spark, tmp_path)["match_results"].inputFiles())
+    assert len(files_after & files_before) == 2 and len(files_after - files_before) == 1

@@ -120,6 +120,18 @@ def test_command_line_refuses_a_bad_setting(cup_warehouse, capsys, setting, comp
     assert complaint in capsys.readouterr().err
 
 
+def test_command_line_export_and_load_report_the_same_totals(spark, cup_warehouse, tmp_path):
+    files, loaded, sent, received = (str(tmp_path / name) for name in "abcd")
+    assert main(["export", cup_warehouse, files, "--output", sent]) == 0
+    assert main(["load", files, loaded, "--output", received]) == 0
+    assert_same_rows(spark.read.parquet(received), spark.read.parquet(sent))
+
+
+def test_command_line_overwrites_nothing(cup_warehouse, tmp_path, capsys):
+    assert main(["run", "headline_kpis", cup_warehouse, "--output", str(tmp_path)]) == 1
+    assert "already exists" in capsys.readouterr().err
+
+
 def test_command_line_runs_sql_over_the_model(cup_warehouse, capsys):
     statement = "SELECT sum(xg) FROM fact_player_match WHERE player_key = name_key(' inés muñiz')"
     assert main(["sql", cup_warehouse, statement]) == 0

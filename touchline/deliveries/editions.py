@@ -10,15 +10,17 @@ from touchline.model.benchmarks import champion
 from touchline.model.dimensions import with_match
 from touchline.model.repairs import repair_goals, repair_matches
 from touchline.operators.integrity import row_counts_by
-from touchline.operators.joins import lookup
 from touchline.operators.reshape import union_all
+from touchline.sources.concurrency import for_each
 from touchline.sources.schemas import EDITION
-from touchline.sources.store import TableStore
+from touchline.sources.scratch import materialize
+from touchline.sources.store import TableStore, buckets_of
 from touchline.sources.tables import Tables
 
 VERDICTS = "delivery_verdicts"
 
 _DELIVERY = [*EDITION, "delivery_id"]
+_YEAR_BUCKETS = 32
 
 
 def delivery_verdicts(feed_lines: DataFrame) -> DataFrame:
@@ -65,29 +67,51 @@ def _choices(verdicts: DataFrame) -> DataFrame:
 
 
 def refresh_editions(tables: Tables, feed_lines: DataFrame, target: str) -> DataFrame:
-    """Store matches, statistics and goals with each edition reloaded or kept, and report on it.
+    """Reload the editions for which ``feed_lines`` has the newest sound delivery; report on all.
 
-    All rows carry their edition and are repaired. Rows of no known match belong to no edition and
-    are kept with a null one. The three tables and the verdicts are committed together.
+    The target's matches, statistics and goals start out as those of ``tables``, repaired and with
+    their edition, which is null for rows of no known match. Later runs rewrite only the buckets of
+    the reloaded editions, and remember earlier verdicts, so an old delivery that comes late
+    changes nothing. The three tables and the verdicts are committed together.
     """
     store = TableStore(feed_lines.sparkSession, target)
+    earlier = store.get(VERDICTS)
     store.replace(VERDICTS, delivery_verdicts(feed_lines))
+    arrived = store[VERDICTS]
+    if earlier is not None:
+        store.replace(VERDICTS, arrived.unionByName(earlier.join(arrived, _DELIVERY, "left_anti")))
     choices = _choices(store[VERDICTS])
-    reloaded = choices.where(F.col("delivery_id").isNotNull()).select(_DELIVERY)
-    chosen_lines = lookup(feed_lines, reloaded, _DELIVERY, "left_semi")
+    reloaded = materialize(choices.select(_DELIVERY).join(arrived, _DELIVERY, "left_semi"))
+    touched = buckets_of(reloaded, _year_bucket())
+    chosen_lines = feed_lines.join(reloaded, _DELIVERY, "left_semi")
 
-    matches, fixes = tables["match_results"], tables["fixes"]
-    refreshed = {}
-    for file_name, name in lines.FILE_TABLES.items():
-        old = matches if name == "match_results" else with_match(tables[name], matches, how="left")
+    def reload(file_name: str) -> None:
+        name = lines.FILE_TABLES[file_name]
         columns = [*lines.FILE_SCHEMAS[file_name].names, *EDITION]
-        new = lines.well_formed(chosen_lines, file_name).select(columns)
-        refreshed[name] = new.unionByName(lookup(old, reloaded, EDITION, "left_anti"))
-    refreshed["match_results"] = repair_matches(refreshed["match_results"], fixes)
-    refreshed["goals"] = repair_goals(refreshed["goals"], fixes)
-    store.replace_all(refreshed)
+        new = _repaired(name, lines.well_formed(chosen_lines, file_name).select(columns), tables)
+        old = store.read_buckets(name, touched) if name in store else _first_load(name, tables)
+        kept = old.join(reloaded, list(EDITION), "left_anti")
+        store.replace_buckets(name, new.unionByName(kept), _year_bucket(), also=touched)
+
+    for_each(store.spark, lines.FILE_TABLES, reload)
     store.commit()
-    return _report(store, matches.select(*EDITION).distinct(), choices)
+    return _report(store, tables["match_results"].select(*EDITION).distinct(), choices)
+
+
+def _year_bucket() -> Column:
+    return F.coalesce(F.pmod("year", F.lit(_YEAR_BUCKETS)), F.lit(_YEAR_BUCKETS))
+
+
+def _first_load(name: str, tables: Tables) -> DataFrame:
+    rows = tables[name]
+    if name != "match_results":
+        rows = with_match(rows, tables["match_results"], how="left")
+    return _repaired(name, rows, tables)
+
+
+def _repaired(name: str, rows: DataFrame, tables: Tables) -> DataFrame:
+    repair = {"match_results": repair_matches, "goals": repair_goals}.get(name)
+    return repair(rows, tables["fixes"]) if repair else rows
 
 
 def _report(store: TableStore, editions: DataFrame, choices: DataFrame) -> DataFrame:

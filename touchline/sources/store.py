@@ -29,7 +29,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def _bucket_of(folder: str) -> int:
+def buckets_of(rows: DataFrame, bucket: Column) -> set[int]:
+    """The buckets that the rows fall into. They come from a fixed range, so there are few."""
+    return {row[0] for row in rows.select(bucket).distinct().collect()}
+
+
+def _bucket_number(folder: str) -> int:
     return int(folder.rpartition("=")[2])
 
 
@@ -71,7 +76,7 @@ class TableStore(Mapping[str, DataFrame]):
 
     def read_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
         """Read only some buckets of a table that ``replace_buckets`` maintains."""
-        return self._read(name, [f for f in self._folders(name) if _bucket_of(f) in buckets])
+        return self._read(name, [f for f in self._folders(name) if _bucket_number(f) in buckets])
 
     def clear(self) -> None:
         """Leave all present tables and notes out of the next commit."""
@@ -91,18 +96,20 @@ class TableStore(Mapping[str, DataFrame]):
         self._record(name, rows, [*self._folders(name), folder])
         return self._read(name, [folder])
 
-    def replace_buckets(self, name: str, rows: DataFrame, bucket: Column) -> set[int]:
+    def replace_buckets(
+        self, name: str, rows: DataFrame, bucket: Column, also: Collection[int] = ()
+    ) -> set[int]:
         """Replace just the buckets that the rows fall into, and return their numbers.
 
         ``bucket`` must be a non-null integer from a fixed range. A large bucket is written by
-        several tasks.
+        several tasks. Those listed in ``also`` are replaced even if that leaves them empty.
         """
         spread = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
         folder = self._write(name, spread, [_BUCKET])
         entries = (self._root / folder).names()
         written = [f"{folder}/{entry}" for entry in entries if entry.startswith(_BUCKET)]
-        buckets = set(map(_bucket_of, written))
-        kept = [f for f in self._folders(name) if _bucket_of(f) not in buckets]
+        buckets = {*map(_bucket_number, written), *also}
+        kept = [f for f in self._folders(name) if _bucket_number(f) not in buckets]
         self._record(name, rows, kept + written)
         return buckets
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.sources.store import TableStore, empty_table
+from touchline.sources.store import TableStore, buckets_of, empty_table
 
 _MATCHES_PER_BLOCK = 4096
 _MATCH_BUCKETS = 1024
@@ -73,11 +73,7 @@ def upsert(
     bucket: Column,
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> set[int]:
-    """Rewrite the buckets that rows arrived for as ``combine`` of old and new; return them.
-
-    Only bucket numbers leave the executors, and those come from a fixed range.
-    """
+    """Rewrite the buckets that rows arrived for as ``combine`` of old and new; return them."""
     if name in store:
-        touched = {row[0] for row in arrived.select(bucket).distinct().collect()}
-        arrived = arrived.unionByName(store.read_buckets(name, touched))
+        arrived = arrived.unionByName(store.read_buckets(name, buckets_of(arrived, bucket)))
     return store.replace_buckets(name, combine(arrived), bucket)
