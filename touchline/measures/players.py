@@ -15,7 +15,7 @@ from touchline.model.dimensions import key_holders, with_match
 from touchline.model.terms import GOALKEEPER, GROUP_STAGE, KNOCKOUTS, PLAYER_METRICS, contributions
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import top_k
-from touchline.operators.reshape import as_rows, record
+from touchline.operators.reshape import as_rows, evaluate_once, record
 
 RATE_COLUMNS = tuple(f"{metric}_per_match" for metric in PLAYER_METRICS)
 
@@ -139,8 +139,9 @@ def filter_totals(facts: DataFrame, dim_players: DataFrame, matches: DataFrame)
 
 def assist_partnerships(fact_goals: DataFrame, min_goals: int = 2) -> DataFrame:
     """The creators who set up the same scorer repeatedly, and how often the favour was returned."""
-    creator, scorer = F.col("assist_key"), F.col("scorer_key")
-    assisted = fact_goals.where(
+    keyed = evaluate_once(fact_goals, creator=F.col("assist_key"), scorer=F.col("scorer_key"))
+    creator, scorer = F.col("creator"), F.col("scorer")
+    assisted = keyed.where(
         (scorer != "") & (creator != scorer) & ~F.col("is_own_goal").eqNullSafe(True)
     )
     # Both directions of a partnership are counted in one row, which saves joining it to itself.
@@ -155,7 +156,7 @@ def assist_partnerships(fact_goals: DataFrame, min_goals: int = 2) -> DataFrame:
     forth = direction("one", "other", "given", "taken")
     back = direction("other", "one", "taken", "given")
     partnerships = duos.select(as_rows([forth, back])).where(F.col("goals") >= min_goals)
-    assists = assisted.groupBy("assist_key").count()
+    assists = assisted.groupBy(creator.alias("assist_key")).count()
     return lookup(partnerships, assists, ["assist_key"], "inner").select(
         *partnerships.columns, ratio("goals", "count").alias("share_of_assists")
     )

@@ -12,6 +12,7 @@ from touchline.model.terms import ATTACK_METRICS, DEFENCE_METRICS, DRAW, SHOOTOU
 from touchline.operators.joins import lookup
 from touchline.operators.reshape import evaluate_once, union_all
 from touchline.sources.schemas import EDITION
+from touchline.sources.scratch import materialize
 from touchline.sources.tables import Tables
 
 
@@ -42,7 +43,7 @@ def result_contradictions(matches: DataFrame) -> DataFrame:
 def repeated_goals(fact_goals: DataFrame) -> DataFrame:
     """The goals with the same match, scorer, half and minute as one with a lower number."""
     moment = ["match_no", "scorer_key", "half", "minute"]
-    goals = fact_goals.where(F.col("scorer_key") != "").select("goal_no", *moment)
+    goals = materialize(fact_goals.select("goal_no", *moment)).where(F.col("scorer_key") != "")
     shared = (
         goals.groupBy(moment)
         .agg(F.min("goal_no").alias("first_goal_no"), F.count("*").alias("filings"))
