@@ -1,4 +1,7 @@
-"""What the delivery imports store, and that reruns and late arrivals change nothing."""
+"""What the delivery imports store, and that reruns and late arrivals change nothing.
+
+All lines, the broken ones too, are made up for the tests.
+"""
 
 from datetime import datetime, timezone
 from itertools import count

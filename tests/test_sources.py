@@ -120,6 +120,14 @@ def test_every_short_run_of_awkward_characters_survives(spark, tmp_path, line_en
     assert_same_rows(read_csv(spark, str(tmp_path / "t.csv"), written.schema), rows)
 
 
+def test_a_large_table_is_written_as_several_files_with_a_header_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("touchline.sources.csv_files._ROWS_PER_FILE", 10)
+    rows = spark.range(0, 25, numPartitions=1)
+    write_csv(rows, str(tmp_path / "t.csv"))
+    assert len(list((tmp_path / "t.csv").glob("*.csv"))) == 3
+    assert ids(read_csv(spark, str(tmp_path / "t.csv"), rows.schema)) == list(range(25))
+
+
 def test_a_large_file_without_quoted_line_breaks_is_split(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "1k"})
     path = tmp_path / "t.csv"

@@ -1,4 +1,7 @@
-"""Loading, building and refreshing: what is refused, what survives a stop, what is redone."""
+"""Loading, building and refreshing: what is refused, what survives a stop, what is redone.
+
+The faulty records are made up for the tests.
+"""
 
 import json
 import shutil

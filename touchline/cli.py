@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -29,6 +30,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
         return 0
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("touchline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:
         result = args.command(spark, args)

@@ -78,6 +78,7 @@ def _as_declared(rows: DataFrame) -> DataFrame:
 
 
 def _hosts(matches: DataFrame, venues: DataFrame) -> DataFrame:
+    """Each edition's countries. The set is as small for a million matches as for a hundred."""
     places = venues.select(F.col("stadium_name").alias("stadium"), "country").dropna().distinct()
     used = lookup(matches.select(*EDITION, "stadium"), places, ["stadium"], "inner")
     countries = F.array_join(F.sort_array(F.collect_set("country")), ", ")

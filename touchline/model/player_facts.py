@@ -67,8 +67,8 @@ def roll_up(facts: DataFrame) -> DataFrame:
 def appearances(sheets: DataFrame) -> DataFrame:
     """``roll_up`` of the player fact, computed from the keyed sheets without building the fact.
 
-    Where a attack rows meet d defence rows, the fact has a * d rows, in which each attack value
-    occurs d times and each defence value a times. So one aggregation replaces the join, and no
+    Where m attack rows meet n defence rows, the fact has m * n rows, in which each attack value
+    occurs n times and each defence value m times. So one aggregation replaces the join, and no
     number of repeats makes it produce pairs.
     """
     sums = sheets.groupBy(*APPEARANCE_KEY).agg(

@@ -11,6 +11,7 @@ Nothing is ever deleted; ``superseded_folders`` lists what a retention job may e
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 
@@ -20,6 +21,8 @@ from pyspark.sql.types import StructType
 from touchline.sources.concurrency import for_each
 from touchline.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 _VERSIONS = "_versions"
 _BUCKET = "bucket"
 
@@ -119,6 +122,7 @@ class TableStore(Mapping[str, DataFrame]):
         manifest = {"version": version, "notes": notes, "tables": self._tables}
         (self._root / f"{_VERSIONS}/{version:010d}.json").create_text(json.dumps(manifest))
         self.version, self.notes = version, notes
+        log.info("version %d of %s holds %s", version, self._root.path, ", ".join(self))
 
     def create_views(self, names: Sequence[str] | None = None) -> None:
         """Make tables (by default, all) queryable by name in this session's SQL."""
