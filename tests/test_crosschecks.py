@@ -1,8 +1,11 @@
 """Every query that SQL can state gives the same result as its statement does in DuckDB."""
 
+from itertools import cycle
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.odd_tables import odd_tables
+from tests.support import assert_matches_sql, physical_plan, write_tables
 from touchline import crosscheck
 from touchline.catalog import QUERIES
 from touchline.model.star import Model
@@ -46,6 +49,28 @@ def test_a_warehouse_gives_the_same_result_as_its_sources(spark, odd_dir, odd_wa
     assert_matches_sql(QUERIES[name](spark, odd_warehouse), crosscheck.statement(name), odd_dir)
 
 
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """Odd tables in which single keys have so many rows that the jobs take their salted way."""
+    tables = odd_tables(seed=3)
+    match = next(m for m in tables["match_results"] if m["home_team"] and m["htg"] is not None)
+    played = {"match_no": match["match_no"]}
+    tables["match_stats"] += [played | {"team": match["home_team"], "shots": 3}] * 25_000
+    tables["attack_stats"] += [played | {"player_name": "Copy", "goals": 1}] * 25_000
+    tables["defence_stats"] += [played | {"player_name": "COPY", "tackles": 2}] + [{}] * 25_000
+    copies = zip(range(1000, 201_000), cycle(tables["goals"]))
+    tables["goals"] += [goal | played | {"goal_no": number} for number, goal in copies]
+    return write_tables(tmp_path_factory.mktemp("crowded"), **tables)
+
+
+@pytest.mark.parametrize("name", ["fact_player_match", "shot_conversion", "goal_running_score"])
+def test_crowded_keys_change_the_plan_but_not_the_result(spark, crowded_dir, name):
+    result = QUERIES[name](spark, crowded_dir)
+    plan = physical_plan(result)
+    assert "_slice" in plan and "referee" not in plan
+    assert_matches_sql(result, crosscheck.statement(name), crowded_dir)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, request, name, tables):

@@ -49,15 +49,22 @@ def test_salted_joins_equal_the_plain_join(lopsided, join, how, rows_per_slice):
     assert_same_rows(salted, left.join(right, ["id", "name"], how))
 
 
-@pytest.mark.parametrize("join", [joins.merge_same_grain, joins.enrich])
-def test_exact_copies_of_one_row_are_spread_over_tasks(spark, settings, join):
+@pytest.mark.parametrize(
+    "join, hot_key, rows",
+    [
+        (joins.merge_same_grain, 0, 399_999),
+        (joins.merge_same_grain, None, 400_000),
+        (joins.enrich, 0, 399_999),
+    ],
+)
+def test_exact_copies_of_one_row_are_spread_over_tasks(spark, settings, join, hot_key, rows):
     settings(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     left = spark.range(300_000).toDF("key")
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    key = F.when(F.col("id") % 3 == 0, hot_key).otherwise(F.col("id"))
     right = spark.range(0, 300_000, numPartitions=32).select(key.alias("key"), F.lit(1).alias("b"))
     merged = join(left, right, ["key"], rows_per_slice=1000)
     per_task = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 399_999
+    assert sum(per_task) == rows
     assert max(per_task) < 100_000
 
 

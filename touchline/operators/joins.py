@@ -7,12 +7,12 @@ shuffles and splits the oversized partitions.
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import crowded_keys
+from touchline.operators.skew import MAX_SLICES, crowded_keys
 
 # Repeats on both sides multiply, so a slice is far smaller than what a task could merely read.
 _ROWS_PER_SLICE = 10_000
@@ -81,37 +81,42 @@ def enrich(
     crowded = crowded_keys({"_right": details}, key, rows_per_slice)
     if crowded is None:
         return rows.join(details, list(key), "left")
-    return _salted_join(rows, details, key, crowded.withColumn("_left", F.lit(1)), "left")
+    return _salted_join(rows, details, key, crowded, "left")
 
 
 def _salted_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], crowded: DataFrame, how: str
 ) -> DataFrame:
     """Join on a grid per crowded key, in which each left slice meets each right slice once."""
-    has_key = reduce(and_, [F.col(name).isNotNull() for name in key])
-    joined = _spread(left.where(has_key), key, crowded, "_left", "_right").join(
-        _spread(right.where(has_key), key, crowded, "_right", "_left"),
+    joined = _spread(left, key, crowded, "_left", "_right").join(
+        _spread(right, key, crowded, "_right", "_left"),
         [*key, "_left_slice", "_right_slice"],
         how,
     )
     # A row is copied only where the other side has its key, so a copy that met an empty slice
     # is not a row without a partner.
     paired = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
-    merged = joined.where(paired | ~F.coalesce("_left_copied", "_right_copied")).drop(
+    return joined.where(paired | ~F.coalesce("_left_copied", "_right_copied")).drop(
         "_left_slice", "_right_slice", "_left_copied", "_right_copied"
     )
-    for side in (left, right) if how == "full_outer" else (left,):
-        merged = merged.unionByName(side.where(~has_key), allowMissingColumns=True)
-    return merged
 
 
 def _spread(
     rows: DataFrame, key: Sequence[str], crowded: DataFrame, side: str, other_side: str
 ) -> DataFrame:
-    """Put each row into one slice of its own side and copy it to every slice of the other."""
-    own, other = (F.coalesce(name, F.lit(1)) for name in (side, other_side))
+    """Put each row into one slice of its own side and copy it to every slice of the other.
+
+    Rows with a null in their key can have no partner, so they are scattered and never copied.
+    """
+
+    def slices(name: str) -> Column:
+        return F.coalesce(name, F.lit(1)) if name in crowded.columns else F.lit(1)
+
+    lacks_key = reduce(or_, [F.col(name).isNull() for name in key])
+    own, other = F.when(lacks_key, MAX_SLICES).otherwise(slices(side)), slices(other_side)
     # The input partition separates exact copies and, unlike a random number, survives a retry.
-    salt = F.hash(F.spark_partition_id(), *rows.columns)
+    # A side that is never sliced hashes only its key, so its other columns can still be pruned.
+    salt = F.hash(F.spark_partition_id(), *(rows.columns if side in crowded.columns else key))
     return rows.join(F.broadcast(crowded), list(key), "left").select(
         *rows.columns,
         F.pmod(salt, own).alias(f"{side}_slice"),

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from touchline.operators.reshape import union_all
 
+# Beyond this number, slices grow instead; there are no more tasks to give them to.
+MAX_SLICES = 4096
+
 _SAMPLED_ROWS_PER_SLICE = 20
-_MAX_SLICES = 4096
 _MAX_CROWDED_KEYS = 1000
 
 
@@ -32,7 +34,7 @@ def crowded_keys(
 
     def slices(name: str) -> Column:
         needed = F.ceil(F.count_if(F.col("_input") == name) / (fraction * rows_per_slice))
-        return F.least(F.greatest(needed, F.lit(1)), F.lit(_MAX_SLICES)).cast("int").alias(name)
+        return F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_SLICES)).cast("int").alias(name)
 
     largest = (
         sampled.groupBy("_key")
