@@ -30,7 +30,7 @@ def test_short_full_and_accented_forms_are_one_person(spark):
         "Ana Solé (Westia)",
         'Ana Solé, "assisted by" Bo Lund, ' + "Cy Fell, " * 500,
     ]
-    others = [["Ana Solér"], ["Bo Lund"], ["Eva Solé"], ["Solé"]]
+    others = [["Ana Solér"], ["Bo Lund", "Bo Lund; retired hurt"], ["Solé"], ["Solé, Eva"]]
     rows = proposals(spark, [*ana, "Ana Solé", "Ana Solé", *sum(others, []), None, "", " "])
     assert people(rows) == sorted([sorted(ana), *others])
     assert {(rows[n].display_name, rows[n].group_matches) for n in ana} == {("Ana Solé", 9)}

@@ -13,6 +13,10 @@ from touchline.operators.joins import lookup
 from touchline.operators.reshape import evaluate_once
 from touchline.sources.scratch import materialize
 
+_SPACE_OR_ASIDE = r"(?:[\s\p{Z}]|\([^()]*+\))++"
+# Two or more words and then a comma or semicolon, as before a list of assistants.
+_NAME_THEN_NOTE = r"(?s)\A([^ ,;]++ [^,;]++)[,;].*"
+
 
 def identity_groups(matches: DataFrame) -> DataFrame:
     """One row per distinct referee entry, with the person that it probably stands for.
@@ -58,8 +62,8 @@ def _entries(matches: DataFrame) -> DataFrame:
     """Each distinct entry with the referee's own name, freed of the notes that may follow it."""
     entry = F.col("referee")
     readable = F.coalesce(F.when(is_garbled(entry), restore_encoding(entry)), entry)
-    without_notes = F.regexp_replace(readable, r'(?is)\([^()]*+\)|[,;][\s"]*+assist.*', " ")
-    name = F.trim(F.regexp_replace(without_notes, r"[\s\p{Z}]+", " "))
+    spaced = F.trim(F.regexp_replace(readable, _SPACE_OR_ASIDE, " "))
+    name = F.trim(F.regexp_replace(spaced, _NAME_THEN_NOTE, "$1"))
     counted = matches.groupBy("referee").agg(F.count("*").alias("matches")).withColumn("name", name)
     return evaluate_once(counted, name_key=name_key("name")).where(F.col("name_key") != "")
 
