@@ -7,6 +7,7 @@ in turn, each from the other, and both stay tables throughout.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import not_null
 from touchline.functions.numbers import ratio
 from touchline.operators.joins import lookup
 from touchline.sources.scratch import materialize
@@ -21,7 +22,7 @@ def opponent_adjusted_ratings(sides: DataFrame, passes: int = 10) -> DataFrame:
     usable = sides.where((F.col("goals_for") >= 0) & (F.col("goals_against") >= 0))
     # However often a team plays, it has one row per opponent from here on.
     meetings = materialize(
-        usable.dropna(subset=["team", "opponent"])
+        usable.where(not_null("team", "opponent"))
         .groupBy("team", "opponent")
         .agg(
             F.count("*").alias("matches"),

@@ -7,8 +7,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import not_null
 from touchline.operators.joins import lookup
-from touchline.operators.reshape import as_rows, record
+from touchline.operators.reshape import literal_rows, record
 from touchline.sources.store import TableStore
 
 # The inputs, each with its highest believable value. The model reads anything beyond as that
@@ -23,7 +24,7 @@ _RIDGE = 1e-3
 def examples(team_matches: DataFrame, matches: DataFrame) -> DataFrame:
     """The sides of decided matches that have all inputs; the latest editions are ``held_out``."""
     latest = matches.groupBy("competition_id").agg(F.max("year").alias("latest_year"))
-    decided = team_matches.where("goals_for != goals_against").dropna(subset=list(INPUTS))
+    decided = team_matches.where("goals_for != goals_against").where(not_null(*INPUTS))
     return lookup(decided, latest, ["competition_id"]).select(
         "match_no",
         "team",
@@ -82,12 +83,9 @@ def train(team_matches: DataFrame, matches: DataFrame, target: str) -> DataFrame
     store.replace("examples", examples(team_matches, matches))
     weights = fit(_one_row_per_side(store["examples"].where(~F.col("held_out"))))
     scored = store["examples"].withColumn("win_probability", win_probability(weights))
-    terms = as_rows(record(term=term, weight=weight) for term, weight in weights.items())
+    terms = [record(term=term, weight=weight) for term, weight in weights.items()]
     store.replace_all(
-        {
-            "weights": store.spark.range(0, 1, numPartitions=1).select(terms),
-            "held_out_error": held_out_error(scored),
-        }
+        {"weights": literal_rows(store.spark, terms), "held_out_error": held_out_error(scored)}
     )
     store.commit()
     return scored

@@ -9,6 +9,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import named
 from touchline.functions.numbers import rounded_ratio
 from touchline.sources.schemas import EDITION
 
@@ -20,7 +21,7 @@ def _pooled(editions: DataFrame, **more: Column) -> DataFrame:
         F.sum("matches").alias("matches"),
         F.sum("goals").alias("goals"),
         rounded_ratio(F.sum("goals"), F.sum("matches"), 2).alias("goals_per_match"),
-        *[aggregate.alias(name) for name, aggregate in more.items()],
+        *named(more),
     )
 
 

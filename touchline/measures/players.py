@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import not_null, sums
 from touchline.functions.numbers import AMOUNT, ratio, total
 from touchline.model.dimensions import key_holders, with_match
 from touchline.model.terms import GOALKEEPER, GROUP_STAGE, KNOCKOUTS, PLAYER_METRICS, contributions
@@ -22,17 +23,13 @@ RATE_COLUMNS = tuple(f"{metric}_per_match" for metric in PLAYER_METRICS)
 _NAME_AND_TEAM = ("player_name", "team_name")
 
 
-def _sums(*columns: str) -> list[Column]:
-    return [F.sum(name).alias(name) for name in columns]
-
-
 def goal_contributions(
     facts: DataFrame, dim_players: DataFrame, k: int, by: Sequence[str] = ()
 ) -> DataFrame:
     """The ``k`` registered players with the most goals plus assists; ties at the cut all stay."""
     totals = (
         facts.groupBy(*by, "player_key")
-        .agg(*_sums("goals", "assists"))
+        .agg(*sums("goals", "assists"))
         .withColumn("contributions", contributions())
         .where(F.col("contributions") > 0)
     )
@@ -53,7 +50,7 @@ def goals_above_expected(facts: DataFrame, dim_players: DataFrame, k: int) -> Da
     both_lists = as_rows([record(direction="best", sign=-1), record(direction="worst", sign=1)])
     finishers = (
         facts.groupBy("player_key")
-        .agg(*_sums("goals", "assists"), F.sum("xg").cast(AMOUNT).alias("xg"))
+        .agg(*sums("goals", "assists"), F.sum("xg").cast(AMOUNT).alias("xg"))
         .withColumn("delta", (F.col("goals") - F.col("xg")).cast(AMOUNT))
         .join(key_holders(dim_players, ["player_name"]), "player_key")
         .select("*", both_lists)
@@ -100,7 +97,7 @@ def per_match_rates(appearances: DataFrame) -> DataFrame:
         for metric, name in zip(PLAYER_METRICS, RATE_COLUMNS)
     ]
     return (
-        appearances.where(F.col("player_key").isNotNull() & F.col("match_no").isNotNull())
+        appearances.where(not_null("player_key", "match_no"))
         .groupBy("player_key")
         .agg(F.count("*").alias("appearances"), *rates)
     )
@@ -113,11 +110,11 @@ def filter_totals(facts: DataFrame, dim_players: DataFrame, matches: DataFrame)
     position but may play in several stages. Rolling up the stage first leaves one row per key in
     every cell, so distinct players are a plain count.
     """
-    sums = _sums("fact_rows", "goals", "assists", "xg", "gk_saves")
+    figures = sums("fact_rows", "goals", "assists", "xg", "gk_saves")
     per_player = (
         with_match(facts, matches, ["match_type"])
         .groupingSets([["player_key", "match_type"], ["player_key"]], "player_key", "match_type")
-        .agg((F.grouping("match_type") == 0).alias("by_stage"), *sums)
+        .agg((F.grouping("match_type") == 0).alias("by_stage"), *figures)
     )
     stage, player = ["by_stage", "match_type"], ["team_name", "playing_role"]
     cells = [stage + subset for subset in ([], ["team_name"], ["playing_role"], player)]
@@ -128,7 +125,7 @@ def filter_totals(facts: DataFrame, dim_players: DataFrame, matches: DataFrame)
             (F.grouping("team_name") == 0).alias("by_team"),
             (F.grouping("playing_role") == 0).alias("by_role"),
             F.count("*").alias("players"),
-            *sums,
+            *figures,
         )
     )
     return totals.withColumn("xg", F.col("xg").cast(AMOUNT)).select(

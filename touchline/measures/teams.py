@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.bands import Bands
+from touchline.functions.columns import named, not_null
 from touchline.functions.numbers import AMOUNT, or_zero, ratio, total
 from touchline.model.team_facts import played_sides
 from touchline.model.terms import DRAW, GROUP_STAGE, LOSS, POSSESSION_BANDS, WIN, side_is_scored
@@ -25,12 +26,6 @@ def _outcomes() -> dict[str, Column]:
     return {"wins": outcome == WIN, "draws": outcome == DRAW, "losses": outcome == LOSS}
 
 
-def _with_values(rows: DataFrame, *columns: str) -> DataFrame:
-    for name in columns:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows
-
-
 def _won_shootout() -> Column:
     return (F.col("outcome") == DRAW) & F.col("advanced")
 
@@ -38,7 +33,7 @@ def _won_shootout() -> Column:
 def shot_conversion(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Goals per shot, over the matches in which both are known."""
     return (
-        _with_values(facts, "team", "goals_for", "shots")
+        facts.where(not_null("team", "goals_for", "shots"))
         .groupBy(*by, "team")
         .agg(F.sum("goals_for").alias("goals"), F.sum("shots").alias("shots"))
         .withColumn("conversion", ratio("goals", "shots"))
@@ -48,7 +43,7 @@ def shot_conversion(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def team_finishing(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Goals against expected goals, over the matches in which both are known."""
     return (
-        _with_values(facts, "team", "goals_for", "xg")
+        facts.where(not_null("team", "goals_for", "xg"))
         .groupBy(*by, "team")
         .agg(F.sum("goals_for").alias("goals"), F.sum("xg").cast(AMOUNT).alias("xg"))
         .withColumn("delta", (F.col("goals") - F.col("xg")).cast(AMOUNT))
@@ -59,7 +54,7 @@ def team_finishing(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def fouls_per_match(facts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Fouls per match in which they were counted, so missing statistics do not lower the rate."""
     return (
-        _with_values(facts, "team")
+        facts.where(not_null("team"))
         .groupBy(*by, "team")
         .agg(
             F.count("*").alias("matches"),
@@ -74,7 +69,7 @@ def win_rate_by_possession(
     facts: DataFrame, by: Sequence[str] = (), bands: Bands = POSSESSION_BANDS
 ) -> DataFrame:
     """The share of decided matches won in each band of possession. A shootout is a draw."""
-    known = _with_values(facts, "possession").where(side_is_scored())
+    known = facts.where(not_null("possession") & side_is_scored())
     return (
         count_by_band(known, bands.label(F.col("possession")), bands.labels, by, **_outcomes())
         .drop("all_rows")
@@ -92,7 +87,7 @@ def team_records(sides: DataFrame, by: Sequence[str] = (), **more: Column) -> Da
             *[F.count_if(met).alias(name) for name, met in _outcomes().items()],
             F.sum("goals_for").alias("goals_for"),
             F.sum("goals_against").alias("goals_against"),
-            *[aggregate.alias(name) for name, aggregate in more.items()],
+            *named(more),
         )
     )
 
@@ -138,7 +133,7 @@ def attack_defence_quadrants(sides: DataFrame) -> DataFrame:
 def podium_profile(dim_podium: DataFrame, sides: DataFrame) -> DataFrame:
     """The goals for and against of each edition's top four, and where their attack ranked."""
     totals = materialize(edition_goal_totals(sides))
-    placed = _with_values(dim_podium, "team").select(*EDITION, "pos_order", "position", "team")
+    placed = dim_podium.where(not_null("team")).select(*EDITION, "pos_order", "position", "team")
     profiles = (
         placed.distinct()
         .join(totals, [*EDITION, "team"], "left")
@@ -171,7 +166,7 @@ def shootout_outcomes(sides: DataFrame) -> DataFrame:
 def group_standings(sides: DataFrame) -> DataFrame:
     """Every group's table, by points, goal difference and goals. Level teams share a place."""
     group, score = (*EDITION, "group_name"), ("points", "goal_diff", "goals_for")
-    group_sides = _with_values(sides, "group_name").where(F.col("match_type") == GROUP_STAGE)
+    group_sides = sides.where(not_null("group_name") & (F.col("match_type") == GROUP_STAGE))
     goal_diff = F.sum("goals_for") - F.sum("goals_against")
     records = materialize(
         team_records(group_sides, group, goal_diff=goal_diff, points=F.sum("points"))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StringType, StructType
 
+from touchline.functions.columns import named
 from touchline.functions.numbers import or_zero, rounded_ratio, total
 from touchline.model.terms import DRAW, FINAL, match_goals, match_is_scored
 from touchline.operators.joins import lookup, matching_rows
@@ -35,7 +36,7 @@ def edition_scoring(matches: DataFrame, **more: Column) -> DataFrame:
     return matches.groupBy(*EDITION).agg(
         F.count_if(match_is_scored()).alias("matches"),
         total(match_goals()).alias("goals"),
-        *[aggregate.alias(name) for name, aggregate in more.items()],
+        *named(more),
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import named
 from touchline.model.terms import FINAL, FULL_TIME, GROUP_STAGE, THIRD_PLACE
 from touchline.operators.cleaning import normalize_keys
 from touchline.operators.reshape import as_rows, record
@@ -29,8 +30,8 @@ def key_holders(players: DataFrame, attributes: Sequence[str], **more: Column) -
     ``more`` adds aggregates over all players who hold the key.
     """
     first = F.min_by(F.struct(*attributes), "player_id").alias("_first")
-    others = [aggregate.alias(name) for name, aggregate in more.items()]
-    return players.groupBy("player_key").agg(first, *others).select("player_key", "_first.*", *more)
+    holders = players.groupBy("player_key").agg(first, *named(more))
+    return holders.select("player_key", "_first.*", *more)
 
 
 def dim_matches(matches: DataFrame, stage_order: Mapping[str, int] = STAGE_ORDER) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from touchline.functions.bands import Bands
+from touchline.functions.columns import not_null
 
 # Category values, spelt as the provider spells them.
 GROUP_STAGE = "Group Stage"
@@ -38,12 +39,12 @@ POSSESSION_BANDS = Bands(edges=(39, 46, 53, 60), labels=("<40", "40-46", "47-53"
 
 def match_is_scored() -> Column:
     """Whether a match has both scores."""
-    return F.col("htg").isNotNull() & F.col("atg").isNotNull()
+    return not_null("htg", "atg")
 
 
 def side_is_scored() -> Column:
     """Whether a side's match has both scores."""
-    return F.col("goals_for").isNotNull() & F.col("goals_against").isNotNull()
+    return not_null("goals_for", "goals_against")
 
 
 def match_goals() -> Column:

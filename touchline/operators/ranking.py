@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import sums
 from touchline.functions.numbers import or_zero
 from touchline.operators.joins import lookup
 from touchline.operators.skew import crowded_keys
@@ -88,7 +89,7 @@ def running_totals(
     earlier = Window.partitionBy(*per).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(piece)
-        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .agg(*sums(*amounts))
         .select(*piece, F.struct([F.sum(n).over(earlier).alias(n) for n in amounts]).alias("_in"))
         .where(F.col("_in")[next(iter(amounts))].isNotNull())
     )

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -22,6 +22,11 @@ def as_rows(records: Iterable[Column]) -> Column:
     return F.inline(F.array(*records))
 
 
+def literal_rows(spark: SparkSession, records: Iterable[Column]) -> DataFrame:
+    """A few constant records as a table."""
+    return spark.range(0, 1, numPartitions=1).select(as_rows(records))
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns that later filters use.
 

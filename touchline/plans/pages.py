@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import not_null
 from touchline.functions.numbers import AMOUNT, ratio
 from touchline.measures import teams, tournament
 from touchline.model.dimensions import key_holders, with_match
@@ -26,7 +27,7 @@ def _points(measure: DataFrame, *points: tuple[str, Column | str, Column]) -> Da
         record(visual=visual, label=F.lit(label).cast("string"), value=value.cast("double"))
         for visual, label, value in points
     )
-    return measure.select(*EDITION, rows).dropna(subset=["label", "value"])
+    return measure.select(*EDITION, rows).where(not_null("label", "value"))
 
 
 def overview_page(model: Model) -> DataFrame:

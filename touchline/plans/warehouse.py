@@ -6,10 +6,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import sums
 from touchline.model.dimensions import with_match
 from touchline.model.star import Model
 from touchline.operators.integrity import row_counts, row_counts_by
-from touchline.operators.reshape import union_all
+from touchline.operators.reshape import literal_rows, record, union_all
 from touchline.plans.load import stage_sources
 from touchline.plans.publish import stage_star, star_findings
 from touchline.plans.repair import stage_repairs
@@ -106,14 +107,12 @@ def edition_row_counts(published: Tables) -> DataFrame:
     objects = {"matches": matches, "podium_rows": published["dim_podium"]} | {
         count: with_match(published[name], matches, how="left") for count, name in facts.items()
     }
-    no_edition = matches.sparkSession.range(0, 1, numPartitions=1).select(
-        [F.lit(0).alias(count) for count in objects]
-    )
+    no_edition = literal_rows(matches.sparkSession, [record(**dict.fromkeys(objects, 0))])
     return (
         row_counts_by(objects, EDITION)
         .unionByName(no_edition, allowMissingColumns=True)
         .groupBy(*EDITION)
-        .agg(*[F.sum(count).alias(count) for count in objects])
+        .agg(*sums(*objects))
     )
 
 

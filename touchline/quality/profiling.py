@@ -9,7 +9,7 @@ from touchline.functions.numbers import AMOUNT, ratio, total
 from touchline.model.team_facts import TEAM_STATISTICS
 from touchline.model.terms import ATTACK_METRICS, DEFENCE_METRICS
 from touchline.operators.integrity import row_counts
-from touchline.operators.reshape import as_rows, count_values, record, stack_columns
+from touchline.operators.reshape import count_values, literal_rows, record, stack_columns
 from touchline.sources.tables import Tables
 
 CATEGORY_COLUMNS = {
@@ -57,16 +57,14 @@ def numeric_profile(
     """
     histogram = count_values(stack_columns(tables, columns, AMOUNT))
     # A count of zero for every column keeps those of an empty table in the result.
-    no_cells = histogram.sparkSession.range(0, 1, numPartitions=1).select(
-        as_rows(
-            record(table_name=table, column_name=name, value=F.lit(None).cast(AMOUNT), n=0)
-            for table, names in columns.items()
-            for name in names
-        )
-    )
+    no_cells = [
+        record(table_name=table, column_name=name, value=None, n=0)
+        for table, names in columns.items()
+        for name in names
+    ]
     value, n = F.col("value"), F.col("n")
     return (
-        histogram.unionByName(no_cells)
+        histogram.unionByName(literal_rows(histogram.sparkSession, no_cells))
         .groupBy("table_name", "column_name")
         .agg(
             F.sum(n).alias("row_count"),

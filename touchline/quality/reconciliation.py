@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import named, not_null, sums
 from touchline.functions.numbers import or_zero, rounded_ratio, total
 from touchline.functions.text import name_key
 from touchline.model.dimensions import with_match
@@ -34,13 +35,8 @@ def all_team_totals(team_matches: DataFrame, team_totals: DataFrame) -> DataFram
         # The provider states mean possession as a whole number.
         "avg_pos": rounded_ratio(F.sum("possession"), F.count("possession"), 0),
     } | {name: F.sum(name) for name in TEAM_STATISTICS if name != "possession"}
-    named = F.col("team").isNotNull()
-    computed = (
-        team_matches.where(named)
-        .groupBy(*_TEAM_KEY)
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-    )
-    return discrepancies(computed, team_totals.where(named), _TEAM_KEY, list(measures))
+    computed = team_matches.where(not_null("team")).groupBy(*_TEAM_KEY).agg(*named(measures))
+    return discrepancies(computed, team_totals.where(not_null("team")), _TEAM_KEY, list(measures))
 
 
 def player_goals(facts: DataFrame, matches: DataFrame, player_totals: DataFrame) -> DataFrame:
@@ -60,7 +56,7 @@ def _per_edition(facts: DataFrame, matches: DataFrame) -> DataFrame:
     return (
         with_match(facts.where(F.col("player_key").isNotNull()), matches)
         .groupBy(*_PLAYER_KEY)
-        .agg(*[F.sum(name).alias(name) for name in PLAYER_METRICS])
+        .agg(*sums(*PLAYER_METRICS))
     )
 
 

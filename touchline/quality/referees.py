@@ -7,6 +7,7 @@ key alone cannot join those, and guessing would merge strangers, so this only ma
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import not_null, sums
 from touchline.functions.numbers import or_zero, ratio, total
 from touchline.functions.text import is_garbled, name_key, restore_encoding
 from touchline.operators.joins import lookup
@@ -91,16 +92,15 @@ def discipline(matches: DataFrame, team_matches: DataFrame) -> DataFrame:
     does not lower the rate. Of repeated statistics the highest count is taken.
     """
     cards = ("yellow_c", "red_c")
-    sums = [F.sum(name).alias(name) for name in cards]
     per_entry = (
-        team_matches.dropna(subset=list(cards))
+        team_matches.where(not_null(*cards))
         .groupBy("match_no", "referee", "is_home")
         .agg(*[F.max(name).alias(name) for name in cards])
         .groupBy("match_no", "referee")
-        .agg(F.count("*").alias("sides"), *sums)
+        .agg(F.count("*").alias("sides"), *sums(*cards))
         .where(F.col("sides") == 2)
         .groupBy("referee")
-        .agg(F.count("*").alias("reported"), *sums)
+        .agg(F.count("*").alias("reported"), *sums(*cards))
     )
     shown = F.col("yellow_cards") + F.col("red_cards")
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.deliveries import lines
 from touchline.deliveries.loading import QUARANTINE
+from touchline.functions.columns import not_null, sums
 from touchline.measures.teams import all_time_records
 from touchline.model import player_facts, team_facts
 from touchline.model.dimensions import with_match
@@ -23,9 +24,9 @@ _SUMMARY_BUCKETS = 16
 
 def _add_counts(store: TableStore, name: str, counts: DataFrame, key: Sequence[str]) -> None:
     """Add a batch's counts to the stored ones, in buckets of the key's first column."""
-    sums = [F.sum(column).alias(column) for column in counts.columns if column not in key]
+    added_up = sums(*counts.drop(*key).columns)
     bucket = F.pmod(F.xxhash64(key[0]), F.lit(_SUMMARY_BUCKETS))
-    upsert(store, name, counts, bucket, lambda rows: rows.groupBy(*key).agg(*sums))
+    upsert(store, name, counts, bucket, lambda rows: rows.groupBy(*key).agg(*added_up))
 
 
 def delivery_ingest(feed_lines: DataFrame, target: str) -> StreamJob:
@@ -48,7 +49,7 @@ def latest_match_stats(feed_lines: DataFrame, target: str) -> StreamJob:
     def update(batch: DataFrame, store: TableStore) -> None:
         arrived = (
             lines.well_formed(batch, lines.STATS_FILE)
-            .dropna(subset=list(team_facts.SIDE_KEY))
+            .where(not_null(*team_facts.SIDE_KEY))
             .select(*team_facts.SIDE_KEY, *team_facts.TEAM_STATISTICS, *lines.LINE_VERSION)
         )
         upsert(store, "match_stats", arrived, match_bucket(), newest)
