@@ -9,7 +9,7 @@ from touchline.functions.columns import sums
 from touchline.functions.numbers import or_zero
 from touchline.operators.joins import lookup
 from touchline.operators.skew import crowded_keys
-from touchline.sources.scratch import materialize
+from touchline.sources.scratch import Save, materialize
 
 _ROWS_PER_WINDOW = 100_000
 
@@ -74,17 +74,28 @@ def running_totals(
     """Add each amount's sum over the group's rows up to and including this one.
 
     Group columns and amounts must not be null, and ``order`` must be unique within a group. If
-    some group is crowded, the rows are cut into sorted slices that are summed separately, and
-    each slice starts from the total of the group's earlier slices.
+    some group is crowded, this is ``sliced_running_totals``; otherwise a plain window does.
     """
-    rows = rows.withColumns(dict(amounts))
     if crowded_keys({"_rows": rows}, per, rows_per_window) is None:
-        return _accumulate(rows, per, order, list(amounts))
+        return _accumulate(rows.withColumns(dict(amounts)), per, order, list(amounts))
+    return sliced_running_totals(rows, per, order, amounts)
+
 
+def sliced_running_totals(
+    rows: DataFrame,
+    per: Sequence[str],
+    order: Sequence[str],
+    amounts: Mapping[str, Column],
+    save: Save = materialize,
+) -> DataFrame:
+    """``running_totals`` for groups of any size, or for a whole table if ``per`` is empty.
+
+    The rows are cut into sorted slices that are summed separately, and each slice starts from
+    the total of the group's earlier slices.
+    """
+    rows = rows.withColumns(dict(amounts))
     # Range boundaries are sampled, so the slices are fixed in storage before being read twice.
-    sliced = materialize(
-        rows.repartitionByRange(*per, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced = save(rows.repartitionByRange(*per, *order).withColumn("_slice", F.spark_partition_id()))
     piece = [*per, "_slice"]
     earlier = Window.partitionBy(*per).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

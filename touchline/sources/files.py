@@ -4,6 +4,8 @@ They go through Hadoop's file system API, so they work wherever Spark can write.
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,12 +22,21 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The full address, with the file system that the session resolves the path on."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The entries of this folder in sorted order; none if it does not exist."""
         if not self.exists():
@@ -56,3 +67,13 @@ class Location:
             raise FileExistsError(self.path)
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def as_working_folder(self) -> Iterator[None]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self.create_temporary_folder()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)

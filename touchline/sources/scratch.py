@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.sources.files import Location
 
+Save = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -16,8 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
-    return context.getCheckpointDir()
+    return _local_session_folder().name
+
+
+@cache
+def _local_session_folder() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder on a single machine, until the process ends."""
+    return tempfile.TemporaryDirectory(prefix="touchline-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -31,8 +43,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and gives later joins the true size
     of the rows to plan with. The copy is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = Location(spark, new_folder(spark, "rows"))
+    folder = Location(rows.sparkSession, new_folder(rows.sparkSession, "rows"))
     folder.create_temporary_folder()
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _stored(rows, folder.path)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Save]:
+    """A ``materialize`` for large intermediate tables, which are removed when the block ends.
+
+    Within the block Spark also frees each step's shuffle files as soon as the step is stored, so
+    a job needs the disk of its largest step rather than of all. ``materialize`` what must last.
+    """
+    folder = Location(spark, new_folder(spark, "work"))
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        with folder.as_working_folder():
+            yield lambda rows: _stored(rows, f"{folder.path}/{uuid.uuid4().hex}")
+    finally:
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.mode("append").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
