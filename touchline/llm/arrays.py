@@ -116,11 +116,11 @@ class Texts:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of all bytes of each range."""
         lengths = ends - starts
-        hashes = scramble(self._block(starts, lengths) + scramble(lengths.view(np.uint64)))
+        hashes = scramble(self.leading_bytes(starts, lengths) + scramble(lengths.view(np.uint64)))
         longer = np.flatnonzero(lengths > 8)
         blocks = (lengths[longer] - 1) // 8
         owners, skipped = np.repeat(longer, blocks), 8 * ranges(1, blocks)
-        rest = self._block(starts[owners] + skipped, lengths[owners] - skipped)
+        rest = self.leading_bytes(starts[owners] + skipped, lengths[owners] - skipped)
         parts = combine(skipped.view(np.uint64), rest)
         hashes[longer] += np.add.reduceat(parts, bounds_of(blocks)[:-1])
         return hashes
@@ -130,7 +130,8 @@ class Texts:
         continuations = np.flatnonzero(np.frombuffer(self.buffer, np.uint8) >> 6 == 2)
         return positions - np.searchsorted(continuations, positions)
 
-    def _block(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def leading_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Up to eight bytes from each start, as one number."""
         return self._eight_bytes[starts] & _LOW_BYTES[np.minimum(lengths, 8)]
 
 

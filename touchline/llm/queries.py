@@ -13,6 +13,7 @@ from touchline.llm import bpe, exact_dedup, mixing, passages, pii, warc_reader,
 from touchline.llm.jaccard_join import JaccardJoin
 from touchline.llm.quality import QualityClassifier
 from touchline.llm.tables import read_spread, read_table
+from touchline.llm.toxicity import ToxicityTagger
 from touchline.llm.training import in_fold
 from touchline.operators.joins import lookup
 from touchline.sources.files import Location
@@ -20,12 +21,26 @@ from touchline.sources.scratch import materialize, new_folder
 
 MIN_QUALITY = 0.7
 
+_MIN_TOXICITY = 0.5
+_TOXICITY_TEST_FOLD = 5, 0
 _QUALITY_TEST_FOLD = 4, 2
 _SOURCE_WEIGHTS = 3, 1, 2
 _RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _BASIC_KINDS = "email", "ip", "card", "phone"
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and spans, and whether its label was held out of the fit."""
+    held_out = in_fold(*_TOXICITY_TEST_FOLD)
+    labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
+    tagger = ToxicityTagger.fit(read_table(spark, data_dir, "documents"), labels)
+    tagged = read_spread(spark, data_dir).select("doc_id", tagger.tag("text").alias("tags"))
+    predicted = (F.col("tags.score") >= _MIN_TOXICITY).cast("int")
+    return tagged.select(
+        "doc_id", held_out.alias("held_out"), "tags.score", predicted.alias("predicted"), "tags.spans"
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group among those that share 80% of their five-word shingles."""
     components = JaccardJoin().components(read_table(spark, data_dir, "documents"))
