@@ -14,6 +14,8 @@ _PLAIN_TEXT = r'[^",]*+'
 _FIELD = rf'(?:"{_ENCLOSED_TEXT}"|{_PLAIN_TEXT})'
 _LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_CONTENT = rf'"?((?<="){_ENCLOSED_TEXT}|{_PLAIN_TEXT})"?,'
+_RECORD_FIELD = rf'(?:"{_ENCLOSED_TEXT}"|[^",\r\n]*+)'
+_RECORD = rf"\A{_RECORD_FIELD}(?:,{_RECORD_FIELD})*+\z"
 
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
@@ -33,6 +35,30 @@ def field_text(fields: Column, position: Column | int) -> Column:
     return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
 
 
+def is_record(text: Column) -> Column:
+    """Whether all quotes in the text enclose whole fields, and all line breaks are inside them."""
+    return text.rlike(_RECORD)
+
+
+def record_fields(text: Column) -> Column:
+    """The values of a text that ``is_record``. An empty field is null unless it is enclosed."""
+
+    def value(field: Column) -> Column:
+        inner = F.substr(field, F.lit(2), F.length(field) - 2)
+        enclosed = F.replace(inner, F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), enclosed).when(field != "", field)
+
+    ended = F.concat(text, F.lit(","))
+    return F.transform(F.regexp_extract_all(ended, F.lit(f"({_RECORD_FIELD}),"), 1), value)
+
+
+def as_field(text: Column, keep_empty: bool = False) -> Column:
+    """The text as a field, in quotes if it needs them or is an empty text that must not be null."""
+    enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = text.rlike(r'[",\r\n]') | ((text == "") & F.lit(keep_empty))
+    return F.when(needs_quotes, enclosed).otherwise(text)
+
+
 def parse_field(text: Column, data_type: DataType) -> Column:
     """The text as a value of the type; null if it does not fit.
 

@@ -33,18 +33,22 @@ def stage_sources(csv: CsvFolder, store: TableStore) -> None:
     """Write the ten tables without committing them, and check the written copy.
 
     Raises ``LoadError`` on a malformed record, a value of the wrong type, a null or repeated
-    primary key, a missing name, or a row count other than expected.
+    primary key, a missing name, or a row count other than expected. Where the sender declared no
+    count, the records in the files are expected; ``undeclared_counts`` in the notes says where.
     """
+    declared, counted = csv.declared_rows(), {}
 
     def import_table(name: str) -> None:
         try:
-            store.replace(name, csv.read(name))
+            rows, counted[name] = csv.read(name)
+            store.replace(name, rows)
         except (FileNotFoundError, ValueError, PySparkException, Py4JJavaError) as error:
             raise LoadError(f"{name} could not be imported: {error}") from error
 
     for_each(csv.spark, SOURCE_TABLES, import_table)
+    store.notes["undeclared_counts"] = sorted(counted.keys() - declared.keys())
 
-    counts = compare_row_counts(store, csv.expected_rows())
+    counts = compare_row_counts(store, counted | declared)
     miscounted = counts.where("actual != expected").select(
         F.format_string("%s has %d rows instead of %d", *counts.columns).alias("fault")
     )

@@ -1,25 +1,32 @@
 """The CSV hand-over of the ten source tables.
 
 A table is ``<folder>/<table>.csv``: one file, or a folder of files that each have a header.
-``row_counts.json`` beside them may declare how many rows the sender wrote. A line feed within a
-value is spelt like the file's own line ends, and read back as a line feed.
+``row_counts.json`` beside them may declare how many rows the sender wrote. Records end in CRLF or
+LF, and whatever stands between quotes is kept byte for byte.
 """
 
 import json
+import math
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from touchline.functions.csv_fields import parse_field
+from touchline.functions.csv_fields import as_field, is_record, parse_field, record_fields
+from touchline.operators.ranking import sliced_running_totals
+from touchline.operators.reshape import evaluate_once, union_all
 from touchline.sources.concurrency import for_each
 from touchline.sources.files import Location
 from touchline.sources.schemas import EDITION, SOURCE_TABLES, without_edition
+from touchline.sources.scratch import materialize, workspace
 from touchline.sources.tables import Tables
 
 _ROW_COUNTS = "row_counts.json"
 _ROWS_PER_FILE = 2_000_000
+# Stands for an enclosed empty field in files whose values cannot hold a line feed.
+_ENCLOSED_EMPTY = "\n"
 
 # The provider's file names, where they differ from the table's.
 _PROVIDER_NAMES = {
@@ -30,52 +37,128 @@ _PROVIDER_NAMES = {
 }
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write UTF-8 files with a header, CRLF line ends and quotes where needed, keeping padding."""
-    rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(
-        path,
-        header=True,
-        encoding="UTF-8",
-        lineSep="\r\n",
-        escape='"',
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
+def write_csv(rows: DataFrame, path: str, keep_empty: Collection[str] = ()) -> None:
+    """Write UTF-8 files with a header, CRLF line ends and quotes where needed, keeping padding.
+
+    An empty text is written like null, except in the columns to ``keep_empty``. The records are
+    composed here because Spark's CSV writer respells line breaks inside values.
+    """
+
+    def field(name: str, kind: str) -> Column:
+        text = as_field(F.col(name), name in keep_empty) if kind == "string" else F.col(name)
+        return F.coalesce(text.cast("string"), F.lit(""))
+
+    count = max(1, math.ceil(rows.count() / _ROWS_PER_FILE))
+    lines = rows.select(F.concat_ws(",", *[field(*column) for column in rows.dtypes]).alias("line"))
+    file = F.pmod(F.hash(F.spark_partition_id(), "line"), count)
+    headers = rows.sparkSession.range(0, count, numPartitions=1).select(
+        F.lit(",".join(rows.columns)), F.col("id").cast("int"), F.lit(False)
     )
+    dealt = lines.select("line", file.alias("file"), F.lit(True).alias("is_data")).union(headers)
+    files = dealt.repartitionById(count, "file").sortWithinPartitions("is_data")
+    files.select("line").write.text(path, lineSep="\r\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read UTF-8 files by position, whatever their headers say. An empty field is null.
+    """The typed rows of ``CsvFiles``."""
+    return CsvFiles(spark, path).read(schema)
 
-    Fails on broken quoting, a wrong number of fields or a value that does not fit its type. Files
-    are split across tasks unless a first scan finds line breaks inside quotes, as those can only
-    be told from line ends by reading a file from its start.
-    """
-    text = spark.read.csv(
-        path,
-        schema=StructType([StructField(name, StringType()) for name in schema.names]),
-        header=True,
-        encoding="UTF-8",
-        escape='"',
-        # Left unset, this is the NUL character, which would then vanish from quoted text.
-        charToEscapeQuoteEscaping='"',
-        multiLine=_has_quoted_line_breaks(spark, path),
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
-    )
-    return text.select([_parse_or_fail(field).alias(field.name) for field in schema])
 
+class CsvFiles:
+    """The UTF-8 files of one table, with the number of ``records`` that a scan finds in them.
 
-def _has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether a field spans lines. Refuses one that never ends: it would swallow the rows below."""
-    line = F.col("value")
-    opens_or_closes = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    per_file = spark.read.text(path).where(opens_or_closes).groupBy("_metadata.file_path").count()
-    unclosed = F.when(F.col("count") % 2 == 1, F.col("file_path"))
-    files, broken_file = per_file.agg(F.count("*"), F.min(unclosed)).first()
-    if broken_file:
-        raise ValueError(f"a quote in {broken_file} is never closed")
-    return files > 0
+    Every file is split across tasks. Where each line is a record, Spark's CSV reader takes it.
+    The lines of any other file are joined to records by counting quotes, which costs a shuffle of
+    that file alone. A file without a header, or with a quote that never closes, is refused.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self._path = spark, path
+        lines, line = spark.read.text(path, lineSep="\n"), _without_line_end(F.col("value"))
+        is_whole = line.rlike(r"[^\x00-\x20]") & ~line.contains("\r")
+        is_whole &= ~line.contains('"') | is_record(line)
+        # One row per file; Spark's own listing of the files is larger.
+        files = lines.groupBy(_file()).agg(F.count("*"), F.bool_and(is_whole)).collect()
+        if not files or len(files) < len(lines.inputFiles()):
+            raise ValueError(f"{path} has a file without a header")
+
+        self._line_files = [name for name, _, by_line in files if by_line]
+        self.records = sum(count - 1 for _, count, by_line in files if by_line)
+        self._joined: DataFrame | None = None
+        if others := [name for name, _, by_line in files if not by_line]:
+            self._joined = _joined_records(lines.where(_file().isin(others)))
+            self.records += self._joined.count()
+
+    def read(self, schema: StructType, keep_empty: Collection[str] = ()) -> DataFrame:
+        """The rows, bound by position whatever the headers say.
+
+        An empty field is null, unless it is enclosed and in a column to ``keep_empty``. A wrong
+        number of fields, as on a blank line, or a value that does not fit its type fails the read.
+        """
+        parts = [self._split_lines(schema.names)] if self._line_files else []
+        if self._joined is not None:
+            parts.append(_split_records(self._joined, schema.names))
+        nullable = [name for name in schema.names if name not in keep_empty]
+        texts = union_all(parts).withColumns({name: F.nullif(name, F.lit("")) for name in nullable})
+        return texts.select([_parse_or_fail(field).alias(field.name) for field in schema])
+
+    def _split_lines(self, names: list[str]) -> DataFrame:
+        texts = self._spark.read.csv(
+            self._path,
+            schema=StructType([StructField(name, StringType()) for name in names]),
+            header=True,
+            encoding="UTF-8",
+            escape='"',
+            # Left unset, this is the NUL character, which would then vanish from quoted text.
+            charToEscapeQuoteEscaping='"',
+            emptyValue=_ENCLOSED_EMPTY,
+            mode="FAILFAST",
+        )
+        return texts.where(_file().isin(self._line_files)).replace(_ENCLOSED_EMPTY, "")
+
+
+def _file() -> Column:
+    return F.col("_metadata.file_path")
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each record after the header, which may span lines.
+
+    Lines with an odd number of quotes take turns in opening and closing such a record.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    turn = F.regexp_count("value", F.lit('"')) % 2
+    placed = lines.select(_file().alias("file"), place.alias("place"), "value", turn.alias("turn"))
+    with workspace(lines.sparkSession) as save:
+        amounts = {"line_no": F.lit(1), "turns": F.col("turn")}
+        counted = save(sliced_running_totals(save(placed), ["file"], ["place"], amounts, save))
+        per_file = counted.groupBy("file").agg(F.max("turns").alias("turns"))
+        if unclosed := per_file.where(F.col("turns") % 2 == 1).first():
+            raise ValueError(f"a quote in {unclosed.file} is never closed")
+
+        is_part = (F.col("turns") % 2 == 1) | (F.col("turn") == 1)
+        number = F.when(is_part, -F.ceil(F.col("turns") / 2)).otherwise(F.col("line_no"))
+        parts = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+        records = counted.groupBy("file", number).agg(
+            F.min("line_no").alias("line_no"),
+            _without_line_end(F.array_join(parts["value"], "\n")).alias("text"),
+        )
+        fault = F.format_string("%s: stray quote or line break in line %d", "file", "line_no")
+        is_data = F.when(is_record(F.col("text")), F.col("line_no") > 1)
+        return materialize(records.where(is_data.otherwise(F.raise_error(fault))))
+
+
+def _split_records(records: DataFrame, names: list[str]) -> DataFrame:
+    fields = F.col("fields")
+    complaint = "[MALFORMED_RECORD] %s: wrong number of fields in line %d"
+    fault = F.format_string(complaint, "file", "line_no")
+    checked = F.when(F.size(fields) == len(names), fields).otherwise(F.raise_error(fault))
+    split = evaluate_once(records, fields=record_fields(F.col("text")))
+    return split.select([F.get(checked, at).alias(name) for at, name in enumerate(names)])
 
 
 def _parse_or_fail(field: StructField) -> Column:
@@ -92,7 +175,7 @@ def export_csv(spark: SparkSession, tables: Tables, folder: str) -> None:
     counts = {}
 
     def export(name: str) -> None:
-        write_csv(tables[name], f"{folder}/{name}.csv")
+        write_csv(tables[name], f"{folder}/{name}.csv", SOURCE_TABLES[name].required)
         counts[name] = tables[name].count()
 
     for_each(spark, SOURCE_TABLES, export)
@@ -118,25 +201,21 @@ class CsvFolder:
                 return path
         raise FileNotFoundError(f"{self.folder} has no {name}.csv")
 
-    def read(self, name: str) -> DataFrame:
-        """The typed rows of a table."""
-        schema = SOURCE_TABLES[name].schema
+    def read(self, name: str) -> tuple[DataFrame, int]:
+        """The typed rows of a table, and how many records its files hold."""
+        table, files = SOURCE_TABLES[name], CsvFiles(self.spark, self.path(name))
         if self.edition is None:
-            return read_csv(self.spark, self.path(name), schema)
-        rows = read_csv(self.spark, self.path(name), without_edition(schema))
-        return rows.withColumns(dict(zip(EDITION, map(F.lit, self.edition)))).to(schema)
+            return files.read(table.schema, table.required), files.records
+        rows = files.read(without_edition(table.schema), table.required)
+        edition = dict(zip(EDITION, map(F.lit, self.edition)))
+        return rows.withColumns(edition).to(table.schema), files.records
 
-    def expected_rows(self) -> dict[str, int]:
-        """Each table's declared row count or, where none is declared, its number of records."""
+    def declared_rows(self) -> dict[str, int]:
+        """The row counts that the sender declared, for any or none of the tables."""
         manifest = Location(self.spark, f"{self.folder}/{_ROW_COUNTS}")
         counts = json.loads(manifest.read_text()) if manifest.exists() else {}
         if unknown := counts.keys() - SOURCE_TABLES.keys():
             raise ValueError(f"{manifest.path} names unknown tables: {sorted(unknown)}")
-
-        def count_records(name: str) -> None:
-            counts[name] = self.read(name).count()
-
-        for_each(self.spark, SOURCE_TABLES.keys() - counts.keys(), count_records)
         return counts
 
     def listing(self) -> DataFrame:
