@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tests.support import assert_same_rows, frame
 from touchline.sources import scratch
 from touchline.sources.concurrency import for_each
-from touchline.sources.csv_files import read_csv, write_csv
+from touchline.sources.csv_files import CsvFiles, read_csv, write_csv
 from touchline.sources.store import TableStore
 
 
@@ -56,7 +56,21 @@ def test_replacing_everything_deletes_nothing_and_lists_what_is_left_over(spark,
     store.replace("new", spark.range(1))
     store.commit()
     assert list(TableStore(spark, tmp_path)) == ["new"]
-    assert store.superseded_folders() == [str(path) for path in (tmp_path / "old").iterdir()] != []
+    replaced = [str(path) for path in (tmp_path / "_data/old").iterdir()]
+    for foreign in ("notes/2030", "new/mine", "_data/old/mine"):
+        (tmp_path / foreign).mkdir(parents=True)
+    assert store.superseded_folders() == replaced != []
+
+
+def test_many_appends_keep_the_manifest_short(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("touchline.sources.store._FOLDERS_PER_MERGE", 3)
+    store = TableStore(spark, tmp_path)
+    for n in range(10):
+        assert ids(store.append("log", spark.range(n, n + 1, numPartitions=1))) == [n]
+        store.append_to_buckets("bucketed", spark.range(n, n + 1, numPartitions=1), F.lit(7))
+    for name in store:
+        assert ids(store[name]) == list(range(10))
+        assert len({Path(file).parent for file in store[name].inputFiles()}) == 2
 
 
 def test_only_the_written_buckets_are_replaced(spark, tmp_path):
@@ -106,7 +120,7 @@ def test_any_text_survives_the_round_trip(spark, tmp_path, breaks):
     write_csv(written, str(tmp_path / "t.csv"))
     read = read_csv(spark, str(tmp_path / "t.csv"), written.schema)
     assert_same_rows(read, [*rows, (None, 0, None, None)])
-    for file in Path(tmp_path, "t.csv").glob("*.csv"):
+    for file in Path(tmp_path, "t.csv").glob("part-*"):
         assert file.read_bytes().startswith(b"a,n,amount,b\r\n")
 
 
@@ -120,11 +134,32 @@ def test_every_short_run_of_awkward_characters_survives(spark, tmp_path, line_en
     assert_same_rows(read_csv(spark, str(tmp_path / "t.csv"), written.schema), rows)
 
 
+AWKWARD_ROWS = [(1, "a\r\nb"), (2, "a\nb"), (3, "a\rb"), (4, '"\n\n,'), (5, ""), (6, None)]
+AWKWARD_RECORDS = [b'1,"a\r\nb"', b'2,"a\nb"', b'3,"a\rb"', b'4,"""\n\n,"', b'5,""', b"6,"]
+
+
+def test_line_breaks_in_values_are_written_as_they_are(spark, tmp_path):
+    rows = frame(spark, "id int, name string", AWKWARD_ROWS).coalesce(1)
+    write_csv(rows, str(tmp_path / "t.csv"), keep_empty=["name"])
+    written = max(file.read_bytes() for file in (tmp_path / "t.csv").glob("part-*"))
+    assert written == b"\r\n".join([b"id,name", *AWKWARD_RECORDS, b""])
+
+
+@pytest.mark.parametrize("line_end", [b"\n", b"\r\n"])
+def test_line_breaks_in_values_are_read_as_they_are(spark, tmp_path, line_end):
+    (tmp_path / "a.csv").write_bytes(line_end.join([b'id,"long\nname"', *AWKWARD_RECORDS]))
+    (tmp_path / "b.csv").write_bytes(line_end.join([b"id,name", *AWKWARD_RECORDS[4:], b""]))
+    files, expected = CsvFiles(spark, str(tmp_path)), AWKWARD_ROWS + AWKWARD_ROWS[4:]
+    assert files.records == len(expected)
+    assert_same_rows(files.read(StructType.fromDDL("id int, name string"), ["name"]), expected)
+
+
 def test_a_large_table_is_written_as_several_files_with_a_header_each(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("touchline.sources.csv_files._ROWS_PER_FILE", 10)
     rows = spark.range(0, 25, numPartitions=1)
     write_csv(rows, str(tmp_path / "t.csv"))
-    assert len(list((tmp_path / "t.csv").glob("*.csv"))) == 3
+    files = [file.read_text().split() for file in (tmp_path / "t.csv").glob("part-*")]
+    assert [lines[0] for lines in files] == ["id"] * 3
     assert ids(read_csv(spark, str(tmp_path / "t.csv"), rows.schema)) == list(range(25))
 
 
@@ -137,6 +172,17 @@ def test_a_large_file_without_quoted_line_breaks_is_split(spark, settings, tmp_p
     assert_same_rows(rows, [(n, f'a, "{n}"') for n in range(2000)])
 
 
+def test_a_file_with_quoted_line_breaks_is_split_and_leaves_others_split(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxPartitionBytes": "1k"})
+    broken = [(n, f'a\r\n{n},b\n"' + "\n" * (n % 3)) for n in range(500)]
+    records = (f'{n},"{text.replace(chr(34), 2 * chr(34))}"\r\n' for n, text in broken)
+    (tmp_path / "broken.csv").write_bytes(("id,label\r\n" + "".join(records)).encode())
+    (tmp_path / "plain.csv").write_text("id,label\n" + "-1,plain\n" * 1500)
+    rows = read_csv(spark, str(tmp_path), StructType.fromDDL("id int, label string"))
+    assert rows.where("id = -1").select(F.spark_partition_id()).distinct().count() > 10
+    assert_same_rows(rows, broken + [(-1, "plain")] * 1500)
+
+
 @pytest.mark.parametrize("note", ["one line", '"two\nlines"'])
 @pytest.mark.parametrize(
     "record, complaint",
@@ -146,7 +192,10 @@ def test_a_large_file_without_quoted_line_breaks_is_split(spark, settings, tmp_p
         ("1,1000,", "'1000' is no decimal"),
         ("1,2", "MALFORMED_RECORD"),
         ("1,2,3,4", "MALFORMED_RECORD"),
-        ('1,2,"stray"quote', "Unescaped quote"),
+        ('1,2,"stray"quote', "stray quote"),
+        ("1,2,bare\rreturn", "stray quote or line break"),
+        ("", "MALFORMED_RECORD"),
+        ("  ", "MALFORMED_RECORD"),
         ('1,2,"unclosed', "never closed"),
     ],
 )

@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.small_cup import EDITION, FILES, write_cup
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, write_tables
 from touchline.cli import main
+from touchline.measures.queries import goal_contributions
 from touchline.model.star import PUBLISHED_OBJECTS, Model
 from touchline.plans import load, warehouse
 from touchline.plans.validate import integrity_checks
@@ -56,6 +57,14 @@ def test_odd_tables_survive_the_hand_over_except_for_empty_text(spark, odd_dir,
     assert_same_rows(load.column_totals(loaded), load.column_totals(expected))
 
 
+def test_an_empty_name_survives_where_names_are_required(spark, tmp_path):
+    data_dir = write_tables(tmp_path, teams=[{"team_id": 1, "team_name": "", "manager": ""}])
+    export_csv(spark, ParquetFolder(spark, data_dir), str(tmp_path / "csv"))
+    loaded = load.load_sources(CsvFolder(spark, str(tmp_path / "csv")), tmp_path / "loaded")
+    assert_same_rows(loaded["teams"], [(1, "", None)])
+    assert loaded.notes["undeclared_counts"] == []
+
+
 def test_column_totals_add_numbers_and_text_lengths(spark, cup_warehouse):
     totals = load.column_totals(Warehouse(spark, cup_warehouse).private)
     assert_same_rows(
@@ -109,14 +118,16 @@ def test_a_refresh_shows_the_new_rows_repaired_under_the_old_names(spark, built,
     files = write_cup(
         tmp_path / "csv", matches=FILES["matches"] + REPLAY, goals=FILES["goals"] + new_goal
     )
-    before = Warehouse(spark, built).published["dim_matches"]
+    before, dashboard = Warehouse(spark, built).published["dim_matches"], spark.newSession()
+    Warehouse(spark, built).published.register()
+    assert dashboard.table("dim_matches").count() == 5
     for _ in range(2):
         assert main(["refresh", files, built, "--edition", *map(str, EDITION)]) == 0
         assert_same_rows(
             Warehouse(spark, built).private["integrity_checks"].drop("passed"),
             [(1, 4, 0), (2, 6, 0), (3, 10, 0), (4, 12, 2), (5, 6, 0), (6, 7, 1), (7, None, 0)],
         )
-    sides = spark.sql("SELECT team, stadium FROM fact_team_match WHERE match_no = 6")
+    sides = dashboard.sql("SELECT team, stadium FROM fact_team_match WHERE match_no = 6")
     assert_same_rows(sides, [("Brook", "NorthPark"), ("Åland", "NorthPark")])
     assert spark.table("edition_benchmarks").count() == 3
     assert before.count() == 5
@@ -131,6 +142,40 @@ def test_a_cut_file_leaves_the_old_data(spark, built, fixes, tmp_path):
     assert versions(spark, built) == before
 
 
+@pytest.mark.parametrize(
+    "goals, complaint", [("", "without a header"), (FILES["goals"] + " \n", "MALFORMED_RECORD")]
+)
+def test_lost_records_are_refused_without_declared_counts(
+    spark, built, fixes, tmp_path, goals, complaint
+):
+    files = write_cup(tmp_path / "csv", goals=goals)
+    assert "goals" in Warehouse(spark, built).private.notes["undeclared_counts"]
+    with pytest.raises(load.LoadError, match=complaint):
+        warehouse.refresh_warehouse(CsvFolder(spark, files, EDITION), fixes, built)
+    assert Warehouse(spark, built).published["fact_goals"].count() == 6
+
+
+def test_readers_get_the_old_answer_until_the_new_load_is_published(spark, built, fixes, tmp_path):
+    header, *matches = FILES["matches"].splitlines(keepends=True)
+    renumbered = write_cup(tmp_path / "csv", matches="9".join([header, *matches]))
+    csv, commit = CsvFolder(spark, renumbered, EDITION), TableStore.commit
+    old = goal_contributions(spark, built).collect()
+
+    def stop_before_publishing(store, **notes):
+        if "dim_matches" in store:
+            raise InterruptedError
+        commit(store, **notes)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableStore, "commit", stop_before_publishing)
+        warehouse.refresh_warehouse(csv, fixes, built)
+    assert_same_rows(goal_contributions(spark, built), old)
+    warehouse.build_warehouse(csv, fixes, built, stop_after="repair")
+    assert_same_rows(goal_contributions(spark, built), old)
+    warehouse.build_warehouse(csv, fixes, built, stop_after="publish")
+    assert old and goal_contributions(spark, built).collect() == []
+
+
 def test_a_late_crash_leaves_the_old_data(spark, built, fixes, tmp_path, monkeypatch):
     def crash(_):
         raise InterruptedError

@@ -35,22 +35,25 @@ def star_findings(published: Tables, teams: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def publish_star(model: Model, target: str, findings_target: str) -> TableStore:
-    """Replace all that ``target`` holds with the star schema, and register its objects as views.
-
-    The findings on the written copy go to a folder of their own, out of the dashboard's sight.
-    """
+def publish_star(model: Model, target: str) -> TableStore:
+    """Replace the tables in ``target`` with the star schema, by name and as plain folders."""
     # Four objects start from the repaired matches, so their lookups are done only once.
     matches = materialize(model.repaired_matches)
     star = TableStore.replacing(matches.sparkSession, target)
     stage_star(Model(ChainMap({"repaired_matches": matches}, model.tables)), star)
     star.commit()
-    star.create_views()
+    star.register()
+    star.export()
+    return star
 
-    findings = TableStore(star.spark, findings_target)
-    findings.replace_all(star_findings(star, model["teams"]))
+
+def store_findings(star: TableStore, reports: Tables, target: str) -> TableStore:
+    """Keep reports on a publication in a folder of their own, out of the dashboard's sight."""
+    findings = TableStore.replacing(star.spark, target)
+    findings.replace_all(reports)
     findings.commit(star_version=star.version)
-    return star
+    findings.export()
+    return findings
 
 
 def publish_benchmarks(model: Model, target: str) -> DataFrame:

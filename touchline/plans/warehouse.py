@@ -1,6 +1,7 @@
 """The two end-to-end jobs: building a warehouse from CSV files, and refreshing it."""
 
 import logging
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
@@ -40,7 +41,7 @@ def build_warehouse(
     ``history`` supplies the benchmarks of editions whose matches are not in the files.
     """
     by_hand = _kept_by_hand(fixes, history)
-    warehouse = Warehouse(csv.spark, target)
+    warehouse = Warehouse(csv.spark, target, latest=True)
     private, published = warehouse.private, warehouse.published
 
     def inspect() -> None:
@@ -65,9 +66,9 @@ def build_warehouse(
             log.info("stage %s is already finished", name)
             continue
         stage()
-        store.commit(**{name: inputs})
+        store.commit(**{"load": inputs, name: inputs})
         log.info("stage %s finished", name)
-    published.create_views()
+    published.register()
     return warehouse
 
 
@@ -76,20 +77,20 @@ def refresh_warehouse(
 ) -> Warehouse:
     """Replace all that a warehouse holds with new files, and store its ``integrity_checks``.
 
-    Nothing is committed until everything is written, so readers see the old rows or the new,
-    repaired ones. The published store is the last to change: a ``LoadError`` or a crash leaves
-    it as it was, and the refresh can simply be run again. Failed checks undo nothing.
+    Readers see the old rows until the published store commits, and then the new, repaired ones.
+    After a ``LoadError`` or a crash the refresh can be run again. Failed checks undo nothing.
     """
-    warehouse = Warehouse(csv.spark, target)
+    warehouse = Warehouse(csv.spark, target, latest=True)
     if not warehouse.private:
         raise FileNotFoundError(f"{target} holds no warehouse to refresh; build one first")
     _stage_inputs(csv, _kept_by_hand(fixes, history), warehouse)
     stage_repairs(warehouse.private, warehouse.private)
     _stage_model(warehouse)
     warehouse.private.replace("integrity_checks", integrity_checks(Model(warehouse.tables)))
-    warehouse.private.commit()
-    warehouse.published.commit()
-    warehouse.published.create_views()
+    load = uuid.uuid4().hex
+    warehouse.private.commit(load=load)
+    warehouse.published.commit(load=load)
+    warehouse.published.register()
     return warehouse
 
 

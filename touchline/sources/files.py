@@ -61,6 +61,12 @@ class Location:
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.path)
 
+    def move_to(self, folder: "Location", name: str) -> None:
+        """Rename this file into a folder on the same file system."""
+        self._files.mkdirs(folder._path)
+        if not self._files.rename(self._path, (folder / name)._path):
+            raise OSError(f"{self.path} could not be moved to {folder.path}")
+
     def create_temporary_folder(self) -> None:
         """Create this folder, which must be new, and have it removed when the application ends."""
         if self.exists():

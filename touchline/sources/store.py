@@ -4,16 +4,20 @@ Overwriting a Parquet folder empties it first, so a reader or a crash can catch
 Here every write goes to a new folder, and a small numbered manifest says which folders are
 current::
 
-    <root>/<table>/<write id>/part-*.parquet
+    <root>/_data/<table>/<write id>/part-*.parquet
     <root>/_versions/0000000007.json
+    <root>/<table>/touchline-*.parquet        a plain copy for other tools, after ``export``
 
 Nothing is ever deleted; ``superseded_folders`` lists what a retention job may expire.
 """
 
 import json
 import logging
+import re
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +28,11 @@ from touchline.sources.files import Location
 log = logging.getLogger(__name__)
 
 _VERSIONS = "_versions"
+_DATA = "_data"
 _BUCKET = "bucket"
+_WRITE_ID = re.compile("[0-9a-f]{32}")
+_EXPORTED_FILE = re.compile(r"touchline-[0-9a-f]{32}\.parquet")
+_FOLDERS_PER_MERGE = 16
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -33,12 +41,12 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def buckets_of(rows: DataFrame, bucket: Column) -> set[int]:
-    """The buckets that the rows fall into. They come from a fixed range, so there are few."""
+    """The buckets that the rows fall into. Each is a folder, so they are no more than files."""
     return {row[0] for row in rows.select(bucket).distinct().collect()}
 
 
-def _bucket_number(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _bucket_number(folder: str) -> int | None:
+    return int(folder.rpartition("=")[2]) if "=" in folder else None
 
 
 class TableStore(Mapping[str, DataFrame]):
@@ -46,14 +54,16 @@ class TableStore(Mapping[str, DataFrame]):
 
     Other readers see the writes only after ``commit``. A root takes one writer at a time.
     ``notes`` holds JSON values that are committed with the tables, such as a job's progress.
+    Give a ``version`` to read an earlier commit than the latest.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         self.spark = spark
         self._root = Location(spark, root)
-        versions = self._root / _VERSIONS
-        manifests = [name for name in versions.names() if name.endswith(".json")]
-        latest = json.loads((versions / manifests[-1]).read_text()) if manifests else {}
+        if version is None:
+            names = (self._root / _VERSIONS).names()
+            version = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        latest = json.loads(self._manifest(version).read_text()) if version else {}
         self.version: int = latest.get("version", 0)
         self.notes: dict = latest.get("notes", {})
         self._tables: dict[str, dict] = latest.get("tables", {})
@@ -79,7 +89,7 @@ class TableStore(Mapping[str, DataFrame]):
 
     def read_buckets(self, name: str, buckets: Collection[int]) -> DataFrame:
         """Read only some buckets of a table that ``replace_buckets`` maintains."""
-        return self._read(name, [f for f in self._folders(name) if _bucket_number(f) in buckets])
+        return self._read(name, self._in_buckets(name, buckets))
 
     def clear(self) -> None:
         """Leave all present tables and notes out of the next commit."""
@@ -94,23 +104,40 @@ class TableStore(Mapping[str, DataFrame]):
         for_each(self.spark, tables, lambda name: self.replace(name, tables[name]))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table, creating it if need be, and return just those rows as stored."""
+        """Add rows to a table, creating it if need be, and return just those rows as stored.
+
+        Every 16 appends are merged into one folder, every 16 of those again, and so on. So a
+        stream's manifest grows only with the logarithm of its batches.
+        """
         folder = self._write(name, rows)
         self._record(name, rows, [*self._folders(name), folder])
+        appends = self._tables[name]["appends"] = self._tables[name].get("appends", 0) + 1
+        while appends % _FOLDERS_PER_MERGE == 0:
+            newest = self._in_buckets(name, {None})[-_FOLDERS_PER_MERGE:]
+            others = [f for f in self._folders(name) if f not in newest]
+            self._record(name, rows, [*others, self._write(name, self._read(name, newest))])
+            appends //= _FOLDERS_PER_MERGE
         return self._read(name, [folder])
 
+    def append_to_buckets(self, name: str, rows: DataFrame, bucket: Column) -> set[int]:
+        """Add rows to their buckets and return those. One that reaches 16 folders is merged."""
+        written = self._write_buckets(name, rows, bucket)
+        self._record(name, rows, self._folders(name) + written)
+        touched = set(map(_bucket_number, written))
+        folders = Counter(map(_bucket_number, self._in_buckets(name, touched)))
+        if scattered := {number for number in touched if folders[number] >= _FOLDERS_PER_MERGE}:
+            self.replace_buckets(name, self.read_buckets(name, scattered), bucket)
+        return touched
+
     def replace_buckets(
         self, name: str, rows: DataFrame, bucket: Column, also: Collection[int] = ()
     ) -> set[int]:
         """Replace just the buckets that the rows fall into, and return their numbers.
 
-        ``bucket`` must be a non-null integer from a fixed range. A large bucket is written by
-        several tasks. Those listed in ``also`` are replaced even if that leaves them empty.
+        ``bucket`` must be a non-null integer. A large bucket is written by several tasks. Those
+        listed in ``also`` are replaced even if that leaves them empty.
         """
-        spread = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-        folder = self._write(name, spread, [_BUCKET])
-        entries = (self._root / folder).names()
-        written = [f"{folder}/{entry}" for entry in entries if entry.startswith(_BUCKET)]
+        written = self._write_buckets(name, rows, bucket)
         buckets = {*map(_bucket_number, written), *also}
         kept = [f for f in self._folders(name) if _bucket_number(f) not in buckets]
         self._record(name, rows, kept + written)
@@ -120,7 +147,7 @@ class TableStore(Mapping[str, DataFrame]):
         """Show all writes at once. Fails if someone else has committed since this was opened."""
         version, notes = self.version + 1, self.notes | notes
         manifest = {"version": version, "notes": notes, "tables": self._tables}
-        (self._root / f"{_VERSIONS}/{version:010d}.json").create_text(json.dumps(manifest))
+        self._manifest(version).create_text(json.dumps(manifest))
         self.version, self.notes = version, notes
         log.info("version %d of %s holds %s", version, self._root.path, ", ".join(self))
 
@@ -129,24 +156,77 @@ class TableStore(Mapping[str, DataFrame]):
         for name in self if names is None else names:
             self[name].createOrReplaceTempView(name)
 
+    def register(self) -> None:
+        """Point views of the tables' names, in the current database, at this commit.
+
+        Every session that shares the catalog then reads these rows, also one opened earlier. The
+        tables must have been written by ``replace``.
+        """
+        for name in self:
+            (folder,) = self._folders(name)
+            path = unquote((self._root / folder).uri).replace("`", "``")
+            self.spark.catalog.dropTempView(name)
+            # Unlike replacing a view, altering it leaves no moment without one.
+            verb = "ALTER" if self.spark.catalog.tableExists(name) else "CREATE"
+            self.spark.sql(f"{verb} VIEW `{name}` AS SELECT * FROM parquet.`{path}`")
+
+    def export(self) -> None:
+        """Copy the tables to ``<root>/<table>``, where any Parquet reader gets each row once.
+
+        The files of an earlier export, also of tables that are gone, join the superseded data;
+        all other files stay. The copy is not swapped in atomically, so import it after the job.
+        """
+        drafts: dict[str, Location] = {}
+
+        def draft(name: str) -> None:
+            drafts[name] = self._root / self._write(name, self[name])
+
+        for_each(self.spark, self, draft)
+        for name in {*self._root.names(), *drafts} - {_DATA, _VERSIONS}:
+            shown, retired = self._root / name, self._root / self._new_folder(name)
+            for file in filter(_EXPORTED_FILE.fullmatch, shown.names()):
+                (shown / file).move_to(retired, file)
+            for file in drafts[name].names() if name in drafts else ():
+                if file.endswith(".parquet"):
+                    (drafts[name] / file).move_to(shown, f"touchline-{uuid.uuid4().hex}.parquet")
+
     def superseded_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes. Expire them only while no job is running."""
-        current = {"/".join(f.split("/")[:2]) for name in self for f in self._folders(name)}
-        tables = [name for name in self._root.names() if not name.startswith(("_", "."))]
-        written = [f"{name}/{entry}" for name in tables for entry in (self._root / name).names()]
+        """This store's replaced or abandoned writes. Expire them only while no job is running."""
+        current = {"/".join(f.split("/")[:3]) for name in self for f in self._folders(name)}
+        written = [
+            f"{_DATA}/{name}/{entry}"
+            for name in (self._root / _DATA).names()
+            for entry in filter(_WRITE_ID.fullmatch, (self._root / _DATA / name).names())
+        ]
         return [f"{self._root.path}/{folder}" for folder in written if folder not in current]
 
+    def _manifest(self, version: int) -> Location:
+        return self._root / f"{_VERSIONS}/{version:010d}.json"
+
     def _folders(self, name: str) -> list[str]:
         return self._tables[name]["folders"] if name in self else []
 
+    def _in_buckets(self, name: str, buckets: Collection[int | None]) -> list[str]:
+        return [folder for folder in self._folders(name) if _bucket_number(folder) in buckets]
+
     def _record(self, name: str, rows: DataFrame, folders: list[str]) -> None:
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": folders}
+        entry = {"schema": rows.schema.jsonValue(), "folders": folders}
+        self._tables[name] = self._tables.get(name, {}) | entry
+
+    def _new_folder(self, name: str) -> str:
+        return f"{_DATA}/{name}/{uuid.uuid4().hex}"
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
+        folder = self._new_folder(name)
         rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=list(partition_by))
         return folder
 
+    def _write_buckets(self, name: str, rows: DataFrame, bucket: Column) -> list[str]:
+        spread = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
+        folder = self._write(name, spread, [_BUCKET])
+        entries = (self._root / folder).names()
+        return [f"{folder}/{entry}" for entry in entries if entry.startswith(_BUCKET)]
+
     def _read(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         if not folders:

@@ -51,12 +51,20 @@ class Warehouse:
     """Two table stores under one folder, so that access can be granted to the second alone.
 
     ``private`` holds the raw and repaired sources, control totals and reports; ``published``
-    holds the star schema and nothing else.
+    holds the star schema and nothing else. Both note the ``load`` that they stem from. Readers
+    get the private commit that belongs to the published one, so publishing is the single moment
+    at which a new load shows. The job that writes opens the ``latest`` commit instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.private = TableStore(spark, f"{folder}/{_PRIVATE}")
+    def __init__(self, spark: SparkSession, folder: str, latest: bool = False) -> None:
         self.published = TableStore(spark, f"{folder}/{_PUBLISHED}")
+        self.private = TableStore(spark, f"{folder}/{_PRIVATE}")
+        while not latest and self._private_is_ahead():
+            self.private = TableStore(spark, f"{folder}/{_PRIVATE}", self.private.version - 1)
+
+    def _private_is_ahead(self) -> bool:
+        stores = self.private, self.published
+        return all(stores) and len({store.notes.get("load") for store in stores}) > 1
 
     @property
     def tables(self) -> Tables:
