@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import MAX_SLICES, crowded_keys
+from touchline.operators.skew import crowded_keys
 
 # Repeats on both sides multiply, so a slice is far smaller than what a task could merely read.
 _ROWS_PER_SLICE = 10_000
@@ -88,11 +88,12 @@ def _salted_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], crowded: DataFrame, how: str
 ) -> DataFrame:
     """Join on a grid per crowded key, in which each left slice meets each right slice once."""
-    joined = _spread(left, key, crowded, "_left", "_right").join(
-        _spread(right, key, crowded, "_right", "_left"),
-        [*key, "_left_slice", "_right_slice"],
-        how,
-    )
+    cell = [*key, "_left_slice", "_right_slice"]
+    # With the number of tasks stated, Spark does not merge cells whose input alone is small.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = _spread(left, key, crowded, "_left", "_right").repartition(tasks, *cell)
+    right = _spread(right, key, crowded, "_right", "_left").repartition(tasks, *cell)
+    joined = left.join(right, cell, how)
     # A row is copied only where the other side has its key, so a copy that met an empty slice
     # is not a row without a partner.
     paired = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()
@@ -113,13 +114,15 @@ def _spread(
         return F.coalesce(name, F.lit(1)) if name in crowded.columns else F.lit(1)
 
     lacks_key = reduce(or_, [F.col(name).isNull() for name in key])
-    own, other = F.when(lacks_key, MAX_SLICES).otherwise(slices(side)), slices(other_side)
+    own = F.when(lacks_key, F.col("_salt")).otherwise(F.pmod("_salt", slices(side)))
+    other = slices(other_side)
     # The input partition separates exact copies and, unlike a random number, survives a retry.
     # A side that is never sliced hashes only its key, so its other columns can still be pruned.
     salt = F.hash(F.spark_partition_id(), *(rows.columns if side in crowded.columns else key))
-    return rows.join(F.broadcast(crowded), list(key), "left").select(
+    salted = rows.withColumn("_salt", salt).join(crowded, list(key), "left")
+    return salted.select(
         *rows.columns,
-        F.pmod(salt, own).alias(f"{side}_slice"),
+        own.alias(f"{side}_slice"),
         F.explode(F.sequence(F.lit(0), other - 1)).alias(f"{other_side}_slice"),
         (other > 1).alias(f"{side}_copied"),
     )

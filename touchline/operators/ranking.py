@@ -95,7 +95,8 @@ def sliced_running_totals(
     """
     rows = rows.withColumns(dict(amounts))
     # Range boundaries are sampled, so the slices are fixed in storage before being read twice.
-    sliced = save(rows.repartitionByRange(*per, *order).withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*per, *order)
+    sliced = save(ranged.withColumn("_slice", F.spark_partition_id()))
     piece = [*per, "_slice"]
     earlier = Window.partitionBy(*per).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -1,28 +1,28 @@
 """Finding the keys that are too large for one task."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.reshape import union_all
-
-# Beyond this number, slices grow instead; there are no more tasks to give them to.
-MAX_SLICES = 4096
+from touchline.sources.scratch import materialize
 
 _SAMPLED_ROWS_PER_SLICE = 20
-_MAX_CROWDED_KEYS = 1000
+_PAIRS_PER_SLICE = 1_000_000
 
 
 def crowded_keys(
     inputs: Mapping[str, DataFrame], key: Sequence[str], rows_per_slice: int
 ) -> DataFrame | None:
-    """The keys with more than about ``rows_per_slice`` rows in some input; None if there are none.
+    """All keys that need more than one slice in some input; None if there are none.
 
-    Beside the key is one column per input: the number of slices to cut its rows into. The result
-    has at most 1,000 rows and is safe to broadcast; a key left out holds under a thousandth of
-    the rows. Sizes are estimated from a sample, so use them to choose between plans that give
-    the same result. More than one slice does prove that the input has the key.
+    Beside the key is one column per input: the number of slices to cut its rows into. A slice has
+    about ``rows_per_slice`` rows at most, and fewer where it would otherwise form over a million
+    pairs with a slice of the other input. Sizes are estimated from a sample, so use them to
+    choose between plans that give the same result. More than one slice does prove that the input
+    has the key.
     """
     fraction = min(1.0, _SAMPLED_ROWS_PER_SLICE / rows_per_slice)
     # As a struct the key gets a shuffle of its own, so a join before it remains free to be split.
@@ -31,18 +31,18 @@ def crowded_keys(
         rows.select(whole_key, F.lit(name).alias("_input")).sample(fraction, seed=0)
         for name, rows in inputs.items()
     )
+    sizes = {name: F.count_if(F.col("_input") == name) / fraction for name in inputs}
 
     def slices(name: str) -> Column:
-        needed = F.ceil(F.count_if(F.col("_input") == name) / (fraction * rows_per_slice))
-        return F.least(F.greatest(needed, F.lit(1)), F.lit(MAX_SLICES)).cast("int").alias(name)
+        partners = sum((sizes[other] for other in inputs if other != name), F.lit(1))
+        pairable = F.greatest(_PAIRS_PER_SLICE / partners, F.lit(math.sqrt(_PAIRS_PER_SLICE)))
+        needed = F.ceil(sizes[name] / F.least(pairable, F.lit(rows_per_slice)))
+        return F.greatest(needed, F.lit(1)).cast("int").alias(name)
 
-    largest = (
+    crowded = (
         sampled.groupBy("_key")
-        .agg(F.count("*").alias("_sampled"), *map(slices, inputs))
+        .agg(*map(slices, inputs))
         .where(F.array_max(F.array(*inputs)) > 1)
-        .orderBy(F.desc("_sampled"))
-        .limit(_MAX_CROWDED_KEYS)
         .select("_key.*", *inputs)
     )
-    found = largest.collect()
-    return largest.sparkSession.createDataFrame(found, largest.schema) if found else None
+    return None if crowded.isEmpty() else materialize(crowded)
