@@ -68,6 +68,18 @@ def test_exact_copies_of_one_row_are_spread_over_tasks(spark, settings, join, ho
     assert max(per_task) < 100_000
 
 
+def test_the_pairs_of_a_key_repeated_on_both_sides_are_spread_over_tasks(spark):
+    left, right = (spark.range(5000).selectExpr("id div 5000 AS key", f"id AS {n}") for n in "ab")
+    merged = joins.merge_same_grain(left, right, ["key"])
+    per_task = [row["count"] for row in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5000**2 and max(per_task) < 5000**2 / 3
+
+
+def test_every_crowded_key_is_found(spark):
+    rows = spark.range(1500 * 21).select((F.col("id") % 1500).alias("key"))
+    assert crowded_keys({"rows": rows}, ["key"], rows_per_slice=20).count() == 1500
+
+
 def test_crowded_keys_are_sized_per_input(lopsided):
     left, right = lopsided
     found = crowded_keys({"left": left, "right": right}, ["id"], rows_per_slice=20)
@@ -104,8 +116,9 @@ def test_orphans_ignore_nulls_on_both_sides_and_repeated_parents(spark):
 
 def test_aliases_replace_whole_values_once(spark):
     rows = frame(spark, "a string, b string, c string", [("x", "y", "x"), ("x ", None, "y")])
-    aliases = frame(spark, "wrong string, right string", [("x", "y"), ("y", "z")])
-    replaced = cleaning.apply_aliases(rows, ["a", "b"], aliases)
+    aliases = [("team", "x", "y"), ("team", "y", "z"), ("other", "x ", "?")]
+    aliases = frame(spark, "kind string, wrong string, right string", aliases)
+    replaced = cleaning.apply_aliases(rows, ["c"], {"team": ["a", "b"]}, aliases)
     assert_same_rows(replaced, [("y", "z", "x"), ("x ", None, "y")])
 
 

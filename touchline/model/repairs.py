@@ -8,46 +8,39 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import not_null
 from touchline.operators.cleaning import apply_aliases, canonicalize_case, patch_by_key
-from touchline.operators.reshape import changed_cells, union_all
+from touchline.operators.reshape import changed_cells
+from touchline.sources.schemas import EDITION
 
 # For each kind of name fix, the match columns that it corrects.
 ALIASED_COLUMNS = {"team": ("home_team", "away_team", "winner"), "stadium": ("stadium",)}
 
 
-def _in_force(fixes: DataFrame, kind: str, subject: str, target: str) -> DataFrame:
+def _in_force(fixes: DataFrame, subject: Sequence[str], target: str) -> DataFrame:
     """The latest complete fix per subject; an incomplete one overrules nothing."""
-    complete = F.col(subject).isNotNull() & F.col(target).isNotNull()
-    return (
-        fixes.where((F.col("kind") == kind) & complete)
-        .groupBy(subject)
-        .agg(F.max_by(target, "fix_id").alias(target))
-    )
+    complete = fixes.where(not_null(*subject, target))
+    return complete.groupBy(*subject).agg(F.max_by(target, "fix_id").alias(target))
 
 
 def name_fixes(fixes: DataFrame) -> DataFrame:
     """The team and stadium fixes in force, as (kind, wrong_name, right_name)."""
-    return union_all(
-        _in_force(fixes, kind, "wrong_name", "right_name").select(F.lit(kind).alias("kind"), "*")
-        for kind in ALIASED_COLUMNS
-    )
+    of_names = fixes.where(F.col("kind").isin(*ALIASED_COLUMNS))
+    return _in_force(of_names, ["kind", "wrong_name"], "right_name")
 
 
 def repair_goals(goals: DataFrame, fixes: DataFrame) -> DataFrame:
     """Move misfiled goals to their match and merge the case variants of each goal type."""
-    moves = _in_force(fixes, "goal", "goal_no", "match_no")
+    moves = _in_force(fixes.where(F.col("kind") == "goal"), ["goal_no"], "match_no")
     return canonicalize_case(patch_by_key(goals, "goal_no", "match_no", moves), ["goal_type"])
 
 
 def repair_matches(matches: DataFrame, fixes: DataFrame) -> DataFrame:
     """Replace the misspelt team and stadium names that have a fix.
 
-    Each column has its own lookup, which Spark drops from a query that does not read the column.
+    Spark drops the repair from a query that reads none of these names.
     """
-    for kind, columns in ALIASED_COLUMNS.items():
-        aliases = _in_force(fixes, kind, "wrong_name", "right_name")
-        matches = apply_aliases(matches, columns, aliases)
-    return matches
+    return apply_aliases(matches, ["match_no", *EDITION], ALIASED_COLUMNS, name_fixes(fixes))
 
 
 def change_log(goals: DataFrame, matches: DataFrame, fixes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.text import name_key, nullable_name_key, title_case
 from touchline.operators.joins import lookup
+from touchline.operators.reshape import as_rows, record
 
 
 def normalize_keys(rows: DataFrame, keys: Mapping[str, str], nullable: bool = False) -> DataFrame:
@@ -29,11 +30,21 @@ def patch_by_key(rows: DataFrame, key: str, column: str, patches: DataFrame) ->
     return patched.withColumn(column, F.coalesce("_patch", column)).select(rows.columns)
 
 
-def apply_aliases(rows: DataFrame, columns: Sequence[str], aliases: DataFrame) -> DataFrame:
+def apply_aliases(
+    rows: DataFrame, key: Sequence[str], columns: Mapping[str, Sequence[str]], aliases: DataFrame
+) -> DataFrame:
     """Replace whole values in several columns, once: an alias of an alias is not followed.
 
-    ``aliases`` has two columns, a unique wrong value and the right one.
+    ``aliases`` has three columns: a kind, a wrong value that is unique within it, and the right
+    one. ``columns`` lists where each kind applies. The values are looked up as narrow cells, and
+    the rows move only once, to meet their few patches by their unique, non-null ``key``.
     """
-    for column in columns:
-        rows = patch_by_key(rows, column, column, aliases)
-    return rows
+    kinds = {name: kind for kind, names in columns.items() for name in names}
+    cells = [record(_kind=kind, _column=name, _wrong=F.col(name)) for name, kind in kinds.items()]
+    known = aliases.toDF("_kind", "_wrong", "_right")
+    hits = lookup(rows.select(*key, as_rows(cells)), known, ["_kind", "_wrong"], "inner")
+    patches = hits.groupBy(*key).agg(
+        F.map_from_entries(F.collect_set(F.struct("_column", "_right"))).alias("_patch")
+    )
+    patched = {name: F.coalesce(F.col("_patch")[name], name) for name in kinds}
+    return rows.join(patches, list(key), "left").withColumns(patched).select(rows.columns)

@@ -6,6 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from touchline.functions.numbers import total
 from touchline.operators.reshape import as_rows, record, union_all
@@ -105,10 +106,10 @@ def orphan_counts(
     ]
     per_value = (
         _link_ends(tables, list(links.values()), weights or {})
-        .groupBy("domain", "value")
+        .groupBy("domain", "number", "text")
         .agg(F.bool_or(F.col("link").isNull()).alias("known"), *uses)
     )
-    no_value = F.col("value").isNull()
+    no_value = F.col("number").isNull() & F.col("text").isNull()
     orphaned = ~no_value & ~F.col("known")
 
     def summary(name: str, used: Column) -> Column:
@@ -136,13 +137,18 @@ def _link_ends(
         domain = parents.index((link.parent, link.parent_column))
         ends[link.child].append((domain, link.column, number))
 
-    def end(domain: int, column: str, link: int | None) -> Column:
-        value = F.col(column).cast("string")
-        return record(domain=domain, value=value, link=F.lit(link).cast("int"))
+    def end(rows: DataFrame, domain: int, column: str, link: int | None) -> Column:
+        is_number = isinstance(rows.schema[column].dataType, IntegralType)
+        return record(
+            domain=domain,
+            number=(F.col(column) if is_number else F.lit(None)).cast("bigint"),
+            text=(F.lit(None) if is_number else F.col(column)).cast("string"),
+            link=F.lit(link).cast("int"),
+        )
 
     return union_all(
         tables[table].select(
-            as_rows(end(*column) for column in columns),
+            as_rows(end(tables[table], *column) for column in columns),
             (F.col(weights[table]) if table in weights else F.lit(1)).alias("weight"),
         )
         for table, columns in ends.items()
