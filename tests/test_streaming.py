@@ -1,5 +1,6 @@
 """Streams end where the batch queries do, whatever the order of rows, the batches and the stops."""
 
+import shutil
 from pathlib import Path
 from random import Random
 
@@ -72,17 +73,20 @@ def test_a_crash_before_or_after_a_commit_loses_and_doubles_nothing(spark, tmp_p
 
 def test_a_late_partner_replaces_the_one_sided_row_and_other_buckets_stay(spark, tmp_path):
     data_dir, target = str(tmp_path / "data"), str(tmp_path / "target")
-    scorers = [{"player_name": "Inés", "match_no": match, "goals": 1} for match in (1, 1_000_000)]
+    scorers = [{"player_name": "Inés", "match_no": match, "goals": 1} for match in (1, 1 << 40)]
     arrive(data_dir, "attack_stats", scorers)
     arrive(data_dir, "defence_stats", [])
     early = QUERIES["stream_player_facts"](spark, data_dir, target)
+    sheets = set(TableStore(spark, target)["sheets"].inputFiles())
     arrive(data_dir, "defence_stats", [{"player_name": "INES ", "match_no": 1, "tackles": 4}])
     late = QUERIES["stream_player_facts"](spark, data_dir, target)
 
     shown = ["match_no", "goals", "tackles"]
-    assert_same_rows(early.select(shown), [(1, 1, 0), (1_000_000, 1, 0)])
-    assert_same_rows(late.select(shown), [(1, 1, 4), (1_000_000, 1, 0)])
-    assert len(set(early.inputFiles()) & set(late.inputFiles())) == 1
+    assert_same_rows(early.select(shown), [(1, 1, 0), (1 << 40, 1, 0)])
+    assert_same_rows(late.select(shown), [(1, 1, 4), (1 << 40, 1, 0)])
+    rewritten = spark.read.parquet(*set(late.inputFiles()) - set(early.inputFiles()))
+    assert_same_rows(rewritten.select(shown), [(1, 1, 4)])
+    assert sheets < set(TableStore(spark, target)["sheets"].inputFiles())
 
 
 def test_a_running_job_keeps_its_table_current(spark, tmp_path):
@@ -114,3 +118,24 @@ def test_a_checkpoint_behind_the_tables_is_refused(spark, odd_dir, tmp_path):
     TableStore(spark, tmp_path).commit(batch_id=4)
     with pytest.raises(StreamingQueryException, match="ahead of its checkpoint"):
         QUERIES["stream_team_records"](spark, odd_dir, str(tmp_path))
+
+
+def test_a_checkpoint_lost_after_the_first_batch_is_refused(spark, tmp_path):
+    data_dir, target, restored = str(tmp_path / "data"), tmp_path / "target", tmp_path / "restored"
+    arrive(data_dir, "fixes", [])
+    arrive(data_dir, "match_results", [{"match_no": 1}])
+    QUERIES["stream_team_records"](spark, data_dir, str(target))
+    shutil.copytree(target, restored, ignore=shutil.ignore_patterns("_progress"))
+    arrive(data_dir, "match_results", [{"match_no": 2}])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="another checkpoint"):
+            QUERIES["stream_team_records"](spark, data_dir, str(restored))
+
+
+def test_a_backlog_is_worked_off_in_batches(spark, tmp_path):
+    data_dir, target = str(tmp_path / "data"), str(tmp_path / "target")
+    arrive(data_dir, "fixes", [])
+    for n in range(3):
+        arrive(data_dir, "match_results", [{"match_no": n, "home_team": "A", "htg": 1, "atg": 0}])
+    records = QUERIES["stream_team_records"](spark, data_dir, target, files_per_batch=2)
+    assert records.first().played == 3 and TableStore(spark, target).version == 2

@@ -41,10 +41,19 @@ def fact_player_match(attack_stats: DataFrame, defence_stats: DataFrame) -> Data
         sheet(defence_stats, DEFENCE, DEFENCE_METRICS),
         APPEARANCE_KEY,
     )
-    types = dict(merged.dtypes)
-    return merged.select(
+    return _as_facts(merged.withColumn("team_name", F.coalesce(ATTACK, DEFENCE)))
+
+
+def unpaired(sheets: DataFrame) -> DataFrame:
+    """The fact rows of stacked rows that are known to have no partner."""
+    return _as_facts(keyed_sheets(sheets))
+
+
+def _as_facts(rows: DataFrame) -> DataFrame:
+    types = dict(rows.dtypes)
+    return rows.select(
         blank_to_null(F.col("player_key")).alias("player_key"),
-        F.coalesce(ATTACK, DEFENCE).alias("team_name"),
+        "team_name",
         "match_no",
         *[F.coalesce(name, F.lit(0).cast(types[name])).alias(name) for name in PLAYER_METRICS],
     )

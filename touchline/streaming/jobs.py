@@ -13,11 +13,14 @@ from touchline.model import player_facts, team_facts
 from touchline.model.dimensions import with_match
 from touchline.model.goal_facts import fact_goals
 from touchline.model.repairs import repair_goals, repair_matches
+from touchline.operators.joins import lookup, matching_rows
 from touchline.operators.reshape import latest_per_key
+from touchline.sources.buckets import match_bucket, upsert
 from touchline.sources.concurrency import for_each
 from touchline.sources.schemas import EDITION
+from touchline.sources.scratch import workspace
 from touchline.sources.store import TableStore
-from touchline.streaming.runner import StreamJob, match_bucket, upsert
+from touchline.streaming.runner import StreamJob
 
 _SUMMARY_BUCKETS = 16
 
@@ -52,7 +55,7 @@ def latest_match_stats(feed_lines: DataFrame, target: str) -> StreamJob:
             .where(not_null(*team_facts.SIDE_KEY))
             .select(*team_facts.SIDE_KEY, *team_facts.TEAM_STATISTICS, *lines.LINE_VERSION)
         )
-        upsert(store, "match_stats", arrived, match_bucket(), newest)
+        upsert(store, "match_stats", arrived, match_bucket(store), newest)
 
     return StreamJob(feed_lines, target, update)
 
@@ -81,13 +84,25 @@ def merged_player_facts(attack: DataFrame, defence: DataFrame, target: str) -> S
     """Keep ``fact_player_match`` current while its two feeds arrive independently.
 
     A row is shown one-sided until its partner comes, and must then be withdrawn, which a join of
-    streams cannot do. So the raw rows are kept too, and each touched bucket is merged anew.
+    streams cannot do. So the raw rows are appended to ``sheets``, and the matches that a batch
+    names are merged anew. Rows without a match never get a partner and are only appended.
     """
+    name = "fact_player_match"
 
     def update(batch: DataFrame, store: TableStore) -> None:
-        touched = upsert(store, "sheets", batch, match_bucket())
-        facts = player_facts.merge_sheets(store.read_buckets("sheets", touched))
-        store.replace_buckets("fact_player_match", facts, match_bucket())
+        bucket, arrived = match_bucket(store), batch.where(not_null("match_no"))
+        touched = store.append_to_buckets("sheets", arrived, bucket)
+        sheets = store.read_buckets("sheets", touched)
+        with workspace(store.spark) as save:
+            if name in store:
+                matches = save(arrived.select("match_no").distinct())
+                kept = lookup(store.read_buckets(name, touched), matches, ["match_no"], "left_anti")
+                changed = save(matching_rows(sheets, matches, ["match_no"]))
+                facts = player_facts.merge_sheets(changed).unionByName(kept)
+            else:
+                facts = player_facts.merge_sheets(sheets)
+            store.replace_buckets(name, facts, bucket)
+        store.append(name, player_facts.unpaired(batch.where(F.col("match_no").isNull())))
 
     return StreamJob(player_facts.stack_sheets(attack, defence), target, update)
 

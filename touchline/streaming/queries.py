@@ -1,7 +1,8 @@
 """The streaming jobs, run on the files in a data folder until they have caught up.
 
 Each keeps its tables and its progress in ``target``, by default a new folder under
-``spark.checkpoint.dir``. Called again with the same target, it takes only the new files.
+``spark.checkpoint.dir``. Called again with the same target, it takes only the new files. A backlog
+is worked off in batches of ``files_per_batch``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,40 +14,54 @@ from touchline.sources.scratch import new_folder
 from touchline.sources.tables import ParquetFolder
 from touchline.streaming import jobs
 
+_FILES_PER_BATCH = 1000
 
-def stream_delivery_ingest(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+
+def stream_delivery_ingest(
+    spark: SparkSession, data_dir: str, target: str = "", files_per_batch: int = _FILES_PER_BATCH
+) -> DataFrame:
     """Import arriving lines into typed tables, and return each delivery's row counts."""
-    feed_lines = ParquetFolder(spark, data_dir).stream("feed_lines")
+    feed_lines = ParquetFolder(spark, data_dir).stream("feed_lines", files_per_batch)
     store = jobs.delivery_ingest(feed_lines, target or new_folder(spark, "ingest")).catch_up()
     counts = ROW_COUNT_NAMES | {QUARANTINE: "quarantined"}
     return row_counts_by({count: store[name] for name, count in counts.items()}, ["delivery_id"])
 
 
-def stream_latest_match_stats(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def stream_latest_match_stats(
+    spark: SparkSession, data_dir: str, target: str = "", files_per_batch: int = _FILES_PER_BATCH
+) -> DataFrame:
     """Keep each team's newest match statistics while revisions arrive out of order."""
-    feed_lines = ParquetFolder(spark, data_dir).stream("feed_lines")
+    feed_lines = ParquetFolder(spark, data_dir).stream("feed_lines", files_per_batch)
     job = jobs.latest_match_stats(feed_lines, target or new_folder(spark, "match-stats"))
     return job.catch_up()["match_stats"].select(*SCHEMAS["match_stats"].names, "delivery_id")
 
 
-def stream_goal_timing(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def stream_goal_timing(
+    spark: SparkSession, data_dir: str, target: str = "", files_per_batch: int = _FILES_PER_BATCH
+) -> DataFrame:
     """Repair and store arriving goals, and keep each edition's timing histogram."""
     tables = ParquetFolder(spark, data_dir)
+    goals = tables.stream("goals", files_per_batch)
     target = target or new_folder(spark, "goal-timing")
-    job = jobs.goal_timing(tables.stream("goals"), tables["fixes"], tables["match_results"], target)
+    job = jobs.goal_timing(goals, tables["fixes"], tables["match_results"], target)
     return job.catch_up()["goal_timing"]
 
 
-def stream_player_facts(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def stream_player_facts(
+    spark: SparkSession, data_dir: str, target: str = "", files_per_batch: int = _FILES_PER_BATCH
+) -> DataFrame:
     """Merge the attacking and the defensive feed into the player fact as they arrive."""
-    feeds = map(ParquetFolder(spark, data_dir).stream, ("attack_stats", "defence_stats"))
+    tables = ParquetFolder(spark, data_dir)
+    feeds = [tables.stream(name, files_per_batch) for name in ("attack_stats", "defence_stats")]
     job = jobs.merged_player_facts(*feeds, target or new_folder(spark, "player-facts"))
     return job.catch_up()["fact_player_match"]
 
 
-def stream_team_records(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+def stream_team_records(
+    spark: SparkSession, data_dir: str, target: str = "", files_per_batch: int = _FILES_PER_BATCH
+) -> DataFrame:
     """Keep every team's all-time record as results come in."""
     tables = ParquetFolder(spark, data_dir)
-    target = target or new_folder(spark, "team-records")
-    job = jobs.team_records(tables.stream("match_results"), tables["fixes"], target)
+    results = tables.stream("match_results", files_per_batch)
+    job = jobs.team_records(results, tables["fixes"], target or new_folder(spark, "team-records"))
     return job.catch_up()["team_records"]

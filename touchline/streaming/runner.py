@@ -5,26 +5,27 @@ kept in the stored tables instead of in executor memory, and a batch rewrites on
 that it touches.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.sources.store import TableStore, buckets_of, empty_table
+from touchline.sources.files import Location
+from touchline.sources.store import TableStore, empty_table
 
-_MATCHES_PER_BLOCK = 4096
-_MATCH_BUCKETS = 1024
+_PROGRESS = "_progress"
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and the function that writes each of its batches to the store at ``target``.
 
-    A batch's tables are committed together with its number. If Spark replays the batch after a
-    stop, it is either skipped, or nothing of its first attempt was ever visible.
+    A batch's tables are committed together with its number and the stream's id. If Spark replays
+    the batch after a stop, it is either skipped, or nothing of its first attempt was ever visible.
+    A stream that has lost its checkpoint gets a new id and is refused, as its numbers mean nothing.
     """
 
     stream: DataFrame
@@ -37,7 +38,7 @@ class StreamJob:
         store = TableStore(self.stream.sparkSession, self.target)
         return (
             self.stream.writeStream.foreachBatch(partial(self._write_batch, store))
-            .option("checkpointLocation", f"{self.target}/_progress")
+            .option("checkpointLocation", f"{self.target}/{_PROGRESS}")
             .trigger(**trigger)
             .start()
         )
@@ -55,25 +56,10 @@ class StreamJob:
         committed = store.notes.get("batch_id", -1)
         if batch_id < committed:
             raise RuntimeError(f"{self.target} is at batch {committed}, ahead of its checkpoint")
+        metadata = Location(store.spark, f"{self.target}/{_PROGRESS}/metadata")
+        stream_id = json.loads(metadata.read_text())["id"]
+        if store.notes.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"{self.target} was written under another checkpoint")
         if batch_id > committed:
             self.update(batch, store)
-            store.commit(batch_id=batch_id)
-
-
-def match_bucket() -> Column:
-    """Buckets of neighbouring match numbers, so that news of one edition touches one or two."""
-    block = F.floor(F.coalesce("match_no", F.lit(0)) / _MATCHES_PER_BLOCK)
-    return F.pmod(block, F.lit(_MATCH_BUCKETS))
-
-
-def upsert(
-    store: TableStore,
-    name: str,
-    arrived: DataFrame,
-    bucket: Column,
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> set[int]:
-    """Rewrite the buckets that rows arrived for as ``combine`` of old and new; return them."""
-    if name in store:
-        arrived = arrived.unionByName(store.read_buckets(name, buckets_of(arrived, bucket)))
-    return store.replace_buckets(name, combine(arrived), bucket)
+            store.commit(batch_id=batch_id, stream_id=stream_id)
