@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, table
-from touchline.deliveries import editions, lines, loading, merging
+from touchline.deliveries import editions, lines, loading, merging, republishing
+from touchline.model.star import Model
 from touchline.sources.store import TableStore
 from touchline.sources.tables import ParquetFolder
 
@@ -42,6 +43,10 @@ def delivery(delivery_id, year, day, matches, goals=("1,Brook,Tavo,9,1,,own goal
     ]
 
 
+def files_of(store, *names):
+    return {file for name in names for file in store[name].inputFiles()}
+
+
 def test_each_bad_line_is_quarantined_with_its_reason(spark, tmp_path):
     reasons = {
         "": "field count is 1 instead of 9",
@@ -78,12 +83,25 @@ def test_the_order_of_merging_does_not_matter(spark, odd_dir, tmp_path):
     at_once = merging.merge_matches(matches, feed, tmp_path / "at once")
     for part in ("delivery_id >= 20", "delivery_id < 10", "delivery_id BETWEEN 5 AND 25"):
         stepwise = merging.merge_matches(matches, feed.where(part), tmp_path / "stepwise")
-    merged = at_once["match_results"].drop("action")
-    assert_same_rows(stepwise["match_results"].drop("action"), merged)
+    merged = merging.merge_result(at_once).drop("action")
+    assert_same_rows(merging.merge_result(stepwise).drop("action"), merged)
     assert_same_rows(stepwise["quarantine"], at_once["quarantine"])
 
-    again = merging.merge_matches(matches, feed, tmp_path / "stepwise")["match_results"]
-    assert_same_rows(again.where("action = 'unchanged'").drop("action"), merged)
+    again = merging.merge_matches(matches, feed, tmp_path / "stepwise")
+    unchanged = merging.merge_result(again).where("action = 'unchanged'")
+    assert_same_rows(unchanged.drop("action"), merged)
+    assert files_of(again, "match_results") == files_of(stepwise, "match_results")
+
+
+def test_a_merge_rewrites_only_the_buckets_with_news(spark, tmp_path):
+    matches = table(spark, "match_results", [{"match_no": n << 20} for n in range(3)])
+    feed = delivery(1, 2000, 1, [match(0)])
+    before = merging.merge_matches(matches, table(spark, "feed_lines", feed), tmp_path)
+    feed += delivery(2, 2004, 1, [match(1 << 20)])
+    after = merging.merge_matches(matches, table(spark, "feed_lines", feed), tmp_path)
+    assert len(files_of(after, "match_results") - files_of(before, "match_results")) == 1
+    actions = merging.merge_result(after).orderBy("match_no").select("action", "delivery_id")
+    assert actions.collect() == [("unchanged", 1), ("updated", 2), ("unchanged", None)]
 
 
 def test_a_match_without_a_number_is_quarantined(spark, tmp_path):
@@ -112,13 +130,18 @@ def three_editions(spark):
         "match_stats": table(spark, "match_stats", [{"match_no": n} for n in (0, 1, 1, 2, None)]),
         "goals": table(spark, "goals", [{"goal_no": 50 + n, "match_no": n} for n in (0, 2, 99)]),
         "fixes": table(spark, "fixes", [fix]),
+        "teams": table(spark, "teams"),
+        "venues": table(spark, "venues"),
         "feed_lines": table(spark, "feed_lines", feed),
     }
 
 
 def test_an_edition_is_reloaded_whole_or_left_alone(spark, three_editions, tmp_path):
+    files = []
     for _ in range(2):
         report = editions.refresh_editions(three_editions, three_editions["feed_lines"], tmp_path)
+        files.append(files_of(TableStore(spark, tmp_path), *lines.FILE_TABLES.values()))
+        assert files[-1] == files[0]
         assert_same_rows(
             report.drop("competition_id"),
             [
@@ -170,3 +193,45 @@ def test_a_later_run_touches_only_editions_with_a_newer_delivery(spark, three_ed
     )
     files_after = set(TableStore(spark, tmp_path)["match_results"].inputFiles())
     assert len(files_after & files_before) == 2 and len(files_after - files_before) == 1
+
+
+OBJECTS = ("dim_matches", "dim_podium", "fact_team_match", "fact_goals", "edition_benchmarks")
+
+
+def test_republishing_counts_changes_and_a_rerun_rewrites_none(spark, three_editions, tmp_path):
+    def republish(feed):
+        store = republishing.republish_editions(three_editions, feed, tmp_path)
+        changes = store[republishing.CHANGES].collect()
+        assert {row.year for row in changes} == {2000}
+        return files_of(store, *OBJECTS), {row.table_name: row[3:] for row in changes}
+
+    first = republish(three_editions["feed_lines"])
+    counts = [(1, 1, 2, 2, 1), (1, 2, 4, 4, 2), (1, 2, 4, 4, 2), (1, 1, 1, 1, 1), (1, 1, 1, 1, 1)]
+    assert first[1] == dict(zip(OBJECTS, counts))
+    assert republish(three_editions["feed_lines"]) == first
+
+    withdrawal = delivery(9, 2000, 20, [match(11, "Brook")], goals=[])
+    counts = [(9, 2, 1, 0, 1), (9, 4, 2, 0, 2), (9, 4, 2, 0, 2), (9, 1, 0, 0, 1), (9, 1, 1, 1, 1)]
+    files, changes = republish(table(spark, "feed_lines", withdrawal))
+    assert changes == dict(zip(OBJECTS, counts)) and len(files - first[0]) == 4
+
+
+def test_a_stop_keeps_the_old_rows_and_the_order_of_deliveries_is_free(spark, odd_dir, tmp_path):
+    def crash(*_):
+        raise InterruptedError
+
+    tables = ParquetFolder(spark, odd_dir)
+    feed, target = tables["feed_lines"], tmp_path / "stepwise"
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(republishing, "_changes", crash)
+        republishing.republish_editions(tables, feed, target)
+    for name, rows in Model(tables).objects(*OBJECTS).items():
+        if name != "fact_goals":
+            assert_same_rows(TableStore(spark, target)[name].select(rows.columns), rows)
+
+    for part in ("delivery_id % 2 = 1", "delivery_id % 2 = 0"):
+        stepwise = republishing.republish_editions(tables, feed.where(part), target)
+    at_once = republishing.republish_editions(tables, feed, tmp_path / "at once")
+    assert at_once[republishing.CHANGES].where("added > 0").count() > 0
+    for name in OBJECTS:
+        assert_same_rows(stepwise[name], at_once[name])

@@ -1,5 +1,7 @@
 """Reloading whole editions from their newest sound delivery."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from touchline.model.dimensions import with_match
 from touchline.model.repairs import repair_goals, repair_matches
 from touchline.operators.integrity import row_counts_by
 from touchline.operators.reshape import union_all
+from touchline.sources.buckets import edition_bucket
 from touchline.sources.concurrency import for_each
 from touchline.sources.schemas import EDITION
 from touchline.sources.scratch import materialize
@@ -20,7 +23,6 @@ from touchline.sources.tables import Tables
 VERDICTS = "delivery_verdicts"
 
 _DELIVERY = [*EDITION, "delivery_id"]
-_YEAR_BUCKETS = 32
 
 
 def delivery_verdicts(feed_lines: DataFrame) -> DataFrame:
@@ -66,43 +68,66 @@ def _choices(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def refresh_editions(tables: Tables, feed_lines: DataFrame, target: str) -> DataFrame:
-    """Reload the editions for which ``feed_lines`` has the newest sound delivery; report on all.
+class Reload(NamedTuple):
+    """The ``editions`` that have a newer sound delivery than the one applied, and its ``lines``."""
+
+    editions: DataFrame
+    lines: DataFrame
+
+    def rows(self, name: str, tables: Tables) -> DataFrame:
+        """The delivered rows of one of the three tables, repaired and with their edition."""
+        file_name = next(file for file, table in lines.FILE_TABLES.items() if table == name)
+        columns = [*lines.FILE_SCHEMAS[file_name].names, *EDITION]
+        return _repaired(name, lines.well_formed(self.lines, file_name).select(columns), tables)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows of the editions that stay as they are."""
+        return rows.join(self.editions, list(EDITION), "left_anti")
+
+
+def stage_verdicts(store: TableStore, feed_lines: DataFrame) -> Reload:
+    """Judge the deliveries that the store has not accepted before, and find what to reload.
 
-    The target's matches, statistics and goals start out as those of ``tables``, repaired and with
-    their edition, which is null for rows of no known match. Later runs rewrite only the buckets of
-    the reloaded editions, and remember earlier verdicts, so an old delivery that comes late
-    changes nothing. The three tables and the verdicts are committed together.
+    Commit the verdicts together with the reloaded rows; they then say what has been applied.
     """
-    store = TableStore(feed_lines.sparkSession, target)
     earlier = store.get(VERDICTS)
-    store.replace(VERDICTS, delivery_verdicts(feed_lines))
-    arrived = store[VERDICTS]
-    if earlier is not None:
+    if earlier is None:
+        store.replace(VERDICTS, delivery_verdicts(feed_lines))
+        arrived = store[VERDICTS]
+    else:
+        feed_lines = materialize(feed_lines.join(earlier.where("accepted"), _DELIVERY, "left_anti"))
+        arrived = materialize(delivery_verdicts(feed_lines))
         store.replace(VERDICTS, arrived.unionByName(earlier.join(arrived, _DELIVERY, "left_anti")))
-    choices = _choices(store[VERDICTS])
-    reloaded = materialize(choices.select(_DELIVERY).join(arrived, _DELIVERY, "left_semi"))
-    touched = buckets_of(reloaded, _year_bucket())
-    chosen_lines = feed_lines.join(reloaded, _DELIVERY, "left_semi")
+    chosen = _choices(store[VERDICTS]).select(_DELIVERY)
+    editions = materialize(chosen.join(arrived, _DELIVERY, "left_semi"))
+    return Reload(editions, feed_lines.join(editions, _DELIVERY, "left_semi"))
 
-    def reload(file_name: str) -> None:
-        name = lines.FILE_TABLES[file_name]
-        columns = [*lines.FILE_SCHEMAS[file_name].names, *EDITION]
-        new = _repaired(name, lines.well_formed(chosen_lines, file_name).select(columns), tables)
-        old = store.read_buckets(name, touched) if name in store else _first_load(name, tables)
-        kept = old.join(reloaded, list(EDITION), "left_anti")
-        store.replace_buckets(name, new.unionByName(kept), _year_bucket(), also=touched)
 
-    for_each(store.spark, lines.FILE_TABLES, reload)
-    store.commit()
-    return _report(store, tables["match_results"].select(*EDITION).distinct(), choices)
+def refresh_editions(tables: Tables, feed_lines: DataFrame, target: str) -> DataFrame:
+    """Reload the editions for which ``feed_lines`` has a newer sound delivery; report on all.
 
+    The target's matches, statistics and goals start out as their ``first_load``. Later runs
+    rewrite only the buckets of the reloaded editions, so a delivery that is applied already, or
+    an old one that comes late, rewrites nothing. All tables are committed together.
+    """
+    store = TableStore(feed_lines.sparkSession, target)
+    bucket = edition_bucket(store, tables["match_results"])
+    reload = stage_verdicts(store, feed_lines)
+    touched = buckets_of(reload.editions, bucket)
 
-def _year_bucket() -> Column:
-    return F.coalesce(F.pmod("year", F.lit(_YEAR_BUCKETS)), F.lit(_YEAR_BUCKETS))
+    def replace(name: str) -> None:
+        old = store.read_buckets(name, touched) if name in store else first_load(name, tables)
+        rows = reload.rows(name, tables).unionByName(reload.others(old))
+        store.replace_buckets(name, rows, bucket, also=touched)
+
+    for_each(store.spark, lines.FILE_TABLES.values(), replace)
+    store.commit()
+    editions = tables["match_results"].select(*EDITION).distinct()
+    return _report(store, editions, _choices(store[VERDICTS]))
 
 
-def _first_load(name: str, tables: Tables) -> DataFrame:
+def first_load(name: str, tables: Tables) -> DataFrame:
+    """One of the three tables, repaired and with its edition: null for rows of no known match."""
     rows = tables[name]
     if name != "match_results":
         rows = with_match(rows, tables["match_results"], how="left")

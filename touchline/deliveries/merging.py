@@ -8,8 +8,10 @@ from touchline.deliveries.lines import LINE_VERSION, MATCHES_FILE
 from touchline.deliveries.loading import QUARANTINE
 from touchline.operators.joins import lookup
 from touchline.operators.reshape import changed_cells, latest_per_key, record
+from touchline.sources.buckets import match_bucket
 from touchline.sources.schemas import EDITION, SCHEMAS
-from touchline.sources.store import TableStore
+from touchline.sources.scratch import workspace
+from touchline.sources.store import TableStore, buckets_of
 
 _MATCHES = "match_results"
 _DETAILS = [name for name in SCHEMAS[_MATCHES].names if name != "match_no"]
@@ -52,6 +54,7 @@ def merged_matches(stored: DataFrame, feed_lines: DataFrame) -> DataFrame:
 
     Each row keeps the ``LINE_VERSION`` that it came from, null if it was never delivered. Pass the
     result back as ``stored``, and an older delivery cannot overwrite it however late it arrives.
+    ``is_stored`` says whether the newest version is the one that was stored already.
     """
 
     def versions(rows: DataFrame, is_stored: bool) -> DataFrame:
@@ -62,8 +65,9 @@ def merged_matches(stored: DataFrame, feed_lines: DataFrame) -> DataFrame:
     candidates = versions(_delivered_matches(feed_lines), False).unionByName(
         versions(stored, True), allowMissingColumns=True
     )
+    recency = [*LINE_VERSION, "is_stored"]
     merged = candidates.groupBy("match_no").agg(
-        F.max_by(F.struct("details", *LINE_VERSION), F.struct(*LINE_VERSION)).alias("newest"),
+        F.max_by(F.struct("details", *recency), F.struct(*recency)).alias("newest"),
         F.first(F.when(F.col("is_stored"), F.col("details")), ignorenulls=True).alias("before"),
     )
     action = (
@@ -71,22 +75,41 @@ def merged_matches(stored: DataFrame, feed_lines: DataFrame) -> DataFrame:
         .when(F.col("before") == F.col("newest.details"), "unchanged")
         .otherwise("updated")
     )
-    version = [F.col("newest")[name].alias(name) for name in LINE_VERSION]
+    version = [F.col("newest")[name].alias(name) for name in recency]
     return merged.select("match_no", "newest.details.*", action.alias("action"), *version)
 
 
 def merge_matches(matches: DataFrame, feed_lines: DataFrame, target: str) -> TableStore:
     """Merge deliveries into the target's ``match_results``, which starts out as ``matches``.
 
-    Bad lines and lines without a match number are added to the quarantine, each once.
+    Only the buckets with a newer version of some match are rewritten. Bad lines and lines without
+    a match number are added to the quarantine, each once.
     """
     store = TableStore(matches.sparkSession, target)
+    bucket, run = match_bucket(store), F.lit(store.version + 1)
+
+    def write(merged: DataFrame) -> None:
+        store.replace_buckets(_MATCHES, merged.drop("is_stored").withColumn("run", run), bucket)
+
+    if _MATCHES in store:
+        named = buckets_of(_delivered_matches(feed_lines), bucket)
+        with workspace(store.spark) as save:
+            merged = save(merged_matches(store.read_buckets(_MATCHES, named), feed_lines))
+            write(merged.where(bucket.isin(*buckets_of(merged.where("NOT is_stored"), bucket))))
+    else:
+        write(merged_matches(matches, feed_lines))
+
     keyless = F.when(F.col("match_no").isNull(), "match_no is missing")
     parsed = lines.parse_lines(feed_lines, MATCHES_FILE)
     rejected = lines.quarantine(parsed.withColumn("reason", F.coalesce("reason", keyless)))
     if QUARANTINE in store:
-        rejected = rejected.unionByName(store[QUARANTINE]).distinct()
-    merged = merged_matches(store.get(_MATCHES, matches), feed_lines)
-    store.replace_all({_MATCHES: merged, QUARANTINE: rejected})
+        rejected = rejected.join(store[QUARANTINE], "line_id", "left_anti")
+    store.append(QUARANTINE, rejected)
     store.commit()
     return store
+
+
+def merge_result(store: TableStore) -> DataFrame:
+    """The merged matches, each with its delivery and the ``action`` of the latest merge on it."""
+    action = F.when(F.col("run") == store.version, F.col("action")).otherwise("unchanged")
+    return store[_MATCHES].select(*SCHEMAS[_MATCHES].names, action.alias("action"), "delivery_id")

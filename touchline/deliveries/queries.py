@@ -6,9 +6,8 @@ The imports write to ``target``, by default a new folder under ``spark.checkpoin
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType
 
-from touchline.deliveries import checks, editions, loading, merging
+from touchline.deliveries import checks, editions, loading, merging, republishing
 from touchline.deliveries.lines import GOALS_FILE
-from touchline.sources.schemas import SCHEMAS
 from touchline.sources.scratch import new_folder
 from touchline.sources.tables import open_tables
 
@@ -55,7 +54,7 @@ def merge_delivered_matches(spark: SparkSession, data_dir: str, target: str = ""
     tables = open_tables(spark, data_dir)
     target = target or new_folder(spark, "merged-matches")
     store = merging.merge_matches(tables["match_results"], tables["feed_lines"], target)
-    return store["match_results"].select(*SCHEMAS["match_results"].names, "action", "delivery_id")
+    return merging.merge_result(store)
 
 
 def refresh_delivered_editions(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
@@ -63,3 +62,11 @@ def refresh_delivered_editions(spark: SparkSession, data_dir: str, target: str =
     tables = open_tables(spark, data_dir)
     target = target or new_folder(spark, "refreshed-editions")
     return editions.refresh_editions(tables, tables["feed_lines"], target)
+
+
+def republish_delivered_editions(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """Publish each edition's newest sound delivery, and count the published rows that changed."""
+    tables = open_tables(spark, data_dir)
+    target = target or new_folder(spark, "republished-editions")
+    store = republishing.republish_editions(tables, tables["feed_lines"], target)
+    return store[republishing.CHANGES]

@@ -1,5 +1,7 @@
 """Goals with their links to players and their place on the match clock."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from touchline.functions.text import name_key, nullable_name_key
 from touchline.model.terms import EXTRA_TIME, MINUTE_BANDS, OWN_GOAL
 
 
-def fact_goals(goals: DataFrame) -> DataFrame:
-    """One row per repaired goal.
+def fact_goals(goals: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per repaired goal, followed by any further columns to ``keep``.
 
     ``team`` is the one that benefits, so the scorer of an own goal plays for ``opponent``. An
     unassisted goal has no ``assist_key``, while a missing scorer keeps the empty key and so shows
@@ -29,4 +31,5 @@ def fact_goals(goals: DataFrame) -> DataFrame:
         "goal_type",
         (F.col("goal_type") == OWN_GOAL).alias("is_own_goal"),
         MINUTE_BANDS.label(F.col("minute")).alias("minute_bucket"),
+        *keep,
     )

@@ -1,5 +1,7 @@
 """Matches as each of their two teams sees them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +55,14 @@ def played_sides(sides: DataFrame) -> DataFrame:
     return sides.where(F.col("team").isNotNull() & side_is_scored())
 
 
-def team_matches(sides: DataFrame, match_stats: DataFrame) -> DataFrame:
+def team_matches(sides: DataFrame, match_stats: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The team fact followed by its edition: each side with its statistics, where it has any.
 
-    Statistics are found by the exact team name, and repeated statistics repeat the side.
+    Statistics are found by the exact team name, and repeated statistics repeat the side. They
+    must also agree with the side in the columns ``within``.
     """
-    return enrich(sides, match_stats.select(*SIDE_KEY, *TEAM_STATISTICS), SIDE_KEY).select(
+    key = (*SIDE_KEY, *within)
+    return enrich(sides, match_stats.select(*key, *TEAM_STATISTICS), key).select(
         *("match_no", "match_type", "group_name", "team", "opponent"),
         *("goals_for", "goals_against", "goal_diff", "outcome", "points", "advanced"),
         *("is_home", "stadium", "city", "referee", "result_in"),
