@@ -120,6 +120,13 @@ def test_one_absurd_figure_does_not_bend_the_win_model(spark):
     assert spoilt["shots"] == pytest.approx(clean["shots"], rel=0.1)
 
 
+def test_the_win_model_tells_very_large_figures_apart(spark):
+    sides = frame(spark, EXAMPLES, [(50, Decimal(1), n, 2, True) for n in (-(2**31), 0, 81, 200)])
+    weights = dict.fromkeys(("intercept", *win_probability.INPUTS), 0.1)
+    chances = [row[0] for row in sides.select(win_probability.win_probability(weights)).collect()]
+    assert 0 < chances[0] < chances[1] < chances[2] < chances[3] < 1
+
+
 def test_roles_are_recognised_from_match_output(spark, sample_dir, tmp_path):
     players = queries.playing_role_model(spark, sample_dir, str(tmp_path)).toPandas().dropna()
     right = (players.known_role == players.predicted_role).groupby(players.known_role)

@@ -30,8 +30,19 @@ def test_no_python_no_pairing_and_no_forced_broadcast(spark, settings, odd_dir,
 
 
 @pytest.mark.parametrize("name", ["fact_team_match", "dim_podium", "shootout_outcomes"])
-def test_both_sides_come_from_one_scan_of_the_matches(spark, odd_dir, name):
-    assert physical_plan(QUERIES[name](spark, odd_dir)).count("match_results.parquet") == 1
+def test_the_matches_are_read_once_for_their_names_and_once_for_both_sides(spark, odd_dir, name):
+    plan = physical_plan(QUERIES[name](spark, odd_dir))
+    assert (plan.count("match_results.parquet"), plan.count("fixes.parquet")) == (2, 1)
+
+
+def test_the_team_fact_needs_few_shuffles_without_broadcasts(spark, settings, odd_dir):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert physical_plan(QUERIES["fact_team_match"](spark, odd_dir)).count("Exchange") <= 8
+
+
+def test_a_long_list_of_finishers_sorts_no_whole_group(spark, odd_dir):
+    plan = physical_plan(QUERIES["goals_above_expected"](spark, odd_dir, k=2000))
+    assert plan.count("TakeOrderedAndProject(limit=2000") == 2
 
 
 def test_a_repair_is_skipped_where_its_column_is_not_read(spark, odd_dir):
@@ -53,7 +64,7 @@ def test_player_rates_need_no_join(spark, odd_dir):
 
 def test_queries_on_a_warehouse_read_the_stored_facts(spark, cup_warehouse):
     plan = physical_plan(QUERIES["goals_above_expected"](spark, cup_warehouse))
-    assert "published/fact_player_match" in plan and "attack_stats" not in plan
+    assert "published/_data/fact_player_match" in plan and "attack_stats" not in plan
 
 
 @pytest.mark.parametrize("file_name", lines.FILE_TABLES)

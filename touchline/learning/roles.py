@@ -52,7 +52,7 @@ def predict_roles(rates: DataFrame, dim_players: DataFrame) -> DataFrame:
 
 def _evened_out(rate: str) -> Column:
     """The root of a count varies alike in all roles; asinh then tames a mistyped, huge one."""
-    return F.asinh(F.sqrt(F.greatest(rate, F.lit(0))))
+    return F.signum(rate) * F.asinh(F.sqrt(F.abs(rate)))
 
 
 def _moments(players: DataFrame) -> list[Row]:

@@ -12,9 +12,7 @@ from touchline.operators.joins import lookup
 from touchline.operators.reshape import literal_rows, record
 from touchline.sources.store import TableStore
 
-# The inputs, each with its highest believable value. The model reads anything beyond as that
-# value, since one mistyped figure would otherwise outweigh thousands of matches.
-INPUTS = {"possession": 100, "xg": 15, "shots": 80, "on_target": 40}
+INPUTS = ("possession", "xg", "shots", "on_target")
 
 _INTERCEPT = "intercept"
 # Just enough of a penalty to keep the weights finite when an input separates wins from losses.
@@ -34,14 +32,15 @@ def examples(team_matches: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
-def _believable(name: str) -> Column:
+def _damped(name: str) -> Column:
+    """All figures keep their order, yet a mistyped billion counts only twice as much as 20."""
     value = F.col(name).cast("double")
-    return F.least(F.greatest(value, F.lit(0)), F.lit(INPUTS[name])).alias(name)
+    return (F.signum(value) * F.asinh(F.asinh(F.abs(value)))).alias(name)
 
 
 def _one_row_per_side(rows: DataFrame) -> DataFrame:
     """Average repeated statistics: a match is one piece of evidence, however often it was filed."""
-    means = [F.avg(_believable(name)).alias(name) for name in INPUTS]
+    means = [F.sinh(F.sinh(F.avg(_damped(name)))).alias(name) for name in INPUTS]
     return rows.groupBy("match_no", "team", "won").agg(*means)
 
 
@@ -51,7 +50,7 @@ def fit(training: DataFrame) -> dict[str, float]:
     Reweighted least squares gets there in a handful of passes over the rows.
     """
     label = F.col("won").cast("double").alias("label")
-    labelled = training.select(*map(_believable, INPUTS), label)
+    labelled = training.select(*map(_damped, INPUTS), label)
     if labelled.agg(F.avg("label")).first()[0] in (None, 0, 1):
         return dict.fromkeys((_INTERCEPT, *INPUTS), 0.0)
     vectors = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(labelled)
@@ -61,7 +60,7 @@ def fit(training: DataFrame) -> dict[str, float]:
 
 def win_probability(weights: Mapping[str, float]) -> Column:
     """The model as an expression over the ``INPUTS``."""
-    log_odds = sum(_believable(name) * weights[name] for name in INPUTS)
+    log_odds = sum(_damped(name) * weights[name] for name in INPUTS)
     return 1 / (1 + F.exp(-(log_odds + weights[_INTERCEPT])))
 
 

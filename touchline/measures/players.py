@@ -16,7 +16,7 @@ from touchline.model.dimensions import key_holders, with_match
 from touchline.model.terms import GOALKEEPER, GROUP_STAGE, KNOCKOUTS, PLAYER_METRICS, contributions
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import top_k
-from touchline.operators.reshape import as_rows, evaluate_once, record
+from touchline.operators.reshape import as_rows, evaluate_once, record, union_all
 
 RATE_COLUMNS = tuple(f"{metric}_per_match" for metric in PLAYER_METRICS)
 
@@ -47,16 +47,17 @@ def goal_contributions(
 
 def goals_above_expected(facts: DataFrame, dim_players: DataFrame, k: int) -> DataFrame:
     """The ``k`` best and the ``k`` worst registered finishers, by goals minus expected goals."""
-    both_lists = as_rows([record(direction="best", sign=-1), record(direction="worst", sign=1)])
     finishers = (
         facts.groupBy("player_key")
         .agg(*sums("goals", "assists"), F.sum("xg").cast(AMOUNT).alias("xg"))
         .withColumn("delta", (F.col("goals") - F.col("xg")).cast(AMOUNT))
         .join(key_holders(dim_players, ["player_name"]), "player_key")
-        .select("*", both_lists)
     )
-    order = [(F.col("sign") * F.col("delta")).cast(AMOUNT), "player_key"]
-    return top_k(finishers, k, order, per=["direction"]).select(
+    both_lists = union_all(
+        top_k(finishers, k, [order, "player_key"]).withColumn("direction", F.lit(direction))
+        for direction, order in {"best": F.desc("delta"), "worst": F.asc("delta")}.items()
+    )
+    return both_lists.select(
         "direction", "place", "player_key", "player_name", "goals", "assists", "xg", "delta"
     )
 
