@@ -45,6 +45,21 @@ def test_a_short_name_that_fits_two_people_joins_neither(spark):
     assert (rows["Bo Lund"].evidence, rows["Bo Lund"].candidates) == ("ambiguous", 2)
 
 
+def test_initials_and_dropped_middle_names_lead_to_the_full_name(spark):
+    ana = ["A. Sole", "Ana M. Sole", "Ana Maria Sole"]
+    bo = ["Bo Erik Lund Paz", "Bo Lund", "Bo Lund Paz"]
+    rows = proposals(spark, ana + bo)
+    assert people(rows) == [ana, bo]
+    assert {name for name in rows if not rows[name].needs_review} == {ana[2], bo[0]}
+
+
+def test_text_after_a_comma_is_a_given_name_or_a_flagged_note(spark):
+    noted = "Piet Van Dyk, assisted by Bo Lund"
+    rows = proposals(spark, ["Van Dyk, Jan", "Van Dyk, Piet", "Jan Van Dyk", noted])
+    assert people(rows) == [["Jan Van Dyk", "Van Dyk, Jan"], [noted, "Van Dyk, Piet"]]
+    assert rows[noted].evidence == "note_cut" and rows[noted].needs_review
+
+
 def test_generated_referees_are_recovered_from_their_spellings(spark):
     dice = Random(4)
     truth = []

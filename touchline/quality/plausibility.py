@@ -1,11 +1,11 @@
 """Rows that pass every type and key check and still cannot all be true."""
 
-from functools import reduce
-from operator import or_
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import not_null
 from touchline.functions.text import name_key
 from touchline.model.team_facts import TEAM_STATISTICS
 from touchline.model.terms import ATTACK_METRICS, DEFENCE_METRICS, DRAW, SHOOTOUT, match_is_scored
@@ -20,58 +20,68 @@ def result_contradictions(matches: DataFrame) -> DataFrame:
     """The scored matches whose ``winner`` cannot be right, with the ``problem``.
 
     The podium and the ``advanced`` flag trust that column, so they inherit each of these faults.
+    Faults of names are kept apart from true contradictions: the winner has the right name key but
+    another spelling, a team that may have won has no name, or the winner is neither team.
     """
-    home_goals, away_goals, winner = F.col("htg"), F.col("atg"), F.col("winner")
+    names = {side: name_key(f"{side}_team") for side in ("home", "away")}
+    keyed = evaluate_once(matches.where(match_is_scored()), filed=name_key("winner"), **names)
+    home_goals, away_goals, winner, filed = map(F.col, ("htg", "atg", "winner", "filed"))
     level, shootout = home_goals == away_goals, F.col("result_in").eqNullSafe(SHOOTOUT)
-    home_won, away_won = (winner.eqNullSafe(F.col(side)) for side in ("home_team", "away_team"))
-    leader_won = F.when(home_goals > away_goals, home_won).otherwise(away_won)
+    drawn, filed_as_draw = level & ~shootout, filed == DRAW.upper()
+
+    def any_contender(test: Callable[[str], Column]) -> Column:
+        return (home_goals >= away_goals) & test("home") | (away_goals >= home_goals) & test("away")
+
+    is_right = any_contender(lambda side: winner == F.col(f"{side}_team"))
     problem = (
-        F.when(winner.isNull(), "no_winner")
-        .when(~level & ~leader_won, "winner_against_score")
-        .when(~level & shootout, "shootout_without_draw")
-        .when(level & shootout & ~(home_won | away_won), "shootout_without_winner")
-        .when(level & ~shootout & (winner != DRAW), "winner_of_draw")
+        F.when(filed == "", "no_winner")
+        .when(drawn & ~filed_as_draw, "winner_of_draw")
+        .when(drawn, F.when(winner != DRAW, "winner_misspelt"))
+        .when(is_right, F.when(~level & shootout, "shootout_without_draw"))
+        .when(any_contender(lambda side: filed == F.col(side)), "winner_misspelt")
+        .when(level & filed_as_draw, "shootout_without_winner")
+        .when(filed_as_draw | filed.isin(F.col("home"), F.col("away")), "winner_against_score")
+        .when(any_contender(lambda side: F.col(side) == ""), "team_unnamed")
+        .otherwise("winner_unknown")
     )
     result = ("home_team", "htg", "atg", "away_team", "winner", "result_in")
-    return (
-        matches.where(match_is_scored())
-        .select("match_no", *EDITION, *result, problem.alias("problem"))
-        .where(F.col("problem").isNotNull())
-    )
+    judged = keyed.select("match_no", *EDITION, *result, problem.alias("problem"))
+    return judged.where(F.col("problem").isNotNull())
 
 
 def repeated_goals(fact_goals: DataFrame) -> DataFrame:
-    """The goals with the same match, scorer, half and minute as one with a lower number."""
-    moment = ["match_no", "scorer_key", "half", "minute"]
-    goals = materialize(fact_goals.select("goal_no", *moment)).where(F.col("scorer_key") != "")
+    """The goals with the same match, scorer, half and minute as one with a lower number.
+
+    A missing half or minute is a value like any other; the match and the scorer must be given.
+    """
+    moment = F.struct("match_no", "scorer_key", "half", "minute").alias("moment")
+    goals = materialize(fact_goals.where(not_null("match_no")).select("goal_no", moment))
     shared = (
-        goals.groupBy(moment)
+        goals.where(F.col("moment.scorer_key") != "")
+        .groupBy("moment")
         .agg(F.min("goal_no").alias("first_goal_no"), F.count("*").alias("filings"))
         .where(F.col("filings") > 1)
     )
-    later = lookup(goals, shared, moment, "inner").where("goal_no > first_goal_no")
-    return later.select("goal_no", "first_goal_no", *moment)
+    later = lookup(goals, shared, ["moment"], "inner").where("goal_no > first_goal_no")
+    return later.select("goal_no", "first_goal_no", "moment.*")
 
 
 def repeated_statistics(tables: Tables) -> DataFrame:
     """The teams and player keys (``subject``) that have several rows for one match.
 
     Repeats multiply in the facts. Most are mere copies; where they are ``conflicting``, someone
-    has to decide which figures are right.
+    has to decide which figures, or which team, is right. Unnamed players share the empty key.
     """
 
-    def varies(figure: str) -> Column:
-        partly_null = (F.count(figure) > 0) & (F.count(figure) < F.count("*"))
-        return partly_null | ~F.min(figure).eqNullSafe(F.max(figure))
-
     def repeats(table: str, subject: Column, figures: tuple[str, ...]) -> DataFrame:
+        version = F.xxhash64(*map(F.xxhash64, figures))
         return (
-            evaluate_once(tables[table], subject=subject)
-            .where(F.col("match_no").isNotNull() & (F.col("subject") != ""))
+            evaluate_once(tables[table], subject=subject, version=version)
+            .where(not_null("match_no", "subject"))
             .groupBy(F.lit(table).alias("table_name"), "match_no", "subject")
             .agg(
                 F.count("*").alias("row_count"),
-                reduce(or_, map(varies, figures)).alias("conflicting"),
+                (F.min("version") != F.max("version")).alias("conflicting"),
             )
             .where(F.col("row_count") > 1)
         )
@@ -80,7 +90,7 @@ def repeated_statistics(tables: Tables) -> DataFrame:
     return union_all(
         [
             repeats("match_stats", F.col("team"), TEAM_STATISTICS),
-            repeats("attack_stats", player, (*ATTACK_METRICS, "bcm")),
-            repeats("defence_stats", player, DEFENCE_METRICS),
+            repeats("attack_stats", player, (*ATTACK_METRICS, "bcm", "team_name")),
+            repeats("defence_stats", player, (*DEFENCE_METRICS, "team_name")),
         ]
     )

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.model.star import Model
 from touchline.quality import (
     audits,
+    fix_review,
     plausibility,
     profiling,
     reconciliation,
@@ -170,6 +171,11 @@ def resolve_alias_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.alias_chains(open_tables(spark, data_dir)["fixes"])
 
 
+def verify_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each filed fix still applies, points to something known and merges no two names."""
+    return fix_review.verify_fixes(open_tables(spark, data_dir))
+
+
 def referee_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Short, full and differently accented referee names that are probably one person."""
     return referees.identity_groups(open_tables(spark, data_dir)["match_results"])

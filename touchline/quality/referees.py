@@ -4,7 +4,7 @@ Referees have no id, and one person appears with and without accents and middle
 key alone cannot join those, and guessing would merge strangers, so this only makes proposals.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import not_null, sums
@@ -17,23 +17,29 @@ from touchline.sources.scratch import materialize
 _SPACE_OR_ASIDE = r"(?:[\s\p{Z}]|\([^()]*+\))++"
 # Two or more words and then a comma or semicolon, as before a list of assistants.
 _NAME_THEN_NOTE = r"(?s)\A([^ ,;]++ [^,;]++)[,;].*"
+# A family name, a comma and one or two given names.
+_INVERTED_NAME = r"\A([^,;]++), ?(\p{Lu}[^ ,;]*+(?: \p{Lu}[^ ,;]*+)?)\z"
 
 
 def identity_groups(matches: DataFrame) -> DataFrame:
     """One row per distinct referee entry, with the person that it probably stands for.
 
-    Entries with the same name key are one person. A name of two words also joins a longer name
-    that starts with its first word and contains its second, if there is exactly one. Two longer
-    names are never joined, so a common short name cannot chain different people together.
+    Entries with the same name key are one person, and 'Family, Given' is read as 'Given Family'.
+    A name also joins the fuller one that it is short for, if there is exactly one. Two full names
+    are never joined, so a common short name cannot chain different people together.
 
     ``referee_key`` identifies the group, and ``display_name`` is its most used spelling.
-    ``evidence`` is 'short_form' for a joined short name, 'ambiguous' for one that fits several
-    (their number is ``candidates``) and so stays apart, and otherwise 'name_key'.
-    ``needs_review`` marks the first two.
+    ``evidence`` is the first that applies: 'ambiguous' for a name that fits several (their number
+    is ``candidates``) and so stays apart, 'note_cut' where text after the name was set aside,
+    'short_form', or else 'name_key'. All but the last are marked as ``needs_review``.
     """
     entries = materialize(_entries(matches))
     candidates = or_zero("candidates")
-    evidence = F.when(candidates == 1, "short_form").when(candidates > 1, "ambiguous")
+    evidence = (
+        F.when(candidates > 1, "ambiguous")
+        .when(F.col("is_cut"), "note_cut")
+        .when(candidates == 1, "short_form")
+    )
     assigned = lookup(entries, _short_forms(entries), ["name_key"]).withColumns(
         {
             "referee_key": F.when(candidates == 1, F.col("full_key")).otherwise(F.col("name_key")),
@@ -52,7 +58,7 @@ def identity_groups(matches: DataFrame) -> DataFrame:
         "display_name",
         "evidence",
         "candidates",
-        (F.col("candidates") > 0).alias("needs_review"),
+        (F.col("evidence") != "name_key").alias("needs_review"),
         "matches",
         "group_spellings",
         "group_matches",
@@ -64,27 +70,55 @@ def _entries(matches: DataFrame) -> DataFrame:
     entry = F.col("referee")
     readable = F.coalesce(F.when(is_garbled(entry), restore_encoding(entry)), entry)
     spaced = F.trim(F.regexp_replace(readable, _SPACE_OR_ASIDE, " "))
-    name = F.trim(F.regexp_replace(spaced, _NAME_THEN_NOTE, "$1"))
-    counted = matches.groupBy("referee").agg(F.count("*").alias("matches")).withColumn("name", name)
-    return evaluate_once(counted, name_key=name_key("name")).where(F.col("name_key") != "")
+    upright = F.trim(F.regexp_replace(spaced, _INVERTED_NAME, "$2 $1"))
+    counted = matches.groupBy("referee").agg(F.count("*").alias("matches"))
+    named = (
+        evaluate_once(counted, upright=upright)
+        .withColumn("name", F.trim(F.regexp_replace("upright", _NAME_THEN_NOTE, "$1")))
+        .withColumn("undotted", F.regexp_replace("name", r"\. ?", " "))
+    )
+    is_cut = F.col("name") != F.col("upright")
+    keyed = evaluate_once(named, name_key=name_key("undotted"), is_cut=is_cut)
+    return keyed.where(F.col("name_key") != "").drop("upright", "undotted")
 
 
 def _short_forms(entries: DataFrame) -> DataFrame:
-    """Per key of two words, how many longer names it could be short for, and the first of them.
+    """Per key, how many full names it could be short for, and the first of them.
 
-    The surname need not come last: many full names end in a second family name.
+    Each name lists its own short forms, so no two names are ever compared. A name is full if it
+    is not itself such a form.
     """
-    words = F.split("full_key", " ")
-    full_names = entries.select(F.col("name_key").alias("full_key")).where(F.size(words) > 2)
-    later_words = F.array_distinct(F.slice(words, 2, F.size(words)))
+    names = entries.select(F.col("name_key").alias("full_key")).distinct()
+    split = evaluate_once(names, words=F.split("full_key", " "))
+    forms = split.select("full_key", F.explode(_shortenings(F.col("words"))).alias("name_key"))
+    forms = materialize(forms.where("name_key != full_key"))
+    shortened = forms.select(F.col("name_key").alias("full_key")).distinct()
     return (
-        full_names.distinct()
-        .select("full_key", words[0].alias("given"), F.explode(later_words).alias("surname"))
-        .groupBy(F.concat_ws(" ", "given", "surname").alias("name_key"))
+        forms.join(shortened, "full_key", "left_anti")
+        .groupBy("name_key")
         .agg(F.count("*").alias("candidates"), F.min("full_key").alias("full_key"))
     )
 
 
+def _shortenings(words: Column) -> Column:
+    """A name's first word or its initial, with any later word as the family name.
+
+    Between them may stand the second word or the one before the family name, or its initial.
+    The family name need not come last: many full names end in a second one.
+    """
+
+    def spellings(word: Column) -> list[Column]:
+        return [word, F.left(word, F.lit(1))]
+
+    def ending_in(family: Column, at: Column) -> Column:
+        between = [F.when(at > 1, F.get(words, place)) for place in (F.lit(1), at - 1)]
+        middles = [F.lit(None), *(form for word in between for form in spellings(word))]
+        forms = [F.concat_ws(" ", a, b, family) for a in spellings(words[0]) for b in middles]
+        return F.when(at > 0, F.array(forms)).otherwise(F.array())
+
+    return F.array_distinct(F.flatten(F.transform(words, ending_in)))
+
+
 def discipline(matches: DataFrame, team_matches: DataFrame) -> DataFrame:
     """Matches and cards per proposed referee.
 

@@ -1,5 +1,6 @@
-SELECT again.goal_no, min(original.goal_no) AS first_goal_no, match_no, scorer_key, half, minute
-FROM fact_goals again
-JOIN fact_goals original USING (match_no, scorer_key, half, minute)
-WHERE original.goal_no < again.goal_no AND scorer_key != ''
-GROUP BY ALL
+SELECT goal_no,
+       min(goal_no) OVER (PARTITION BY match_no, scorer_key, half, minute) AS first_goal_no,
+       match_no, scorer_key, half, minute
+FROM fact_goals
+WHERE match_no IS NOT NULL AND scorer_key != ''
+QUALIFY goal_no > first_goal_no
