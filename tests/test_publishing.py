@@ -2,8 +2,10 @@
 
 from collections import ChainMap
 
+import pyarrow.parquet as pq
 import pytest
 
+from tests.small_cup import EDITION
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan
 from touchline import crosscheck
 from touchline.model.benchmarks import benchmark_table
@@ -20,12 +22,20 @@ def test_publishing_replaces_the_target_with_exactly_the_star(spark, odd_dir, tm
     stale = TableStore(spark, target)
     stale.replace_all({"team_totals": spark.range(1), "fact_goals": spark.range(1)})
     stale.commit()
+    stale.register()
+    stale.export()
+    dashboard, notes = spark.newSession(), tmp_path / "star/team_totals/notes.txt"
+    assert dashboard.table("fact_goals").count() == 1
+    notes.write_text("someone else's")
     queries.publish_star_schema(spark, odd_dir, target)
 
+    assert list(notes.parent.iterdir()) == [notes]
     assert set(TableStore(spark, target)) == set(PUBLISHED_OBJECTS)
     for name in PUBLISHED_OBJECTS:
         expected = crosscheck.self_contained(f"SELECT * FROM {name}")
-        assert_matches_sql(spark.table(name), expected, odd_dir)
+        assert_matches_sql(dashboard.table(name), expected, odd_dir)
+        exported = pq.read_table(f"{target}/{name}").to_pylist()
+        assert_same_rows([row.values() for row in exported], spark.table(name))
     findings = TableStore(spark, f"{target}-findings")
     audit = crosscheck.statement("foreign_key_audit")
     assert_matches_sql(findings["foreign_key_audit"], audit, odd_dir)
@@ -92,3 +102,39 @@ def test_the_player_page_follows_its_filters(spark, cup_warehouse, tmp_path, fil
 def test_a_slice_without_filters_is_the_whole_fact(spark, odd_dir):
     unfiltered = slice_player_facts(spark, odd_dir, team=None, position=None, stage=None)
     assert_same_rows(unfiltered, fact_player_match(spark, odd_dir))
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_key_findings_match_their_statement_and_titles_state_them(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    found = queries.publish_key_findings(spark, data_dir)
+    assert_matches_sql(found.drop("title"), crosscheck.statement("key_finding_values"), data_dir)
+    assert all((row.subject or "") in row.title for row in found.collect())
+
+
+def test_a_filter_changes_the_stored_titles(spark, cup_warehouse, tmp_path):
+    queries.publish_key_findings(spark, cup_warehouse, str(tmp_path), "Brook", stage="Knockouts")
+    stored = pages.read_page(spark, tmp_path, "key_findings", *EDITION)
+    rows = {row.finding: row for row in stored.collect()}
+    assert {(row.selection, row.team, row.position, row.stage) for row in rows.values()} == {
+        ("custom", "Brook", None, "Knockouts")
+    }
+    assert rows["scoring_since"].title == "1.50 goals per match, the most so far."
+    assert rows["worst_finisher"].subject.startswith("TAVO")
+    assert rows["worst_finisher"].page == "player_page"
+
+
+def test_linked_facts_keep_every_row_and_gain_the_resolved_ids(spark, odd_dir, tmp_path):
+    links = queries.link_facts_to_players(spark, odd_dir, str(tmp_path))
+    store = TableStore(spark, tmp_path)
+    for name, link, column in [
+        ("fact_player_match", "appearance", "player_id"),
+        ("fact_goals", "scorer", "scorer_id"),
+        ("fact_goals", "assist", "assist_id"),
+    ]:
+        plain = store[name].drop("player_id", "scorer_id", "assist_id")
+        assert_matches_sql(plain, crosscheck.statement(name), odd_dir)
+        mentioned = links.where(links.link == link).groupBy("player_id").sum("mentions")
+        assert_same_rows(store[name].groupBy(column).count().dropna(), mentioned.dropna())
+    doubtful = links.where("status IN ('unregistered', 'ambiguous')")
+    assert_same_rows(store["links_to_review"], doubtful)

@@ -136,3 +136,17 @@ def test_command_line_runs_sql_over_the_model(cup_warehouse, capsys):
     statement = "SELECT sum(xg) FROM fact_player_match WHERE player_key = name_key(' inés muñiz')"
     assert main(["sql", cup_warehouse, statement]) == 0
     assert "1.50" in capsys.readouterr().out
+
+
+def test_one_edition_is_printed_whole_and_in_order(spark, cup_warehouse, capsys):
+    def printed(column, *arguments):
+        assert main([*arguments]) == 0
+        rows = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+        return [row[column].strip() for row in rows[1:]]
+
+    podium = ["Åland", "Brook", "Dune", "Cliff"]
+    assert printed(5, "run", "dim_podium", cup_warehouse, "--edition", "7", "2030") == podium
+    assert printed(5, "run", "dim_podium", cup_warehouse, "--edition", "7", "2031") == []
+    labels = ["goals_per_match", "Champion", "Runner-up", "Third", "Fourth", "2018", *"AAAA"]
+    assert printed(5, "report", cup_warehouse, "7", "2030") == labels
+    assert main(["run", "headline_kpis", cup_warehouse, "--edition", "7", "2030"]) == 1

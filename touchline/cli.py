@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from typing import get_args
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,14 @@ from touchline.sources.schemas import EDITION, SCHEMAS
 from touchline.sources.store import empty_table
 from touchline.sources.tables import Warehouse, open_tables
 
+# The columns by which results are meant to be read, most significant first.
+_READING_ORDER = (
+    *EDITION,
+    *("line_no", "selection", "visual", "direction", "group_name", "pos_order", "band_order"),
+    *("bucket_order", "place", "player_rank", "match_no", "goal_order"),
+)
+_ROWS_SHOWN = 20
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if its input was refused."""
@@ -38,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.output:
             result.write.parquet(args.output)
         else:
-            result.show(args.show, truncate=60)
+            result.show(args.show or _ROWS_SHOWN, truncate=60)
     except (ValueError, FileNotFoundError, AnalysisException) as refusal:
         print(refusal, file=sys.stderr)
         return 1
@@ -48,7 +57,23 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a query or job by name."""
     query = QUERIES[args.query]
-    return query(spark, args.data_dir, **_options(query, args.set))
+    result = query(spark, args.data_dir, **_options(query, args.set))
+    if args.edition:
+        if not set(EDITION) <= set(result.columns):
+            raise ValueError(f"{args.query} does not answer per edition")
+        for name, value in zip(EDITION, args.edition):
+            result = result.where(result[name] == value)
+    if args.output:
+        return result
+    leading = [name for name in _READING_ORDER if name in result.columns]
+    return result.orderBy(*leading, *result.columns)
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Print the whole report of one tournament."""
+    report = QUERIES["edition_report"](spark, args.data_dir, args.competition_id, args.year)
+    args.show = args.show or report.count()
+    return report
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -107,15 +132,15 @@ def _warehouse_arguments(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 
 def _options(query: Callable, settings: Sequence[str]) -> dict[str, object]:
-    """Read NAME=VALUE settings as the types of the query's defaults. An empty value is None."""
+    """Read NAME=VALUE settings as the types that the query declares. An empty text is None."""
     parameters = inspect.signature(query).parameters.values()
-    defaults = {p.name: p.default for p in parameters if p.default is not p.empty}
+    types = {p.name: p.annotation for p in parameters if p.default is not p.empty}
     options = {}
     for name, _, text in (setting.partition("=") for setting in settings):
-        if name not in defaults:
-            known = ", ".join(defaults) or "none"
+        if name not in types:
+            known = ", ".join(types) or "none"
             raise ValueError(f"unknown setting {name}; the query has: {known}")
-        read = str if defaults[name] is None else type(defaults[name])
+        read = next(iter(get_args(types[name])), types[name])
         try:
             options[name] = (text or None) if read is str else read(text)
         except (ValueError, ArithmeticError) as error:
@@ -132,29 +157,30 @@ def _parser() -> argparse.ArgumentParser:
         name, summary = command.__name__.lstrip("_"), command.__doc__
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.set_defaults(command=command)
-        sub.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        sub.add_argument("--show", type=int, metavar="ROWS", help="rows to print")
         sub.add_argument("--output", help="write the whole result to this new Parquet folder")
         return sub
 
-    run, sql, export, plain_load, build, refresh = map(
-        add, (_run, _sql, _export, _load, _build, _refresh)
+    def add_edition(sub: argparse.ArgumentParser, purpose: str) -> None:
+        names = tuple(name.upper() for name in EDITION)
+        sub.add_argument("--edition", type=int, nargs=2, metavar=names, help=purpose)
+
+    run, report, sql, export, plain_load, build, refresh = map(
+        add, (_run, _report, _sql, _export, _load, _build, _refresh)
     )
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name from 'list'")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
-    for sub in (run, sql, export):
+    add_edition(run, "show only this tournament")
+    for sub in (run, report, sql, export):
         sub.add_argument("data_dir", help="a folder of Parquet tables, or a warehouse")
+    for name in EDITION:
+        report.add_argument(name, type=int)
     sql.add_argument("statement")
     export.add_argument("csv_dir", help="a new folder for the files")
     for sub in (plain_load, build, refresh):
         sub.add_argument("csv_dir", help="the folder with the ten CSV files")
         sub.add_argument("target", help="the folder to keep the tables in")
-        sub.add_argument(
-            "--edition",
-            type=int,
-            nargs=2,
-            metavar=("COMPETITION_ID", "YEAR"),
-            help="for files that cover one tournament and lack these two columns",
-        )
+        add_edition(sub, "for files that cover one tournament and lack these two columns")
     for sub in (build, refresh):
         sub.add_argument("--fixes", help="corrections, as CSV or Parquet")
         sub.add_argument("--history", help="benchmarks of earlier editions, as CSV or Parquet")

@@ -1,10 +1,13 @@
 """Chart titles that state a finding. They are computed, so a reload cannot make them untrue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import ratio
-from touchline.measures.teams import edition_goal_totals
+from touchline.measures.history import highest_scoring_since
+from touchline.measures.teams import edition_goal_totals, win_rate_by_possession
+from touchline.model.benchmarks import edition_scoring
+from touchline.model.terms import POSSESSION_BANDS
 from touchline.operators.ranking import leaders
 from touchline.operators.reshape import union_all
 from touchline.sources.schemas import EDITION
@@ -28,14 +31,14 @@ def finding(
     )
 
 
-def finding_titles(sides: DataFrame, goals: DataFrame) -> DataFrame:
+def finding_titles(sides: DataFrame, goals: DataFrame, assisted: DataFrame) -> DataFrame:
     """Each edition's best defence, busiest band and top creator.
 
-    ``goals`` is the goal fact with its edition.
+    ``goals`` is the goal fact with its edition, and ``assisted`` the part whose creators compete.
     """
     defences = edition_goal_totals(sides).withColumn("rate", ratio("conceded", "matches"))
     bands = goals.groupBy(*EDITION, "minute_bucket").count()
-    creators = goals.groupBy(*EDITION, "assist_key").count()
+    creators = assisted.groupBy(*EDITION, "assist_key").count()
     best_defence = "%s had the best defence, conceding %.2f goals per match"
     busiest_band = "Minutes %s saw the most goals: %.0f"
     top_creator = "%s set up the most goals: %.0f"
@@ -46,3 +49,37 @@ def finding_titles(sides: DataFrame, goals: DataFrame) -> DataFrame:
             finding("top_creator", creators, "assist_key", "count", top_creator),
         ]
     )
+
+
+def scoring_since(matches: DataFrame) -> DataFrame:
+    """Each edition's goals per match, with the last earlier year that reached it as subject."""
+    rate, since = F.col("goals_per_match").cast("double"), F.col("since_year")
+    record_since = F.when(since.isNull(), "so far").otherwise(F.format_string("since %d", since))
+    title = F.format_string("%.2f goals per match, the most %s.", rate, record_since)
+    editions = highest_scoring_since(edition_scoring(matches))
+    return _stated("scoring_since", editions, since, rate, title)
+
+
+def possession_pays(team_matches: DataFrame) -> DataFrame:
+    """Each edition's win rate in the highest band of possession."""
+    band, rate = F.col("band"), F.col("win_rate")
+    top = win_rate_by_possession(team_matches, EDITION).where(band == POSSESSION_BANDS.labels[-1])
+    template = "With %s%% of the ball, teams had a win rate of %.2f in decided matches."
+    return _stated("possession", top, band, rate, F.format_string(template, band, rate))
+
+
+def worst_finisher(deltas: DataFrame) -> DataFrame:
+    """Each edition's player key with the lowest ``delta`` of goals to expected goals."""
+    template = "%s finished worst, at %+.2f goals against expectation"
+    return finding("worst_finisher", deltas, "player_key", "delta", template, lowest=True)
+
+
+def _stated(name: str, rows: DataFrame, subject: Column, value: Column, title: Column) -> DataFrame:
+    return rows.where(value.isNotNull()).select(
+        *EDITION,
+        F.lit(name).alias("finding"),
+        subject.cast("string").alias("subject"),
+        value.alias("value"),
+        F.lit(1).alias("tied"),
+        title.alias("title"),
+    )

@@ -6,11 +6,12 @@ windows therefore hold one row per calendar year, however many matches a competi
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
 from touchline.functions.numbers import rounded_ratio
+from touchline.operators.reshape import record
 from touchline.sources.schemas import EDITION
 
 
@@ -72,11 +73,7 @@ def highest_scoring_since(editions: DataFrame) -> DataFrame:
 
     The headline rate has two places, as it would be quoted; earlier editions are taken at three.
     """
-    earlier = (
-        Window.partitionBy("competition_id")
-        .orderBy("year")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = _earlier_editions()
     past = F.struct("year", rounded_ratio("goals", "matches", 3).alias("rate"))
     earlier_rate = rounded_ratio(F.sum("goals").over(earlier), F.sum("matches").over(earlier), 2)
     with_past = editions.where(F.col("matches") > 0).select(
@@ -93,3 +90,20 @@ def highest_scoring_since(editions: DataFrame) -> DataFrame:
         since["rate"].alias("since_rate"),
         "earlier_rate",
     )
+
+
+def with_editions_as_high(benchmarks: DataFrame) -> DataFrame:
+    """Add each edition's two-place ``headline_rate``, and the earlier ones that are ``as_high``."""
+    past = record(year=F.col("year"), host=F.col("host_country"), rate=F.col("goals_per_match"))
+    as_high = F.filter("past", lambda past: past.rate >= F.col("headline_rate"))
+    return (
+        benchmarks.withColumn("headline_rate", rounded_ratio("goals", "matches", 2))
+        .withColumn("past", F.collect_list(past).over(_earlier_editions()))
+        .withColumn("as_high", as_high)
+        .drop("past")
+    )
+
+
+def _earlier_editions() -> WindowSpec:
+    by_year = Window.partitionBy("competition_id").orderBy("year")
+    return by_year.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,10 +4,20 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.measures import estimates, findings, history, players, teams, tournament
+from touchline.measures import (
+    brackets,
+    estimates,
+    findings,
+    history,
+    players,
+    reports,
+    teams,
+    tournament,
+)
 from touchline.model.benchmarks import edition_scoring
 from touchline.model.dimensions import with_match
 from touchline.model.star import Model
+from touchline.sources.schemas import EDITION
 from touchline.sources.tables import open_tables
 
 
@@ -50,7 +60,20 @@ def finding_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each edition's main findings as chart titles."""
     model = Model.open(spark, data_dir)
     goals = with_match(model.fact_goals, model["match_results"])
-    return findings.finding_titles(model.sides, goals)
+    return findings.finding_titles(model.sides, goals, assisted=goals)
+
+
+def edition_report(
+    spark: SparkSession, data_dir: str, competition_id: int | None = None, year: int | None = None
+) -> DataFrame:
+    """A tournament in reading order: scoring rate, standings, history and group tables."""
+    report = reports.edition_report(Model.open(spark, data_dir), competition_id, year)
+    return report.orderBy(*EDITION, "line_no")
+
+
+def knockout_bracket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every knockout side, and whether the team that advanced is the one that played on."""
+    return brackets.knockout_bracket(Model.open(spark, data_dir).sides)
 
 
 def shot_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

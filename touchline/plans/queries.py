@@ -8,11 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.model.slicing import PlayerFilter
 from touchline.model.star import Model
+from touchline.model.terms import KNOCKOUTS
 from touchline.operators.integrity import row_counts
-from touchline.plans import pages, publish, repair, validate
-from touchline.sources.scratch import new_folder
+from touchline.plans import key_findings, pages, player_links, publish, repair, sharing, validate
+from touchline.sources.schemas import EDITION
+from touchline.sources.scratch import new_folder, workspace
 from touchline.sources.tables import open_tables
 
+_STANDARD_SELECTIONS = {
+    "all": PlayerFilter(),
+    "knockouts": PlayerFilter(stage=KNOCKOUTS),
+    "team_forwards": PlayerFilter("Órvessa Wanderers", "Forward"),
+}
+
 
 def repair_source_tables(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Apply all filed corrections, and return the log of the cells that changed."""
@@ -33,10 +41,30 @@ def publish_star_schema(spark: SparkSession, data_dir: str, target: str = "") ->
     The findings on the published copy are stored beside it, in ``<target>-findings``.
     """
     target = (target or new_folder(spark, "star")).rstrip("/")
-    star = publish.publish_star(Model.open(spark, data_dir), target, f"{target}-findings")
+    star = publish.publish_star(Model.open(spark, data_dir), target)
+    findings = publish.star_findings(star, open_tables(spark, data_dir)["teams"])
+    publish.store_findings(star, findings, f"{target}-findings")
     return row_counts(star)
 
 
+def share_star_model(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """Publish the star schema, and return its relationships as another session finds them.
+
+    They are stored beside the export, in ``<target>-relationships``.
+    """
+    target, reader = (target or new_folder(spark, "star")).rstrip("/"), spark.newSession()
+    reader.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
+    star = publish.publish_star(Model.open(spark, data_dir), target)
+    report = {"relationships": sharing.relationships(reader, target)}
+    return publish.store_findings(star, report, f"{target}-relationships")["relationships"]
+
+
+def link_facts_to_players(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
+    """Store the facts with player ids, and return how each name and team was resolved."""
+    target = target or new_folder(spark, "player-links")
+    return player_links.link_facts(Model.open(spark, data_dir), target)[player_links.LINKS]
+
+
 def build_edition_benchmarks(spark: SparkSession, data_dir: str, target: str = "") -> DataFrame:
     """Roll all matches up to one stored benchmark row per edition."""
     target = target or new_folder(spark, "benchmarks")
@@ -66,3 +94,20 @@ def publish_player_page(
     """Publish the leaderboards of the player page, optionally for one team, position or stage."""
     page = pages.player_page(Model.open(spark, data_dir), PlayerFilter(team, position, stage))
     return pages.publish_page("player_page", page, target or new_folder(spark, "pages"))
+
+
+def publish_key_findings(
+    spark: SparkSession,
+    data_dir: str,
+    target: str = "",
+    team: str | None = None,
+    position: str | None = None,
+    stage: str | None = None,
+) -> DataFrame:
+    """Publish each edition's findings as titles, for three standard filters or for a given one."""
+    wanted = PlayerFilter(team, position, stage)
+    selections = _STANDARD_SELECTIONS if wanted == PlayerFilter() else {"custom": wanted}
+    with workspace(spark) as save:
+        titles = key_findings.key_findings(Model.open(spark, data_dir), selections, save)
+        stored = pages.publish_page("key_findings", titles, target or new_folder(spark, "pages"))
+    return stored.select(*EDITION, "selection", "finding", "subject", "value", "title")
