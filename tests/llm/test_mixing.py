@@ -3,8 +3,6 @@
 from collections import Counter, defaultdict
 from itertools import cycle
 
-import pytest
-
 from tests.llm.corpus import stored_rows
 from tests.support import assert_same_rows, frame
 from touchline.llm import mixing, queries

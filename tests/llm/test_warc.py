@@ -68,7 +68,8 @@ def test_foreign_packages_with_zip64_directories_are_read(spark, tmp_path, monke
     assert b"PK\6\6" in wide.read_bytes()
     index = warc_reader.read_index(warc_reader.list_packages(spark, str(tmp_path)))
     records = warc_reader.read_records(index).select("page_id", "url", "record_type", "payload")
-    assert_same_rows(records, [(None, f"urn:{n}", "resource", b"body %d" % n) for n in range(3)] * 2)
+    expected = [(None, f"urn:{n}", "resource", b"body %d" % n) for n in range(3)]
+    assert_same_rows(records, expected * 2)
 
 
 def test_finding_a_member_reads_little_of_a_large_package():

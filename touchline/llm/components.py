@@ -40,7 +40,8 @@ def _are_stars(links: DataFrame) -> bool:
 def _large_star(links: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on the smallest of itself and its neighbours."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return lookup(links, lowest, ["root"]).select("node", F.coalesce("lowest", "root").alias("root"))
+    new_root = F.coalesce("lowest", "root").alias("root")
+    return lookup(links, lowest, ["root"]).select("node", new_root)
 
 
 def _small_star(links: DataFrame) -> DataFrame:

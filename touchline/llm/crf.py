@@ -85,7 +85,7 @@ def fit_chain(
     penalty: float = 0.3,
     learning_rate: float = 1.0,
 ) -> ChainModel:
-    """Maximise the likelihood of the tags less an L2 ``penalty``, by AdaGrad on stretches of tokens.
+    """Maximise the tags' likelihood less an L2 ``penalty``, by AdaGrad on stretches of tokens.
 
     ``numbers[f][t]`` is the place of token t's value in ``known[f]``, or -1 for any other.
     """

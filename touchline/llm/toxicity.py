@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from touchline.llm.arrays import Texts, as_lists, byte_class, combine, map_texts, starts_run
+from touchline.llm.arrays import Texts, as_lists, byte_class, combine, map_texts
 from touchline.llm.crf import ChainModel, fit_chain
 from touchline.llm.training import TrainingSample
 

@@ -33,11 +33,12 @@ class TrainingSample:
         Repeated rows count once. Null ids and labels, and documents with both labels, are left
         out. A text that would exceed the remaining bytes is passed over, never shortened.
         """
+        undisputed = F.when(F.min("label") == F.max("label"), F.max("label"))
         agreed = (
             labels.toDF("doc_id", "label")
             .where(not_null("doc_id", "label"))
             .groupBy("doc_id")
-            .agg(F.when(F.min("label") == F.max("label"), F.max("label").cast("int")).alias("label"))
+            .agg(undisputed.cast("int").alias("label"))
             .where(F.col("label").isin(0, 1))
         )
         text = or_empty("text")

@@ -108,7 +108,7 @@ def _index_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def index_entries(package: str) -> Iterator[dict]:
-    """The lines of a package's CDXJ indexes, with their offsets counted from the package's start."""
+    """The lines of a package's CDXJ indexes, with offsets counted from the package's start."""
     with _opened(package) as file:
         listed = {member.name: member for member in members(file)}
         indexes = [member for name, member in listed.items() if _INDEX_NAME.fullmatch(name)]
@@ -165,7 +165,8 @@ def _nearby(spans: Iterable[range]) -> Iterator[list[range]]:
     group: list[range] = []
     for span in spans:
         if group and (
-            span.start - group[-1].stop > _LONGEST_GAP or span.stop - group[0].start > _STRETCH_BYTES
+            span.start - group[-1].stop > _LONGEST_GAP
+            or span.stop - group[0].start > _STRETCH_BYTES
         ):
             yield group
             group = []

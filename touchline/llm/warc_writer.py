@@ -86,7 +86,8 @@ def _write_partition(
     for first in records:
         name = f"pages-{uuid.uuid4().hex}.wacz"
         files.create_dir(path)
-        with files.open_output_stream(f"{path}/{name}") as out, zipfile.ZipFile(out, "w") as package:
+        out = files.open_output_stream(f"{path}/{name}")
+        with out, zipfile.ZipFile(out, "w") as package:
             _fill(package, chain([first], records), moment, package_bytes)
         yield pa.record_batch({"name": [name]})
 
