@@ -47,7 +47,7 @@ class MinHash:
 
         Different minima agree in their low bits by chance, and that share is taken out.
         """
-        lowest_bits = sum(1 << place for place in range(0, 64, self.bits))
+        lowest_bits = sum(1 << place for place in range(0, 64, self.bits)) if self.bits > 1 else -1
 
         def differing(left: Column, right: Column) -> Column:
             changed = left.bitwiseXOR(right)
