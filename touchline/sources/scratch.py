@@ -62,7 +62,9 @@ def workspace(spark: SparkSession) -> Iterator[Save]:
         with folder.as_working_folder():
             yield lambda rows: _stored(rows, f"{folder.path}/{uuid.uuid4().hex}")
     finally:
-        spark.conf.set(_FREE_SHUFFLE_FILES, before)
+        # Of blocks that overlap in time, only the one that changed the setting undoes it.
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:
