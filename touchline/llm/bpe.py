@@ -111,16 +111,19 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(decode, "binary")(token_ids)
 
 
-def packed(token_ids: Column | str) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers, as trainers map them."""
+def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Encode and decode in one pass: each row's ``doc_id``, ``ids`` and ``decoded`` bytes.
 
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in batches:
-            rows = (row.values for row in ids)
-            raw = [None if row is None else row.to_numpy().astype("<u4").tobytes() for row in rows]
-            yield pa.array(raw, pa.binary())
+    The ids are packed as little-endian unsigned 32-bit integers, the way trainers map them.
+    """
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = vocabulary.encode(texts)
+        packed = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids])
+        return pa.StructArray.from_arrays([packed, vocabulary.decode(ids)], ["ids", "decoded"])
 
-    return F.arrow_udf(pack, "binary")(token_ids)
+    trip = map_texts("text", both_ways, "struct<ids: binary, decoded: binary>", _SLICE_BYTES)
+    return documents.select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
 
 
 class SegmentTrees:

@@ -31,14 +31,12 @@ _BASIC_KINDS = "email", "ip", "card", "phone"
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity score and spans, and whether its label was held out of the fit."""
-    held_out = in_fold(*_TOXICITY_TEST_FOLD)
+    held_out = in_fold(*_TOXICITY_TEST_FOLD).alias("held_out")
     labels = read_table(spark, data_dir, "labels").where(~held_out).select("doc_id", "toxic")
     tagger = ToxicityTagger.fit(read_table(spark, data_dir, "documents"), labels)
     tagged = read_spread(spark, data_dir).select("doc_id", tagger.tag("text").alias("tags"))
-    predicted = (F.col("tags.score") >= _MIN_TOXICITY).cast("int")
-    return tagged.select(
-        "doc_id", held_out.alias("held_out"), "tags.score", predicted.alias("predicted"), "tags.spans"
-    )
+    predicted = (F.col("tags.score") >= _MIN_TOXICITY).cast("int").alias("predicted")
+    return tagged.select("doc_id", held_out, "tags.score", predicted, "tags.spans")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +92,11 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
-    ranks = vocabulary(tokenizer_dir)
-    return bpe.encode_documents(read_spread(spark, data_dir), ranks).select(
+    return bpe.round_trip(read_spread(spark, data_dir), vocabulary(tokenizer_dir)).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(bpe.packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", ranks), 256).alias("decoded_sha256"),
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
