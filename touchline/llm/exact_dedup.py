@@ -11,7 +11,8 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import chain, count, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -45,6 +46,7 @@ def group_copies(documents: DataFrame, table_bytes: int = _TABLE_BYTES) -> DataF
     ``table_bytes`` bounds the text that a task holds; a longer text has a table to itself.
     """
     records = documents.select(
+        F.lit(None).cast("int").alias("bucket"),
         F.lit(None).cast("bigint").alias("origin"),
         row_key(),
         F.lit(1).alias("group_size"),
@@ -62,9 +64,9 @@ def drop_copies(documents: DataFrame) -> DataFrame:
 
 
 def _settle(records: DataFrame, depth: int, table_bytes: int, save: Save) -> DataFrame:
-    """The final group of each record. From depth 1 on, equal texts are in the same partition."""
+    """The final group of each record. From depth 1 on, equal texts are in the same bucket."""
     schema = StructType.fromDDL(_SPILL)
-    task = partial(_collapse, to_arrow_schema(schema), table_bytes, depth > 0)
+    task = partial(_collapse, to_arrow_schema(schema), table_bytes)
     spill = save(records.mapInArrow(task, schema))
     outcome = ["origin", "row_key", "kept", "keep_id", "group_size", "text_sha256"]
     settled = spill.where(F.col("text_sha256").isNotNull()).select(outcome)
@@ -72,12 +74,14 @@ def _settle(records: DataFrame, depth: int, table_bytes: int, save: Save) -> Dat
     if pending_bytes is None:
         return settled
 
-    fewest = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(fewest, math.ceil(2 * pending_bytes / table_bytes))
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = tasks * math.ceil(2 * pending_bytes / (tasks * table_bytes))
+    bucket = F.pmod(F.xxhash64(F.lit(depth), "content"), buckets).cast("int").alias("bucket")
     leaders = (
         spill.where(F.col("content_bytes").isNotNull())
-        .select(F.col("group").alias("origin"), "row_key", "group_size", "content")
-        .repartition(buckets, F.xxhash64(F.lit(depth), "content"))
+        .select(bucket, F.col("group").alias("origin"), "row_key", "group_size", "content")
+        .repartitionById(tasks, "bucket")
+        .sortWithinPartitions("bucket")
     )
     later = _settle(leaders, depth + 1, table_bytes, save).drop("row_key")
     waiting = spill.where(F.col("text_sha256").isNull()).select(
@@ -129,13 +133,14 @@ _Member = tuple[int | None, dict, Group]
 
 
 def _collapse(
-    schema: pa.Schema, table_bytes: int, is_bucket: bool, batches: Iterator[pa.RecordBatch]
+    schema: pa.Schema, table_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Fill a table with a partition's records, and spill it whenever it is full."""
+    """Fill a table with each bucket's records in turn, and spill it whenever it is full."""
     numbers = count(TaskContext.get().partitionId() << 33)
-    table, members, is_whole = ContentTable(table_bytes), [], is_bucket
-    for batch in batches:
-        for origin, key, size, content in zip(*(column.to_pylist() for column in batch.columns)):
+    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    for bucket, records in groupby(rows, itemgetter(0)):
+        table, members, is_whole = ContentTable(table_bytes), [], bucket is not None
+        for _, origin, key, size, content in records:
             if (group := table.find_or_add(content)) is None:
                 yield from _spilled(members, schema, settled=False)
                 table, members, is_whole = ContentTable(table_bytes), [], False
@@ -146,7 +151,7 @@ def _collapse(
                 group.leader = len(members)
             group.size += size
             members.append((origin, key, group))
-    yield from _spilled(members, schema, settled=is_whole)
+        yield from _spilled(members, schema, settled=is_whole)
 
 
 def _spilled(members: list[_Member], schema: pa.Schema, settled: bool) -> Iterator[pa.RecordBatch]:
