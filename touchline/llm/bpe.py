@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.arrays import as_lists, bounds_of, map_texts, ranges
+from touchline.llm.arrays import as_lists, bounds_of, map_texts, ranges, raw_bytes
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -77,7 +77,7 @@ class Vocabulary:
 
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """A piece that is a token needs no merging. The others are merged in groups by length."""
-        bounds, data = _raw(pieces)
+        data, bounds = raw_bytes(pieces)
         starts, lengths = bounds[:-1], np.diff(bounds)
         ids = np.full(len(data), -1)
         ids[starts] = whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
@@ -195,7 +195,7 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     Most of these parts repeat, so the split pattern has to see only a fraction of the text.
     """
-    bounds, data = _raw(texts)
+    data, bounds = raw_bytes(texts)
     visible = np.pad((data > 0x20) & (data < 0x7F), 1)
     is_cut = np.append((data == 0x20) & (visible[:-2] | visible[2:]), True)
     is_cut[bounds] = True
@@ -204,14 +204,6 @@ def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts, np.searchsorted(cuts, bounds)
 
 
-def _raw(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bounds and the bytes of a text or binary array without nulls."""
-    values = values.cast(pa.large_binary())
-    _, offsets, data = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
-    return bounds - bounds[0], np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
-
-
 def _joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
     """Concatenate the lists of each group."""
     return as_lists(lists.values, lists.offsets.to_numpy()[bounds])

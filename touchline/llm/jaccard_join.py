@@ -127,9 +127,10 @@ class JaccardJoin:
     def _cells(self, sets: DataFrame) -> DataFrame:
         """Join the sets on their prefix shingles: one row per cell and set, without any pair."""
         probing, indexed = self._prefixes()
+        load = F.greatest(F.size("shared"), F.lit(_LEAST_LOAD))
         postings = sets.select(
             "set_id",
-            F.greatest(F.size("shared"), F.lit(_LEAST_LOAD)).alias("load"),
+            F.least(load, F.lit(self.tile_shingles)).alias("load"),
             indexed.alias("indexed"),
             F.slice("shared", 1, probing).alias("prefix"),
         ).select("set_id", "load", "indexed", F.posexplode("prefix").alias("at", "shingle"))

@@ -17,10 +17,20 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import or_zero, total
-from touchline.llm.arrays import Texts, bounds_of, shingles, slices, starts_run
+from touchline.llm.arrays import (
+    Texts,
+    as_binary,
+    bounds_of,
+    ranges,
+    raw_bytes,
+    shingles,
+    slices,
+    starts_run,
+)
 from touchline.llm.rows import ROW_KEY, ROW_KEY_TYPE, row_key
 
-_HASH_BITS = 56
+_HASH_BYTES = 7
+_HASH_BITS = 8 * _HASH_BYTES
 _BYTES_PER_ROW = 64
 _EXACT_UP_TO = 32
 
@@ -32,19 +42,19 @@ def ordered_sets(documents: DataFrame, words: int, percent: int, block_bytes: in
     Those that no other document has come first and are left out. If they fill the whole prefix
     for a similarity of ``percent``, the document has no partner, and the last two are null.
     """
-    spark = documents.sparkSession
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = documents.agg(total(or_zero(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0]
-    count = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / block_bytes))
+    count = max(tasks, math.ceil(size / block_bytes))
 
     def grouped(rows: DataFrame, column: str) -> GroupedData:
-        return rows.repartitionById(count, column).groupBy(column)
+        return rows.repartitionById(tasks, column).groupBy(column)
 
     # The input partition separates repeated rows and, unlike a random number, survives a retry.
     dealt = F.pmod(F.hash("row_key", F.spark_partition_id()), count)
     blocks = grouped(documents.select(row_key(), "text").withColumn("block", dealt), "block")
     asked = blocks.applyInArrow(
         lambda block: _ask(words, count, block),
-        "block int, hash_range int, hashes binary, counts binary",
+        "block int, hash_range int, gaps binary, counts binary",
     )
     answers = grouped(asked, "hash_range").applyInArrow(
         _answer, "block int, hash_range int, classes binary"
@@ -75,29 +85,28 @@ def _sets(block: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
 def _ask(words: int, range_count: int, block: pa.Table) -> pa.Table:
     """A block's distinct hashes with their document counts, one row per range of hashes."""
     hashes, counts = np.unique(_sets(block, words)[0], return_counts=True)
-    width = -(-(1 << _HASH_BITS) // range_count)
-    bounds = np.searchsorted(hashes, width * np.arange(range_count + 1))
-    filled = np.flatnonzero(np.diff(bounds)).astype(np.int32)
-    parts = [slice(bounds[at], bounds[at + 1]) for at in filled]
+    hash_ranges = hashes // ((1 << _HASH_BITS) // range_count + 1)
+    firsts = np.flatnonzero(starts_run(hash_ranges))
+    bounds, gaps = np.append(firsts, len(hashes)), np.diff(hashes, prepend=0)
+    gaps[firsts] = hashes[firsts]
     return pa.table(
         {
-            "block": pa.repeat(block["block"][0], len(filled)),
-            "hash_range": filled,
-            "hashes": pa.array([_pack(np.diff(hashes[p], prepend=0)) for p in parts], pa.binary()),
-            "counts": pa.array([_pack(counts[p]) for p in parts], pa.binary()),
+            "block": pa.repeat(block["block"][0], len(firsts)),
+            "hash_range": hash_ranges[firsts].astype(np.int32),
+            "gaps": _pack(gaps, bounds),
+            "counts": as_binary(counts.astype("<i4"), 4 * bounds),
         }
     )
 
 
 def _answer(asked: pa.Table) -> pa.Table:
     """For each row of one range, the frequency classes of its hashes over all blocks."""
-    hashes = [np.cumsum(_unpack(gaps.as_buffer())) for gaps in asked["hashes"]]
-    bounds = bounds_of([len(part) for part in hashes])
-    counts = np.concatenate([_unpack(part.as_buffer()) for part in asked["counts"]])
-    numbers = _numbered(np.concatenate(hashes))
-    classes = _frequency_class(np.bincount(numbers, counts))[numbers]
-    parts = pa.array([classes[start:end].tobytes() for start, end in pairwise(bounds)], pa.binary())
-    return asked.select(["block", "hash_range"]).append_column("classes", parts)
+    gaps, bounds = _unpack(asked["gaps"])
+    sums = bounds_of(gaps)
+    numbers = _numbered(sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds)))
+    counts = np.bincount(numbers, raw_bytes(asked["counts"])[0].view("<i4"))
+    classes = as_binary(_frequency_class(counts)[numbers], bounds)
+    return asked.select(["block", "hash_range"]).append_column("classes", classes)
 
 
 def _order(words: int, percent: int, block: pa.Table, answers: pa.Table) -> pa.Table:
@@ -144,10 +153,24 @@ def _frequency_class(counts: np.ndarray) -> np.ndarray:
     return classes
 
 
-def _pack(numbers: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on: the shuffle's codec drops the zeros."""
-    return numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+def _byte_places(bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """A row holds all first bytes, then all second bytes and so on, so that its zeros compress."""
+    lengths = np.diff(bounds)
+    places, stride = ranges(_HASH_BYTES * bounds[:-1], lengths), np.repeat(lengths, lengths)
+    return ((byte, places + byte * stride) for byte in range(_HASH_BYTES))
 
 
-def _unpack(packed: pa.Buffer) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+def _pack(numbers: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    packed = np.empty(_HASH_BYTES * len(numbers), np.uint8)
+    for byte, places in _byte_places(bounds):
+        packed[places] = numbers.astype("<i8", copy=False).view(np.uint8)[byte::8]
+    return as_binary(packed, _HASH_BYTES * bounds)
+
+
+def _unpack(rows: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    packed, bounds = raw_bytes(rows)
+    bounds //= _HASH_BYTES
+    numbers = np.zeros(bounds[-1], "<i8")
+    for byte, places in _byte_places(bounds):
+        numbers.view(np.uint8)[byte::8] = packed[places]
+    return numbers, bounds
