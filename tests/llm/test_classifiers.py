@@ -33,6 +33,8 @@ def test_every_row_gets_a_score(spark, corpus_dir, query, label, folds, fold, th
     ids = [row["doc_id"] for row in stored_rows(corpus_dir)]
     assert_same_rows([row[:2] for row in scored], [(n, is_held_out(n, folds, fold)) for n in ids])
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= threshold) for row in scored)
+    blank = {row["doc_id"] for row in stored_rows(corpus_dir) if not (row["text"] or "").strip()}
+    assert all(row.score == 0 for row in scored if row.doc_id in blank - {None})
 
 
 @CLASSIFIERS

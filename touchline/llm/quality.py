@@ -1,6 +1,7 @@
 """A quality classifier on statistics of whole texts that hold in any spaced language."""
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -63,9 +64,14 @@ class QualityClassifier:
         return cls(AdditiveModel.fit(features, is_good))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a text is good, from the text alone; never null."""
-        model = self.model
-        return map_texts(text, lambda part: pa.array(model.predict(_features(part))), "double")
+        """The probability that a text is good, from the text alone; 0 for one without words."""
+        return map_texts(text, partial(_scores, self.model), "double")
+
+
+def _scores(model: AdditiveModel, part: pa.Array) -> pa.Array:
+    features = _features(part)
+    has_words = features[:, 0] > 0
+    return pa.array(model.predict(features) * has_words)
 
 
 def _features(part: pa.Array) -> np.ndarray:
