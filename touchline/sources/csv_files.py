@@ -77,15 +77,22 @@ class CsvFiles:
         lines, line = spark.read.text(path, lineSep="\n"), _without_line_end(F.col("value"))
         is_whole = line.rlike(r"[^\x00-\x20]") & ~line.contains("\r")
         is_whole &= ~line.contains('"') | is_record(line)
+        per_file = lines.groupBy(_file().alias("name")).agg(
+            F.count("*").alias("lines"),
+            F.sum(_turn()).alias("turns"),
+            F.bool_and(is_whole).alias("by_line"),
+        )
         # One row per file; Spark's own listing of the files is larger.
-        files = lines.groupBy(_file()).agg(F.count("*"), F.bool_and(is_whole)).collect()
+        files = per_file.collect()
         if not files or len(files) < len(lines.inputFiles()):
             raise ValueError(f"{path} has a file without a header")
+        if unclosed := [file.name for file in files if file.turns % 2]:
+            raise ValueError(f"a quote in {unclosed[0]} is never closed")
 
-        self._line_files = [name for name, _, by_line in files if by_line]
-        self.records = sum(count - 1 for _, count, by_line in files if by_line)
+        self._line_files = [file.name for file in files if file.by_line]
+        self.records = sum(file.lines - 1 for file in files if file.by_line)
         self._joined: DataFrame | None = None
-        if others := [name for name, _, by_line in files if not by_line]:
+        if others := [file.name for file in files if not file.by_line]:
             self._joined = _joined_records(lines.where(_file().isin(others)))
             self.records += self._joined.count()
 
@@ -125,21 +132,19 @@ def _without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _joined_records(lines: DataFrame) -> DataFrame:
-    """The ``text`` of each record after the header, which may span lines.
+def _turn() -> Column:
+    """1 for a line with an odd number of quotes, which opens or closes a record of several."""
+    line = F.col("value")
+    return F.when(line.contains('"'), F.regexp_count(line, F.lit('"')) % 2).otherwise(0)
 
-    Lines with an odd number of quotes take turns in opening and closing such a record.
-    """
+
+def _joined_records(lines: DataFrame) -> DataFrame:
+    """The ``text`` of each record after the header, however many lines it spans."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    turn = F.regexp_count("value", F.lit('"')) % 2
-    placed = lines.select(_file().alias("file"), place.alias("place"), "value", turn.alias("turn"))
+    placed = lines.select(_file(), place, "value", _turn()).toDF("file", "place", "value", "turn")
     with workspace(lines.sparkSession) as save:
         amounts = {"line_no": F.lit(1), "turns": F.col("turn")}
-        counted = save(sliced_running_totals(save(placed), ["file"], ["place"], amounts, save))
-        per_file = counted.groupBy("file").agg(F.max("turns").alias("turns"))
-        if unclosed := per_file.where(F.col("turns") % 2 == 1).first():
-            raise ValueError(f"a quote in {unclosed.file} is never closed")
-
+        counted = sliced_running_totals(placed, ["file"], ["place"], amounts, save)
         is_part = (F.col("turns") % 2 == 1) | (F.col("turn") == 1)
         number = F.when(is_part, -F.ceil(F.col("turns") / 2)).otherwise(F.col("line_no"))
         parts = F.sort_array(F.collect_list(F.struct("line_no", "value")))
