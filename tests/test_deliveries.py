@@ -3,15 +3,18 @@
 All lines, the broken ones too, are made up for the tests.
 """
 
+from collections import Counter
 from datetime import datetime, timezone
 from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, table
-from touchline.deliveries import editions, lines, loading, merging, republishing
+from tests.support import assert_same_rows, duckdb_over, table
+from touchline import crosscheck
+from touchline.deliveries import editions, lines, loading, merging, queries, republishing
 from touchline.model.star import Model
+from touchline.sources.schemas import SCHEMAS
 from touchline.sources.store import TableStore
 from touchline.sources.tables import ParquetFolder
 
@@ -235,3 +238,32 @@ def test_a_stop_keeps_the_old_rows_and_the_order_of_deliveries_is_free(spark, od
     assert at_once[republishing.CHANGES].where("added > 0").count() > 0
     for name in OBJECTS:
         assert_same_rows(stepwise[name], at_once[name])
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_the_change_report_equals_modelling_each_edition_twice(spark, request, tables):
+    data_dir, expected = request.getfixturevalue(tables), []
+    delivered = ("delivered_matches", "delivered_stats", "load_delivered_goals")
+    sources = dict(zip(lines.FILE_TABLES.values(), delivered))
+    with duckdb_over(data_dir) as database:
+        used = database.sql(crosscheck.statement("refresh_delivered_editions")).fetchall()
+        for name, statement in sources.items():
+            database.sql(f"CREATE TABLE new_{name} AS {crosscheck.statement(statement)}")
+            database.sql(f"CREATE TABLE old_{name} AS FROM {name}")
+
+        def published(age, condition):
+            for name in sources:
+                columns = ", ".join(SCHEMAS[name].names)
+                rows = f"SELECT {columns} FROM {age}_{name} WHERE {condition}"
+                database.sql(f"CREATE OR REPLACE VIEW {name} AS {rows}")
+            return [Counter(database.sql(crosscheck.statement(n)).fetchall()) for n in OBJECTS]
+
+        for *edition, delivery_id in (row[:3] for row in used if row[2] is not None):
+            own = f"FROM old_match_results WHERE [competition_id, year] = {edition}"
+            before = published("old", f"match_no IN (SELECT match_no {own})")
+            after = published("new", f"delivery_id = {delivery_id}")
+            for name, old, new in zip(OBJECTS, before, after):
+                counts = [rows.total() for rows in (old, new, new - old, old - new)]
+                expected.append((*edition, name, delivery_id, *counts))
+    assert expected
+    assert_same_rows(queries.republish_delivered_editions(spark, data_dir), expected)
