@@ -36,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command is None:
         for name, query in QUERIES.items():
-            print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
