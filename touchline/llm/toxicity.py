@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from touchline.llm.arrays import Texts, as_lists, byte_class, combine, map_texts
+from touchline.llm.arrays import Texts, as_lists, byte_class, map_texts, slices, starts_run
 from touchline.llm.crf import ChainModel, fit_chain
 from touchline.llm.training import TrainingSample
 
@@ -41,19 +41,13 @@ class Words:
         self.opens = np.diff(self.owners, prepend=-1) > 0
 
     def forms(self) -> Iterator[np.ndarray]:
-        """The hash of each word, then those of its stems."""
+        """The hash of each word, then its stems, then its ending."""
+        lengths = self.ends - self.starts
         yield self.texts.hashes(self.starts, self.ends)
         for length in _STEM_BYTES:
-            yield self.texts.leading_bytes(self.starts, np.minimum(self.ends - self.starts, length))
-
-    def features(self) -> Iterator[np.ndarray]:
-        """The ``forms``, each word's ending, and the two words beside it."""
-        forms, ending = self.forms(), np.minimum(self.ends - self.starts, _ENDING_BYTES)
-        yield (word := next(forms))
-        yield from forms
+            yield self.texts.leading_bytes(self.starts, np.minimum(lengths, length))
+        ending = np.minimum(lengths, _ENDING_BYTES)
         yield self.texts.leading_bytes(self.ends - ending, ending)
-        yield np.roll(word, 1) * ~self.opens
-        yield np.roll(word * ~self.opens, -1)
 
     def offsets(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where runs of words start and end in their own text, in code points."""
@@ -62,6 +56,23 @@ class Words:
         return start - origin, end - origin
 
 
+class _NumberedWords:
+    """Training texts in little memory: a number per word, and the forms of each distinct one."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        hashes, counts, seen = [], [], []
+        for words in map(Words, [texts[:0], *slices(texts)]):
+            forms = list(words.forms())
+            hashes.append(forms[0])
+            counts.append(np.diff(words.bounds))
+            seen.append(np.stack(forms)[:, _is_first(forms[0])])
+        seen = np.hstack(seen)
+        self.forms = seen[:, _is_first(seen[0])]
+        distinct = pd.Index(self.forms[0])
+        self.numbers = np.concatenate([distinct.get_indexer(h).astype(np.int32) for h in hashes])
+        self.owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.concatenate(counts))
+
+
 @dataclass(frozen=True)
 class ToxicityTagger:
     """A fitted field. Without any toxic example it finds nothing."""
@@ -74,7 +85,7 @@ class ToxicityTagger:
     ) -> "ToxicityTagger":
         """Learn from a bounded ``sample``. ``labels`` is (doc_id, 1 for toxic or 0 for clean)."""
         texts, is_toxic = sample.draw(documents, labels)
-        words = Words(texts)
+        words = _NumberedWords(texts)
         return cls(_fitted(words, _telltale_words(words, is_toxic)))
 
     @classmethod
@@ -82,13 +93,14 @@ class ToxicityTagger:
         cls, texts: Sequence[str], spans: Sequence[Sequence[tuple[int, int]]]
     ) -> "ToxicityTagger":
         """Learn from annotated texts, each with the (start, end) of its toxic spans."""
-        words = Words(pa.array(texts, pa.string()).fill_null(""))
+        filled = pa.array(texts, pa.string()).fill_null("")
+        words = Words(filled)
         every = np.arange(len(words.owners))
         (starts, ends), tags = words.offsets(every, every), np.zeros(len(every), bool)
         for first, last, marked in zip(words.bounds[:-1], words.bounds[1:], spans, strict=True):
             for start, end in marked:
                 tags[first:last] |= (starts[first:last] < end) & (ends[first:last] > start)
-        return cls(_fitted(words, tags))
+        return cls(_fitted(_NumberedWords(filled), tags))
 
     def tag(self, text: Column | str) -> Column:
         """A struct of the text's ``score`` and its offending ``spans``, from the text alone.
@@ -99,22 +111,37 @@ class ToxicityTagger:
         return map_texts(text, partial(_tagged, self.model), _TAGGED)
 
 
-def _telltale_words(words: Words, is_toxic: np.ndarray) -> np.ndarray:
+def _is_first(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first of its kind."""
+    order, is_first = np.argsort(values, kind="stable"), np.zeros(len(values), bool)
+    is_first[order] = starts_run(values[order])
+    return is_first
+
+
+def _features(forms: Iterator[np.ndarray], opens: np.ndarray) -> Iterator[np.ndarray]:
+    """Each word's own forms, and the two words beside it."""
+    yield (word := next(forms))
+    yield from forms
+    yield np.roll(word, 1) * ~opens
+    yield np.roll(word * ~opens, -1)
+
+
+def _telltale_words(words: _NumberedWords, is_toxic: np.ndarray) -> np.ndarray:
     """In toxic texts, the words that or whose stems are confined to such texts beyond chance.
 
     A word counts once per text and once between the same neighbours, so that copies of one toxic
     text do not make all its words look guilty.
     """
-    word = words.texts.hashes(words.starts, words.ends)
-    is_fresh = ~pd.Index(combine(np.roll(word, 1), word, np.roll(word, -1))).duplicated()
-    is_fresh &= ~pd.Index(combine(words.owners.view(np.uint64), word)).duplicated()
-    is_suspect, tags = is_fresh & is_toxic[words.owners], np.zeros(len(word), bool)
-    for values in words.forms():
-        numbers, distinct = pd.factorize(values)
-        in_toxic = np.bincount(numbers[is_suspect], minlength=len(distinct))
-        everywhere = np.bincount(numbers[is_fresh], minlength=len(distinct))
-        tags |= _is_telltale(in_toxic, everywhere)[numbers]
-    return tags & is_toxic[words.owners]
+    word, is_suspect = words.numbers, is_toxic[words.owners]
+    count = np.int64(words.forms.shape[1])
+    is_fresh = _is_first((np.roll(word, 1) * count + word) * count + np.roll(word, -1))
+    is_fresh &= _is_first(words.owners * count + word)
+    uses = [np.bincount(word[kept], minlength=count) for kept in (is_fresh & is_suspect, is_fresh)]
+    is_telltale = np.zeros(count, bool)
+    for values in words.forms[:-1]:
+        alike = pd.factorize(values)[0]
+        is_telltale |= _is_telltale(*(np.bincount(alike, per_word) for per_word in uses))[alike]
+    return is_telltale[word] & is_suspect
 
 
 def _is_telltale(in_toxic: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
@@ -126,18 +153,18 @@ def _is_telltale(in_toxic: np.ndarray, everywhere: np.ndarray) -> np.ndarray:
     return for_it - against > np.log(as_frequent)
 
 
-def _fitted(words: Words, tags: np.ndarray) -> ChainModel:
+def _fitted(words: _NumberedWords, tags: np.ndarray) -> ChainModel:
     """Only the feature values that some toxic word has get weights of their own."""
-    known, numbers = [], []
-    for values in words.features():
+    known, numbers, opens = [], [], starts_run(words.owners)
+    for values in _features((form[words.numbers] for form in words.forms), opens):
         known.append(pd.Index(np.unique(values[tags])))
-        numbers.append(known[-1].get_indexer(values).astype(np.int32))
-    return fit_chain(known, numbers, tags, words.opens)
+        numbers.append(known[-1].get_indexer(values).astype(np.min_scalar_type(~len(known[-1]))))
+    return fit_chain(known, numbers, tags, opens)
 
 
 def _tagged(model: ChainModel, part: pa.Array) -> pa.StructArray:
     words = Words(part)
-    marginals = model.marginals(words.features(), words.opens)
+    marginals = model.marginals(_features(words.forms(), words.opens), words.opens)
     # The score is the chance that any word is toxic. Faint marginals are damped, or the doubts
     # about thousands of harmless words would add up and length alone would make a text toxic.
     evidence = (marginals**2 * (1 + _FAINT) / (marginals + _FAINT)).clip(max=1 - 1e-12)
