@@ -4,6 +4,9 @@ Spark's own CSV conversion is too forgiving for an import that has to refuse bad
 the decimal '1,16' as 116 and accepts stray quotes.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
@@ -55,7 +58,7 @@ def record_fields(text: Column) -> Column:
 def as_field(text: Column, keep_empty: bool = False) -> Column:
     """The text as a field, in quotes if it needs them or is an empty text that must not be null."""
     enclosed = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    needs_quotes = text.rlike(r'[",\r\n]') | ((text == "") & F.lit(keep_empty))
+    needs_quotes = reduce(or_, map(text.contains, '",\r\n'), (text == "") & F.lit(keep_empty))
     return F.when(needs_quotes, enclosed).otherwise(text)
 
 

@@ -91,7 +91,7 @@ def _short_forms(entries: DataFrame) -> DataFrame:
     names = entries.select(F.col("name_key").alias("full_key")).distinct()
     split = evaluate_once(names, words=F.split("full_key", " "))
     forms = split.select("full_key", F.explode(_shortenings(F.col("words"))).alias("name_key"))
-    forms = materialize(forms.where("name_key != full_key"))
+    forms = forms.where("name_key != full_key")
     shortened = forms.select(F.col("name_key").alias("full_key")).distinct()
     return (
         forms.join(shortened, "full_key", "left_anti")

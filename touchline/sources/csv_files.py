@@ -37,8 +37,8 @@ _PROVIDER_NAMES = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, keep_empty: Collection[str] = ()) -> None:
-    """Write UTF-8 files with a header, CRLF line ends and quotes where needed, keeping padding.
+def write_csv(rows: DataFrame, path: str, keep_empty: Collection[str] = ()) -> int:
+    """Write UTF-8 files with a header, CRLF line ends and quotes where needed; count the rows.
 
     An empty text is written like null, except in the columns to ``keep_empty``. The records are
     composed here because Spark's CSV writer respells line breaks inside values.
@@ -48,7 +48,8 @@ def write_csv(rows: DataFrame, path: str, keep_empty: Collection[str] = ()) -> N
         text = as_field(F.col(name), name in keep_empty) if kind == "string" else F.col(name)
         return F.coalesce(text.cast("string"), F.lit(""))
 
-    count = max(1, math.ceil(rows.count() / _ROWS_PER_FILE))
+    row_count = rows.count()
+    count = max(1, math.ceil(row_count / _ROWS_PER_FILE))
     lines = rows.select(F.concat_ws(",", *[field(*column) for column in rows.dtypes]).alias("line"))
     file = F.pmod(F.hash(F.spark_partition_id(), "line"), count)
     headers = rows.sparkSession.range(0, count, numPartitions=1).select(
@@ -57,6 +58,7 @@ def write_csv(rows: DataFrame, path: str, keep_empty: Collection[str] = ()) -> N
     dealt = lines.select("line", file.alias("file"), F.lit(True).alias("is_data")).union(headers)
     files = dealt.repartitionById(count, "file").sortWithinPartitions("is_data")
     files.select("line").write.text(path, lineSep="\r\n")
+    return row_count
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -75,8 +77,9 @@ class CsvFiles:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark, self._path = spark, path
         lines, line = spark.read.text(path, lineSep="\n"), _without_line_end(F.col("value"))
-        is_whole = line.rlike(r"[^\x00-\x20]") & ~line.contains("\r")
-        is_whole &= ~line.contains('"') | is_record(line)
+        is_blank = ~F.col("value").contains(",") & ~line.rlike(r"[^\x00-\x20]")
+        is_plain = ~F.col("value").contains('"') | is_record(line)
+        is_whole = ~is_blank & is_plain & ~line.contains("\r")
         per_file = lines.groupBy(_file().alias("name")).agg(
             F.count("*").alias("lines"),
             F.sum(_turn()).alias("turns"),
@@ -180,8 +183,7 @@ def export_csv(spark: SparkSession, tables: Tables, folder: str) -> None:
     counts = {}
 
     def export(name: str) -> None:
-        write_csv(tables[name], f"{folder}/{name}.csv", SOURCE_TABLES[name].required)
-        counts[name] = tables[name].count()
+        counts[name] = write_csv(tables[name], f"{folder}/{name}.csv", SOURCE_TABLES[name].required)
 
     for_each(spark, SOURCE_TABLES, export)
     Location(spark, f"{folder}/{_ROW_COUNTS}").create_text(json.dumps(counts, sort_keys=True))
