@@ -55,7 +55,8 @@ def test_awkward_spacing_and_every_assigned_character(encode):
 
 def test_ties_merge_leftmost_and_a_whole_token_needs_no_merges():
     tokens, dice = [*BYTES, b"aaa", b"aa", b"ba", b"ab", b"abab", b"bbb"], Random(7)
-    texts = ["bbb", "aaaaa", *("".join(dice.choices("aab", k=n)) for n in [*range(200), 3000])]
+    lengths = [*range(200), 2048, 2049, 3000, 4096, 4097]
+    texts = ["bbb", "aaaaa", *("".join(dice.choices("aab", k=n)) for n in lengths)]
     ids = bpe.Vocabulary(tokens).encode(pa.array(texts)).to_pylist()
     assert ids[:2] == [[261], [256, 257]]
     assert ids == list(map(library_encoder(tokens), texts))

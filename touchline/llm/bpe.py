@@ -22,6 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # Each distinct piece of this much text is merged once.
 _SLICE_BYTES = 4 << 20
 _LEAVES_AT_ONCE = 1 << 16
+_DEEPEST_SIDE_BY_SIDE = 11
 _NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -82,7 +83,12 @@ class Vocabulary:
         ids = np.full(len(data), -1)
         ids[starts] = whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
         depths = np.where(whole < 0, np.frexp(lengths - 1)[1], 0)
-        for depth in np.unique(depths[whole < 0]).tolist():
+        is_long = depths > _DEEPEST_SIDE_BY_SIDE
+        pairs = dict(zip(self._pairs.tolist(), self._merged.tolist())) if is_long.any() else {}
+        for piece in np.flatnonzero(is_long):
+            at = slice(bounds[piece], bounds[piece + 1])
+            ids[at] = _merge_alone(pairs, self.byte_ids[data[at]], int(depths[piece]))
+        for depth in np.unique(depths[(whole < 0) & ~is_long]).tolist():
             alike, step = np.flatnonzero(depths == depth), max(1, _LEAVES_AT_ONCE >> depth)
             for first in range(0, len(alike), step):
                 chosen = alike[first : first + step]
@@ -142,11 +148,11 @@ class SegmentTrees:
         for width in (1 << level for level in reversed(range(depth))):
             below = nodes[:, 2 * width : 4 * width]
             nodes[:, width : 2 * width] = np.minimum(below[:, ::2], below[:, 1::2])
-        self._nodes = nodes.ravel()
+        self.nodes = nodes.ravel()
 
     def least(self, trees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rank at each tree's root and its leaf, which is numbered across all trees."""
-        roots = self._nodes[(trees << self._depth + 1) + 1]
+        roots = self.nodes[(trees << self._depth + 1) + 1]
         return roots >> self._depth, trees << self._depth | roots & self._leaves - 1
 
     def update(self, leaves: np.ndarray, ranks: np.ndarray | int) -> None:
@@ -155,8 +161,8 @@ class SegmentTrees:
         trees, path = 2 * (leaves - positions), (self._leaves + positions) >> self._levels
         values = np.empty_like(path)
         values[0] = ranks << self._depth | positions
-        values[1:] = self._nodes[trees + (path[:-1] ^ 1)]
-        self._nodes[trees + path] = np.minimum.accumulate(values)
+        values[1:] = self.nodes[trees + (path[:-1] ^ 1)]
+        self.nodes[trees + path] = np.minimum.accumulate(values)
 
 
 def _merge(vocabulary: Vocabulary, ids: np.ndarray, lengths: np.ndarray, depth: int) -> np.ndarray:
@@ -190,6 +196,30 @@ def _merge(vocabulary: Vocabulary, ids: np.ndarray, lengths: np.ndarray, depth:
         trees.update(preceding, rank_at(preceding))
 
 
+def _merge_alone(pairs: dict[int, int], ids: np.ndarray, depth: int) -> np.ndarray:
+    """``_merge`` for a very long piece, which has too few of its kind to repay array operations."""
+    leaves, tokens = 1 << depth, memoryview(np.append(ids, -1))
+    before, after = (memoryview(np.arange(len(tokens)) + step) for step in (-1, 1))
+
+    def rank_at(leaf: int) -> int:
+        return pairs.get(tokens[leaf] << 32 | tokens[after[leaf]], _NO_PAIR)
+
+    ranks = np.full(leaves, _NO_PAIR)
+    ranks[: len(ids)] = np.fromiter(map(rank_at, range(len(ids))), np.int64)
+    nodes = memoryview(SegmentTrees(ranks, depth).nodes)
+    while (rank := nodes[1] >> depth) < _NO_PAIR:
+        left = nodes[1] & leaves - 1
+        right = after[left]
+        tokens[left], tokens[right], after[left] = rank, -1, after[right]
+        before[after[left]] = left
+        for leaf in (right, left, max(before[left], 0)):
+            node, least = leaves + leaf, rank_at(leaf) << depth | leaf
+            while node and nodes[node] != least:
+                nodes[node] = least
+                node, least = node >> 1, min(least, nodes[node ^ 1])
+    return np.asarray(tokens)[:-1]
+
+
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Cut texts before each space beside a visible ASCII character, where a piece always starts.
 
