@@ -36,7 +36,7 @@ class AdditiveModel:
         cls,
         features: np.ndarray,
         labels: np.ndarray,
-        rounds: int = 100,
+        cycles: int = 100,
         pairs: int = 8,
         learning_rate: float = 0.1,
     ) -> "AdditiveModel":
@@ -61,7 +61,7 @@ class AdditiveModel:
             return values, float((gradient * values).sum())
 
         def boost(terms: Sequence[Term]) -> None:
-            for term in [*terms] * rounds:
+            for term in [*terms] * cycles:
                 step = learning_rate * tree(term)[0]
                 tables[term] = tables.get(term, 0) + step
                 log_odds[:] += step[_cells(bins, term)]

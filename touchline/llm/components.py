@@ -1,7 +1,7 @@
 """Connected components by alternating large and small stars (Kiveris et al. 2014).
 
 A step takes a minimum per node and joins it back, so no neighbourhood is ever gathered, the edges
-never grow in number, and a chain of n nodes takes about log n rounds.
+never grow in number, and a chain of n nodes takes about log n passes.
 """
 
 from pyspark.sql import DataFrame

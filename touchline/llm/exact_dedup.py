@@ -31,7 +31,7 @@ _BYTES_PER_RECORD = 512
 _ROWS_PER_BATCH = 512
 
 # One row per record that went into a table. The record that leads an unsettled group has the
-# group's ``content``; in the next round it is known by the group's number as its ``origin``.
+# group's ``content``; at the next depth it is known by the group's number as its ``origin``.
 _SPILL = (
     f"origin bigint, {ROW_KEY}, group bigint, kept boolean, keep_id bigint, group_size bigint, "
     "text_sha256 string, content binary, content_bytes bigint"

@@ -67,7 +67,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Archive all pages, and list what reading the packages back gives for each.
 
-    A revisit's size and SHA-1 are those of the payload that its reference leads to. Without a
+    A revisit's size and SHA-1 are those of the response that it points to. Without a
     ``target`` the packages last as long as the application.
     """
     if target is None:
