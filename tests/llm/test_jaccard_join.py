@@ -4,6 +4,7 @@ from itertools import combinations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import assert_matches_statement, documents, edited, prose, write_corpus
 from tests.support import assert_same_rows, frame
@@ -43,6 +44,33 @@ def test_small_blocks_and_tiles_change_no_component_or_count(spark, tmp_path):
     assert all(row.kept == (row.doc_id == row.component_id) for row in result.collect())
 
 
+def test_skipping_connected_pairs_changes_no_component(spark):
+    texts = similar_texts()
+    sets, roots = [shingle_set(text, 5) for text in texts], list(range(len(texts)))
+    for (m, one), (n, other) in combinations(enumerate(sets), 2):
+        if 5 * len(one & other) >= 4 * len(one | other):
+            joined = roots[m], roots[n]
+            roots = [min(joined) if root in joined else root for root in roots]
+    result = JaccardJoin(tile_shingles=300).components(documents(spark, texts), count_links=False)
+    expected = [(n, root, None) for n, root in enumerate(roots)]
+    assert_same_rows(result.select("doc_id", "component_id", "n_links"), expected)
+
+
+def test_a_large_group_of_near_copies_is_removed_without_meeting_in_all_pairs(spark):
+    meetings = []
+
+    class Counting(JaccardJoin):
+        def _join(self, sets, cells, *report):
+            pairs = F.count_if("probes") * F.count_if("is_indexed")
+            meetings.extend(row[-1] for row in cells.groupBy("cell", "part").agg(pairs).collect())
+            return super()._join(sets, cells, *report)
+
+    texts = [f"{prose('group', 60)} ending{n}" for n in range(400)] + [prose("alone", 60)]
+    kept = Counting(tile_shingles=2560).deduplicate(documents(spark, texts))
+    assert_same_rows(kept.select("doc_id"), [(0,), (400,)])
+    assert 0 < sum(meetings) < 400**2 / 5
+
+
 @pytest.mark.parametrize("width, percent", [(5, 80), (2, 35)])
 def test_each_similar_pair_of_sets_is_reported_once(spark, width, percent):
     texts, classes = similar_texts(), {}

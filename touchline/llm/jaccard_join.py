@@ -19,11 +19,15 @@ from touchline.llm.jaccard_filters import FOREST, LINKS, Tile
 from touchline.llm.rows import take_rows
 from touchline.llm.shingle_sets import ordered_sets
 from touchline.operators.joins import lookup
-from touchline.operators.reshape import record
+from touchline.operators.reshape import as_rows, record
 from touchline.sources.scratch import Save, materialize, workspace
 
 # A set counts as at least this many shingles, which bounds the pairs in a tile as well.
 _LEAST_LOAD = 256
+# Up to this many tiles a side, comparing all of a cell is cheaper than a second pass.
+_SMALL_GRID = 3
+
+_GRID = ("cell", "part")
 
 
 @dataclass(frozen=True)
@@ -45,34 +49,37 @@ class JaccardJoin:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("shingle_words must be positive, and percent from 1 to 100")
 
-    def components(self, documents: DataFrame) -> DataFrame:
+    def components(self, documents: DataFrame, count_links: bool = True) -> DataFrame:
         """One row per document: doc_id, n_shingles, component_id, n_links, kept and row_key.
 
         ``component_id`` is the smallest id that links lead to, and ``n_links`` counts the other
         rows that this one is similar to. ``kept`` marks each component's first ``row_key``.
+
+        Counting has to verify every similar pair. Without ``count_links`` the count is null and
+        the components are the same, but a large group of near copies takes linear work.
         """
         with workspace(documents.sparkSession) as save:
             members, sets = self._sets(documents, save)
-            forests = save(self._join(sets, Tile.forest, FOREST, save))
-            roots = component_roots(forests.select("set_id", "root"), save)
-            counts = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
-            rooted = save(
-                sets.select("set_id", "digest", "first", "copies")
-                .join(roots.toDF("set_id", "root"), "set_id", "left")
-                .join(counts, "set_id", "left")
-                .withColumn("root", F.coalesce("root", "set_id"))
-            )
+            cells = save(self._cells(sets))
+            listed = sets.select("set_id", "digest", "first", "copies")
+            if count_links:
+                forests = save(self._join(sets, cells, Tile.forest, FOREST))
+                roots = component_roots(forests.select("set_id", "root"), save)
+                counts = forests.groupBy("set_id").agg(F.sum("links").alias("links"))
+                listed = listed.join(counts, "set_id", "left")
+                n_links = or_zero("links") + or_zero(F.col("copies") - 1)
+            else:
+                roots, n_links = self._roots(sets, cells, save), F.lit(None).cast("bigint")
+            rooted = save(_with_root(listed, roots))
             heads = rooted.groupBy("root").agg(F.min("first").alias("head"))
-            classes = lookup(rooted, heads, ["root"]).select(
-                "digest", "head", (or_zero("links") + F.col("copies") - 1).alias("n_links")
-            )
+            classes = lookup(rooted, heads, ["root"])
             head = F.coalesce("head", "row_key")
             return materialize(
                 _with_class(members, classes).select(
                     "row_key.doc_id",
                     "n_shingles",
                     head["doc_id"].alias("component_id"),
-                    or_zero("n_links").alias("n_links"),
+                    n_links.alias("n_links"),
                     (head == F.col("row_key")).alias("kept"),
                     "row_key",
                 )
@@ -80,7 +87,7 @@ class JaccardJoin:
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """The first row of each component, with all its columns."""
-        kept = self.components(documents).where("kept")
+        kept = self.components(documents, count_links=False).where("kept")
         return take_rows(documents, kept.select("row_key").distinct())
 
     def pairs(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -91,7 +98,7 @@ class JaccardJoin:
         """
         with workspace(documents.sparkSession) as save:
             members, sets = self._sets(documents, save)
-            links = self._join(sets, Tile.links, LINKS, save)
+            links = self._join(sets, save(self._cells(sets)), Tile.links, LINKS)
             membership = _with_class(members, sets.select("digest", "first")).select(
                 "row_key.doc_id", F.coalesce("first", "row_key")["doc_id"].alias("class_id")
             )
@@ -144,43 +151,91 @@ class JaccardJoin:
             lookup(postings, meeting, ["shingle"], "inner")
             .groupBy("cell", "set_id", "load")
             .agg(F.collect_list("at").alias("owned"), is_indexed.alias("is_indexed"))
+            .withColumns({"part": F.lit(0), "probes": F.lit(True)})
         )
 
+    def _tiles_for(self, load: Column) -> Column:
+        return F.ceil(F.sum(load) / self.tile_shingles).cast("int")
+
+    def _roots(self, sets: DataFrame, cells: DataFrame, save: Save) -> DataFrame:
+        """The exact ``component_roots``, skipping pairs that are known to be connected.
+
+        The sets of a large cell first meet only its pivots, one tile's worth of them, which
+        connects most of a group of near copies. Of the other pairs, those within the cell's
+        largest component can then add nothing, and all the rest are compared.
+        """
+
+        def edges(compared: DataFrame) -> DataFrame:
+            return self._join(sets, compared, Tile.forest, FOREST).select("set_id", "root")
+
+        sides = cells.groupBy("cell").agg(self._tiles_for(F.col("load")).alias("side"))
+        large = save(sides.where(F.col("side") > _SMALL_GRID))
+        if large.isEmpty():
+            return component_roots(edges(cells), save)
+        sized = cells.join(large, "cell", "left")
+        is_pivot = F.col("side").isNull() | (F.xxhash64("set_id") % F.col("side") == 0)
+        roots = component_roots(edges(save(_pairs_with(sized, is_pivot))), save)
+
+        others = save(_with_root(sized.where(~is_pivot), roots))
+        sizes = others.groupBy("cell", "root").count()
+        largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "root")).alias("largest"))
+        is_outside = F.col("root") != F.col("largest.root")
+        open_pairs = save(_pairs_with(lookup(others, largest, ["cell"], "inner"), is_outside))
+        return component_roots(roots.union(edges(open_pairs)), save)
+
     def _join(
-        self, sets: DataFrame, report: Callable[[Tile], pa.Table], schema: str, save: Save
+        self, sets: DataFrame, cells: DataFrame, report: Callable[[Tile], pa.Table], schema: str
     ) -> DataFrame:
         """Lay a grid over each cell. A set probes along its row and is indexed down its column."""
 
-        def lines(load: Column) -> Column:
-            return F.ceil(F.sum(load) / self.tile_shingles).cast("int")
-
         def along(count: str, tile: Callable[[Column], Column]) -> Column:
             return F.transform(F.sequence(F.lit(0), F.col(count) - 1), tile)
 
-        cells = save(self._cells(sets))
-        is_indexed, load = F.col("is_indexed"), F.col("load")
-        grids = cells.groupBy("cell").agg(
-            lines(load).alias("rows"), lines(F.when(is_indexed, load)).alias("columns")
+        probes, is_indexed, load = F.col("probes"), F.col("is_indexed"), F.col("load")
+        grids = cells.groupBy(*_GRID).agg(
+            self._tiles_for(F.when(probes, load)).alias("rows"),
+            self._tiles_for(F.when(is_indexed, load)).alias("columns"),
         )
         row, column = (F.pmod(F.hash("set_id"), count) for count in ("rows", "columns"))
         in_row = along("columns", lambda at: record(row=row, column=at))
         in_column = along("rows", lambda at: record(row=at, column=column))
-        tiles = F.when(is_indexed, F.array_union(in_row, in_column)).otherwise(in_row)
-        placed = lookup(cells, grids, ["cell"], "inner").select("*", F.inline(tiles))
+        in_both = F.array_union(in_row, in_column)
+        tiles = F.when(~probes, in_column).when(~is_indexed, in_row).otherwise(in_both)
+        placed = lookup(cells, grids.dropna(), _GRID, "inner").select("*", F.inline(tiles))
 
         probing, indexed = self._prefixes()
         rows = placed.join(sets, "set_id").select(
-            *["cell", "row", "column", "set_id", "first.doc_id", "n_shingles", "copies"],
+            *[*_GRID, "row", "column", "set_id", "first.doc_id", "n_shingles", "copies"],
             *["shared", "owned"],
-            F.when(F.col("row") == row, probing).otherwise(0).alias("probing"),
+            F.when(probes & (F.col("row") == row), probing).otherwise(0).alias("probing"),
             F.when(is_indexed & (F.col("column") == column), indexed).otherwise(0).alias("indexed"),
         )
         percent = self.percent
-        return rows.groupBy("cell", "row", "column").applyInArrow(
+        return rows.groupBy(*_GRID, "row", "column").applyInArrow(
             lambda tile: report(Tile(tile, percent)), schema
         )
 
 
+def _pairs_with(cells: DataFrame, is_chosen: Column) -> DataFrame:
+    """Narrow each cell to the pairs with a chosen set, still as rows of single sets.
+
+    In one part the chosen sets probe all others, and in the second the others probe them.
+    """
+    is_indexed = F.col("is_indexed")
+    parts = [
+        record(part=0, probes=is_chosen, is_indexed=is_indexed),
+        record(part=1, probes=~is_chosen, is_indexed=is_indexed & is_chosen),
+    ]
+    roles = cells.select("cell", "set_id", "load", "owned", as_rows(parts))
+    return roles.where(F.col("probes") | is_indexed)
+
+
+def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add the ``root`` of each row's set, which is the set itself if it has no smaller one."""
+    joined = rows.join(roots.toDF("set_id", "root"), "set_id", "left")
+    return joined.withColumn("root", F.coalesce("root", "set_id"))
+
+
 def _with_class(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the columns of each document's set; those that have none stay out of the shuffle."""
     members, alone = members.drop("shared"), F.col("digest").isNull()
