@@ -44,7 +44,7 @@ def ordered_sets(documents: DataFrame, words: int, percent: int, block_bytes: in
     """
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = documents.agg(total(or_zero(F.octet_length("text")) + _BYTES_PER_ROW)).first()[0]
-    count = max(tasks, math.ceil(size / block_bytes))
+    count = tasks * max(1, math.ceil(size / (tasks * block_bytes)))
 
     def grouped(rows: DataFrame, column: str) -> GroupedData:
         return rows.repartitionById(tasks, column).groupBy(column)
