@@ -98,3 +98,20 @@ def test_unreadable_packages_are_refused_by_name(tmp_path):
     for name, fault in faults.items():
         with pytest.raises(ValueError, match=f"{name}.*{fault}"):
             list(warc_reader.index_entries((tmp_path / name).as_uri()))
+
+
+@pytest.mark.parametrize(
+    "coding, body, payload",
+    [
+        (b"Chunked", b"2\r\nab\r\nA;note=1\r\n0\r\n\r\ncdefg\r\n0\r\n\r\n", b"ab0\r\n\r\ncdefg"),
+        (b"chunked", b"0\r\n\r\n", b""),
+        (b"chunked", b"<p>joined</p>", b"<p>joined</p>"),
+        (b"chunked", b"ff\r\ncut short", b"ff\r\ncut short"),
+        (b"identity", b"2\r\nab\r\n0\r\n\r\n", b"2\r\nab\r\n0\r\n\r\n"),
+    ],
+)
+def test_only_a_complete_chunk_framing_is_taken_off(coding, body, payload):
+    # The responses, the damaged ones too, are made up for the test.
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: %b\r\n\r\n%b" % (coding, body)
+    head = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: %d\r\n\r\n" % len(block)
+    assert warc_reader.parse_record(head + block)["payload"] == payload

@@ -26,6 +26,8 @@ MANIFEST = "packages.parquet"
 PAGE_ID_FIELD = "WARC-Page-ID"
 
 _INDEX_NAME = re.compile(r"indexes/.*\.cdxj?(\.gz)?")
+_CHUNKED = re.compile(rb"(?i)\ntransfer-encoding:.*\bchunked")
+_CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _ENTRIES_PER_BATCH = 4096
 _STRETCH_BYTES = 1 << 20
 _LONGEST_GAP = 64 << 10
@@ -192,5 +194,22 @@ def parse_record(stored: bytes) -> dict:
         "record_id": fields.get("warc-record-id"),
         "refers_to_record": fields.get("warc-refers-to"),
         "date": fields.get("warc-date"),
-        "payload": block.partition(b"\r\n\r\n")[2] if is_http else block,
+        "payload": _http_body(block) if is_http else block,
     }
+
+
+def _http_body(message: bytes) -> bytes:
+    """The body without the framing of a chunked transfer; its content coding stays.
+
+    Some crawlers join the chunks and keep the header, so a body that lacks a complete framing is
+    given as it was stored.
+    """
+    head, _, body = message.partition(b"\r\n\r\n")
+    if _CHUNKED.search(head):
+        chunks, position = [], 0
+        while line := _CHUNK_SIZE.match(body, position):
+            if not (size := int(line[1], 16)):
+                return b"".join(chunks)
+            position = min(line.end() + size, len(body))
+            chunks.append(body[line.end() : position])
+    return body
