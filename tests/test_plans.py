@@ -10,6 +10,7 @@ import pytest
 from tests.support import physical_plan
 from touchline.catalog import QUERIES
 from touchline.deliveries import lines
+from touchline.operators.skew import co_locate
 from touchline.sources.tables import ParquetFolder
 
 READ_ONLY = [
@@ -40,6 +41,22 @@ def test_the_team_fact_needs_few_shuffles_without_broadcasts(spark, settings, od
     assert physical_plan(QUERIES["fact_team_match"](spark, odd_dir)).count("Exchange") <= 8
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["reconcile_player_totals", "goal_contributions", "player_stage_split", "player_filter_totals"],
+)
+def test_player_rows_are_summed_and_meet_their_match_in_one_shuffle(spark, settings, odd_dir, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(QUERIES[name](spark, odd_dir))
+    assert plan.count("Exchange hashpartitioning(match_no") == 2
+
+
+def test_a_crowded_key_is_never_gathered_in_one_task(spark):
+    rows = spark.range(3000).selectExpr("id AS even", "if(id < 1000, NULL, id) AS crowded")
+    assert "Exchange" in physical_plan(co_locate(rows, ["even"], rows_per_task=200))
+    assert "Exchange" not in physical_plan(co_locate(rows, ["crowded"], rows_per_task=200))
+
+
 def test_a_long_list_of_finishers_sorts_no_whole_group(spark, odd_dir):
     plan = physical_plan(QUERIES["goals_above_expected"](spark, odd_dir, k=2000))
     assert plan.count("TakeOrderedAndProject(limit=2000") == 2

@@ -121,7 +121,7 @@ def goal_contributions(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     """Each competition's all-time leaders in goals plus assists."""
     model = Model.open(spark, data_dir)
     by = ["competition_id"]
-    facts = with_match(model.player_tallies, model["match_results"], by)
+    facts = with_match(model.tallies_by_match, model["match_results"], by)
     return players.goal_contributions(facts, model.dim_players, k, by)
 
 
@@ -140,7 +140,7 @@ def goalkeeper_saves(spark: SparkSession, data_dir: str, k: int = 25) -> DataFra
 def player_stage_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's goals plus assists in the group stage and in the knockouts."""
     model = Model.open(spark, data_dir)
-    return players.stage_split(model.appearances, model["match_results"])
+    return players.stage_split(model.appearances_by_match, model["match_results"])
 
 
 def player_per_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def player_per_match_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player totals for every combination of the team, position and stage filters."""
     model = Model.open(spark, data_dir)
-    return players.filter_totals(model.player_tallies, model.dim_players, model["match_results"])
+    return players.filter_totals(model.tallies_by_match, model.dim_players, model["match_results"])
 
 
 def assist_partnerships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.model import benchmarks, dimensions, goal_facts, player_facts, repairs, team_facts
+from touchline.operators.skew import co_locate
 from touchline.sources.schemas import EDITION
 from touchline.sources.tables import Tables, open_tables
 
@@ -119,6 +120,21 @@ class Model:
             return self.fact_player_match.withColumn("fact_rows", F.lit(1))
         return self.appearances
 
+    @_stored_or_derived
+    def appearances_by_match(self) -> DataFrame:
+        """``appearances`` that join to the matches without another shuffle, if none is crowded."""
+        if "fact_player_match" in self.tables:
+            return player_facts.roll_up(co_locate(self.fact_player_match, ["match_no"]))
+        sheets = player_facts.stack_sheets(self["attack_stats"], self["defence_stats"])
+        return player_facts.appearances(player_facts.keyed_sheets(co_locate(sheets, ["match_no"])))
+
+    @_stored_or_derived
+    def tallies_by_match(self) -> DataFrame:
+        """``player_tallies`` for a measure that joins them to the matches."""
+        if "fact_player_match" in self.tables:
+            return self.player_tallies
+        return self.appearances_by_match
+
     @_stored_or_derived
     def fact_goals(self) -> DataFrame:
         return goal_facts.fact_goals(self.repaired_goals)

@@ -11,6 +11,7 @@ from touchline.sources.scratch import materialize
 
 _SAMPLED_ROWS_PER_SLICE = 20
 _PAIRS_PER_SLICE = 1_000_000
+_ROWS_PER_TASK = 1_000_000
 
 
 def crowded_keys(
@@ -46,3 +47,15 @@ def crowded_keys(
         .select("_key.*", *inputs)
     )
     return None if crowded.isEmpty() else materialize(crowded)
+
+
+def co_locate(
+    rows: DataFrame, key: Sequence[str], rows_per_task: int = _ROWS_PER_TASK
+) -> DataFrame:
+    """Partition by ``key``, so that grouping by a finer key and joining on it share one shuffle.
+
+    If a sample shows a key with more than ``rows_per_task``, the rows are left as they are, and
+    each later step reduces or splits that key in a shuffle of its own.
+    """
+    is_even = crowded_keys({"_rows": rows}, key, rows_per_task) is None
+    return rows.repartition(*key) if is_even else rows

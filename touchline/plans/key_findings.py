@@ -38,7 +38,7 @@ def key_findings(model: Model, selections: Mapping[str, PlayerFilter], save: Sav
     staged, players = [*EDITION, "match_type"], model.dim_players
     team_matches = save(model.team_matches)
     goals = save(with_match(model.fact_goals, matches, staged))
-    per_stage = with_match(model.player_tallies, matches, staged).groupBy(*staged, "player_key")
+    per_stage = with_match(model.tallies_by_match, matches, staged).groupBy(*staged, "player_key")
     deltas = per_stage.agg((F.sum("goals") - F.sum("xg")).alias("delta"))
     deltas = save(matching_rows(deltas, players, ["player_key"]))
 

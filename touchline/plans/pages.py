@@ -96,7 +96,7 @@ def player_page(model: Model, wanted: PlayerFilter = PlayerFilter()) -> DataFram
         "knockouts": F.sum(F.when(F.col("match_type") == KNOCKOUTS, contributions())),
         "saves": F.sum("gk_saves"),
     }
-    facts = wanted.apply(model.player_tallies, model.dim_players, model.dim_matches)
+    facts = wanted.apply(model.tallies_by_match, model.dim_players, model.dim_matches)
     totals = (
         with_match(facts, model.dim_matches, [*EDITION, "match_type"])
         .groupBy(*EDITION, "player_key")

@@ -83,7 +83,7 @@ def reconcile_player_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players whose goals do not add up to the provider's total for the edition."""
     model = Model.open(spark, data_dir)
     return reconciliation.player_goals(
-        model.player_tallies, model["match_results"], model["player_totals"]
+        model.tallies_by_match, model["match_results"], model["player_totals"]
     )
 
 
@@ -91,7 +91,7 @@ def reconcile_player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wrong, absent or repeated player total."""
     model = Model.open(spark, data_dir)
     return reconciliation.all_player_totals(
-        model.player_tallies, model["match_results"], model["player_totals"]
+        model.tallies_by_match, model["match_results"], model["player_totals"]
     )
 
 
