@@ -6,7 +6,7 @@ pair at its root, so a piece of n bytes takes O(n log n) steps however long it i
 """
 
 import base64
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -117,18 +117,26 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(decode, "binary")(token_ids)
 
 
-def round_trip(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Encode and decode in one pass: each row's ``doc_id``, ``ids`` and ``decoded`` bytes.
+def round_trip(
+    documents: DataFrame, vocabulary: Vocabulary, condense: Callable[[bytes], bytes] = bytes
+) -> DataFrame:
+    """Encode and decode in one pass: each row's doc_id, ``ids``, ``decoded`` bytes and n_tokens.
 
-    The ids are packed as little-endian unsigned 32-bit integers, the way trainers map them.
+    The ids are packed as little-endian unsigned 32-bit integers, the way trainers map them. Both
+    they and the decoded bytes go through ``condense`` within the task, so a caller that needs only
+    their digests spares the JVM copies of several times the text.
     """
 
     def both_ways(texts: pa.Array) -> pa.StructArray:
         ids = vocabulary.encode(texts)
-        packed = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in ids])
-        return pa.StructArray.from_arrays([packed, vocabulary.decode(ids)], ["ids", "decoded"])
-
-    trip = map_texts("text", both_ways, "struct<ids: binary, decoded: binary>", _SLICE_BYTES)
+        packed = pa.array([condense(row.values.to_numpy().astype("<u4").tobytes()) for row in ids])
+        restored = pa.array([condense(row.as_py()) for row in vocabulary.decode(ids)])
+        pa.default_memory_pool().release_unused()
+        fields = [packed, restored, ids.value_lengths().cast(pa.int64())]
+        return pa.StructArray.from_arrays(fields, ["ids", "decoded", "n_tokens"])
+
+    result = "struct<ids: binary, decoded: binary, n_tokens: bigint>"
+    trip = map_texts("text", both_ways, result, _SLICE_BYTES)
     return documents.select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
 
 

@@ -4,6 +4,7 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quali
 of them, and ``pages`` (page_id, url, html).
 """
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -92,11 +93,15 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's number of tokens, with digests of the ids and of what they decode to."""
-    return bpe.round_trip(read_spread(spark, data_dir), vocabulary(tokenizer_dir)).select(
+
+    def sha256(data: bytes) -> bytes:
+        return hashlib.sha256(data).hexdigest().encode()
+
+    return bpe.round_trip(read_spread(spark, data_dir), vocabulary(tokenizer_dir), sha256).select(
         "doc_id",
-        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "n_tokens",
+        F.col("ids").cast("string").alias("ids_sha256"),
+        F.col("decoded").cast("string").alias("decoded_sha256"),
     )
 
 
