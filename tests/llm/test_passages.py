@@ -2,9 +2,12 @@
 
 import re
 from itertools import groupby, pairwise
+from random import Random
 
-from tests.llm.corpus import documents, prose, stored_rows
-from tests.support import assert_same_rows
+import pytest
+
+from tests.llm.corpus import documents, prose, stored_rows, write_corpus
+from tests.support import assert_same_rows, frame
 from touchline.llm import queries
 from touchline.llm.passages import remove_repeats
 
@@ -14,21 +17,46 @@ def cleaned(spark, texts, *options):
     return [(row.text, [tuple(span) for span in row.removed]) for row in rows]
 
 
+def queried(spark, folder, texts):
+    data_dir = write_corpus(folder, [(n, text, "web") for n, text in enumerate(texts)])
+    rows = queries.repeated_passages(spark, data_dir).orderBy("doc_id").collect()
+    return [(row.text, [span.first_doc_id for span in row.removed]) for row in rows]
+
+
+def one_pass(texts, width):
+    """What stays of each text, from sets of all earlier lines, sentences and windows."""
+    lines, sentences, windows = set(), set(), set()
+
+    def pieces(text, ending):
+        cuts = {0, len(text), *(end.end() for end in re.finditer(ending, text))}
+        return set(pairwise(sorted(cuts)))
+
+    def repeated(text, spans, seen):
+        places = set()
+        for start, end in sorted(spans):
+            words = tuple(text[start:end].lower().split())
+            if words and words in seen:
+                places.update(range(start, end))
+            seen.add(words)
+        return places
+
+    for text in texts:
+        starts = [word.start() for word in re.finditer(r"\S+", text)] + [len(text)]
+        gone = repeated(text, zip(starts, starts[width:]), windows)
+        gone |= repeated(text, pieces(text, r"\n\s*") | pieces(text, r"\n\s*\n\s*"), lines)
+        found = gone | repeated(text, pieces(text, r"\n\s*|[.!?]\s+"), sentences)
+        for is_found, (*run,) in groupby(range(len(text)), found.__contains__):
+            if is_found and len(text[run[0] : run[-1] + 1].split()) >= width:
+                gone.update(run)
+        yield "".join(char for at, char in enumerate(text) if at not in gone)
+
+
 def test_the_sample_matches_one_pass_in_order(spark, sample_dir):
-    seen, expected = set(), []
-
-    def is_repeat(sentence):
-        before = len(seen)
-        seen.add(tuple(sentence.lower().split()))
-        return len(seen) == before
-
-    for row in sorted(stored_rows(sample_dir), key=lambda row: row["doc_id"]):
-        text = row["text"]
-        cuts = {0, len(text), *(end.end() for end in re.finditer(r"\n\s*|[.!?]\s+", text))}
-        runs = groupby((text[a:b] for a, b in pairwise(sorted(cuts))), is_repeat)
-        joined = [(repeated, "".join(run)) for repeated, run in runs]
-        rest = "".join(run for repeated, run in joined if not repeated or len(run.split()) < 25)
-        expected.append((row["doc_id"], len(text) - len(rest), rest))
+    rows = sorted(stored_rows(sample_dir), key=lambda row: row["doc_id"])
+    expected = [
+        (row["doc_id"], len(row["text"]) - len(rest), rest)
+        for row, rest in zip(rows, one_pass([row["text"] for row in rows], 25))
+    ]
     result = queries.repeated_passages(spark, sample_dir)
     assert_same_rows(result.select("doc_id", "removed_chars", "text"), expected)
     assert 0 < sum(removed > 0 for _, removed, _ in expected) < len(expected) / 2
@@ -70,3 +98,53 @@ def test_a_passage_inside_a_line_goes_and_chance_repeats_stay(spark):
     texts = [f"Yes. {prose(host, 9)} {passage}{prose(host, 5)}" for host in "ab"] + ["No. Yes. So"]
     results = [text for text, _ in cleaned(spark, texts, "sentence", 25)]
     assert results == [texts[0], texts[1].replace("".join(rest), ""), texts[2]]
+
+
+def test_a_passage_goes_with_its_partial_sentences(spark, tmp_path):
+    passage = f"{prose(1, 22)}. {prose(2, 10)}. {prose(3, 22)}"
+    texts = [f"{host} before{host} {passage} after{host}." for host in "abc"]
+    assert queried(spark, tmp_path, texts) == [
+        (texts[0], []),
+        ("b beforeb afterb.", [0]),
+        ("c beforec afterc.", [0]),
+    ]
+
+
+def test_a_passage_needs_25_words_but_no_whole_sentence(spark, tmp_path):
+    long, short = prose("long", 25), prose("short", 24)
+    texts = [f"a {long} b {short} c", f"😀 {long.upper()} e {short} f"]
+    assert queried(spark, tmp_path, texts) == [(texts[0], []), (f"😀 e {short} f", [0])]
+
+
+def test_short_lines_and_paragraphs_go_but_short_fragments_stay(spark, tmp_path):
+    texts = ["Menu\nYes. One\n\na b\nc", "Yes. Two\nMENU\nThree\n\na\nb c", "Yes.\nFour. Menu"]
+    assert queried(spark, tmp_path, texts) == [
+        (texts[0], []),
+        ("Yes. Two\nThree\n\n", [0, 0]),
+        (texts[2], []),
+    ]
+
+
+@pytest.mark.parametrize("width", [1, 7, 25])
+def test_overlapping_and_periodic_passages_match_one_pass(spark, width):
+    # Made up for the test: clippings of one text and loops of a few words, oddly spaced.
+    dice, source, texts = Random(width), f"{prose('a', 200)} İ {prose('b', 200)}".split(), [""]
+    gaps = [" "] * 40 + [". ", "\n", "\n\n", "\t", "\xa0", "  "]
+    for _ in range(150):
+        words = []
+        for start in dice.sample(range(len(source)), dice.randint(1, 3)):
+            words += source[start : start + dice.randint(1, 70)]
+            words += source[start : start + dice.randint(1, 3)] * dice.choice([0, 0, 30])
+        texts.append("".join(word + dice.choice(gaps) for word in words))
+    results = [text for text, _ in cleaned(spark, texts, "sentence", width, width)]
+    assert results == list(one_pass(texts, width))
+
+
+def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
+    known, unknown = prose("known", 40), prose("unknown", 40)
+    rows = [(5, known), (5, known), (None, f"a {known} b"), (None, f"{unknown} c {unknown}")]
+    result = remove_repeats(frame(spark, "doc_id bigint, text string", rows), "sentence", 25, 25)
+    assert_same_rows(
+        result.selectExpr("doc_id", "text", "get(removed, 0).first_doc_id"),
+        [(5, known, None), (5, known, None), (None, "a b", 5), (None, f"{unknown} c ", None)],
+    )

@@ -5,10 +5,11 @@ first stays: that of the first document, and there the first by offset.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from touchline.llm.arrays import as_lists, map_texts, slices
+from touchline.llm.occurrences import MARK, SHARED, shared_marks, small_batches
 from touchline.llm.rows import row_key
+from touchline.llm.stretches import shared_windows
 from touchline.sources.scratch import materialize, workspace
 
 # What ends a unit. A line break also ends a sentence, so sentences are lines cut further; they
@@ -28,95 +30,97 @@ UNIT_ENDS = {
     "sentence": r"[\n。！？.!?](?:(?<![.!?])|\s)\s*",
 }
 
-_UNITS = "array<struct<digest: binary, start: int, end: int>>"
 _RESULT = (
     "doc_id bigint, removed_chars bigint, removed_words bigint, "
     "removed array<struct<start: int, end: int, first_doc_id: bigint>>, text string"
 )
 
 
-def remove_repeats(documents: DataFrame, unit: str = "line", min_words: int = 1) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, unit: str = "line", min_words: int = 1, passage_words: int | None = None
+) -> DataFrame:
     """One row per document: doc_id, removed_chars, removed_words, ``removed`` and the new text.
 
-    Units are equal if they differ only in case and white space. A run of adjacent repeated units
-    goes if it has ``min_words``, which spares short phrases that recur by chance. ``removed``
-    gives each run's offsets in the original text, in code points with the end exclusive, and the
-    document that keeps its longest unit. Rows with the same id and text are one document here,
-    and all get its result.
+    Units are equal if they differ only in case and white space. A repeated line or paragraph goes
+    however short it is; the unit "sentence" looks for both as well. With ``passage_words``, so do
+    any that many consecutive words that occurred before, wherever in a sentence they start or end.
+    Other repeated sentences go if the run of adjacent repeats around them has ``min_words``, which
+    spares short phrases that recur by chance inside a line.
+
+    ``removed`` gives each run's offsets in the original text, in code points with the end
+    exclusive, and the first document that has its longest unit. Rows with the same id and text are
+    one document here, and all get its result.
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"unit must be one of {sorted(UNIT_ENDS)}")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     keyed = documents.select(row_key(), "text")
-    cut = map_texts("text", partial(_units, re.compile(UNIT_ENDS[unit])), _UNITS)
     with workspace(documents.sparkSession) as save:
-        listed = save(keyed.select("row_key", cut.alias("units")))
-        units = listed.select("row_key", F.inline("units"))
-        repeats = materialize(_later_occurrences(units, save(_first_occurrences(units))))
+        found = shared_marks(keyed, partial(_units, unit), save)
+        if passage_words:
+            found = found.union(shared_windows(keyed, passage_words, save))
+        repeats = materialize(found.groupBy("row_key").agg(F.collect_list("marks").alias("marks")))
 
     schema = StructType.fromDDL(_RESULT)
-    marked = keyed.join(repeats, "row_key", "left").select("row_key.doc_id", "text", "repeats")
+    marked = keyed.join(repeats, "row_key", "left").select("row_key.doc_id", "text", "marks")
     return marked.mapInArrow(partial(_rewrite, to_arrow_schema(schema), min_words), schema)
 
 
-def _units(unit_end: re.Pattern, texts: pa.Array) -> pa.ListArray:
-    """The units of each text that have a word. A unit includes the white space after it."""
-    digests, starts, ends, bounds = [], [], [], [0]
-    for text in texts.to_pylist():
-        for start, end in pairwise([0, *map(re.Match.end, unit_end.finditer(text)), len(text)]):
-            if words := text[start:end].lower().split():
-                digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
-                starts.append(start)
-                ends.append(end)
-        bounds.append(len(digests))
-    offsets = [pa.array(starts, pa.int32()), pa.array(ends, pa.int32())]
-    fields = [pa.array(digests, pa.binary()), *offsets]
-    return as_lists(pa.StructArray.from_arrays(fields, ["digest", "start", "end"]), bounds)
-
-
-def _first_occurrences(units: DataFrame) -> DataFrame:
-    """Where each digest that occurs more than once occurs first."""
-    first = F.when(F.count("*") > 1, F.min(F.struct("row_key", "start")))
-    return units.groupBy("digest").agg(first.alias("first")).where(F.col("first").isNotNull())
+def _units(unit: str, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The units of each text that have a word. A unit includes the white space after it.
 
-
-def _later_occurrences(units: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Each document's units that are not the first of their digest, in the order of the text."""
-    repeat = F.struct("start", "end", F.col("first.row_key.doc_id").alias("first_doc_id"))
-    return (
-        units.join(firsts, "digest")
-        .where(F.struct("row_key", "start") != F.col("first"))
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
-    )
+    Sentences are guarded: they recur by chance, so they go only in a run that is long enough.
+    """
+    kinds = list(UNIT_ENDS) if unit == "sentence" else [unit]
+    unit_ends = [(re.compile(UNIT_ENDS[kind]), kind == "sentence") for kind in kinds]
+    marks, bounds = [], [0]
+    for text in rows["text"].fill_null("").to_pylist():
+        for unit_end, guarded in unit_ends:
+            for start, end in pairwise([0, *map(re.Match.end, unit_end.finditer(text)), len(text)]):
+                if words := text[start:end].lower().split():
+                    # The seed keeps a line from repeating a sentence inside another line.
+                    digest = xxhash.xxh3_128_digest(" ".join(words).encode(), guarded)
+                    marks.append((digest, 0, start, end, guarded))
+        bounds.append(len(marks))
+    return np.array(marks, MARK), np.array(bounds)
 
 
 def _rewrite(
     schema: pa.Schema, min_words: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        done = 0
-        for texts in slices(batch["text"]):
-            rows = batch.slice(done, len(texts)).to_pylist()
-            yield pa.RecordBatch.from_pylist([_without(min_words, **row) for row in rows], schema)
-            done += len(texts)
-
-
-def _without(min_words: int, doc_id: int | None, text: str | None, repeats: list | None) -> dict:
-    text, runs = text or "", []
-    for repeat in repeats or ():
-        if runs and runs[-1][-1]["end"] == repeat["start"]:
-            runs[-1].append(repeat)
-        else:
-            runs.append([repeat])
-
+    for rows in small_batches(batches):
+        rewritten = [_without(min_words, **row) for row in rows.to_pylist()]
+        yield pa.RecordBatch.from_pylist(rewritten, schema)
+
+
+def _runs(repeats: np.ndarray) -> list[tuple[int, int, slice]]:
+    """Start, end and members of each group of repeats that touch or overlap, given by start."""
+    if not len(repeats):
+        return []
+    starts, reach = repeats["start"], np.maximum.accumulate(repeats["end"])
+    cuts = [0, *((starts[1:] > reach[:-1]).nonzero()[0] + 1).tolist(), len(repeats)]
+    return [(starts.item(a), reach.item(b - 1), slice(a, b)) for a, b in pairwise(cuts)]
+
+
+def _without(min_words: int, doc_id: int | None, text: str | None, marks: list | None) -> dict:
+    text, shared = text or "", np.frombuffer(b"".join(marks or ()), SHARED)
+    repeats = shared.compress(shared["later"])
+    repeats = repeats.take(np.lexsort([repeats["doc_id"], repeats["no_id"], repeats["start"]]))
+    goes = ~repeats["guarded"]
+    for start, end, members in _runs(repeats):
+        if len(text[start:end].split(None, min_words)) >= min_words:
+            goes[members] = True
+    repeats = repeats.compress(goes)
+
+    lengths = repeats["end"] - repeats["start"]
     removed, kept, removed_words, position = [], [], 0, 0
-    for run in runs:
-        start, end = run[0]["start"], run[-1]["end"]
-        if (words := len(text[start:end].split())) >= min_words:
-            longest = max(run, key=lambda repeat: repeat["end"] - repeat["start"])
-            removed.append(longest | {"start": start, "end": end})
-            kept.append(text[position:start])
-            removed_words, position = removed_words + words, end
+    for start, end, members in _runs(repeats):
+        longest = repeats[members.start + lengths[members].argmax()]
+        first_doc_id = None if longest["no_id"] else int(longest["doc_id"])
+        removed.append({"start": start, "end": end, "first_doc_id": first_doc_id})
+        kept.append(text[position:start])
+        removed_words, position = removed_words + len(text[start:end].split()), end
     rest = "".join([*kept, text[position:]])
     return {
         "doc_id": doc_id,

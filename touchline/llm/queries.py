@@ -111,8 +111,9 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of 25 words or more whose sentences occurred before."""
-    return passages.remove_repeats(read_spread(spark, data_dir), "sentence", min_words=25)
+    """Each document without its repeated lines, paragraphs, and passages of 25 words or more."""
+    documents = read_spread(spark, data_dir)
+    return passages.remove_repeats(documents, "sentence", min_words=25, passage_words=25)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
