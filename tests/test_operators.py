@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, final_plan, frame, physical_plan
 from touchline.operators import cleaning, integrity, joins, ranking, reconcile, reshape
 from touchline.operators.chains import follow_chains
-from touchline.operators.skew import crowded_keys
+from touchline.operators.skew import TASK, crowded_keys, deal_by_range
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -75,6 +75,22 @@ def test_the_pairs_of_a_key_repeated_on_both_sides_are_spread_over_tasks(spark):
     assert sum(per_task) == 5000**2 and max(per_task) < 5000**2 / 3
 
 
+@pytest.mark.parametrize("rows_per_slice", [30, 10_000])
+def test_a_merge_by_range_equals_the_plain_join(lopsided, rows_per_slice):
+    left, right = lopsided
+    merged = joins.merge_same_grain(left, right, ["id", "name"], rows_per_slice, by_range=True)
+    assert "Exchange hashpartitioning" not in physical_plan(merged)
+    assert_same_rows(merged, left.join(right, ["id", "name"], "full"))
+
+
+@pytest.mark.parametrize("number", ["id", "id % 100", "cast(NULL AS bigint)"])
+def test_tasks_grow_with_the_rows_and_a_crowded_range_is_split(spark, number):
+    rows = spark.range(100_000).selectExpr(f"{number} AS number", "id")
+    (dealt,) = deal_by_range([rows], ["number", "id"], rows_per_task=2500)
+    per_task = [row["count"] for row in dealt.groupBy(TASK).count().collect()]
+    assert sum(per_task) == 100_000 and max(per_task) < 10_000
+
+
 def test_every_crowded_key_is_found(spark):
     rows = spark.range(1500 * 21).select((F.col("id") % 1500).alias("key"))
     assert crowded_keys({"rows": rows}, ["key"], rows_per_slice=20).count() == 1500

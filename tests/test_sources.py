@@ -206,3 +206,12 @@ def test_a_bad_record_fails_the_read(spark, tmp_path, record, complaint, note):
     schema = StructType.fromDDL("n int, xg decimal(5,2), note string")
     with pytest.raises(Exception, match=complaint):
         read_csv(spark, str(path), schema).collect()
+
+
+@pytest.mark.parametrize("least", [0, 2, 6])
+def test_each_task_writes_its_own_rows_under_a_header(spark, tmp_path, least):
+    rows = spark.range(0, 6, numPartitions=3).where(F.col("id") >= least)
+    assert write_csv(rows, str(tmp_path / "t.csv")) == 6 - least
+    files = sorted(file.read_text().split() for file in (tmp_path / "t.csv").glob("part-*"))
+    filled = [["id", str(n), str(n + 1)] for n in range(least, 6, 2)]
+    assert files == [["id"]] * (least > 0) + filled

@@ -40,6 +40,7 @@ def fact_player_match(attack_stats: DataFrame, defence_stats: DataFrame) -> Data
         sheet(attack_stats, ATTACK, ATTACK_METRICS),
         sheet(defence_stats, DEFENCE, DEFENCE_METRICS),
         APPEARANCE_KEY,
+        by_range=True,
     )
     return _as_facts(merged.withColumn("team_name", F.coalesce(ATTACK, DEFENCE)))
 

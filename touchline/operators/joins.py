@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.operators.skew import crowded_keys
+from touchline.operators.skew import TASK, crowded_keys, deal_by_range
 
 # Repeats on both sides multiply, so a slice is far smaller than what a task could merely read.
 _ROWS_PER_SLICE = 10_000
@@ -57,17 +57,24 @@ def orphan_rows_any(rows: DataFrame, flags: Mapping[str, str], known: DataFrame)
 
 
 def merge_same_grain(
-    left: DataFrame, right: DataFrame, key: Sequence[str], rows_per_slice: int = _ROWS_PER_SLICE
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    rows_per_slice: int = _ROWS_PER_SLICE,
+    by_range: bool = False,
 ) -> DataFrame:
     """Full outer join of two tables that are meant to have one row per key, but may not.
 
     Adaptive execution cannot split a full outer join, so crowded keys are looked for first,
-    which runs a small job, and salted.
+    which runs a small job, and salted. ``by_range`` has the rows meet as in ``deal_by_range``.
     """
     crowded = crowded_keys({"_left": left, "_right": right}, key, rows_per_slice)
-    if crowded is None:
-        return left.join(right, list(key), "full_outer")
-    return _salted_join(left, right, key, crowded, "full_outer")
+    if crowded is not None:
+        return _salted_join(left, right, key, crowded, "full_outer", by_range)
+    if by_range:
+        left, right = deal_by_range([left, right], key)
+        return left.join(right, [TASK, *key], "full_outer").drop(TASK)
+    return left.join(right, list(key), "full_outer")
 
 
 def enrich(
@@ -85,15 +92,24 @@ def enrich(
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], crowded: DataFrame, how: str
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    crowded: DataFrame,
+    how: str,
+    by_range: bool = False,
 ) -> DataFrame:
     """Join on a grid per crowded key, in which each left slice meets each right slice once."""
     cell = [*key, "_left_slice", "_right_slice"]
     # With the number of tasks stated, Spark does not merge cells whose input alone is small.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = _spread(left, key, crowded, "_left", "_right").repartition(tasks, *cell)
-    right = _spread(right, key, crowded, "_right", "_left").repartition(tasks, *cell)
-    joined = left.join(right, cell, how)
+    left = _spread(left, key, crowded, "_left", "_right")
+    right = _spread(right, key, crowded, "_right", "_left")
+    if by_range:
+        left, right = deal_by_range([left, right], key, apart=cell[len(key) :], min_tasks=tasks)
+        joined = left.join(right, [TASK, *cell], how).drop(TASK)
+    else:
+        joined = left.repartition(tasks, *cell).join(right.repartition(tasks, *cell), cell, how)
     # A row is copied only where the other side has its key, so a copy that met an empty slice
     # is not a row without a partner.
     paired = F.col("_left_copied").isNotNull() & F.col("_right_copied").isNotNull()

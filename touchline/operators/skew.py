@@ -12,6 +12,10 @@ from touchline.sources.scratch import materialize
 _SAMPLED_ROWS_PER_SLICE = 20
 _PAIRS_PER_SLICE = 1_000_000
 _ROWS_PER_TASK = 1_000_000
+_NUMBERS_PER_RANGE = 512
+
+# The column that ``deal_by_range`` adds.
+TASK = "_task"
 
 
 def crowded_keys(
@@ -59,3 +63,35 @@ def co_locate(
     """
     is_even = crowded_keys({"_rows": rows}, key, rows_per_task) is None
     return rows.repartition(*key) if is_even else rows
+
+
+def deal_by_range(
+    inputs: Sequence[DataFrame],
+    key: Sequence[str],
+    apart: Sequence[str] = (),
+    min_tasks: int = 1,
+    rows_per_task: int = _ROWS_PER_TASK,
+) -> list[DataFrame]:
+    """Partition the inputs alike, by ranges of the whole number that leads ``key``.
+
+    Joining or grouping by ``TASK`` and the key then needs no further shuffle. Neighbouring numbers
+    tend to share their names, so kept together they compress better, and later steps reduce them
+    before they shuffle. The tasks grow in number with the rows, so that none has to spill. A range
+    too large for one task is split by the whole key, and any range by the columns ``apart``.
+    """
+    in_range = F.call_function("div", F.col(key[0]).cast("bigint"), F.lit(_NUMBERS_PER_RANGE))
+    # Unlike the range itself, its hash is never null, so rows without a number are split too.
+    inputs = [rows.withColumn("_range", F.xxhash64(in_range)) for rows in inputs]
+    ranges = union_all(rows.select("_range") for rows in inputs)
+    needed = math.ceil(ranges.count() / rows_per_task)
+    tasks = max(needed, min_tasks, ranges.sparkSession.sparkContext.defaultParallelism)
+    crowded = crowded_keys({"_parts": ranges}, ["_range"], rows_per_task) if needed > 1 else None
+    place = ["_range", *apart]
+    if crowded is not None:
+        inputs = [rows.join(crowded, "_range", "left") for rows in inputs]
+        place.append(F.when(F.col("_parts").isNotNull(), F.xxhash64(*key)))
+    task = F.pmod(F.hash(*place), F.lit(tasks))
+    return [
+        rows.withColumn(TASK, task).drop("_range", "_parts").repartitionById(tasks, TASK)
+        for rows in inputs
+    ]

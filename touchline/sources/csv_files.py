@@ -2,11 +2,10 @@
 
 A table is ``<folder>/<table>.csv``: one file, or a folder of files that each have a header.
 ``row_counts.json`` beside them may declare how many rows the sender wrote. Records end in CRLF or
-LF, and whatever stands between quotes is kept byte for byte.
+LF, and whatever stands between quotes is kept byte for byte. Files in a folder may be gzipped.
 """
 
 import json
-import math
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -16,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from touchline.functions.csv_fields import as_field, is_record, parse_field, record_fields
 from touchline.operators.ranking import sliced_running_totals
-from touchline.operators.reshape import evaluate_once, union_all
+from touchline.operators.reshape import evaluate_once, literal_rows, record, union_all
 from touchline.sources.concurrency import for_each
 from touchline.sources.files import Location
 from touchline.sources.schemas import EDITION, SOURCE_TABLES, without_edition
@@ -25,6 +24,8 @@ from touchline.sources.tables import Tables
 
 _ROW_COUNTS = "row_counts.json"
 _ROWS_PER_FILE = 2_000_000
+# The part of monotonically_increasing_id() that counts the rows of one task.
+_ROW_IN_TASK = (1 << 33) - 1
 # Stands for an enclosed empty field in files whose values cannot hold a line feed.
 _ENCLOSED_EMPTY = "\n"
 
@@ -37,27 +38,30 @@ _PROVIDER_NAMES = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, keep_empty: Collection[str] = ()) -> int:
+def write_csv(
+    rows: DataFrame, path: str, keep_empty: Collection[str] = (), compression: str | None = None
+) -> int:
     """Write UTF-8 files with a header, CRLF line ends and quotes where needed; count the rows.
 
     An empty text is written like null, except in the columns to ``keep_empty``. The records are
-    composed here because Spark's CSV writer respells line breaks inside values.
+    composed here because Spark's CSV writer respells line breaks inside values. Each task writes
+    its own rows, in files small enough for one task to read if a ``compression`` forbids splits.
     """
 
     def field(name: str, kind: str) -> Column:
         text = as_field(F.col(name), name in keep_empty) if kind == "string" else F.col(name)
         return F.coalesce(text.cast("string"), F.lit(""))
 
-    row_count = rows.count()
-    count = max(1, math.ceil(row_count / _ROWS_PER_FILE))
-    lines = rows.select(F.concat_ws(",", *[field(*column) for column in rows.dtypes]).alias("line"))
-    file = F.pmod(F.hash(F.spark_partition_id(), "line"), count)
-    headers = rows.sparkSession.range(0, count, numPartitions=1).select(
-        F.lit(",".join(rows.columns)), F.col("id").cast("int"), F.lit(False)
-    )
-    dealt = lines.select("line", file.alias("file"), F.lit(True).alias("is_data")).union(headers)
-    files = dealt.repartitionById(count, "file").sortWithinPartitions("is_data")
-    files.select("line").write.text(path, lineSep="\r\n")
+    header = ",".join(rows.columns)
+    line = F.concat_ws(",", *[field(*column) for column in rows.dtypes])
+    placed = evaluate_once(rows, _place=F.monotonically_increasing_id())
+    row_count, first_place = placed.agg(F.count("*"), F.min("_place")).first()
+    opens_file = F.col("_place").bitwiseAND(_ROW_IN_TASK) % _ROWS_PER_FILE == 0
+    lines = placed.select(F.concat(F.when(opens_file, f"{header}\r\n").otherwise(""), line))
+    if first_place != 0:
+        # The first task writes a file even if it has no rows.
+        lines = literal_rows(rows.sparkSession, [record(line=header)]).union(lines)
+    lines.write.option("maxRecordsPerFile", _ROWS_PER_FILE).text(path, compression, "\r\n")
     return row_count
 
 
@@ -69,7 +73,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 class CsvFiles:
     """The UTF-8 files of one table, with the number of ``records`` that a scan finds in them.
 
-    Every file is split across tasks. Where each line is a record, Spark's CSV reader takes it.
+    Plain files are split across tasks. Where each line is a record, Spark's CSV reader takes it.
     The lines of any other file are joined to records by counting quotes, which costs a shuffle of
     that file alone. A file without a header, or with a quote that never closes, is refused.
     """
