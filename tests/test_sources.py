@@ -5,6 +5,7 @@ from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -84,6 +85,17 @@ def test_only_the_written_buckets_are_replaced(spark, tmp_path):
     assert ids(store.read_buckets("t", {7})) == []
 
 
+def test_tables_are_stored_densely_and_exported_for_any_reader(spark, tmp_path):
+    def codecs(pattern):
+        files = map(pq.read_metadata, tmp_path.glob(pattern))
+        return {file.row_group(0).column(0).compression for file in files}
+
+    store = TableStore(spark, tmp_path)
+    store.replace("t", spark.range(0, 3, numPartitions=1))
+    store.export()
+    assert (codecs("_data/t/*/*.parquet"), codecs("t/*.parquet")) == ({"ZSTD"}, {"SNAPPY"})
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     rows = scratch.materialize(spark.range(3))
     assert ids(rows) == [0, 1, 2]

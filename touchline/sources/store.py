@@ -33,6 +33,9 @@ _BUCKET = "bucket"
 _WRITE_ID = re.compile("[0-9a-f]{32}")
 _EXPORTED_FILE = re.compile(r"touchline-[0-9a-f]{32}\.parquet")
 _FOLDERS_PER_MERGE = 16
+# Names compress far better with the first; every Parquet reader knows the second.
+_STORED_CODEC = "zstd"
+_EXPORTED_CODEC = "snappy"
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -179,7 +182,7 @@ class TableStore(Mapping[str, DataFrame]):
         drafts: dict[str, Location] = {}
 
         def draft(name: str) -> None:
-            drafts[name] = self._root / self._write(name, self[name])
+            drafts[name] = self._root / self._write(name, self[name], codec=_EXPORTED_CODEC)
 
         for_each(self.spark, self, draft)
         for name in {*self._root.names(), *drafts} - {_DATA, _VERSIONS}:
@@ -216,9 +219,16 @@ class TableStore(Mapping[str, DataFrame]):
     def _new_folder(self, name: str) -> str:
         return f"{_DATA}/{name}/{uuid.uuid4().hex}"
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        codec: str = _STORED_CODEC,
+    ) -> str:
         folder = self._new_folder(name)
-        rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=list(partition_by))
+        path = f"{self._root.path}/{folder}"
+        rows.write.parquet(path, partitionBy=list(partition_by), compression=codec)
         return folder
 
     def _write_buckets(self, name: str, rows: DataFrame, bucket: Column) -> list[str]:
