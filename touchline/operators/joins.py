@@ -13,9 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.operators.skew import TASK, crowded_keys, deal_by_range
+from touchline.sources.scratch import materialize
 
 # Repeats on both sides multiply, so a slice is far smaller than what a task could merely read.
 _ROWS_PER_SLICE = 10_000
+# A sieve has a 64-bit word for each key, up to 16 MB. With more keys it lets more rows through.
+_MAX_SIEVE_WORDS = 1 << 21
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -33,6 +36,23 @@ def matching_rows(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Dat
     return lookup(rows, others.select(*key).distinct(), key, "left_semi").select(rows.columns)
 
 
+def sieve(keys: DataFrame) -> Column:
+    """A condition that holds for all rows with one of the ``keys``, and for about 2% of the rest.
+
+    Put before the exact join, this bitmap of hashes keeps most rows out of its shuffle, also when
+    the keys are too many to broadcast. The rows must have the same columns, of the same types.
+    The keys are read more than once, so store them first.
+    """
+    size = min(keys.count() + 1, _MAX_SIEVE_WORDS)
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(size))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    blank = keys.sparkSession.range(size).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
+    words = blank.union(keys.select(word, bit)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+    return F.get(bitmap.scalar(), word.cast("int")).bitwiseAND(bit) != 0
+
+
 def orphan_rows(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """The rows whose value is not null and not among ``known``, a table of one column."""
     present = rows.where(F.col(column).isNotNull())

@@ -21,7 +21,7 @@ from touchline.operators.integrity import (
     key_uniqueness,
     orphan_counts,
 )
-from touchline.operators.joins import lookup, orphan_rows, orphan_rows_any
+from touchline.operators.joins import lookup, orphan_rows, orphan_rows_any, sieve
 from touchline.operators.reshape import union_all
 from touchline.sources.schemas import EDITION, SOURCE_TABLES
 from touchline.sources.scratch import materialize
@@ -139,13 +139,13 @@ def namesakes(dim_players: DataFrame) -> DataFrame:
 def one_sided_player_rows(sheets: DataFrame) -> DataFrame:
     """The keyed sheet rows without a partner on the other side, and whether they are all zero."""
     attacking = F.col("side") == ATTACK
-    # Stored first, so that Spark sees how few they are before it shuffles the sheets again.
     unpaired = materialize(
         sheets.groupBy(*APPEARANCE_KEY)
         .agg((F.bool_and(attacking) == F.bool_or(attacking)).alias("one_sided"))
         .where("one_sided")
     )
-    marked = sheets.join(unpaired, list(APPEARANCE_KEY), "left")
+    possible = sheets.where(F.col("match_no").isNull() | sieve(unpaired.select(*APPEARANCE_KEY)))
+    marked = possible.join(unpaired, list(APPEARANCE_KEY), "left")
     is_zero = [or_zero(name) == 0 for name in (*PLAYER_METRICS, "bcm")]
     return marked.where(F.col("one_sided") | F.col("match_no").isNull()).select(
         "side",
