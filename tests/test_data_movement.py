@@ -6,9 +6,10 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, frame, physical_plan, table
 from touchline.model.star import Model
 from touchline.operators import joins
+from touchline.plans import player_links
 from touchline.quality import audits
 from touchline.sources.schemas import SCHEMAS
 
@@ -47,3 +48,23 @@ def test_a_sieve_of_any_size_loses_no_key(spark, monkeypatch, words, most):
     monkeypatch.setattr(joins, "_MAX_SIEVE_WORDS", words)
     passed = spark.range(10_000).where(joins.sieve(spark.range(0, 10_000, 20))).collect()
     assert {row.id for row in passed} >= set(range(0, 10_000, 20)) and len(passed) <= most
+
+
+def test_mentions_are_resolved_in_two_shuffles(spark):
+    players = [(1, "ANA", "Öst"), (2, "ANA", "West"), (3, "BO", None)]
+    players = frame(spark, "player_id bigint, player_key string, team_name string", players)
+    named = [("ANA", "ost"), ("ANA", "Öst "), ("ANA", ""), ("BO", "x"), ("CY", "x"), ("", "x")]
+    mentions = [("scorer", *mention) for mention in named]
+    mentions = frame(spark, "link string, player_key string, team string", mentions)
+    resolved = player_links.resolve(mentions, players).where("first_spelling AND scorer > 0")
+    assert physical_plan(resolved).count("Exchange") == 2
+    assert_same_rows(
+        resolved.select("player_key", "team_key", "scorer", "candidates", "status", "player_id"),
+        [
+            ("ANA", "OST", 2, 2, "by_team", 1),
+            ("ANA", "", 1, 2, "ambiguous", None),
+            ("BO", "X", 1, 1, "by_name", 3),
+            ("CY", "X", 1, 0, "unregistered", None),
+            ("", "X", 1, 0, "unnamed", None),
+        ],
+    )

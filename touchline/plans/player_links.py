@@ -1,12 +1,10 @@
 """Giving the facts the ids of registered players, so that namesakes no longer multiply rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.numbers import or_zero
 from touchline.functions.text import blank_to_null, name_key
 from touchline.model.star import Model
-from touchline.operators.joins import lookup
 from touchline.operators.reshape import as_rows, evaluate_once, record
 from touchline.sources.scratch import workspace
 from touchline.sources.store import TableStore
@@ -15,6 +13,7 @@ LINKS = "player_links"
 REVIEW = "links_to_review"
 
 _NAME_AND_TEAM = ["player_key", "team_key"]
+_KINDS = ("appearance", "scorer", "assist")
 
 
 def link_facts(model: Model, target: str) -> TableStore:
@@ -23,30 +22,38 @@ def link_facts(model: Model, target: str) -> TableStore:
     An id is null where the name is missing, unregistered, or ambiguous even within the team.
     """
     store = TableStore.replacing(model.dim_players.sparkSession, target)
-    goals = evaluate_once(model.fact_goals, own=name_key("team"), other=name_key("opponent"))
-    scorers_team = F.when(F.col("is_own_goal"), F.col("other")).otherwise(F.col("own"))
-    appearance = _mention("appearance", "player_key", name_key("team_name"))
+    scorers_team = F.when(F.col("is_own_goal"), F.col("opponent")).otherwise(F.col("team"))
+    appearance = _mention("appearance", "player_key", F.col("team_name"))
     scorer = _mention("scorer", "scorer_key", scorers_team)
-    assist = _mention("assist", "assist_key", F.col("own"))
+    assist = _mention("assist", "assist_key", F.col("team"))
 
     with workspace(store.spark) as save:
-        appearances = save(model.fact_player_match.select("*", appearance))
-        goals = save(goals.select(*model.fact_goals.columns, scorer, assist))
-        in_goals = goals.select(as_rows([F.col("scorer"), F.col("assist")]))
-        mentions = appearances.select("appearance.*").unionByName(
+        appearances, goals = save(model.fact_player_match), save(model.fact_goals)
+        in_goals = goals.select(as_rows([scorer, assist]))
+        mentions = appearances.select(as_rows([appearance])).unionByName(
             in_goals.where("link != 'assist' OR player_key != ''")
         )
-        links = save(resolve(mentions, model.dim_players))
-        ids = links.select(F.struct("link", *_NAME_AND_TEAM), "player_id")
+        resolved = save(resolve(mentions, model.dim_players))
 
-        def with_id(rows: DataFrame, link: str, column: str) -> DataFrame:
-            return rows.join(ids.toDF(link, column), link, "left").drop(link)
+        def with_id(rows: DataFrame, link: str, mention: Column, column: str) -> DataFrame:
+            used = resolved.where((F.col(link) > 0) & F.col("player_id").isNotNull())
+            ids = used.select("player_key", "team", "player_id").toDF("_key", "_team", column)
+            same = [mention["player_key"] == F.col("_key"), mention["team"] == F.col("_team")]
+            return rows.join(ids, same, "left").drop("_key", "_team")
 
-        shown = links.withColumns({name: blank_to_null(F.col(name)) for name in _NAME_AND_TEAM})
+        counts = as_rows(record(link=link, mentions=F.col(link)) for link in _KINDS)
+        shown = (
+            resolved.where("first_spelling")
+            .select("*", counts)
+            .where(F.col("mentions") > 0)
+            .withColumns({name: blank_to_null(F.col(name)) for name in _NAME_AND_TEAM})
+            .select("link", *_NAME_AND_TEAM, "mentions", "candidates", "status", "player_id")
+        )
+        with_scorers = with_id(goals, "scorer", scorer, "scorer_id")
         store.replace_all(
             {
-                "fact_player_match": with_id(appearances, "appearance", "player_id"),
-                "fact_goals": with_id(with_id(goals, "scorer", "scorer_id"), "assist", "assist_id"),
+                "fact_player_match": with_id(appearances, "appearance", appearance, "player_id"),
+                "fact_goals": with_id(with_scorers, "assist", assist, "assist_id"),
                 LINKS: shown,
                 REVIEW: shown.where(F.col("status").isin("unregistered", "ambiguous")),
             }
@@ -56,36 +63,48 @@ def link_facts(model: Model, target: str) -> TableStore:
 
 
 def resolve(mentions: DataFrame, dim_players: DataFrame) -> DataFrame:
-    """Per link, player_key and team_key: its mentions, its candidates, and whom it stands for.
+    """Per player_key and spelling of a team: its candidates, and whom it stands for.
 
     A name with one holder is that player's, whatever the team; among namesakes the team decides.
-    An empty key matches nothing.
+    An empty key matches nothing. A column for each link counts the mentions under all spellings
+    with that team_key. Mentions and players are counted together first, so a window holds one row
+    for each team, however often a name occurs.
     """
-    players = evaluate_once(dim_players, key=F.col("player_key"), team_key=name_key("team_name"))
-    players = players.select("player_id", F.col("key").alias("player_key"), "team_key")
-    named = players.where(F.col("player_key") != "")
-    only_holder = F.when(F.count("*") == 1, F.min("player_id"))
-    by_name = named.groupBy("player_key").agg(
-        F.count("*").alias("candidates"), only_holder.alias("by_name")
+    registered = _mention("registered", "player_key", F.col("team_name"))
+    players = dim_players.select(as_rows([registered]), "player_id").where("player_key != ''")
+    counted = (
+        mentions.unionByName(players, allowMissingColumns=True)
+        .groupBy("player_key", "team")
+        .agg(
+            *[F.count_if(F.col("link") == link).alias(link) for link in (*_KINDS, "registered")],
+            F.min("player_id").alias("holder"),
+        )
+    )
+    of_name, in_team = Window.partitionBy("player_key"), Window.partitionBy(_NAME_AND_TEAM)
+    named = counted.withColumns(
+        {"candidates": F.sum("registered").over(of_name), "by_name": F.min("holder").over(of_name)}
+    )
+    teamed = named.withColumn("team_key", name_key("team")).select(
+        *_NAME_AND_TEAM,
+        "team",
+        "candidates",
+        "by_name",
+        *[F.sum(link).over(in_team).alias(link) for link in (*_KINDS, "registered")],
+        F.min("holder").over(in_team).alias("by_team"),
+        (F.col("team") == F.min("team").over(in_team)).alias("first_spelling"),
     )
-    team_mates = named.where(F.col("team_key") != "").groupBy(_NAME_AND_TEAM)
-    by_team = team_mates.agg(only_holder.alias("by_team"))
     status = (
         F.when(F.col("player_key") == "", "unnamed")
-        .when(F.col("candidates").isNull(), "unregistered")
-        .when(F.col("by_name").isNotNull(), "by_name")
-        .when(F.col("by_team").isNotNull(), "by_team")
+        .when(F.col("candidates") == 0, "unregistered")
+        .when(F.col("candidates") == 1, "by_name")
+        .when((F.col("team_key") != "") & (F.col("registered") == 1), "by_team")
         .otherwise("ambiguous")
     )
-    counted = mentions.groupBy("link", *_NAME_AND_TEAM).agg(F.count("*").alias("mentions"))
-    return lookup(lookup(counted, by_name, ["player_key"]), by_team, _NAME_AND_TEAM).select(
-        *counted.columns,
-        or_zero("candidates").alias("candidates"),
-        status.alias("status"),
-        F.coalesce("by_name", "by_team").alias("player_id"),
-    )
+    player_id = F.coalesce(*[F.when(status == way, F.col(way)) for way in ("by_name", "by_team")])
+    resolved = teamed.withColumns({"status": status, "player_id": player_id})
+    return resolved.drop("registered", "by_name", "by_team")
 
 
-def _mention(link: str, player_key: str, team_key: Column) -> Column:
-    key = F.coalesce(player_key, F.lit(""))
-    return record(link=link, player_key=key, team_key=team_key).alias(link)
+def _mention(link: str, player_key: str, team: Column) -> Column:
+    key, team = F.coalesce(player_key, F.lit("")), F.coalesce(team, F.lit(""))
+    return record(link=link, player_key=key, team=team)
