@@ -227,3 +227,13 @@ def test_each_task_writes_its_own_rows_under_a_header(spark, tmp_path, least):
     files = sorted(file.read_text().split() for file in (tmp_path / "t.csv").glob("part-*"))
     filled = [["id", str(n), str(n + 1)] for n in range(least, 6, 2)]
     assert files == [["id"]] * (least > 0) + filled
+
+
+def test_gzipped_files_are_bounded_and_give_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("touchline.sources.csv_files._ROWS_PER_FILE", 2)
+    rows = frame(spark, "id int, name string", AWKWARD_ROWS).coalesce(1)
+    write_csv(rows, str(tmp_path / "t.csv"), ["name"], compression="gzip")
+    assert len(list((tmp_path / "t.csv").glob("part-*.gz"))) == 3
+    files = CsvFiles(spark, str(tmp_path / "t.csv"))
+    assert files.records == len(AWKWARD_ROWS)
+    assert_same_rows(files.read(rows.schema, ["name"]), AWKWARD_ROWS)

@@ -182,12 +182,15 @@ def _parse_or_fail(field: StructField) -> Column:
     return F.when(text.isNotNull(), value)
 
 
-def export_csv(spark: SparkSession, tables: Tables, folder: str) -> None:
+def export_csv(
+    spark: SparkSession, tables: Tables, folder: str, compression: str | None = None
+) -> None:
     """Hand the ten source tables over as CSV in a new folder, with their row counts."""
     counts = {}
 
     def export(name: str) -> None:
-        counts[name] = write_csv(tables[name], f"{folder}/{name}.csv", SOURCE_TABLES[name].required)
+        path, required = f"{folder}/{name}.csv", SOURCE_TABLES[name].required
+        counts[name] = write_csv(tables[name], path, required, compression)
 
     for_each(spark, SOURCE_TABLES, export)
     Location(spark, f"{folder}/{_ROW_COUNTS}").create_text(json.dumps(counts, sort_keys=True))
