@@ -9,12 +9,15 @@ import pytest
 from tests.support import assert_same_rows, frame, physical_plan, table
 from touchline.model.star import Model
 from touchline.operators import joins
-from touchline.plans import player_links
+from touchline.plans import player_links, validate
 from touchline.quality import audits
 from touchline.sources.schemas import SCHEMAS
+from touchline.sources.scratch import materialize
 
 SIZE = 2000
 SHEET = [{"player_name": f"P{n}", "team_name": "A", "match_no": n // 2} for n in range(SIZE)]
+EDITION = {"competition_id": 1, "year": 2000}
+MATCHES = [EDITION | {"match_no": n} for n in range(SIZE // 2)]
 
 
 @pytest.fixture(autouse=True)
@@ -68,3 +71,22 @@ def test_mentions_are_resolved_in_two_shuffles(spark):
             ("", "X", 1, 0, "unnamed", None),
         ],
     )
+
+
+def test_only_suspect_players_reach_the_joins_of_the_validation(spark):
+    players = [{"player_id": n, "player_name": f"P{n or 1}"} for n in range(SIZE)]
+    scored = [row | {"goals": int(row["player_name"] in ("P2", "P3"))} for row in SHEET]
+    claims = [(f"P{n}", int(n in (3, 4))) for n in range(SIZE)] + [("p3", 0), ("absent", 1)]
+    totals = [EDITION | {"player": name, "goals": goals} for name, goals in claims]
+    model = model_of(
+        spark, players=players, attack_stats=scored, match_results=MATCHES, player_totals=totals
+    )
+    stored = {name: materialize(model[name]) for name in ("fact_player_match", "repaired_matches")}
+    found = validate.offending_rows(Model(model.tables | stored))
+    assert shuffled_rows(found["player_keys"]) < SIZE / 5
+    assert shuffled_rows(found["orphan_players"]) < SIZE / 5
+    assert shuffled_rows(found["player_goals"]) < len(MATCHES) + SIZE / 5
+    assert_same_rows(found["player_keys"].select("player_id"), [(1,)])
+    assert_same_rows(found["orphan_players"].select("player_key"), [("P0",)])
+    differing = found["player_goals"].select("player", "computed", "official")
+    assert_same_rows(differing, [("P2", 1, 0), ("p3", 1, 0), ("P4", 0, 1)])

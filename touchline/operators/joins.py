@@ -53,6 +53,15 @@ def sieve(keys: DataFrame) -> Column:
     return F.get(bitmap.scalar(), word.cast("int")).bitwiseAND(bit) != 0
 
 
+def possible_orphans(rows: DataFrame, column: str, known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The parts of two large stored tables that give the same ``orphan_rows`` as the whole."""
+    known = known.toDF(column)
+    values = rows.select(column, F.lit(False).alias("_known")).union(known.select("*", F.lit(True)))
+    unknown = values.groupBy(column).agg(F.bool_or("_known").alias("_known")).where("NOT _known")
+    suspect = sieve(materialize(unknown.select(column)))
+    return rows.where(suspect), known.where(suspect)
+
+
 def orphan_rows(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
     """The rows whose value is not null and not among ``known``, a table of one column."""
     present = rows.where(F.col(column).isNotNull())

@@ -9,7 +9,7 @@ from touchline.functions.text import is_garbled
 from touchline.model.player_facts import APPEARANCE_KEY
 from touchline.model.star import Model
 from touchline.operators.integrity import join_coverage, key_uniqueness, row_counts
-from touchline.operators.joins import orphan_rows
+from touchline.operators.joins import orphan_rows, possible_orphans
 from touchline.operators.reshape import union_all
 from touchline.plans.repair import stage_repairs
 from touchline.quality import audits, reconciliation, spellings
@@ -25,17 +25,21 @@ def offending_rows(model: Model) -> dict[str, DataFrame]:
     """The rows that fail each validation, by the name of the check."""
     tables, matches, players = model.tables, model.repaired_matches, model.dim_players
     player_facts = model.fact_player_match
+    doubtful, known = possible_orphans(player_facts, "player_key", players.select("player_key"))
+    scorers, totals = reconciliation.disputed_scorers(
+        player_facts, matches, tables["player_totals"]
+    )
     return {
         "goal_types": spellings.miscased_goals(model.repaired_goals),
         "stadiums": audits.unknown_stadium_matches(matches, tables["venues"]),
         "teams": audits.unknown_team_matches(matches, tables["teams"]),
         "player_keys": audits.namesakes(players).where("player_id != first_player_id"),
-        "orphan_players": orphan_rows(player_facts, "player_key", players.select("player_key")),
+        "orphan_players": orphan_rows(doubtful, "player_key", known),
         "team_stats": model.fact_team_match.where(F.col("possession").isNull()),
         "team_shots": reconciliation.team_shots(
             tables["match_stats"], matches, tables["team_totals"]
         ),
-        "player_goals": reconciliation.player_goals(player_facts, matches, tables["player_totals"]),
+        "player_goals": reconciliation.player_goals(scorers, matches, totals),
     }
 
 

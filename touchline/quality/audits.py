@@ -128,12 +128,13 @@ def team_stats_coverage(model: Model) -> DataFrame:
 
 def namesakes(dim_players: DataFrame) -> DataFrame:
     """The players who share their key, with its number of ``entities`` and ``first_player_id``."""
-    shared = (
+    shared = materialize(
         dim_players.groupBy("player_key")
         .agg(F.count("*").alias("entities"), F.min("player_id").alias("first_player_id"))
         .where(F.col("entities") > 1)
     )
-    return lookup(dim_players, shared, ["player_key"], "inner")
+    possible = dim_players.where(sieve(shared.select("player_key")))
+    return lookup(possible, shared, ["player_key"], "inner")
 
 
 def one_sided_player_rows(sheets: DataFrame) -> DataFrame:

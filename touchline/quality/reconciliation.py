@@ -10,10 +10,11 @@ from touchline.model.dimensions import with_match
 from touchline.model.player_facts import APPEARANCE_KEY
 from touchline.model.team_facts import TEAM_STATISTICS
 from touchline.model.terms import PLAYER_METRICS, match_goals, match_is_scored
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, sieve
 from touchline.operators.reconcile import disagreements, discrepancies
 from touchline.operators.reshape import as_rows, evaluate_once, record
 from touchline.sources.schemas import EDITION
+from touchline.sources.scratch import materialize
 
 _TEAM_KEY = (*EDITION, "team")
 _PLAYER_KEY = (*EDITION, "player_key")
@@ -45,6 +46,26 @@ def player_goals(facts: DataFrame, matches: DataFrame, player_totals: DataFrame)
     return disagreements(computed, control, _PLAYER_KEY, "goals", ["player"]).drop("player_key")
 
 
+def disputed_scorers(
+    facts: DataFrame, matches: DataFrame, player_totals: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The parts of a stored fact and of the totals that give the same ``player_goals`` as all.
+
+    Most fact rows add nothing to a sum of goals, so the others suffice to tell which totals hold.
+    """
+    scored = with_match(facts.where(F.col("goals") != 0), matches).select(*_PLAYER_KEY, "goals")
+    claims = _keyed(player_totals).select(*_PLAYER_KEY, F.col("goals").alias("official"))
+    differs = (F.min("official") != total("goals")) | (F.max("official") != total("goals"))
+    disputed = (
+        claims.unionByName(scored, allowMissingColumns=True)
+        .groupBy(*_PLAYER_KEY)
+        .agg(differs.alias("differs"))
+        .where("differs")
+    )
+    suspect = sieve(materialize(disputed.select("player_key")))
+    return facts.where(suspect), _keyed(player_totals).where(suspect).drop("player_key")
+
+
 def all_player_totals(facts: DataFrame, matches: DataFrame, player_totals: DataFrame) -> DataFrame:
     """Every discrepancy between the player fact and the provider's player totals."""
     computed = _per_edition(facts, matches).withColumnRenamed("gk_saves", "saves")
