@@ -4,15 +4,17 @@ import io
 import re
 from contextlib import redirect_stdout
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_same_rows, frame, physical_plan, table
 from touchline.model.star import Model
 from touchline.operators import joins
-from touchline.plans import player_links, validate
+from touchline.plans import player_links, publish, validate
 from touchline.quality import audits
 from touchline.sources.schemas import SCHEMAS
 from touchline.sources.scratch import materialize
+from touchline.sources.store import TableStore
 
 SIZE = 2000
 SHEET = [{"player_name": f"P{n}", "team_name": "A", "match_no": n // 2} for n in range(SIZE)]
@@ -90,3 +92,16 @@ def test_only_suspect_players_reach_the_joins_of_the_validation(spark):
     assert_same_rows(found["orphan_players"].select("player_key"), [("P0",)])
     differing = found["player_goals"].select("player", "computed", "official")
     assert_same_rows(differing, [("P2", 1, 0), ("p3", 1, 0), ("P4", 0, 1)])
+
+
+def unbroken_runs(files):
+    """The number of runs of consecutive match numbers in the files."""
+    numbers = [pq.read_table(file)["match_no"].to_numpy() for file in files]
+    return sum(1 + (abs(own[1:] - own[:-1]) > 1).sum() for own in numbers if len(own))
+
+
+def test_the_published_player_fact_keeps_neighbouring_matches_together(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    model = model_of(spark, attack_stats=SHEET[::-1], defence_stats=SHEET)
+    publish.stage_star(model, TableStore(spark, tmp_path))
+    assert unbroken_runs(tmp_path.glob("_data/fact_player_match/*/*.parquet")) in (1, 2)
