@@ -105,3 +105,13 @@ def test_the_published_player_fact_keeps_neighbouring_matches_together(spark, se
     model = model_of(spark, attack_stats=SHEET[::-1], defence_stats=SHEET)
     publish.stage_star(model, TableStore(spark, tmp_path))
     assert unbroken_runs(tmp_path.glob("_data/fact_player_match/*/*.parquet")) in (1, 2)
+
+
+def test_tallies_meet_their_matches_in_one_shuffle_of_each(spark):
+    odd = [SHEET[0], {"player_name": "P0"}, {"player_name": "P0", "match_no": -1}]
+    model = model_of(spark, attack_stats=SHEET + odd, defence_stats=SHEET, match_results=MATCHES)
+    model = Model(model.tables | {"repaired_matches": model["match_results"]})
+    tallies = model.tallies_with(["year"])
+    assert physical_plan(tallies).count("Exchange") == 2
+    years = model["match_results"].select("match_no", "year")
+    assert_same_rows(tallies, model.player_tallies.join(years, "match_no"))

@@ -1,5 +1,7 @@
 """Merging the attacking and the defensive sheet into what a player did in a match."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,14 +76,14 @@ def roll_up(facts: DataFrame) -> DataFrame:
     )
 
 
-def appearances(sheets: DataFrame) -> DataFrame:
+def appearances(sheets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``roll_up`` of the player fact, computed from the keyed sheets without building the fact.
 
     Where m attack rows meet n defence rows, the fact has m * n rows, in which each attack value
     occurs n times and each defence value m times. So one aggregation replaces the join, and no
-    number of repeats makes it produce pairs.
+    number of repeats makes it produce pairs. The columns to ``keep`` must follow from the key.
     """
-    sums = sheets.groupBy(*APPEARANCE_KEY).agg(
+    sums = sheets.groupBy(*keep, *APPEARANCE_KEY).agg(
         *[F.count_if(F.col("side") == side).alias(side) for side in (ATTACK, DEFENCE)],
         *[total(name).cast(_sum_type(name)).alias(name) for name in PLAYER_METRICS],
     )
@@ -100,6 +102,7 @@ def appearances(sheets: DataFrame) -> DataFrame:
         .alias("fact_rows"),
         *[repeated(name, defence_rows) for name in ATTACK_METRICS],
         *[repeated(name, attack_rows) for name in DEFENCE_METRICS],
+        *keep,
     )
 
 

@@ -1,12 +1,12 @@
 """The whole model over one set of tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.model import benchmarks, dimensions, goal_facts, player_facts, repairs, team_facts
-from touchline.operators.skew import co_locate
+from touchline.operators.skew import TASK, co_locate, deal_by_range, is_even
 from touchline.sources.schemas import EDITION
 from touchline.sources.tables import Tables, open_tables
 
@@ -135,6 +135,18 @@ class Model:
             return self.player_tallies
         return self.appearances_by_match
 
+    def tallies_with(self, columns: Sequence[str]) -> DataFrame:
+        """``player_tallies`` with columns of their match, for sums over neighbouring matches."""
+        matches, key = self.repaired_matches.select("match_no", *columns), ["match_no"]
+        if "fact_player_match" not in self.tables:
+            sheets = player_facts.stack_sheets(self["attack_stats"], self["defence_stats"])
+            sheets = sheets.where(F.col("match_no").isNotNull())
+            if is_even(sheets, key):
+                sheets, matches = deal_by_range([sheets, matches], key)
+                tallies = player_facts.appearances(player_facts.keyed_sheets(sheets), [TASK])
+                return tallies.join(matches, [TASK, *key]).drop(TASK)
+        return dimensions.with_match(self.player_tallies, matches, columns)
+
     @_stored_or_derived
     def fact_goals(self) -> DataFrame:
         return goal_facts.fact_goals(self.repaired_goals)

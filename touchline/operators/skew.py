@@ -53,6 +53,11 @@ def crowded_keys(
     return None if crowded.isEmpty() else materialize(crowded)
 
 
+def is_even(rows: DataFrame, key: Sequence[str], rows_per_task: int = _ROWS_PER_TASK) -> bool:
+    """Whether a sample shows no key with more than ``rows_per_task``."""
+    return crowded_keys({"_rows": rows}, key, rows_per_task) is None
+
+
 def co_locate(
     rows: DataFrame, key: Sequence[str], rows_per_task: int = _ROWS_PER_TASK
 ) -> DataFrame:
@@ -61,8 +66,7 @@ def co_locate(
     If a sample shows a key with more than ``rows_per_task``, the rows are left as they are, and
     each later step reduces or splits that key in a shuffle of its own.
     """
-    is_even = crowded_keys({"_rows": rows}, key, rows_per_task) is None
-    return rows.repartition(*key) if is_even else rows
+    return rows.repartition(*key) if is_even(rows, key, rows_per_task) else rows
 
 
 def deal_by_range(

@@ -36,9 +36,11 @@ def key_findings(model: Model, selections: Mapping[str, PlayerFilter], save: Sav
     matches = save(model.repaired_matches)
     model = Model(ChainMap({"repaired_matches": matches}, model.tables))
     staged, players = [*EDITION, "match_type"], model.dim_players
-    team_matches = save(model.team_matches)
-    goals = save(with_match(model.fact_goals, matches, staged))
-    per_stage = with_match(model.tallies_by_match, matches, staged).groupBy(*staged, "player_key")
+    results = ("possession", "outcome", "goals_for", "goals_against")
+    team_matches = save(model.team_matches.select(*staged, *results))
+    goals = model.fact_goals.select("match_no", "minute_bucket", "assist_key")
+    goals = save(with_match(goals, matches, staged))
+    per_stage = model.tallies_with(staged).groupBy(*staged, "player_key")
     deltas = per_stage.agg((F.sum("goals") - F.sum("xg")).alias("delta"))
     deltas = save(matching_rows(deltas, players, ["player_key"]))
 
