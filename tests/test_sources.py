@@ -85,6 +85,14 @@ def test_only_the_written_buckets_are_replaced(spark, tmp_path):
     assert ids(store.read_buckets("t", {7})) == []
 
 
+def test_gathered_rows_are_written_by_the_tasks_that_hold_them(spark, tmp_path):
+    store, tens = TableStore(spark, tmp_path), F.floor(F.col("id") / 10)
+    rows = spark.range(0, 20, numPartitions=4)
+    assert store.replace_buckets("t", rows, tens, gathered=True) == {0, 1}
+    assert len(store["t"].inputFiles()) == 4
+    assert ids(store.read_buckets("t", {1})) == list(range(10, 20))
+
+
 def test_tables_are_stored_densely_and_exported_for_any_reader(spark, tmp_path):
     def codecs(pattern):
         files = map(pq.read_metadata, tmp_path.glob(pattern))

@@ -48,6 +48,11 @@ def buckets_of(rows: DataFrame, bucket: Column) -> set[int]:
     return {row[0] for row in rows.select(bucket).distinct().collect()}
 
 
+def gather(rows: DataFrame, bucket: Column) -> DataFrame:
+    """Bring the rows of each bucket into one task, or into several if it is large."""
+    return rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET).drop(_BUCKET)
+
+
 def _bucket_number(folder: str) -> int | None:
     return int(folder.rpartition("=")[2]) if "=" in folder else None
 
@@ -133,14 +138,20 @@ class TableStore(Mapping[str, DataFrame]):
         return touched
 
     def replace_buckets(
-        self, name: str, rows: DataFrame, bucket: Column, also: Collection[int] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        bucket: Column,
+        also: Collection[int] = (),
+        gathered: bool = False,
     ) -> set[int]:
         """Replace just the buckets that the rows fall into, and return their numbers.
 
         ``bucket`` must be a non-null integer. A large bucket is written by several tasks. Those
-        listed in ``also`` are replaced even if that leaves them empty.
+        listed in ``also`` are replaced even if that leaves them empty. Rows that are ``gathered``,
+        each bucket in a few tasks, are written without a shuffle.
         """
-        written = self._write_buckets(name, rows, bucket)
+        written = self._write_buckets(name, rows, bucket, gathered)
         buckets = {*map(_bucket_number, written), *also}
         kept = [f for f in self._folders(name) if _bucket_number(f) not in buckets]
         self._record(name, rows, kept + written)
@@ -231,9 +242,11 @@ class TableStore(Mapping[str, DataFrame]):
         rows.write.parquet(path, partitionBy=list(partition_by), compression=codec)
         return folder
 
-    def _write_buckets(self, name: str, rows: DataFrame, bucket: Column) -> list[str]:
-        spread = rows.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-        folder = self._write(name, spread, [_BUCKET])
+    def _write_buckets(
+        self, name: str, rows: DataFrame, bucket: Column, gathered: bool = False
+    ) -> list[str]:
+        rows = rows if gathered else gather(rows, bucket)
+        folder = self._write(name, rows.withColumn(_BUCKET, bucket), [_BUCKET])
         entries = (self._root / folder).names()
         return [f"{folder}/{entry}" for entry in entries if entry.startswith(_BUCKET)]
 

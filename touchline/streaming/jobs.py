@@ -19,7 +19,7 @@ from touchline.sources.buckets import match_bucket, upsert
 from touchline.sources.concurrency import for_each
 from touchline.sources.schemas import EDITION
 from touchline.sources.scratch import workspace
-from touchline.sources.store import TableStore
+from touchline.sources.store import TableStore, gather
 from touchline.streaming.runner import StreamJob
 
 _SUMMARY_BUCKETS = 16
@@ -98,10 +98,11 @@ def merged_player_facts(attack: DataFrame, defence: DataFrame, target: str) -> S
                 matches = save(arrived.select("match_no").distinct())
                 kept = lookup(store.read_buckets(name, touched), matches, ["match_no"], "left_anti")
                 changed = save(matching_rows(sheets, matches, ["match_no"]))
-                facts = player_facts.merge_sheets(changed).unionByName(kept)
+                facts = player_facts.merge_sheets(changed).unionByName(gather(kept, bucket))
             else:
                 facts = player_facts.merge_sheets(sheets)
-            store.replace_buckets(name, facts, bucket)
+            # The merge leaves its rows in ranges of matches, as the buckets are.
+            store.replace_buckets(name, facts, bucket, gathered=True)
         store.append(name, player_facts.unpaired(batch.where(F.col("match_no").isNull())))
 
     return StreamJob(player_facts.stack_sheets(attack, defence), target, update)
