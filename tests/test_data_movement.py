@@ -115,3 +115,12 @@ def test_tallies_meet_their_matches_in_one_shuffle_of_each(spark):
     assert physical_plan(tallies).count("Exchange") == 2
     years = model["match_results"].select("match_no", "year")
     assert_same_rows(tallies, model.player_tallies.join(years, "match_no"))
+
+
+def test_the_exported_player_fact_keeps_neighbouring_matches_together(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    model = model_of(spark, attack_stats=SHEET, defence_stats=SHEET)
+    store = TableStore(spark, tmp_path)
+    store.replace("fact", model.fact_player_match)
+    store.export()
+    assert unbroken_runs(tmp_path.glob("fact/*.parquet")) in (1, 2)
