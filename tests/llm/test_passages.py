@@ -4,12 +4,17 @@ import re
 from itertools import groupby, pairwise
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from tests.llm.corpus import documents, prose, stored_rows, write_corpus
 from tests.support import assert_same_rows, frame
-from touchline.llm import queries
+from touchline.llm import occurrences, queries
 from touchline.llm.passages import remove_repeats
+from touchline.llm.rows import ROW_KEY_TYPE
+from touchline.llm.words import PlacedWords, PlainWords
 
 
 def cleaned(spark, texts, *options):
@@ -148,3 +153,24 @@ def test_null_ids_come_last_and_repeated_rows_are_one_document(spark):
         result.selectExpr("doc_id", "text", "get(removed, 0).first_doc_id"),
         [(5, known, None), (5, known, None), (None, "a b", 5), (None, f"{unknown} c ", None)],
     )
+
+
+def test_the_words_of_a_batch_are_those_of_each_text():
+    # Made up for the test: odd spaces, wide stops and letters whose lower case is longer.
+    dice = Random(1)
+    texts = ["".join(dice.choices("aBΣİ😀.。！ \n\t\x1c\xa0\u3000", k=n % 30)) for n in range(300)]
+    placed, plain = PlacedWords(texts, "。！"), PlainWords(texts, "。！")
+    for n, (first, end) in enumerate(pairwise(placed.bounds)):
+        starts = [word.start() for word in re.finditer(r"[^\s。！]+[。！]?|[。！]", texts[n])]
+        assert placed.offsets(n, np.arange(first, end + 1)).tolist() == [*starts, len(texts[n])]
+        if starts:
+            digest = xxhash.xxh3_128_digest(" ".join(texts[n].lower().split()).encode())
+            assert plain.digests(np.array([first]), np.array([end])).tobytes() == digest
+
+
+def test_a_block_stores_each_digest_once_with_its_first_document():
+    keys = pa.array([{"no_id": False, "doc_id": n, "content": 0} for n in (9, 4)], ROW_KEY_TYPE)
+    marks = np.zeros(100, occurrences.MARK)
+    marks["key"], marks["start"] = np.arange(100) % 3, np.arange(100)
+    block = occurrences._as_block(0, [(keys, marks, np.array([50, 50]))], any_wording=False)
+    assert block["size"].to_pylist() == [0, 3]

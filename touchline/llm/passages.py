@@ -4,31 +4,30 @@ Texts are cut into units, and each unit is normalised and hashed. Of all units w
 first stays: that of the first document, and there the first by offset.
 """
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from touchline.llm.arrays import bounds_of
 from touchline.llm.occurrences import MARK, SHARED, shared_marks, small_batches
 from touchline.llm.rows import row_key
 from touchline.llm.stretches import shared_windows
+from touchline.llm.words import PlacedWords, PlainWords
 from touchline.sources.scratch import materialize, workspace
 
-# What ends a unit. A line break also ends a sentence, so sentences are lines cut further; they
-# find a passage that was pasted into the middle of a line.
-UNIT_ENDS = {
-    "paragraph": r"\n[^\S\n]*\n\s*",
-    "line": r"\n\s*",
-    "sentence": r"[\n。！？.!?](?:(?<![.!?])|\s)\s*",
-}
+# How many line feeds between two words end a unit. One also ends a sentence, so sentences are lines
+# cut further; they find a passage that was pasted into the middle of a line.
+UNIT_ENDS = {"paragraph": 2, "line": 1, "sentence": 1}
+# The first end a sentence if white space follows, the second wherever they stand.
+_STOPS = ".!?"
+_WIDE_STOPS = "。！？"
 
 _RESULT = (
     "doc_id bigint, removed_chars bigint, removed_words bigint, "
@@ -72,18 +71,39 @@ def _units(unit: str, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
     Sentences are guarded: they recur by chance, so they go only in a run that is long enough.
     """
-    kinds = list(UNIT_ENDS) if unit == "sentence" else [unit]
-    unit_ends = [(re.compile(UNIT_ENDS[kind]), kind == "sentence") for kind in kinds]
-    marks, bounds = [], [0]
-    for text in rows["text"].fill_null("").to_pylist():
-        for unit_end, guarded in unit_ends:
-            for start, end in pairwise([0, *map(re.Match.end, unit_end.finditer(text)), len(text)]):
-                if words := text[start:end].lower().split():
-                    # The seed keeps a line from repeating a sentence inside another line.
-                    digest = xxhash.xxh3_128_digest(" ".join(words).encode(), guarded)
-                    marks.append((digest, 0, start, end, guarded))
-        bounds.append(len(marks))
-    return np.array(marks, MARK), np.array(bounds)
+    texts = rows["text"].fill_null("").to_pylist()
+    kinds, stops = (list(UNIT_ENDS), _WIDE_STOPS) if unit == "sentence" else ([unit], "")
+    words, plain = PlacedWords(texts, stops), PlainWords(texts, stops)
+    feeds, count = _line_feeds_before(words), len(words.starts)
+    parts, places = [], []
+    for kind in kinds:
+        guarded, broken = kind == "sentence", feeds >= UNIT_ENDS[kind]
+        cut = broken.copy()
+        if guarded:
+            last_codes = words.codes[words.ends - 1]
+            cut[1:] |= np.isin(last_codes, list(map(ord, _STOPS + stops)), kind="sort")
+        cut[words.bounds] = True
+        firsts, ends = np.flatnonzero(cut[:count]), np.flatnonzero(cut[1:]) + 1
+        owners = np.searchsorted(words.bounds, firsts, "right") - 1
+        opens_text = (firsts == words.bounds[owners]) & ~broken[firsts]
+        marks = np.zeros(len(firsts), MARK)
+        # The seed keeps a line from repeating a sentence inside another line.
+        marks["key"], marks["wording"] = plain.digests(firsts, ends, int(guarded)).T
+        marks["start"] = np.where(opens_text, 0, words.offsets(owners, firsts))
+        marks["end"], marks["guarded"] = words.offsets(owners, ends), guarded
+        parts.append(marks)
+        places.append(owners)
+    owners = np.concatenate(places)
+    order = np.argsort(owners, kind="stable")
+    return np.concatenate(parts).take(order), bounds_of(np.bincount(owners, minlength=len(texts)))
+
+
+def _line_feeds_before(words: PlacedWords) -> np.ndarray:
+    """For each word and the end, the line feeds in the white space before it in its own text."""
+    feeds = np.flatnonzero(words.codes == ord("\n"))
+    following = np.searchsorted(words.starts, feeds)
+    same_text = following < words.bounds[np.searchsorted(words.text_starts, feeds, "right")]
+    return np.bincount(following[same_text], minlength=len(words.starts) + 1)
 
 
 def _rewrite(
@@ -103,15 +123,21 @@ def _runs(repeats: np.ndarray) -> list[tuple[int, int, slice]]:
     return [(starts.item(a), reach.item(b - 1), slice(a, b)) for a, b in pairwise(cuts)]
 
 
-def _without(min_words: int, doc_id: int | None, text: str | None, marks: list | None) -> dict:
-    text, shared = text or "", np.frombuffer(b"".join(marks or ()), SHARED)
-    repeats = shared.compress(shared["later"])
+def _removable(min_words: int, text: str, repeats: np.ndarray) -> np.ndarray:
+    """The repeats that are not guarded or whose run is long enough, by start."""
     repeats = repeats.take(np.lexsort([repeats["doc_id"], repeats["no_id"], repeats["start"]]))
     goes = ~repeats["guarded"]
     for start, end, members in _runs(repeats):
         if len(text[start:end].split(None, min_words)) >= min_words:
             goes[members] = True
-    repeats = repeats.compress(goes)
+    return repeats.compress(goes)
+
+
+def _without(min_words: int, doc_id: int | None, text: str | None, marks: list | None) -> dict:
+    text, shared = text or "", np.frombuffer(b"".join(marks or ()), SHARED)
+    repeats = shared.compress(shared["later"])
+    if len(repeats):
+        repeats = _removable(min_words, text, repeats)
 
     lengths = repeats["end"] - repeats["start"]
     removed, kept, removed_words, position = [], [], 0, 0

@@ -6,59 +6,52 @@ whose anchor occurs once, and stretches that are all the same under one anchor r
 Only the other stretches are compared window by window.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 
 from touchline.llm.arrays import Texts, bounds_of, ranges, shingles, starts_run
 from touchline.llm.occurrences import MARK, SHARED, shared_marks, unpacked
+from touchline.llm.words import PlacedWords, PlainWords
 from touchline.sources.scratch import Save
 
-# No white space follows U+3000, so the last entry stands for all higher code points.
-_IN_WORD = np.array([not chr(code).isspace() for code in range(0x3002)])
-
 
 def shared_windows(keyed: DataFrame, width: int, save: Save) -> DataFrame:
     """The ``shared_marks`` that cover all recurring windows, whatever their case and spacing."""
-    stretches = shared_marks(keyed, partial(_stretches, width), save)
+    stretches = shared_marks(keyed, partial(_stretches, width), save, any_wording=True)
     return shared_marks(keyed.join(stretches, "row_key"), partial(_windows, width), save)
 
 
-def _normalised(texts: list[str | None]) -> Texts:
-    joined = [" ".join((text or "").lower().split()) for text in texts]
-    return Texts(pa.array(joined, pa.large_string()))
-
-
-def _digests(plain: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    spans = zip(starts.tolist(), ends.tolist())
-    digests = [xxhash.xxh3_128_digest(plain.buffer[start:end]) for start, end in spans]
-    return np.frombuffer(b"".join(digests), MARK["key"])
+def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
 
 
 def _stretches(width: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """A mark for each stretch, keyed by its anchor. Its offsets count words."""
-    plain = _normalised(rows["text"].to_pylist())
-    starts, ends, bounds = plain.runs()
+    plain = PlainWords(rows["text"].fill_null("").to_pylist())
+    starts, ends, bounds = plain.starts, plain.ends, plain.bounds
     counts = np.maximum(np.diff(bounds) - (width - 1), 0)
     windows, places = ranges(bounds[:-1], counts), ranges(0, counts)
 
     # Longer shingles agree less often by chance, shorter ones make fewer stretches.
     length = max(1, width // 3)
-    hashes, _ = shingles(plain.hashes(starts, ends), np.array([0, len(starts)]), length)
+    word_hashes = Texts(pa.array([plain.buffer], pa.large_binary())).hashes(starts, ends)
+    hashes, _ = shingles(word_hashes, np.array([0, len(starts)]), length)
     hashes = np.pad(hashes, (0, width))
-    shifted = (hashes[at : at + len(starts)] for at in range(width - length + 1))
-    anchors = reduce(np.minimum, shifted)[windows]
+    anchors = _sliding_least(hashes, width - length + 1)[windows]
 
     # Of equal least hashes the leftmost counts, so no stretch holds the same window twice.
     anchor_left = hashes[windows - 1] == anchors
     opens = np.flatnonzero((places == 0) | starts_run(anchors) | anchor_left)
     firsts, words = windows[opens], np.diff(opens, append=len(windows)) + (width - 1)
     marks = np.zeros(len(opens), MARK)
-    marks["key"] = np.repeat(anchors[opens], 2).view(MARK["key"])
-    marks["wording"] = _digests(plain, starts[firsts], ends[firsts + words - 1]).view("<u8")[::2]
+    marks["key"], marks["wording"] = anchors[opens], plain.digests(firsts, firsts + words)[:, 0]
     marks["start"], marks["end"] = places[opens], places[opens] + words
     return marks, np.searchsorted(opens, bounds_of(counts))
 
@@ -69,8 +62,7 @@ def _windows(width: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     The offsets count code points, and include the white space after the last word.
     """
     texts = rows["text"].to_pylist()
-    plain = _normalised(texts)
-    words = plain.runs()
+    words = PlacedWords(texts)
     stretches, bounds = unpacked(rows["marks"], SHARED)
     sizes = stretches["end"] - stretches["start"]
     lengths = np.where(stretches["varies"], width, sizes)
@@ -79,12 +71,7 @@ def _windows(width: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     firsts = words.bounds[owners] + ranges(stretches["start"], counts)
     ends = firsts + np.repeat(lengths, counts)
 
-    codes = np.frombuffer("\n".join(texts).encode("utf-32-le"), "<u4")
-    edges = np.flatnonzero(np.diff(_IN_WORD.take(codes, mode="clip"), prepend=False))
-    word_starts = np.append(edges[::2], len(codes))
-    text_starts = bounds_of([len(text) + 1 for text in texts])
     marks = np.zeros(len(firsts), MARK)
-    marks["key"] = _digests(plain, words.starts[firsts], words.ends[ends - 1])
-    marks["start"] = word_starts[firsts] - text_starts[owners]
-    marks["end"] = np.minimum(word_starts[ends], text_starts[owners + 1] - 1) - text_starts[owners]
+    marks["key"], marks["wording"] = PlainWords(texts).digests(firsts, ends).T
+    marks["start"], marks["end"] = words.offsets(owners, firsts), words.offsets(owners, ends)
     return marks, bounds_of(counts)[bounds]
