@@ -124,3 +124,44 @@ def test_the_exported_player_fact_keeps_neighbouring_matches_together(spark, set
     store.replace("fact", model.fact_player_match)
     store.export()
     assert unbroken_runs(tmp_path.glob("fact/*.parquet")) in (1, 2)
+
+
+def test_only_rows_that_may_have_a_fix_are_shuffled_for_storing(spark):
+    matches = [EDITION | {"match_no": n, "home_team": f"T{n}"} for n in range(SIZE)]
+    matches[8] |= {"away_team": "T7", "winner": "T7", "stadium": "T7"}
+    matches[9] |= {"stadium": "Old Park"}
+    fixes = [
+        {"fix_id": 1, "kind": "team", "wrong_name": "T7", "right_name": "A"},
+        {"fix_id": 2, "kind": "team", "wrong_name": "A", "right_name": "B"},
+        {"fix_id": 3, "kind": "stadium", "wrong_name": "Old Park", "right_name": "Park"},
+        {"fix_id": 4, "kind": "goal", "goal_no": 5, "match_no": 9},
+    ]
+    goals = [{"goal_no": n, "match_no": 0, "goal_type": "own goal"} for n in [*range(SIZE), None]]
+    model = model_of(spark, match_results=[*matches, matches[8]], goals=goals, fixes=fixes)
+    whole = model.for_storing()
+    for name in ("repaired_matches", "repaired_goals"):
+        assert 0 < shuffled_rows(whole[name]) < SIZE / 5
+        assert_same_rows(whole[name], model[name])
+    names = whole.repaired_matches.where("match_no IN (7, 8, 9)")
+    assert_same_rows(
+        names.select("home_team", "away_team", "winner", "stadium"),
+        [("A", None, None, None), *[("T8", "A", "A", "T7")] * 2, ("T9", None, None, "Park")],
+    )
+    moved = whole.repaired_goals.where("match_no = 9")
+    assert_same_rows(moved.select("goal_no", "goal_type"), [(5, "Own Goal")])
+
+
+def test_the_published_team_fact_keeps_neighbouring_matches_together(spark, settings, tmp_path):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    matches = [match | {"home_team": "A", "away_team": "B"} for match in MATCHES]
+    stats = [{"match_no": match["match_no"], "team": "A", "shots": 1} for match in MATCHES]
+    publish.publish_star(model_of(spark, match_results=matches, match_stats=stats), str(tmp_path))
+    assert unbroken_runs(tmp_path.glob("fact_team_match/*.parquet")) in (1, 2)
+
+
+def test_the_row_groups_of_an_export_do_not_grow_with_the_table(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    store.replace("fact", spark.range(0, 200_000, numPartitions=1))
+    store.export()
+    (file,) = map(pq.read_metadata, tmp_path.glob("fact/*.parquet"))
+    assert [file.row_group(n).num_rows for n in range(file.num_row_groups)] == [150_000, 50_000]

@@ -83,6 +83,14 @@ def test_a_merge_by_range_equals_the_plain_join(lopsided, rows_per_slice):
     assert_same_rows(merged, left.join(right, ["id", "name"], "full"))
 
 
+@pytest.mark.parametrize("rows_per_slice", [30, 10_000])
+def test_enriching_by_range_equals_the_plain_join(lopsided, rows_per_slice):
+    left, right = lopsided
+    enriched = joins.enrich(left, right, ["id", "name"], rows_per_slice, by_range=True)
+    assert "Exchange hashpartitioning" not in physical_plan(enriched)
+    assert_same_rows(enriched, left.join(right, ["id", "name"], "left"))
+
+
 @pytest.mark.parametrize("number", ["id", "id % 100", "cast(NULL AS bigint)"])
 def test_tasks_grow_with_the_rows_and_a_crowded_range_is_split(spark, number):
     rows = spark.range(100_000).selectExpr(f"{number} AS number", "id")

@@ -29,18 +29,20 @@ def name_fixes(fixes: DataFrame) -> DataFrame:
     return _in_force(of_names, ["kind", "wrong_name"], "right_name")
 
 
-def repair_goals(goals: DataFrame, fixes: DataFrame) -> DataFrame:
+def repair_goals(goals: DataFrame, fixes: DataFrame, sieved: bool = False) -> DataFrame:
     """Move misfiled goals to their match and merge the case variants of each goal type."""
     moves = _in_force(fixes.where(F.col("kind") == "goal"), ["goal_no"], "match_no")
-    return canonicalize_case(patch_by_key(goals, "goal_no", "match_no", moves), ["goal_type"])
+    moved = patch_by_key(goals, "goal_no", "match_no", moves, sieved)
+    return canonicalize_case(moved, ["goal_type"])
 
 
-def repair_matches(matches: DataFrame, fixes: DataFrame) -> DataFrame:
+def repair_matches(matches: DataFrame, fixes: DataFrame, sieved: bool = False) -> DataFrame:
     """Replace the misspelt team and stadium names that have a fix.
 
     Spark drops the repair from a query that reads none of these names.
     """
-    return apply_aliases(matches, ["match_no", *EDITION], ALIASED_COLUMNS, name_fixes(fixes))
+    key = ["match_no", *EDITION]
+    return apply_aliases(matches, key, ALIASED_COLUMNS, name_fixes(fixes), sieved)
 
 
 def change_log(goals: DataFrame, matches: DataFrame, fixes: DataFrame) -> DataFrame:

@@ -42,8 +42,9 @@ class Model:
     So the same code runs on raw tables, inside a half-finished job, and on a built warehouse.
     """
 
-    def __init__(self, tables: Tables) -> None:
+    def __init__(self, tables: Tables, storing: bool = False) -> None:
         self.tables = tables
+        self._storing = storing
         self._derived: dict[str, DataFrame] = {}
 
     @classmethod
@@ -51,6 +52,14 @@ class Model:
         """The model over a folder of Parquet tables or a warehouse."""
         return cls(open_tables(spark, data_dir))
 
+    def for_storing(self) -> "Model":
+        """The same rows, by plans that suit a job that writes every column.
+
+        Only rows that may have a fix move to meet it, and the team fact stays in match order. That
+        costs a few small jobs, which a query over some of the columns would not earn back.
+        """
+        return Model(self.tables, storing=True)
+
     def __getitem__(self, name: str) -> DataFrame:
         """A source table or model object by name."""
         is_model_object = isinstance(getattr(Model, name, None), property)
@@ -62,11 +71,11 @@ class Model:
 
     @_stored_or_derived
     def repaired_matches(self) -> DataFrame:
-        return repairs.repair_matches(self["match_results"], self["fixes"])
+        return repairs.repair_matches(self["match_results"], self["fixes"], sieved=self._storing)
 
     @_stored_or_derived
     def repaired_goals(self) -> DataFrame:
-        return repairs.repair_goals(self["goals"], self["fixes"])
+        return repairs.repair_goals(self["goals"], self["fixes"], sieved=self._storing)
 
     @_stored_or_derived
     def dim_players(self) -> DataFrame:
@@ -90,7 +99,7 @@ class Model:
         """``fact_team_match`` with each row's edition."""
         if "fact_team_match" in self.tables:
             return dimensions.with_match(self.fact_team_match, self.dim_matches)
-        return team_facts.team_matches(self.sides, self["match_stats"])
+        return team_facts.team_matches(self.sides, self["match_stats"], by_range=self._storing)
 
     @_stored_or_derived
     def fact_team_match(self) -> DataFrame:

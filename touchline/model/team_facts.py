@@ -55,14 +55,17 @@ def played_sides(sides: DataFrame) -> DataFrame:
     return sides.where(F.col("team").isNotNull() & side_is_scored())
 
 
-def team_matches(sides: DataFrame, match_stats: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def team_matches(
+    sides: DataFrame, match_stats: DataFrame, within: Sequence[str] = (), by_range: bool = False
+) -> DataFrame:
     """The team fact followed by its edition: each side with its statistics, where it has any.
 
     Statistics are found by the exact team name, and repeated statistics repeat the side. They
-    must also agree with the side in the columns ``within``.
+    must also agree with the side in the columns ``within``. ``by_range`` keeps neighbouring
+    matches together.
     """
     key = (*SIDE_KEY, *within)
-    return enrich(sides, match_stats.select(*key, *TEAM_STATISTICS), key).select(
+    return enrich(sides, match_stats.select(*key, *TEAM_STATISTICS), key, by_range=by_range).select(
         *("match_no", "match_type", "group_name", "team", "opponent"),
         *("goals_for", "goals_against", "goal_diff", "outcome", "points", "advanced"),
         *("is_home", "stadium", "city", "referee", "result_in"),

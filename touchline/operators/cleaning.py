@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.text import name_key, nullable_name_key, title_case
-from touchline.operators.joins import lookup
+from touchline.operators.joins import lookup, sieve
 from touchline.operators.reshape import as_rows, record
 
 
@@ -21,27 +21,42 @@ def canonicalize_case(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: title_case(F.col(name)) for name in columns})
 
 
-def patch_by_key(rows: DataFrame, key: str, column: str, patches: DataFrame) -> DataFrame:
+def patch_by_key(
+    rows: DataFrame, key: str, column: str, patches: DataFrame, sieved: bool = False
+) -> DataFrame:
     """Overwrite ``column`` where ``key`` has a patch.
 
-    ``patches`` has two columns, a unique key and its new, non-null value.
+    ``patches`` has two columns, a unique key and its new, non-null value. If ``sieved``, only the
+    rows that may have a patch enter the join, at the price of a small job and a second scan.
     """
+    if sieved:
+        keys = patches.toDF(key, "_patch").select(F.col(key).try_cast(rows.schema[key].dataType))
+        suspect = sieve(keys.toDF(key))
+        return rows.where(~suspect).union(patch_by_key(rows.where(suspect), key, column, patches))
     patched = lookup(rows, patches.toDF(key, "_patch"), [key])
     return patched.withColumn(column, F.coalesce("_patch", column)).select(rows.columns)
 
 
 def apply_aliases(
-    rows: DataFrame, key: Sequence[str], columns: Mapping[str, Sequence[str]], aliases: DataFrame
+    rows: DataFrame,
+    key: Sequence[str],
+    columns: Mapping[str, Sequence[str]],
+    aliases: DataFrame,
+    sieved: bool = False,
 ) -> DataFrame:
     """Replace whole values in several columns, once: an alias of an alias is not followed.
 
     ``aliases`` has three columns: a kind, a wrong value that is unique within it, and the right
     one. ``columns`` lists where each kind applies. The values are looked up as narrow cells, and
     the rows move only once, to meet their few patches by their unique, non-null ``key``.
+    ``sieved`` is as in ``patch_by_key``.
     """
     kinds = {name: kind for kind, names in columns.items() for name in names}
-    cells = [record(_kind=kind, _column=name, _wrong=F.col(name)) for name, kind in kinds.items()]
     known = aliases.toDF("_kind", "_wrong", "_right")
+    if sieved:
+        suspect = sieve(known.select("_wrong"), among=list(kinds))
+        return rows.where(~suspect).union(apply_aliases(rows.where(suspect), key, columns, aliases))
+    cells = [record(_kind=kind, _column=name, _wrong=F.col(name)) for name, kind in kinds.items()]
     hits = lookup(rows.select(*key, as_rows(cells)), known, ["_kind", "_wrong"], "inner")
     patches = hits.groupBy(*key).agg(
         F.map_from_entries(F.collect_set(F.struct("_column", "_right"))).alias("_patch")

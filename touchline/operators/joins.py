@@ -36,21 +36,34 @@ def matching_rows(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Dat
     return lookup(rows, others.select(*key).distinct(), key, "left_semi").select(rows.columns)
 
 
-def sieve(keys: DataFrame) -> Column:
+def sieve(keys: DataFrame, among: Sequence[str] = ()) -> Column:
     """A condition that holds for all rows with one of the ``keys``, and for about 2% of the rest.
 
     Put before the exact join, this bitmap of hashes keeps most rows out of its shuffle, also when
     the keys are too many to broadcast. The rows must have the same columns, of the same types.
+    Non-null keys of one column can instead be looked for ``among`` several columns at once.
     The keys are read more than once, so store them first.
     """
     size = min(keys.count() + 1, _MAX_SIEVE_WORDS)
-    hashed = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(hashed, 6), F.lit(size))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+
+    def place(*columns: str) -> tuple[Column, Column]:
+        hashed, one = F.xxhash64(*columns), F.lit(1).cast("bigint")
+        word = F.pmod(F.shiftright(hashed, 6), F.lit(size))
+        return word, F.call_function("shiftleft", one, hashed.bitwiseAND(63).cast("int"))
+
     blank = keys.sparkSession.range(size).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
-    words = blank.union(keys.select(word, bit)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    marks = keys.select(*place(*keys.columns))
+    words = blank.union(marks).groupBy("word").agg(F.bit_or("bits").alias("bits"))
     bitmap = words.agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
-    return F.get(bitmap.scalar(), word.cast("int")).bitwiseAND(bit) != 0
+
+    def is_marked(*columns: str) -> Column:
+        word, bit = place(*columns)
+        return F.get(bitmap.scalar(), word.cast("int")).bitwiseAND(bit) != 0
+
+    if not among:
+        return is_marked(*keys.columns)
+    # All nulls have the same hash, so a key that shares its bit would let them all through.
+    return reduce(or_, [F.col(name).isNotNull() & is_marked(name) for name in among])
 
 
 def possible_orphans(rows: DataFrame, column: str, known: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -100,24 +113,34 @@ def merge_same_grain(
     crowded = crowded_keys({"_left": left, "_right": right}, key, rows_per_slice)
     if crowded is not None:
         return _salted_join(left, right, key, crowded, "full_outer", by_range)
-    if by_range:
-        left, right = deal_by_range([left, right], key)
-        return left.join(right, [TASK, *key], "full_outer").drop(TASK)
-    return left.join(right, list(key), "full_outer")
+    return _plain_join(left, right, key, "full_outer", by_range)
 
 
 def enrich(
-    rows: DataFrame, details: DataFrame, key: Sequence[str], rows_per_slice: int = _ROWS_PER_SLICE
+    rows: DataFrame,
+    details: DataFrame,
+    key: Sequence[str],
+    rows_per_slice: int = _ROWS_PER_SLICE,
+    by_range: bool = False,
 ) -> DataFrame:
     """Left join to details that are meant to have one row per key, but may not.
 
     Adaptive execution cannot split the right side of a left join, so crowded keys are looked
-    for first, which runs a small job, and salted.
+    for first, which runs a small job, and salted. ``by_range`` is as in ``merge_same_grain``.
     """
     crowded = crowded_keys({"_right": details}, key, rows_per_slice)
     if crowded is None:
-        return rows.join(details, list(key), "left")
-    return _salted_join(rows, details, key, crowded, "left")
+        return _plain_join(rows, details, key, "left", by_range)
+    return _salted_join(rows, details, key, crowded, "left", by_range)
+
+
+def _plain_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], how: str, by_range: bool
+) -> DataFrame:
+    if by_range:
+        left, right = deal_by_range([left, right], key)
+        return left.join(right, [TASK, *key], how).drop(TASK)
+    return left.join(right, list(key), how)
 
 
 def _salted_join(

@@ -33,7 +33,7 @@ def key_findings(model: Model, selections: Mapping[str, PlayerFilter], save: Sav
     Filters apply before leaders are chosen. A stage narrows every finding, also in the earlier
     editions that a rate is compared with; a team or position narrows those about players.
     """
-    matches = save(model.repaired_matches)
+    matches = save(model.for_storing().repaired_matches)
     model = Model(ChainMap({"repaired_matches": matches}, model.tables))
     staged, players = [*EDITION, "match_type"], model.dim_players
     results = ("possession", "outcome", "goals_for", "goals_against")

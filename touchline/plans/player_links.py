@@ -28,7 +28,7 @@ def link_facts(model: Model, target: str) -> TableStore:
     assist = _mention("assist", "assist_key", F.col("team"))
 
     with workspace(store.spark) as save:
-        appearances, goals = save(model.fact_player_match), save(model.fact_goals)
+        appearances, goals = save(model.fact_player_match), save(model.for_storing().fact_goals)
         in_goals = goals.select(as_rows([scorer, assist]))
         mentions = appearances.select(as_rows([appearance])).unionByName(
             in_goals.where("link != 'assist' OR player_key != ''")

@@ -24,7 +24,8 @@ _DIMENSION_KEYS = {
 
 def stage_star(model: Model, store: TableStore) -> None:
     """Write the ``PUBLISHED_OBJECTS`` without committing them."""
-    for_each(store.spark, PUBLISHED_OBJECTS, lambda name: store.replace(name, model[name]))
+    whole = model.for_storing()
+    for_each(store.spark, PUBLISHED_OBJECTS, lambda name: store.replace(name, whole[name]))
 
 
 def star_findings(published: Tables, teams: DataFrame) -> dict[str, DataFrame]:
@@ -38,7 +39,7 @@ def star_findings(published: Tables, teams: DataFrame) -> dict[str, DataFrame]:
 def publish_star(model: Model, target: str) -> TableStore:
     """Replace the tables in ``target`` with the star schema, by name and as plain folders."""
     # Four objects start from the repaired matches, so their lookups are done only once.
-    matches = materialize(model.repaired_matches)
+    matches = materialize(model.for_storing().repaired_matches)
     star = TableStore.replacing(matches.sparkSession, target)
     stage_star(Model(ChainMap({"repaired_matches": matches}, model.tables)), star)
     star.commit()

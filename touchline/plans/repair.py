@@ -13,8 +13,8 @@ def stage_repairs(tables: Tables, store: TableStore) -> None:
     goals, matches, fixes = tables["goals"], tables["match_results"], tables["fixes"]
     store.replace_all(
         {
-            "repaired_goals": repair_goals(goals, fixes),
-            "repaired_matches": repair_matches(matches, fixes),
+            "repaired_goals": repair_goals(goals, fixes, sieved=True),
+            "repaired_matches": repair_matches(matches, fixes, sieved=True),
             "change_log": change_log(goals, matches, fixes),
         }
     )

@@ -60,7 +60,7 @@ def transform_and_validate(tables: Tables, target: str) -> TableStore:
     model = Model(ChainMap(store, tables))
     store.replace("source_row_counts", row_counts(model.objects(*SOURCE_TABLES)))
     stage_repairs(tables, store)
-    store.replace_all(model.objects(*_VALIDATED_OBJECTS))
+    store.replace_all(model.for_storing().objects(*_VALIDATED_OBJECTS))
     stage_validation(model, store)
     store.commit()
     store.create_views(_VALIDATED_OBJECTS)

@@ -36,6 +36,8 @@ _FOLDERS_PER_MERGE = 16
 # Names compress far better with the first; every Parquet reader knows the second.
 _STORED_CODEC = "zstd"
 _EXPORTED_CODEC = "snappy"
+# In a longer row group the names outgrow Parquet's dictionary, and snappy does not make up for it.
+_CODEC_OPTIONS = {_EXPORTED_CODEC: {"parquet.block.row.count.limit": 150_000}}
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -239,7 +241,8 @@ class TableStore(Mapping[str, DataFrame]):
     ) -> str:
         folder = self._new_folder(name)
         path = f"{self._root.path}/{folder}"
-        rows.write.parquet(path, partitionBy=list(partition_by), compression=codec)
+        writer = rows.write.options(**_CODEC_OPTIONS.get(codec, {}))
+        writer.parquet(path, partitionBy=list(partition_by), compression=codec)
         return folder
 
     def _write_buckets(
