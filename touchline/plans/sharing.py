@@ -1,12 +1,16 @@
 """The relationships that a dashboard tool has to be told, checked on what it will really read."""
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.numbers import total
 from touchline.model.star import PUBLISHED_OBJECTS
-from touchline.operators.integrity import Link, row_counts_by
-from touchline.operators.reshape import union_all
+from touchline.operators.integrity import Link, row_counts, row_counts_by
+from touchline.operators.reshape import record, union_all
+from touchline.sources.tables import Tables
 
 RELATIONSHIPS = (
     Link("fact_team_match", "match_no", "dim_matches", "match_no"),
@@ -27,27 +31,37 @@ def relationships(reader: SparkSession, export: str) -> DataFrame:
     ``exported_rows`` is the child's size in the plain folders under ``export``.
     """
     objects = {name: reader.table(name) for name in PUBLISHED_OBJECTS}
-    children, parents = F.col("children"), F.col("parents")
-    has_key = F.col("key").isNotNull()
-    is_repeated = has_key & (parents > 1)
+    by_parent = defaultdict(list)
+    for link in RELATIONSHIPS:
+        by_parent[link.parent, link.parent_column].append(link)
+    checked = union_all(_checked(objects, links) for links in by_parent.values())
+    children = dict.fromkeys(link.child for link in RELATIONSHIPS)
+    exported = row_counts({name: reader.read.parquet(f"{export}/{name}") for name in children})
+    return checked.join(exported.toDF("child", "exported_rows"), "child").select(
+        *("child", "child_column", "parent", "child_rows", "parent_rows", "exported_rows"),
+        *("joined_rows", "multiplied_rows", "one_to_many"),
+    )
 
-    def checked(link: Link) -> DataFrame:
-        exported = reader.read.parquet(f"{export}/{link.child}")
-        ends = {
-            "children": objects[link.child].select(F.col(link.column).alias("key")),
-            "parents": objects[link.parent].select(F.col(link.parent_column).alias("key")),
-            "exported": exported.select(F.lit(None).alias("key")),
-        }
-        return row_counts_by(ends, ["key"]).agg(
-            F.lit(link.child).alias("child"),
-            F.lit(link.column).alias("child_column"),
-            F.lit(link.parent).alias("parent"),
-            total(children).alias("child_rows"),
-            total(parents).alias("parent_rows"),
-            total("exported").alias("exported_rows"),
-            total(F.when(has_key, children * parents)).alias("joined_rows"),
-            total(F.when(is_repeated, children)).alias("multiplied_rows"),
-            (F.count_if(is_repeated) == 0).alias("one_to_many"),
-        )
 
-    return union_all(map(checked, RELATIONSHIPS))
+def _checked(objects: Tables, links: Sequence[Link]) -> DataFrame:
+    """The figures of links to one parent column, whose keys are shuffled once for all of them."""
+    children = {f"children_{number}": link for number, link in enumerate(links)}
+    ends = {name: objects[link.child].select(link.column) for name, link in children.items()}
+    ends["parents"] = objects[links[0].parent].select(links[0].parent_column)
+    parents, has_key = F.col("parents"), F.col("key").isNotNull()
+    is_repeated = has_key & (parents > 1)
+    report = [
+        record(
+            child=link.child,
+            child_column=link.column,
+            parent=link.parent,
+            child_rows=total(name),
+            parent_rows=total(parents),
+            joined_rows=total(F.when(has_key, F.col(name) * parents)),
+            multiplied_rows=total(F.when(is_repeated, F.col(name))),
+            one_to_many=F.count_if(is_repeated) == 0,
+        )
+        for name, link in children.items()
+    ]
+    per_key = row_counts_by({name: keys.toDF("key") for name, keys in ends.items()}, ["key"])
+    return per_key.agg(F.array(report).alias("report")).select(F.inline("report"))
